@@ -113,8 +113,7 @@ def fit_boosted_trees(rows: DataFrame, specs: Sequence[ModelSpec], *, row_key: S
         )
         for slot in trainable
     ]
-    fewest_rows = int(counts[trainable, 0].sum(axis=1).min())
-    block_count = max(math.ceil(total / MAX_BLOCK_ROWS), min(SMALL_TABLE_BLOCKS, fewest_rows // MIN_BLOCK_ROWS))
+    block_count = count_blocks(total, int(counts[trainable, 0].sum(axis=1).min()))
     matrices = (
         coded.repartition(block_count, F.xxhash64(F.lit(specs[0].settings.seed), *row_key))
         .sortWithinPartitions(*row_key)
@@ -133,6 +132,11 @@ def fit_boosted_trees(rows: DataFrame, specs: Sequence[ModelSpec], *, row_key: S
     return models
 
 
+def count_blocks(rows: int, train_rows: int) -> int:
+    """How many blocks to deal this many rows into."""
+    return max(math.ceil(rows / MAX_BLOCK_ROWS), min(SMALL_TABLE_BLOCKS, train_rows // MIN_BLOCK_ROWS))
+
+
 def _boost(blocks: RDD, ensembles: list[GrowingEnsemble], weights: list[np.ndarray], checkpoints: str) -> None:
     """Run passes until every ensemble has stopped. ``weights`` are their total train and holdout weights."""
     if not blocks.context.getCheckpointDir():

@@ -65,6 +65,9 @@ class Rows:
         labels = labels.astype(np.int8)
         return cls(bins, labels, class_weights[labels], np.zeros(len(labels)))
 
+    def subset(self, rows: np.ndarray) -> "Rows":
+        return Rows(self.bins.take(rows, axis=1), self.labels[rows], self.weights[rows], self.margins[rows])
+
     def leaves(self, shape: np.ndarray) -> np.ndarray:
         return leaf_numbers(self.bins, *shape)
 

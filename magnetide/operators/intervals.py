@@ -132,7 +132,7 @@ def summarize_preceding(
         .where(f"_leaving = 0 OR floor(_second / {seconds}) > floor(_enters / {seconds})")
         .drop("_enters")
     )
-    probes = probes.selectExpr("*", f"{second} AS _second")
+    timed = probes.selectExpr("*", f"{second} AS _second")
 
     bucket = [*keys, "_bucket"]
     per_second, running, combined = [], [], []
@@ -149,7 +149,7 @@ def summarize_preceding(
         combined.append(f"{both[function]} AS {quoted(name)}")
 
     answers = (
-        marks.unionByName(probes.select(*keys, "_second"), allowMissingColumns=True)
+        marks.unionByName(timed.select(*keys, "_second"), allowMissingColumns=True)
         .groupBy(*keys, "_second")
         .agg(*map(F.expr, ["bool_or(_leaving IS NULL) AS _probed", *per_second]))
         .selectExpr("*", f"floor(_second / {seconds}) AS _bucket")
@@ -157,4 +157,4 @@ def summarize_preceding(
         .where("_probed")
         .selectExpr(*map(quoted, keys), "_second", *combined)
     )
-    return probes.join(answers, [*keys, "_second"], "left").drop("_second")
+    return timed.join(answers, [*keys, "_second"], "left").select(*probes.columns, *aggregates)

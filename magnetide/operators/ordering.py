@@ -5,9 +5,10 @@ buckets' totals, one row each, are put in order together.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from magnetide.functions.columns import EARLIER_ROWS, over, quoted
@@ -76,37 +77,39 @@ def with_time_index(
     return _number_rows(df, _rows_before_each_time(df, ts, block_hours), tiebreak, ts)
 
 
-def keys_at(
+class Cut(NamedTuple):
+    """A place in the order of ``with_time_index``: whether a row is ``ahead`` of it, and the ``time`` of the next."""
+
+    ahead: Column
+    time: Column
+
+
+def find_cuts(
     df: DataFrame,
     positions: Sequence[int],
     *,
     tiebreak: Sequence[str] = (),
     ts: str = "datetime",
     block_hours: int = BLOCK_HOURS,
-) -> list[Row | None]:
-    """The time and ``tiebreak`` of the rows that ``with_time_index`` would put at ``positions``.
+) -> list[Cut]:
+    """The cuts just before the rows at ``positions``. The table is counted, not sorted or shuffled.
 
-    The table is counted, not sorted or shuffled. A position past its end gives None.
+    Past its end, every row is ahead and the time is null.
     """
     holds_one = " OR ".join(f"{position}L - _rows_before BETWEEN 0 AND _rows - 1" for position in positions)
     # At most one row per position.
     times = F.broadcast(_rows_before_each_time(df, ts, block_hours).where(holds_one))
-    numbered = _number_rows(df.select(ts, *tiebreak), times, tiebreak, ts)
-    wanted = numbered.where(F.col("row_index").isin(*positions))
-    found = dict(wanted.select("row_index", F.struct(F.unix_micros(ts).alias("micros"), *tiebreak)).collect())
-    return [found.get(position) for position in positions]
-
-
-def comes_before(key: Row | None, *, ts: str = "datetime") -> Column:
-    """Whether a row is ahead of the one with this result of ``keys_at``. All are ahead of None."""
-    if key is None:
-        return F.lit(True)
-    _, *tiebreak = key.asDict()
-    moment = F.timestamp_micros(F.lit(key.micros))
-    ahead = F.lit(False)
-    for name, value in reversed([(ts, moment), *((name, F.lit(key[name])) for name in tiebreak)]):
-        ahead = (F.col(name) < value) | ((F.col(name) == value) & ahead)
-    return ahead
+    wanted = _number_rows(df.select(ts, *tiebreak), times, tiebreak, ts).where(F.col("row_index").isin(*positions))
+    keys = dict(wanted.select("row_index", F.struct(F.unix_micros(ts), *tiebreak)).collect())
+
+    def cut_before(micros: int, *ties) -> Cut:
+        time, ahead = F.timestamp_micros(F.lit(micros)), F.lit(False)
+        for name, value in reversed([(ts, time), *zip(tiebreak, ties, strict=True)]):
+            ahead = (F.col(name) < value) | ((F.col(name) == value) & ahead)
+        return Cut(ahead, time)
+
+    past_the_end = Cut(F.lit(True), F.lit(None).cast("timestamp"))
+    return [cut_before(*keys[position]) if position in keys else past_the_end for position in positions]
 
 
 def _rows_before_each_time(df: DataFrame, ts: str, block_hours: int) -> DataFrame:

@@ -4,12 +4,12 @@ from collections.abc import Sequence
 from fractions import Fraction
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from magnetide.domain import FEATURES, LABEL, SERIES, SERIES_HOUR, TARGETS
 from magnetide.functions.solar import is_storm
-from magnetide.operators.ordering import comes_before, keys_at, with_time_index
+from magnetide.operators.ordering import Cut, find_cuts, with_time_index
 from magnetide.operators.rows import fill_constant
 from magnetide.operators.sketches import quantile_points
 from magnetide.plans.metrics import PRECISION, RECALL, confusion_counts
@@ -42,20 +42,21 @@ class Timeline:
     def train_size(self, rows: int) -> int:
         return int(rows * self.train_share)
 
-    def first_rows(self, *counts: int) -> list[Column]:
-        """For each count, whether a row is among that many first ones."""
-        return [comes_before(key) for key in keys_at(self.master, counts, tiebreak=SERIES)]
+    def cuts(self, *counts: int) -> list[Cut]:
+        """For each count, the cut that has that many rows ahead of it."""
+        return find_cuts(self.master, counts, tiebreak=SERIES)
 
     def split(self) -> DataFrame:
         """The table with ``split``: ``train`` or ``test``."""
-        (in_train,) = self.first_rows(self.train_size(self.size))
-        return self.master.withColumn("split", F.when(in_train, "train").otherwise("test"))
+        (test,) = self.cuts(self.train_size(self.size))
+        return self.master.withColumn("split", F.when(test.ahead, "train").otherwise("test"))
 
     def split_with_validation(self) -> DataFrame:
         """As ``split``, with the train rows cut once more, the later ones being ``validation``."""
         before_test = self.train_size(self.size)
-        in_train, not_test = self.first_rows(self.train_size(before_test), before_test)
-        return self.master.withColumn("split", F.when(in_train, "train").when(not_test, "validation").otherwise("test"))
+        validation, test = self.cuts(self.train_size(before_test), before_test)
+        part = F.when(validation.ahead, "train").when(test.ahead, "validation").otherwise("test")
+        return self.master.withColumn("split", part)
 
 
 def features_and_label(master: DataFrame, label: str = LABEL, features: Sequence[str] = FEATURES) -> DataFrame:

@@ -3,13 +3,11 @@
 import logging
 from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from magnetide.domain import FIRST_TIME, LAST_TIME
-from magnetide.session import materialize
+from magnetide.session import JOB_ERRORS, materialize
 from magnetide.sources import schemas
 from magnetide.sources.flares import select_events
 from magnetide.sources.store import Store
@@ -82,7 +80,7 @@ class FlareArchive:
             return {}
         try:
             self.table.append(_by_year(flares.where(F.col("year").between(years[0], years[-1]))))
-        except (OSError, PySparkException, Py4JJavaError) as error:
+        except JOB_ERRORS as error:
             if len(years) == 1:
                 log.error("Could not archive the flares of %d: %s", years[0], error)
                 return {years[0]: error}

@@ -4,14 +4,12 @@ import logging
 from collections.abc import Iterable
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from magnetide.operators.rows import union_all
 from magnetide.plans.master import TypedSources
-from magnetide.session import run_together
+from magnetide.session import JOB_ERRORS, run_together
 from magnetide.sources import schemas
 from magnetide.sources.flares import parse_flare_files
 from magnetide.sources.lines import kept_rows, parse_cme_lines, parse_wind_lines, rejected_rows, storable_rows
@@ -50,7 +48,7 @@ class Landing:
         def attempt(source: str) -> Exception | None:
             try:
                 steps[source](raw)
-            except (OSError, PySparkException, Py4JJavaError) as error:
+            except JOB_ERRORS as error:
                 log.error("Could not land source %r: %s", source, error)
                 return error
             return None

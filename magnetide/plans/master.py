@@ -88,10 +88,10 @@ def master_table(store: Store, file_format: str = "parquet") -> StoredTable:
     return store.table(name, schemas.MASTER, keys=SERIES_HOUR, file_format=file_format)
 
 
-def write_master(sources: TypedSources, store: Store, file_format: str = "parquet", tag: str = "") -> DataFrame:
+def write_master(sources: TypedSources, store: Store, file_format: str = "parquet") -> DataFrame:
     """Build the master table, replace the stored one and return it as stored. CSV is in time order."""
     master, table = sources.master(), master_table(store, file_format)
-    table.replace(master.orderBy("datetime", "series_id") if file_format == "csv" else master, tag)
+    table.replace(master.orderBy("datetime", "series_id") if file_format == "csv" else master)
     return table.read()
 
 

@@ -104,7 +104,7 @@ def approx_roc_auc(scores: DataFrame, keys: Sequence[str] = (), points: int = 50
     lower_scores = Window.partitionBy(*keys).orderBy("prob").rowsBetween(Window.unboundedPreceding, -1)
     area = _area()
     return (
-        _per_score(sketch, keys, "weight")
+        _per_score(sketch.withColumnRenamed("value", "prob"), keys, "weight")
         .withColumn("calms_before", F.coalesce(F.sum("calms").over(lower_scores), F.lit(0.0)))
         .groupBy(*keys)
         .agg(*_class_sizes(), (area / F.greatest(area, F.lit(1.0))).alias("auc_estimate"))

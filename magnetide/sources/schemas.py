@@ -1,8 +1,8 @@
 """Declared schemas of the input tables and of the main stored tables."""
 
-from magnetide.domain import MEASUREMENTS
+from magnetide import domain
 
-MEASURED = ", ".join(f"{name} double" for name in MEASUREMENTS)
+MEASURED = ", ".join(f"{name} double" for name in domain.MEASUREMENTS)
 
 LINES = "line_id bigint, series_id bigint, line string"
 FILES = "file_id bigint, series_id bigint, file_name string, csv_text string"
@@ -44,6 +44,7 @@ MASTER = (
     f" flare_energy double, flare_count bigint, cme_count_24h bigint, max_cme_speed_24h double, {ROLLING_FLARES},"
     " target_1h int, target_3h int, target_6h int, time_until_estimated_arrival double"
 )
+FEATURES = ", ".join(column for column in MASTER.split(", ") if column.split()[0] in domain.FEATURES)
 
 PROBABILITIES = "kp_probability_1h double, kp_probability_3h double, kp_probability_6h double"
 FORECASTS = f"series_id bigint, as_of timestamp, {PROBABILITIES}, status string"

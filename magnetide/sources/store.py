@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from magnetide.functions.columns import quoted
 from magnetide.operators.rows import latest, union_all
 from magnetide.session import local_frame, run_together, scratch_path
 from magnetide.sources.filesystem import Location
@@ -190,6 +191,12 @@ class Store:
     def table(self, name: str, schema: str | None = None, **layout) -> StoredTable:
         return StoredTable(self.spark, self.path(name), schema, **layout)
 
+    def keep(self, name: str, df: DataFrame) -> DataFrame:
+        """Replace the named Parquet table with ``df``, and return it as stored."""
+        table = self.table(name, ", ".join(f"{quoted(column)} {kind}" for column, kind in df.dtypes))
+        table.replace(df)
+        return table.read()
+
     def report(self, name: str) -> StoredTable:
         return self.table(f"reports/{name}")
 
