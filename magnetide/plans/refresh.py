@@ -11,6 +11,7 @@ from magnetide.sources import schemas
 from magnetide.sources.store import Store
 
 _KEY = list(SERIES_HOUR)
+_FROM_READINGS = "from-readings"
 _ROLLING_HOURS = max(hours for _, _, hours in ROLLING_EVENTS.values())
 
 
@@ -57,7 +58,12 @@ def start_master(store: Store, archive: DataFrame, cmes: DataFrame, flares: Data
     """Store the archive's hourly readings, and the master table built from them."""
     readings = StoredReadings(store)
     readings.start(archive)
-    master_table(store).replace(build_master(readings.read().drop("source"), cmes, flares))
+    master_table(store).replace(build_master(readings.read().drop("source"), cmes, flares), _FROM_READINGS)
+
+
+def is_started(store: Store) -> bool:
+    """Whether the master table was built from the stored readings, and has not been replaced since."""
+    return master_table(store).tag() == _FROM_READINGS
 
 
 def refresh_master(store: Store, feed: DataFrame, cmes: DataFrame, flares: DataFrame) -> None:
@@ -66,6 +72,8 @@ def refresh_master(store: Store, feed: DataFrame, cmes: DataFrame, flares: DataF
     Only the tail of each series that the changes can reach is rebuilt, and only the rows that differ
     are written. The readings are committed last, so a run that stops finds the same changes again.
     """
+    if not is_started(store):
+        raise ValueError("Only a master table written by start_master can be refreshed.")
     readings, master = StoredReadings(store), master_table(store)
     changes = materialize(readings.changes(feed), "changed-readings")
     if changes.isEmpty():
@@ -78,7 +86,7 @@ def refresh_master(store: Store, feed: DataFrame, cmes: DataFrame, flares: DataF
 
     rebuilt = from_hour(build_master(from_hour(current, "read_from"), cmes, flares), "write_from")
     unchanged = " AND ".join(f"new.{name} = old.{name}" for name in rebuilt.columns)
-    master.upsert(rebuilt.alias("new").join(master.read().alias("old"), F.expr(unchanged), "left_anti"))
+    master.upsert(rebuilt.alias("new").join(master.read().alias("old"), F.expr(unchanged), "left_anti"), _FROM_READINGS)
     readings.table.upsert(changes)
 
 

@@ -73,10 +73,6 @@ class StoredTable:
     def exists(self) -> bool:
         return bool(self._live())
 
-    def version(self) -> int | None:
-        """The number of the latest finished write."""
-        return next((version.number for version in reversed(self._live())), None)
-
     def tag(self) -> str | None:
         """The tag of the latest finished write."""
         return next((version.tag for version in reversed(self._live())), None)
@@ -200,6 +196,10 @@ class Store:
     def report(self, name: str) -> StoredTable:
         return self.table(f"reports/{name}")
 
+    def reports(self) -> dict[str, DataFrame]:
+        tables = {name: self.report(name) for name in Location(self.spark, self.path("reports")).child_names()}
+        return {name: table.read() for name, table in tables.items() if table.exists()}
+
     def write_reports(self, reports: Mapping[str, DataFrame]) -> None:
         """Replace several reports, side by side."""
         run_together(self.spark, *(partial(self.report(name).replace, df) for name, df in reports.items()))

@@ -52,7 +52,7 @@ def _wind_lines() -> list[tuple]:
         "2024 0 1",
         "2023 366 0",
         "2024 +1 9",
-        "2024 1 9 1",
+        "2024\u00a01 9 1",
         "0 1 0",
         "1 1 0",
         "9999 365 23",
@@ -61,7 +61,7 @@ def _wind_lines() -> list[tuple]:
         "99999999999999999999 1 0",
         "  # 2024 1 10",
         "\x0c \n",
-        " ",
+        "\u00a0",
     ]
     return [
         *((SERIES, line) for line in lines),
@@ -129,7 +129,7 @@ def _flare_files() -> list[tuple[str, str]]:
     texts = [
         "\n".join([header, *(f"{time},{flare_class or ''}" for flare_class in _CLASSES)]),
         "\r\n".join([header, *(f'"{start}",B1' for start in _TIMES), ""]),
-        f'﻿\n\r\n"fl_goeschcls","event_"starttime,fl_goeschcls\n"M"1.5,{time},X9\n\n"a""b\r\n,c"d"e,{time}\n""\n \n',
+        f'\ufeff\n\r\n"fl_goeschcls","event_"starttime,fl_goeschcls\n"M"1.5,{time},X9\n\n"a""b\r\n,c"d"e,{time}\n""\n \n',
         f'{header}\n{time},C"1\n{time},C2\r\r\n{time}\n{time},""\n{time},C3\r',
         f"event_starttime\n{time}\n",
         f"Event_Starttime,fl_goeschcls\n{time},M1\n",
@@ -138,7 +138,7 @@ def _flare_files() -> list[tuple[str, str]]:
         f'"{header}\n{time},M1\n',
         f"{header},remarks\n{time},A1," + '"' + 'long, ""quoted""\n' * 5000 + '"\n',
         header,
-        "﻿\r\n\n",
+        "\ufeff\r\n\n",
         "",
     ]
     strays = ["flares_2024.csv.tmp", "FLARES_2024.csv", "flares_2024.CSV", "flares_.csv", "flares_2023.csv\n"]
@@ -152,7 +152,7 @@ def _flare_files() -> list[tuple[str, str]]:
 
 
 def _events() -> list[tuple]:
-    remarks = ['a, "b"', " outer ", "one\ntwo", "one\r\ntwo\r", '\\"', "\\", "#first", "﻿観測", "null", '""', "\t", "\0"]
+    remarks = ['a, "b"', " outer ", "one\ntwo", "one\r\ntwo\r", '\\"', "\\", "#first", "\ufeff観測", "null", '""', "\t", "\0"]
     time = _TIMES[0]
     rows = [
         *(("FL", "GOES", time, flare_class, "R1", None) for flare_class in _CLASSES),
