@@ -37,6 +37,8 @@ STORM_KP = 4
 FLARE_CLASS_FLUX = {"A": 1e-8, "B": 1e-7, "C": 1e-6, "M": 1e-5, "X": 1e-4}
 
 SUN_EARTH_KM = 149.6e6
+# Seen from Earth, the Sun turns once in 27 days.
+SOLAR_ROTATION_HOURS = 27 * 24
 # The countdown to the next CME arrival, in hours, when none is near.
 NO_ARRIVAL_HOURS = 999
 

@@ -1,21 +1,15 @@
-"""Helpers for naming columns, in the Column API and in SQL text.
-
-Operators that repeat an expression over many columns write it as SQL text: one call into the JVM
-parses it, where the Column API needs several calls for every node.
-"""
+"""Small general helpers for columns and windows."""
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-ROWS_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-
 
 def as_column(value: ColumnOrName) -> Column:
+    """``value`` itself, or the column that it names."""
     return F.col(value) if isinstance(value, str) else value
 
 
@@ -24,7 +18,21 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def over(partition: Iterable[str], order: str, frame: str = "") -> str:
-    """Return the ``OVER`` clause for the named partition columns and the given SQL order and frame."""
-    columns = ", ".join(map(quoted, partition))
-    return f"OVER ({'PARTITION BY ' + columns if columns else ''} ORDER BY {order} {frame})"
+def ratio(part: Column, whole: Column) -> Column:
+    """``part / whole``, or 0 if the whole is 0."""
+    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+
+
+def clip(value: Column, low: float, high: float) -> Column:
+    """``value`` kept within the bounds. Unlike with ``least`` and ``greatest``, null stays null."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
+def rows_before(partition: Iterable[str], *order: ColumnOrName) -> WindowSpec:
+    """The rows of the partition that come before the current one."""
+    return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def rows_so_far(partition: Iterable[str], *order: ColumnOrName) -> WindowSpec:
+    """The rows of the partition up to and including the current one."""
+    return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

@@ -14,7 +14,7 @@ from magnetide.domain import (
     RISK_EDGES,
     RISK_LEVELS,
 )
-from magnetide.functions.columns import ColumnOrName, as_column
+from magnetide.functions.columns import ColumnOrName, as_column, clip
 
 
 def band(value: ColumnOrName, edges: Sequence[float], labels: Sequence) -> Column:
@@ -29,6 +29,7 @@ def band(value: ColumnOrName, edges: Sequence[float], labels: Sequence) -> Colum
 
 
 def risk_level(prob: ColumnOrName) -> Column:
+    """The public name for a storm probability."""
     return band(prob, RISK_EDGES, RISK_LEVELS)
 
 
@@ -43,6 +44,7 @@ def needs_mitigation(prob: ColumnOrName) -> Column:
 
 
 def mitigates_automatically(mode: ColumnOrName) -> Column:
+    """Whether a site's mode is exactly ``auto``; never null."""
     return as_column(mode).eqNullSafe("auto")
 
 
@@ -52,14 +54,11 @@ def alerts(prob: ColumnOrName = "prob", threshold: Column | float | None = ALERT
 
 
 def probability_column(hours: int) -> str:
+    """The name under which a horizon's probability is published."""
     return f"kp_probability_{hours}h"
 
 
 def horizon_probabilities(prob: ColumnOrName, offsets: Mapping[int, float] = HORIZON_OFFSETS) -> dict[str, Column]:
     """Spread one probability over the horizons, kept within 0 to 1 and rounded to four places."""
     prob = as_column(prob)
-    known = prob.isNotNull()
-    return {
-        probability_column(hours): F.when(known, F.round(F.least(F.greatest(prob + offset, F.lit(0.0)), F.lit(1.0)), 4))
-        for hours, offset in offsets.items()
-    }
+    return {probability_column(hours): F.round(clip(prob + offset, 0.0, 1.0), 4) for hours, offset in offsets.items()}

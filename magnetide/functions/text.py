@@ -21,6 +21,11 @@ def matching(text: ColumnOrName, pattern: str) -> Column:
     return F.when(text.rlike(rf"\A(?:{pattern})\z"), text)
 
 
+def has_fields(line: ColumnOrName, count: int) -> Column:
+    """Whether the line has at least ``count`` white-space separated fields."""
+    return as_column(line).rlike(rf"\A(?:\s*+\S++){{{count}}}")
+
+
 def leading_fields(line: ColumnOrName, count: int) -> Column:
     """Split off the first ``count`` white-space separated fields.
 
@@ -36,16 +41,6 @@ def finite(number: Column) -> Column:
     return F.nanvl(number - (number - number), F.lit(None))
 
 
-def decimal_number(text: ColumnOrName) -> Column:
-    """Read an optional sign, digits with at most one dot and an optional exponent; else null."""
-    return finite(matching(text, DECIMAL_NUMBER).cast("double"))
-
-
 def unsigned_number(text: ColumnOrName) -> Column:
     """Read digits with at most one dot; signs, exponents and marks such as ``450*`` give null."""
     return finite(matching(text, UNSIGNED_NUMBER).cast("double"))
-
-
-def whole_number(text: ColumnOrName, max_digits: int | None = None) -> Column:
-    """Read digits only, as an int; anything else, or too many of them, gives null."""
-    return matching(text, rf"\d{{1,{max_digits or ''}}}").try_cast("int")

@@ -1,21 +1,21 @@
 """Gradient boosting as a short series of Spark passes over cached blocks of rows.
 
-MLlib's boosted trees have no L2 penalty and no patience, and run a job for every level of every tree.
-Here the rows are dealt at random into blocks of bounded size, and one pass moves many rounds, of any
-number of models, through three stages:
+MLlib's boosted trees have no L2 penalty and no patience, and run a job for every level of every tree:
+3,000 for one storm model. Here the rows are dealt at random into blocks of bounded size, and one pass
+moves many trees, of any number of models, through three stages:
 
 1. *Propose.* Blocks take turns to choose a tree's shape on their own rows. This is stochastic
-   gradient boosting (Friedman, 2002) with a block as the subsample.
+   gradient boosting (Friedman, 2002).
 2. *Fit.* In the next pass every block sums gradients and curvatures per leaf, and the totals give the
    leaf values. Between the trees of one pass a block steps by its own estimate of those values.
 3. *Apply.* In the pass after that every block adds the final trees and reports the exact loss of each.
 
 Only shapes, leaf sums and losses leave the executors. The blocks are an RDD because they carry arrays
-from pass to pass; each is a deterministic function of the input, so a lost one is simply rebuilt.
+from pass to pass. Each is a deterministic function of the input, so a lost one is simply rebuilt, from
+the last checkpoint in the shared folder.
 """
 
 import math
-import sys
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -23,24 +23,21 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel, cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from magnetide.models.ensemble import BoostingSettings, GrowingEnsemble, TreeModel, balanced_weights
+from magnetide.models.ensemble import DEFAULT_SETTINGS, BoostingSettings, GrowingEnsemble, TreeModel, balanced_weights
 from magnetide.models.trees import Rows, bin_edges, newton_steps
-from magnetide.session import shared_folder
+from magnetide.session import enable_checkpoints
 
-# Tasks receive this module's code with their closure, so executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-MAX_BLOCK_ROWS = 200_000
-# Smaller tables still get up to this many blocks, as long as each keeps enough rows to choose splits.
-# The number does not follow the cluster's size, so that every cluster fits the same model.
+MAX_BLOCK_ROWS = 250_000
+# Blocks come in multiples of this, as long as each keeps enough rows to choose splits on.
+# Their number does not follow the cluster's size, so that every cluster fits the same model.
 SMALL_TABLE_BLOCKS = 8
 MIN_BLOCK_ROWS = 1_000
-ROUNDS_PER_PASS = 16
-PASSES_PER_CHECKPOINT = 40
+TREES_PER_PASS = 16
+PASSES_PER_CHECKPOINT = 12
 
 # A row's part in a model is coded as one of these plus its label.
 _TRAIN, _HOLDOUT, _UNUSED = 0, 2, 4
@@ -48,31 +45,32 @@ _TRAIN, _HOLDOUT, _UNUSED = 0, 2, 4
 
 @dataclass(frozen=True)
 class ModelSpec:
-    """A model to fit on the rows where ``train`` holds, stopped early on those where ``holdout`` does."""
+    """A model to fit on the rows where ``train`` holds, stopped early on the others where ``holdout`` does."""
 
     features: Sequence[str]
     label: str
     train: Column
     holdout: Column
-    settings: BoostingSettings = BoostingSettings()
+    settings: BoostingSettings = DEFAULT_SETTINGS
 
 
 class _Layout(NamedTuple):
-    """Where a model's features and row codes are in a block's matrix, and how its classes are weighted."""
+    """Where a model's features and row codes are in a block's matrix, and how its rows are binned and weighted."""
 
     features: list[int]
     codes: int
     class_weights: np.ndarray
     settings: BoostingSettings
 
-    def part(self, matrix: np.ndarray, part: int) -> tuple[np.ndarray, np.ndarray]:
+    def select(self, matrix: np.ndarray, part: int) -> tuple[np.ndarray, np.ndarray]:
+        """The features and labels of the model's train or holdout rows."""
         codes = matrix[self.codes]
         chosen = np.flatnonzero((codes == part) | (codes == part + 1))
-        return matrix[np.ix_(self.features, chosen)], codes[chosen] - part
+        return matrix[self.features].take(chosen, axis=1), codes[chosen] - part
 
 
 class _Work(NamedTuple):
-    """What one pass does for one model."""
+    """What one pass does for one model: the trees to apply, the shapes to fit, the numbers of those to propose."""
 
     apply: list[tuple[np.ndarray, np.ndarray]]
     fit: list[np.ndarray]
@@ -80,6 +78,21 @@ class _Work(NamedTuple):
     settings: BoostingSettings
 
 
+class _Report(NamedTuple):
+    """What blocks found in those three stages."""
+
+    losses: np.ndarray
+    leaf_sums: np.ndarray
+    proposals: dict[int, np.ndarray]
+
+
+class _Block(NamedTuple):
+    """By model: its train and holdout rows in this block, and their report from the last pass."""
+
+    rows: dict[int, tuple[Rows, Rows]]
+    reports: dict[int, _Report]
+
+
 def fit_boosted_trees(rows: DataFrame, specs: Sequence[ModelSpec], *, row_key: Sequence[str]) -> list[TreeModel]:
     """Fit class-balanced models on one table, in shared passes.
 
@@ -89,64 +102,67 @@ def fit_boosted_trees(rows: DataFrame, specs: Sequence[ModelSpec], *, row_key: S
     Args:
         row_key: Columns that identify a row; with the first model's seed they decide its block.
     """
-    features = list(dict.fromkeys(name for spec in specs for name in spec.features))
     codes = {
         f"_code{slot}": F.when(spec.train, _TRAIN).when(spec.holdout, _HOLDOUT).otherwise(_UNUSED) + F.col(spec.label)
         for slot, spec in enumerate(specs)
     }
-    coded = rows.withColumns(codes).where(" OR ".join(f"{name} < {_UNUSED}" for name in codes))
+    coded = rows.withColumns(codes).where(F.array_min(F.array(*codes)) < _UNUSED)
     tallies = (f"count_if({name} = {code})" for name in codes for code in range(_UNUSED))
     total, *counts = coded.selectExpr("count(*)", *tallies).first()
+    # By model, then train or holdout, then label.
     counts = np.reshape(counts, (len(specs), 2, 2))
 
-    models = [TreeModel.of_one_class(spec.features, spec.settings, n[0, 1]) for spec, n in zip(specs, counts)]
-    trainable = [slot for slot in range(len(specs)) if counts[slot, 0].all()]
-    if not trainable:
-        return models
-
-    layouts = [
-        _Layout(
-            [features.index(name) for name in specs[slot].features],
-            len(features) + slot,
-            balanced_weights(*counts[slot, 0]),
-            specs[slot].settings,
-        )
-        for slot in trainable
-    ]
-    block_count = count_blocks(total, int(counts[trainable, 0].sum(axis=1).min()))
-    matrices = (
-        coded.repartition(block_count, F.xxhash64(F.lit(specs[0].settings.seed), *row_key))
-        .sortWithinPartitions(*row_key)
-        .select(*features, *codes)
-        .mapInArrow(_pack, "matrix binary")
-        .rdd.mapPartitions(partial(_unpack, len(features) + len(codes)))
-    )
-    edges = matrices.map(partial(_find_edges, layouts)).first()
-    ensembles = [
-        GrowingEnsemble(specs[slot].features, specs[slot].settings, found) for slot, found in zip(trainable, edges)
-    ]
-    weights = [counts[slot] @ layout.class_weights for slot, layout in zip(trainable, layouts, strict=True)]
-    _boost(matrices.map(partial(_bin, layouts, edges)), ensembles, weights, shared_folder(rows.sparkSession))
-    for slot, ensemble in zip(trainable, ensembles, strict=True):
-        models[slot] = ensemble.best_model()
-    return models
-
-
-def count_blocks(rows: int, train_rows: int) -> int:
-    """How many blocks to deal this many rows into."""
-    return max(math.ceil(rows / MAX_BLOCK_ROWS), min(SMALL_TABLE_BLOCKS, train_rows // MIN_BLOCK_ROWS))
-
-
-def _boost(blocks: RDD, ensembles: list[GrowingEnsemble], weights: list[np.ndarray], checkpoints: str) -> None:
+    columns = [*codes, *dict.fromkeys(name for spec in specs for name in spec.features)]
+    models, layouts = {}, {}
+    for slot, spec in enumerate(specs):
+        calms, storms = counts[slot, 0].tolist()
+        if calms and storms:
+            features, settings = list(map(columns.index, spec.features)), spec.settings.for_rows(calms + storms)
+            layouts[slot] = _Layout(features, slot, balanced_weights(calms, storms), settings)
+        else:
+            models[slot] = TreeModel.of_one_class(spec.features, spec.settings, storms)
+
+    if layouts:
+        enable_checkpoints(rows.sparkSession)
+        matrices = _deal(coded, columns, row_key, specs[0].settings.seed, _count_blocks(total, counts[list(layouts)]))
+        edges = matrices.map(partial(_find_edges, layouts)).first()
+        growing = {slot: GrowingEnsemble(specs[slot].features, layouts[slot].settings, edges[slot]) for slot in layouts}
+        weights = {slot: counts[slot] @ layout.class_weights for slot, layout in layouts.items()}
+        _boost(matrices.map(partial(_first_block, layouts, edges)), growing, weights)
+        models |= {slot: ensemble.best_model() for slot, ensemble in growing.items()}
+    return [models[slot] for slot in range(len(specs))]
+
+
+def _count_blocks(total_rows: int, counts: np.ndarray) -> int:
+    needed = math.ceil(total_rows / MAX_BLOCK_ROWS)
+    fewest_train_rows = int(counts[:, 0].sum(axis=1).min())
+    rounded_up = math.ceil(needed / SMALL_TABLE_BLOCKS) * SMALL_TABLE_BLOCKS
+    return max(needed, min(rounded_up, fewest_train_rows // MIN_BLOCK_ROWS))
+
+
+def _deal(rows: DataFrame, columns: Sequence[str], row_key: Sequence[str], seed: int, block_count: int) -> RDD:
+    """Deal the rows into partitions that each hold one matrix, with a row for each of ``columns``."""
+
+    # As one binary value, an Arrow batch reaches the RDD without its rows being pickled singly.
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns], float)
+            yield pa.record_batch({"matrix": pa.array([matrix.tobytes()], pa.binary())})
+
+    def unpack(packed: Iterable[Row]) -> Iterator[np.ndarray]:
+        parts = (np.frombuffer(row.matrix).reshape(len(columns), -1) for row in packed)
+        yield np.hstack([np.empty((len(columns), 0)), *parts])
+
+    lot = F.xxhash64(F.lit(seed), *row_key)
+    dealt = rows.repartition(block_count, lot).sortWithinPartitions(lot, *row_key).select(*columns)
+    return dealt.mapInArrow(pack, "matrix binary").rdd.mapPartitions(unpack)
+
+
+def _boost(blocks: RDD, ensembles: dict[int, GrowingEnsemble], weights: dict[int, np.ndarray]) -> None:
     """Run passes until every ensemble has stopped. ``weights`` are their total train and holdout weights."""
-    if not blocks.context.getCheckpointDir():
-        blocks.context.setCheckpointDir(checkpoints)
     block_count = blocks.getNumPartitions()
     merge_depth = max(1, math.ceil(math.log(block_count, 128)))
-    work = {
-        slot: _Work([], [], range(min(ROUNDS_PER_PASS, ensemble.settings.max_rounds)), ensemble.settings)
-        for slot, ensemble in enumerate(ensembles)
-    }
+    work = {slot: _Work([], [], _next_trees(0, each.settings), each.settings) for slot, each in ensembles.items()}
     passes = 0
     try:
         while work:
@@ -155,7 +171,7 @@ def _boost(blocks: RDD, ensembles: list[GrowingEnsemble], weights: list[np.ndarr
             blocks.persist(StorageLevel.MEMORY_AND_DISK)
             if passes % PASSES_PER_CHECKPOINT == 0:
                 blocks.checkpoint()
-            reports = blocks.values().treeReduce(_add_reports, merge_depth)
+            reports = blocks.map(lambda block: block.reports).treeReduce(_add_reports, merge_depth)
             previous.unpersist()
             work = {slot: _next_work(work[slot], reports[slot], ensembles[slot], weights[slot]) for slot in work}
             work = {slot: step for slot, step in work.items() if not ensembles[slot].finished}
@@ -163,70 +179,72 @@ def _boost(blocks: RDD, ensembles: list[GrowingEnsemble], weights: list[np.ndarr
         blocks.unpersist()
 
 
-def _next_work(done: _Work, report: tuple, ensemble: GrowingEnsemble, weights: np.ndarray) -> _Work:
-    losses, leaf_sums, proposals = report
-    for train_loss, holdout_loss in losses:
-        mean_train_loss = train_loss / weights[0]
-        ensemble.add_losses(mean_train_loss, holdout_loss / weights[1] if weights[1] else mean_train_loss)
-    fitted = [(shape, ensemble.add_tree(shape, sums)) for shape, sums in zip(done.fit, leaf_sums, strict=True)]
-    upcoming = range(done.propose.stop, min(done.propose.stop + ROUNDS_PER_PASS, done.settings.max_rounds))
-    return _Work(fitted, [proposals[number] for number in done.propose], upcoming, done.settings)
+def _next_trees(proposed: int, settings: BoostingSettings) -> range:
+    return range(proposed, min(proposed + TREES_PER_PASS, settings.max_rounds))
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn each batch into one binary value, so that the rows reach the RDD without being pickled singly."""
-    for batch in batches:
-        matrix = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns], float)
-        yield pa.record_batch({"matrix": pa.array([matrix.tobytes()], pa.binary())})
+def _next_work(done: _Work, report: _Report, ensemble: GrowingEnsemble, weights: np.ndarray) -> _Work:
+    """Record a pass's results, and move every tree on to its next stage."""
+    train_weight, holdout_weight = weights
+    for train_loss, holdout_loss in report.losses:
+        mean_train_loss = train_loss / train_weight
+        ensemble.add_losses(mean_train_loss, holdout_loss / holdout_weight if holdout_weight else mean_train_loss)
+    fitted = [(shape, ensemble.add_tree(shape, sums)) for shape, sums in zip(done.fit, report.leaf_sums, strict=True)]
+    proposed = [report.proposals[tree] for tree in done.propose]
+    return _Work(fitted, proposed, _next_trees(done.propose.stop, done.settings), done.settings)
 
 
-def _unpack(height: int, packed: Iterable) -> Iterator[np.ndarray]:
-    yield np.hstack([np.empty((height, 0)), *(np.frombuffer(row.matrix).reshape(height, -1) for row in packed)])
+def _find_edges(layouts: dict[int, _Layout], matrix: np.ndarray) -> dict[int, np.ndarray]:
+    """Each model's candidate thresholds. Every block is a random sample, so the quantiles of one will do."""
+    return {slot: bin_edges(layout.select(matrix, _TRAIN)[0], layout.settings.bins) for slot, layout in layouts.items()}
 
 
-def _find_edges(layouts: list[_Layout], matrix: np.ndarray) -> list[np.ndarray]:
-    return [bin_edges(layout.part(matrix, _TRAIN)[0], layout.settings.bins) for layout in layouts]
+def _first_block(layouts: dict[int, _Layout], edges: dict[int, np.ndarray], matrix: np.ndarray) -> _Block:
+    def binned(slot: int, part: int) -> Rows:
+        return Rows.binned(*layouts[slot].select(matrix, part), edges[slot], layouts[slot].class_weights)
 
-
-def _bin(layouts: list[_Layout], edges: list[np.ndarray], matrix: np.ndarray) -> tuple[dict, dict]:
-    """A block before its first pass: each model's train and holdout rows, and no reports yet."""
-    parts = {
-        slot: [Rows.binned(*layout.part(matrix, part), edges[slot], layout.class_weights) for part in (_TRAIN, _HOLDOUT)]
-        for slot, layout in enumerate(layouts)
-    }
-    return parts, {}
+    return _Block({slot: (binned(slot, _TRAIN), binned(slot, _HOLDOUT)) for slot in layouts}, {})
 
 
-def _run_pass(work: dict[int, _Work], block_count: int, number: int, blocks: Iterable) -> Iterator[tuple[dict, dict]]:
-    for parts, _ in blocks:
-        advanced, reports = {}, {}
+def _run_pass(work: dict[int, _Work], block_count: int, number: int, blocks: Iterable[_Block]) -> Iterator[_Block]:
+    for block in blocks:
+        advanced = _Block({}, {})
         for slot, step in work.items():
-            (train, holdout), settings = parts[slot], step.settings
-            losses, leaf_sums, proposals = [], [], {}
-            for shape, values in step.apply:
-                train, holdout = train.plus(train.leaves(shape), values), holdout.plus(holdout.leaves(shape), values)
-                losses.append((train.loss(), holdout.loss()))
-
-            trial = train
-            for shape in step.fit:
-                trial, sums = _trial_step(trial, shape, settings, block_count)
-                leaf_sums.append(sums)
-            for turn in (turn for turn in step.propose if turn % block_count == number):
-                proposals[turn] = trial.best_shape(settings.depth, settings.bins, settings.l2)
-                trial, _ = _trial_step(trial, proposals[turn], settings, block_count)
-            advanced[slot], reports[slot] = (train, holdout), (np.array(losses), np.array(leaf_sums), proposals)
-        yield advanced, reports
-
-
-def _trial_step(rows: Rows, shape: np.ndarray, settings: BoostingSettings, block_count: int) -> tuple[Rows, np.ndarray]:
-    """Fit a shape to one block, under that block's share of the penalty."""
-    leaves = rows.leaves(shape)
-    sums = rows.leaf_sums(leaves, settings.depth)
-    return rows.plus(leaves, newton_steps(sums, settings.learning_rate, settings.l2 / block_count)), sums
-
-
-def _add_reports(left: dict, right: dict) -> dict:
-    return {
-        slot: (losses + right[slot][0], leaf_sums + right[slot][1], proposals | right[slot][2])
-        for slot, (losses, leaf_sums, proposals) in left.items()
-    }
+            advanced.rows[slot], advanced.reports[slot] = _advance(*block.rows[slot], step, number, block_count)
+        yield advanced
+
+
+def _advance(
+    train: Rows, holdout: Rows, work: _Work, block_number: int, block_count: int
+) -> tuple[tuple[Rows, Rows], _Report]:
+    """Take one model's rows in one block through the three stages."""
+    settings, losses, leaf_sums, proposals = work.settings, [], [], {}
+
+    def trial_step(rows: Rows, shape: np.ndarray) -> tuple[Rows, np.ndarray]:
+        """Fit a shape to this block alone, under its share of the penalty."""
+        leaves = rows.leaves(shape)
+        sums = rows.leaf_sums(leaves, settings.depth)
+        return rows.plus(leaves, newton_steps(sums, settings.learning_rate, settings.l2 / block_count)), sums
+
+    for shape, values in work.apply:
+        train, holdout = train.plus(train.leaves(shape), values), holdout.plus(holdout.leaves(shape), values)
+        losses.append((train.loss(), holdout.loss()))
+
+    trial = train
+    for shape in work.fit:
+        trial, sums = trial_step(trial, shape)
+        leaf_sums.append(sums)
+
+    for tree in work.propose:
+        turn, proposer = divmod(tree, block_count)
+        if proposer == block_number:
+            proposals[tree] = trial.subsample(turn).best_shape(settings.depth, settings.bins, settings.l2)
+            trial, _ = trial_step(trial, proposals[tree])
+    return (train, holdout), _Report(np.array(losses), np.array(leaf_sums), proposals)
+
+
+def _add_reports(left: dict[int, _Report], right: dict[int, _Report]) -> dict[int, _Report]:
+    def add(one: _Report, other: _Report) -> _Report:
+        return _Report(one.losses + other.losses, one.leaf_sums + other.leaf_sums, one.proposals | other.proposals)
+
+    return {slot: add(left[slot], right[slot]) for slot in left}

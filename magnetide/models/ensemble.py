@@ -1,21 +1,17 @@
 """A fitted ensemble of boosted trees: how it grows, scores tables, and is saved."""
 
 import json
-import sys
+import math
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from magnetide.domain import ALERT_THRESHOLD
-from magnetide.models.trees import NO_SPLIT, leaf_numbers, newton_steps, shapley_table, sigmoid
-
-# Tasks receive this module's code with their closure, so executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from magnetide.models.trees import NO_SPLIT, leaf_numbers, newton_steps, sigmoid
 
 # A saved model is one row of plain values, so loading one runs no code and any tool can read it.
 MODEL_SCHEMA = (
@@ -41,6 +37,13 @@ class BoostingSettings:
         if not (1 <= self.depth <= 16 and 2 <= self.bins <= NO_SPLIT and self.l2 > 0 and self.max_rounds >= 1):
             raise ValueError(f"Need depth 1 to 16, 2 to {NO_SPLIT} bins, a positive l2 and a round, not {self}.")
 
+    def for_rows(self, train_rows: int) -> "BoostingSettings":
+        """These settings with at most the square root of ``train_rows`` bins, as finer ones would only fit noise."""
+        return replace(self, bins=min(self.bins, math.isqrt(train_rows) + 2))
+
+
+DEFAULT_SETTINGS = BoostingSettings()
+
 
 def balanced_weights(calms: int, storms: int) -> np.ndarray:
     """The weights of labels 0 and 1 under which both classes count the same."""
@@ -72,10 +75,11 @@ class TreeModel:
     def of_one_class(cls, features: Sequence[str], settings: BoostingSettings, storms: int) -> "TreeModel":
         """The model of rows that are all storms, or of which none is."""
         nothing = np.empty((0, 0))
-        return cls(tuple(features), settings, nothing.astype(int), nothing, nothing, nothing, nothing, float(storms > 0))
+        return cls(tuple(features), settings, nothing.astype(int), *[nothing] * 4, constant=float(storms > 0))
 
     @classmethod
     def from_record(cls, record: Mapping) -> "TreeModel":
+        """The model that ``to_record`` gave this row for."""
         settings = BoostingSettings(**json.loads(record["settings"]))
         return cls(
             tuple(record["features"]),
@@ -103,10 +107,10 @@ class TreeModel:
         """Storm probabilities for a matrix with one row per feature."""
         if self.constant is not None:
             return np.full(columns.shape[1], self.constant)
-        margins = np.zeros(columns.shape[1])
+        log_odds = np.zeros(columns.shape[1])
         for *shape, values in zip(self.split_features, self.split_thresholds, self.leaf_values, strict=True):
-            margins += values[leaf_numbers(columns, *shape)]
-        return sigmoid(margins)
+            log_odds += values.take(leaf_numbers(columns, *shape))
+        return sigmoid(log_odds)
 
     def probability(self, df: DataFrame) -> Column:
         """The storm probability of each row of ``df``, computed in Arrow batches."""
@@ -115,43 +119,14 @@ class TreeModel:
         def storm_probability(*columns: pd.Series) -> pd.Series:
             return pd.Series(self.predict(np.array(columns, float)))
 
-        return storm_probability(*self._inputs(df))
+        return storm_probability(*self.inputs(df))
 
     def score(self, df: DataFrame, name: str = "prob") -> DataFrame:
+        """Add the storm probability to every row."""
         return df.withColumn(name, self.probability(df))
 
-    def contributions(self, df: DataFrame) -> Column:
-        """An array of each feature's Shapley share of the log-odds. With ``baseline`` they add up to it."""
-        tables = [shapley_table(*tree) for tree in zip(self.split_features, self.leaf_values, self.leaf_cover)]
-
-        @F.pandas_udf("array<double>")
-        def feature_contributions(*columns: pd.Series) -> pd.Series:
-            matrix = np.array(columns, float)
-            shares = np.zeros_like(matrix)
-            for *shape, table in zip(self.split_features, self.split_thresholds, tables, strict=True):
-                leaves = leaf_numbers(matrix, *shape)
-                for feature, by_leaf in table.items():
-                    shares[feature] += by_leaf[leaves]
-            return pd.Series(list(shares.T))
-
-        return feature_contributions(*self._inputs(df))
-
-    def baseline(self) -> float:
-        """The log-odds before any feature is known."""
-        return float(((self.leaf_values * self.leaf_cover).sum(axis=1) / self.leaf_cover.sum(axis=1)).sum())
-
-    def importances(self) -> dict[str, float]:
-        """The percentage of the variance of the trees' outputs that each feature's splits account for."""
-        explained = np.zeros(len(self.features))
-        sums, cover = self.leaf_values * self.leaf_cover, self.leaf_cover + 1e-300
-        for features in self.split_features.T[::-1]:
-            with_split = (sums**2 / cover).sum(axis=1)
-            really_splits = ((cover[:, ::2] > 1e-200) & (cover[:, 1::2] > 1e-200)).any(axis=1)
-            sums, cover = sums[:, ::2] + sums[:, 1::2], cover[:, ::2] + cover[:, 1::2]
-            np.add.at(explained, features, really_splits * np.maximum(with_split - (sums**2 / cover).sum(axis=1), 0))
-        return dict(zip(self.features, (100 * explained / (explained.sum() or 1)).tolist(), strict=True))
-
-    def _inputs(self, df: DataFrame) -> list[str]:
+    def inputs(self, df: DataFrame) -> list[str]:
+        """The columns that the model reads; it is an error if ``df`` lacks one."""
         if absent := [name for name in self.features if name not in df.columns]:
             raise ValueError(f"The model needs features that the table lacks: {', '.join(absent)}")
         return list(self.features)
@@ -170,6 +145,7 @@ class GrowingEnsemble:
 
     @property
     def finished(self) -> bool:
+        """Whether the rounds or the patience have run out."""
         return len(self.losses) >= min(self.settings.max_rounds, self.best_round + self.settings.patience)
 
     def add_tree(self, shape: np.ndarray, leaf_sums: np.ndarray) -> np.ndarray:

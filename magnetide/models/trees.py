@@ -5,22 +5,25 @@ Trees are *oblivious* (Kohavi and Li, 1995): every node of a level asks the same
 Feature matrices hold one feature per row, so that each is contiguous.
 """
 
-import sys
+import math
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark import cloudpickle
-
-# Tasks receive this module's code with their closure, so executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The threshold of a level that splits nothing; no bin is above it.
 NO_SPLIT = 255
+# Each shape is chosen on a subsample of about this many rows at most. Leaf values always come from all rows.
+SUBSAMPLE_ROWS = 20_000
+# Features are counted together up to this many values, which spares calls and stays within the CPU's cache.
+_VALUES_PER_COUNT = 12_000
 _MIN_GAIN = 1e-9
+# How a rise in the log-odds of a storm moves the odds against labels 0 and 1.
+_DIRECTION = np.array([1.0, -1.0])
 
 
-def sigmoid(margins: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * margins)
+def sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    """Probabilities from log-odds, without overflow."""
+    return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
 
 
 def bin_edges(columns: np.ndarray, bins: int) -> np.ndarray:
@@ -37,11 +40,11 @@ def bin_edges(columns: np.ndarray, bins: int) -> np.ndarray:
 
 def leaf_numbers(columns: np.ndarray, features: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     """The leaf of each row. Works alike on bins and on raw values; the first level is the highest bit."""
-    leaves = np.zeros(columns.shape[1], np.uint8 if len(features) <= 8 else np.uint16)
+    leaves = np.zeros(columns.shape[1], np.min_scalar_type((2 << len(features)) - 1))
     for feature, threshold in zip(features.tolist(), thresholds.tolist(), strict=True):
         leaves += leaves
         leaves += columns[feature] > threshold
-    return leaves.astype(np.intp)
+    return leaves
 
 
 def newton_steps(sums: np.ndarray, learning_rate: float, l2: float) -> np.ndarray:
@@ -52,88 +55,90 @@ def newton_steps(sums: np.ndarray, learning_rate: float, l2: float) -> np.ndarra
 
 @dataclass(frozen=True)
 class Rows:
-    """Binned, weighted rows, with the log-odds that the trees so far give them."""
+    """Binned rows, with the ``odds`` against each row's own label that the trees so far give."""
 
     bins: np.ndarray
     labels: np.ndarray
-    weights: np.ndarray
-    margins: np.ndarray
+    odds: np.ndarray
+    class_weights: np.ndarray
 
     @classmethod
     def binned(cls, columns: np.ndarray, labels: np.ndarray, edges: np.ndarray, class_weights: np.ndarray) -> "Rows":
+        """The rows before the first tree, at even odds."""
         bins = np.array([np.searchsorted(*pair) for pair in zip(edges, columns, strict=True)], np.uint8)
-        labels = labels.astype(np.int8)
-        return cls(bins, labels, class_weights[labels], np.zeros(len(labels)))
+        return cls(bins, labels.astype(np.uint8), np.ones(len(labels)), class_weights)
 
-    def subset(self, rows: np.ndarray) -> "Rows":
-        return Rows(self.bins.take(rows, axis=1), self.labels[rows], self.weights[rows], self.margins[rows])
+    def subsample(self, turn: int) -> "Rows":
+        """Evenly spaced rows for choosing a shape. Successive turns go through all rows."""
+        step = max(1, math.ceil(len(self.labels) / SUBSAMPLE_ROWS))
+        chosen = slice(turn % step, None, step)
+        return Rows(self.bins[:, chosen].copy(), self.labels[chosen], self.odds[chosen], self.class_weights)
 
     def leaves(self, shape: np.ndarray) -> np.ndarray:
-        return leaf_numbers(self.bins, *shape)
+        """Each row's leaf and label as one number, the label being the lowest bit."""
+        return (2 * leaf_numbers(self.bins, *shape) + self.labels).astype(np.intp)
 
     def plus(self, leaves: np.ndarray, values: np.ndarray) -> "Rows":
         """The rows after one more tree."""
-        return replace(self, margins=self.margins + values[leaves])
+        return replace(self, odds=self.odds * np.exp(np.outer(values, _DIRECTION)).take(leaves))
+
+    def weight(self) -> float:
+        """The sum of the rows' weights."""
+        return float(np.bincount(self.labels, minlength=2) @ self.class_weights)
 
     def loss(self) -> float:
         """The weighted sum of log losses."""
-        against = np.where(self.labels, -self.margins, self.margins)
-        return float((self.weights * (np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against))))).sum())
-
-    def derivatives(self) -> tuple[np.ndarray, np.ndarray]:
-        """The gradient and the curvature of each row's weighted log loss."""
-        chances = sigmoid(self.margins)
-        return self.weights * (chances - self.labels), self.weights * chances * (1 - chances)
+        losses, (calm_weight, storm_weight) = np.log1p(self.odds), self.class_weights
+        of_storms = (losses * self.labels).sum()
+        return float(calm_weight * (losses.sum() - of_storms) + storm_weight * of_storms)
 
     def leaf_sums(self, leaves: np.ndarray, depth: int) -> np.ndarray:
-        return np.array([np.bincount(leaves, values, 1 << depth) for values in self.derivatives()], float)
+        """For each leaf, the gradient and the curvature of its rows' weighted log loss."""
+        errors, spreads = (np.bincount(leaves, values, 2 << depth).reshape(-1, 2) for values in self._errors())
+        return np.array([errors @ (_DIRECTION * self.class_weights), spreads @ self.class_weights])
 
     def best_shape(self, depth: int, bins: int, l2: float) -> np.ndarray:
         """Choose, level by level, the split that lowers the penalized second-order loss the most."""
+        weights = np.array([_DIRECTION * self.class_weights, self.class_weights])
+        derivatives = self._errors() * weights.take(self.labels, axis=1)
+        nodes = np.zeros(len(self.labels), np.intp)
         shape = np.array([[0] * depth, [NO_SPLIT] * depth])
-        gradients, curvatures = self.derivatives()
-        # Only nodes that hold rows are numbered, which keeps the histograms of deep levels small.
-        nodes, node_count = np.zeros(len(gradients), np.intp), 1
+        left = _sums_up_to_each_bin(self.bins, nodes, derivatives, 1, bins)
         for level in range(depth):
-            histograms = np.empty((2, bins, len(self.bins), node_count))
-            first_cells = nodes * bins
-            for feature, column in enumerate(self.bins):
-                cells = first_cells + column
-                histograms[0, :, feature] = np.bincount(cells, gradients, node_count * bins).reshape(-1, bins).T
-                histograms[1, :, feature] = np.bincount(cells, curvatures, node_count * bins).reshape(-1, bins).T
-            left = histograms.cumsum(axis=1)
-            right = left[:, -1:] - left
-            scores = (left[0] ** 2 / (left[1] + l2) + right[0] ** 2 / (right[1] + l2)).sum(axis=2)
-            gains = scores - scores[-1]
-            threshold, feature = np.unravel_index(gains.argmax(), gains.shape)
-            if gains[threshold, feature] <= _MIN_GAIN:
+            right = left[..., -1:] - left
+            scores = (left[0] ** 2 / (left[1] + l2) + right[0] ** 2 / (right[1] + l2)).sum(axis=1)
+            gains = scores - scores[:, -1:]
+            feature, threshold = divmod(gains.argmax(), bins)
+            if gains[feature, threshold] <= _MIN_GAIN:
                 break
             shape[:, level] = feature, threshold
-            children = 2 * nodes + (self.bins[feature] > threshold)
-            numbers = np.cumsum(np.bincount(children) > 0)
-            nodes, node_count = numbers[children] - 1, numbers[-1]
+            if level + 1 < depth:
+                # Only the smaller side of the split is counted. The other side is what it leaves of the whole.
+                above = self.bins[feature] > threshold
+                smaller = np.flatnonzero(above if 2 * np.count_nonzero(above) < len(above) else ~above)
+                side = (values.take(smaller, axis=-1) for values in (self.bins, nodes, derivatives))
+                counted = _sums_up_to_each_bin(*side, 1 << level, bins)
+                left = np.concatenate([left - counted, counted], axis=2)
+                nodes[smaller] += 1 << level
         return shape
 
-
-def shapley_table(features: np.ndarray, values: np.ndarray, cover: np.ndarray) -> dict[int, np.ndarray]:
-    """For each feature of one tree, its Shapley contribution in every leaf.
-
-    Knowing some features is worth the cover-weighted mean value of the leaves that agree with them.
-    In every leaf the contributions add up to its value minus the tree's mean.
-    """
-    grid = (2,) * len(features)
-    values, cover = values.reshape(grid), (cover + 1e-12).reshape(grid)
-    players = sorted(set(features.tolist()))
-    orders = np.cumprod([1, *range(1, len(players) + 1)])
-    worth = []
-    for known in range(1 << len(players)):
-        hidden = tuple(level for level, feature in enumerate(features) if not known >> players.index(feature) & 1)
-        worth.append((values * cover).sum(hidden, keepdims=True) / cover.sum(hidden, keepdims=True))
-
-    table = {feature: np.zeros(grid) for feature in players}
-    for known, without in enumerate(worth[:-1]):
-        chance = orders[known.bit_count()] * orders[len(players) - 1 - known.bit_count()] / orders[-1]
-        for bit, feature in enumerate(players):
-            if not known >> bit & 1:
-                table[feature] += chance * (worth[known | 1 << bit] - without)
-    return {feature: contributions.ravel() for feature, contributions in table.items()}
+    def _errors(self) -> tuple[np.ndarray, np.ndarray]:
+        """The probability that each row gives the wrong label, and its variance."""
+        errors = self.odds / (1 + self.odds)
+        return errors, errors * (1 - errors)
+
+
+def _sums_up_to_each_bin(
+    columns: np.ndarray, nodes: np.ndarray, derivatives: np.ndarray, node_count: int, bins: int
+) -> np.ndarray:
+    """Cumulative histograms of both derivatives, indexed by derivative, feature, node and bin."""
+    together = min(len(columns), 1 + _VALUES_PER_COUNT // (1 + len(nodes)))
+    first_cells = (np.arange(together)[:, None] * node_count + nodes) * bins
+    repeated = np.tile(derivatives, together)
+    histograms = np.empty((2, len(columns), node_count, bins))
+    for start in range(0, len(columns), together):
+        chosen = slice(start, start + together)
+        cells = (first_cells[: len(columns) - start] + columns[chosen]).ravel()
+        for sums, values in zip(histograms[:, chosen], repeated, strict=True):
+            sums[:] = np.bincount(cells, values[: len(cells)], sums.size).reshape(sums.shape)
+    return histograms.cumsum(axis=3, out=histograms)

@@ -4,17 +4,25 @@ A window over a whole series runs in one task, however long the series is. The o
 package partition by series *and* block, and pass between blocks only what is needed at their edges.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
 
-from magnetide.functions.columns import quoted
-from magnetide.functions.time import HOUR_SECONDS
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-BLOCK_HOURS = 4096
+from magnetide.functions.time import hour_number
 
+# With the hours that it borrows from its neighbours, a block fits the 4,096 rows that a window keeps in memory.
+BLOCK_HOURS = 4000
 
-def with_blocks(df: DataFrame, ts: str, block_hours: int) -> DataFrame:
-    """Add ``_hour``, the hour number of ``ts``, and ``_block``, the block that it falls in."""
-    hour = f"floor(unix_seconds({quoted(ts)}) / {HOUR_SECONDS})"
+
+def block_number(hour: Column, block_hours: int) -> Column:
+    """The block that the numbered hour falls in."""
     # Being visibly non-null, the block adds no filter to the branches of a plan that join on it,
     # so that they stay identical and share one shuffle.
-    return df.selectExpr("*", f"{hour} AS _hour", f"coalesce(floor({hour} / {block_hours}), 0) AS _block")
+    return F.coalesce(F.floor(hour / block_hours), F.lit(0))
+
+
+def by_block(df: DataFrame, keys: Sequence[str], ts: str, block_hours: int) -> DataFrame:
+    """Shuffle by series and ``_block``, with ``ts`` replaced by its hour number ``_hour``."""
+    hours = df.withColumn("_hour", hour_number(ts)).drop(ts)
+    return hours.withColumn("_block", block_number(F.col("_hour"), block_hours)).repartition(*keys, "_block")

@@ -1,20 +1,27 @@
-"""Filling missing values and absent hours in hourly series.
+"""Filling the missing values of hourly series.
 
-Each block of a series is filled by windows of its own. A summary row per block, holding its first
-and last known values, is carried across the blocks and joined back. A gap of any length is thus
-bridged exactly, and no task ever sorts more than one block of a series together.
+Each block of a series is summarized by its first and last known values. Windows over these summaries
+tell every block the nearest known values outside it, and the block is then filled on its own. A gap of
+any length is thus bridged exactly, and no task ever reads more than one block of a series together.
+
+The last step uses NumPy. As window functions, interpolation needs four frames for each column, which
+for a dozen columns takes more than twice as long.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
 from enum import Enum, auto
-from typing import Literal, NamedTuple
+from typing import Literal
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from magnetide.functions.columns import EARLIER_ROWS, ROWS_SO_FAR, over, quoted
-from magnetide.functions.time import HOUR_SECONDS
-from magnetide.operators.blocks import BLOCK_HOURS, with_blocks
+from magnetide.functions.columns import quoted, rows_before
+from magnetide.functions.time import hour_start
+from magnetide.operators.blocks import BLOCK_HOURS, by_block
+
+_NEIGHBOURS = ("before_at", "before_value", "after_at", "after_value")
 
 
 class Fill(Enum):
@@ -30,18 +37,6 @@ class Fill(Enum):
     """The straight line between the last and the next known value, else the one that exists."""
 
 
-class _Neighbour(NamedTuple):
-    """A column that holds the nearest non-null ``source``: at or before the row, or strictly after it."""
-
-    name: str
-    source: str
-    after: bool
-    is_position: bool = False
-
-
-_NEXT_HOUR = _Neighbour("_next_hour", "_hour", after=True)
-
-
 def fill_series(
     df: DataFrame,
     rules: Mapping[str, Fill],
@@ -53,9 +48,10 @@ def fill_series(
     age: str | None = None,
     block_hours: int = BLOCK_HOURS,
 ) -> DataFrame:
-    """Fill each column of ``rules`` in a table that has at most one row per series and hour.
+    """Return the keys, the time and the filled columns of ``rules``, as doubles.
 
     Args:
+        df: At most one row per series and hour.
         by_position: Interpolate by row count instead of elapsed time.
         absent_hours: What becomes of hours without a row between a series' first and last: they
             are left out, added with nulls, or added and filled like any other missing value.
@@ -63,27 +59,32 @@ def fill_series(
     """
     if by_position and absent_hours == "fill":
         raise ValueError("Absent hours have no row position, so they can only be filled by time.")
-    neighbours = [
-        neighbour for slot, (name, rule) in enumerate(rules.items()) for neighbour in _needed(slot, name, rule)
-    ]
-    if absent_hours == "omit":
-        rows = _with_neighbours(df, neighbours, keys, ts, by_position, block_hours).selectExpr("*", "0L AS _age")
-    else:
-        rows = _with_neighbours(df, [*neighbours, _NEXT_HOUR], keys, ts, by_position, block_hours)
-        rows = _repeat_until_next_hour(rows, block_hours)
-
-    outputs = {name: f"if(_age = 0, {quoted(name)}, NULL)" for name in df.columns}
-    for slot, (name, rule) in enumerate(rules.items()):
-        estimate = _estimate(slot, rule)
-        if absent_hours == "fill":
-            outputs[name] = f"coalesce({outputs[name]}, {estimate})"
-        else:
-            outputs[name] = f"if(_age = 0, coalesce({quoted(name)}, {estimate}), NULL)"
-    outputs |= {key: quoted(key) for key in keys}
-    outputs[ts] = f"timestamp_seconds((_hour + _age) * {HOUR_SECONDS})"
-    if age:
-        outputs[age] = "_age"
-    return rows.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in outputs.items()))
+
+    def fill_block(rows: pa.Table, outside: pa.Table) -> pa.Table:
+        rows, outside = rows.sort_by("_hour"), outside.sort_by("slot")
+        (*_, next_block_start), *neighbours = np.column_stack([outside[name].to_numpy() for name in _NEIGHBOURS])
+        hours = rows["_hour"].to_numpy()
+        end = hours[-1] + 1 if np.isnan(next_block_start) else int(next_block_start)
+        grid = hours if absent_hours == "omit" else np.arange(hours[0], end)
+        last_row = np.searchsorted(hours, grid, "right") - 1
+        ages = grid - hours[last_row]
+        places, wanted = (np.arange(len(hours)), last_row) if by_position else (hours, grid)
+        blank = (ages > 0) & (absent_hours == "blank")
+
+        filled = {key: pa.repeat(rows[key][0], len(grid)) for key in keys} | {"_hour": grid, "_age": ages}
+        for (name, rule), (before_at, before, after_at, after) in zip(rules.items(), neighbours, strict=True):
+            at = np.concatenate([[before_at], places, [after_at]])
+            estimates = _estimate(rule, wanted, at, np.concatenate([[before], rows[name].to_numpy(), [after]]))
+            filled[name] = pa.array(estimates, mask=np.isnan(estimates) | blank)
+        return pa.table(filled)
+
+    block = [*keys, "_block"]
+    rows = by_block(df.select(*keys, ts, *rules), keys, ts, block_hours)
+    outside = _nearest_outside(rows, ["_hour", *rules], keys, by_position)
+    types = dict(df.select(*keys).dtypes) | {"_hour": "bigint", "_age": "bigint"} | dict.fromkeys(rules, "double")
+    schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items())
+    filled = rows.groupBy(block).cogroup(outside.groupBy(block)).applyInArrow(fill_block, schema)
+    return filled.select(*keys, hour_start("_hour").alias(ts), *rules, *([F.col("_age").alias(age)] if age else []))
 
 
 def forward_fill(df: DataFrame, columns: Iterable[str], **options) -> DataFrame:
@@ -101,98 +102,48 @@ def interpolate(df: DataFrame, columns: Iterable[str], **options) -> DataFrame:
     return fill_series(df, dict.fromkeys(columns, Fill.LINEAR), **options)
 
 
-def regularize(df: DataFrame, **options) -> DataFrame:
-    """Add a row of nulls for every absent hour. Takes the options of ``fill_series``."""
-    return fill_series(df, {}, absent_hours="blank", **options)
-
-
-def absent_runs(
-    df: DataFrame, *, keys: Sequence[str] = (), ts: str = "datetime", block_hours: int = BLOCK_HOURS
-) -> DataFrame:
-    """List each series' runs of absent hours as ``gap_start``, ``gap_end`` and ``missing_hours``."""
-    hours = _with_neighbours(df.select(*keys, ts).distinct(), [_NEXT_HOUR], keys, ts, False, block_hours)
-    return hours.where("_next_hour > _hour + 1").selectExpr(
-        *map(quoted, keys),
-        f"timestamp_seconds((_hour + 1) * {HOUR_SECONDS}) AS gap_start",
-        f"timestamp_seconds((_next_hour - 1) * {HOUR_SECONDS}) AS gap_end",
-        "_next_hour - _hour - 1 AS missing_hours",
-    )
-
-
-def _needed(slot: int, column: str, rule: Fill) -> Iterable[_Neighbour]:
-    value = quoted(column)
-    if rule is not Fill.BACKWARD:
-        yield _Neighbour(f"_last{slot}", value, after=False)
-    if rule is not Fill.FORWARD:
-        yield _Neighbour(f"_next{slot}", value, after=True)
-    if rule is Fill.LINEAR:
-        known_at = f"if({value} IS NULL, NULL, _at)"
-        yield _Neighbour(f"_last_at{slot}", known_at, after=False, is_position=True)
-        yield _Neighbour(f"_next_at{slot}", known_at, after=True, is_position=True)
-
-
-def _estimate(slot: int, rule: Fill) -> str:
-    last, following = f"_last{slot}", f"_next{slot}"
-    slope = f"({following} - {last}) / (_next_at{slot} - _last_at{slot})"
-    return {
-        Fill.FORWARD: last,
-        Fill.BACKWARD: following,
-        Fill.CARRY: f"coalesce({last}, {following})",
-        Fill.LINEAR: f"coalesce({last} + {slope} * (_at + _age - _last_at{slot}), {last}, {following})",
-    }[rule]
-
-
-def _with_neighbours(
-    df: DataFrame, neighbours: Sequence[_Neighbour], keys: Sequence[str], ts: str, by_position: bool, block_hours: int
-) -> DataFrame:
-    """Add ``neighbours``, ``_hour``, and ``_at``: the row's place in its series, in hours or in rows."""
-    block = [*keys, "_block"]
-    place = f"row_number() {over(block, '_hour')}" if by_position else "_hour"
-    rows = with_blocks(df, ts, block_hours).repartition(*block).selectExpr("*", f"{place} AS _at")
-
-    frames = {False: over(block, "_hour", ROWS_SO_FAR), True: over(block, "_hour DESC", EARLIER_ROWS)}
-    inside = rows.selectExpr("*", *(f"last({n.source}, true) {frames[n.after]} AS {n.name}" for n in neighbours))
-    return inside.join(_outside_block(rows, neighbours, keys, by_position), block).selectExpr(
-        *map(quoted, df.columns),
-        "_hour",
-        "_at + _origin AS _at",
-        *(f"coalesce({_in_series(n)}, {n.name}_outside) AS {n.name}" for n in neighbours),
-    )
+def _nearest_outside(rows: DataFrame, columns: Sequence[str], keys: Sequence[str], by_position: bool) -> DataFrame:
+    """For each block and column (its ``slot``), the nearest known values in the series' other blocks.
 
-
-def _outside_block(
-    rows: DataFrame, neighbours: Sequence[_Neighbour], keys: Sequence[str], by_position: bool
-) -> DataFrame:
-    """One row per block: its ``_origin`` for positions, and each neighbour as found in the other blocks."""
-
-    def at_edge(n: _Neighbour) -> str:
-        end = "min" if n.after else "max"
-        return f"{end}({n.source})" if n.is_position else f"{end}_by({n.source}, if({n.source} IS NULL, NULL, _hour))"
-
-    frames = {False: over(keys, "_block", EARLIER_ROWS), True: over(keys, "_block DESC", EARLIER_ROWS)}
-    origin = f"coalesce(sum(_rows) {frames[False]}, 0)" if by_position else "0"
-    return (
-        rows.groupBy(*keys, "_block")
-        .agg(F.expr("count(*) AS _rows"), *(F.expr(f"{at_edge(n)} AS {n.name}") for n in neighbours))
-        .selectExpr("*", f"{origin} AS _origin")
-        .selectExpr(
-            *map(quoted, keys),
-            "_block",
-            "_origin",
-            *(f"last({_in_series(n)}, true) {frames[n.after]} AS {n.name}_outside" for n in neighbours),
+    Their places are hour numbers, or by position, row counts from the block's first row.
+    """
+    block, track = [*keys, "_block"], [*keys, "slot"]
+    place = F.row_number().over(Window.partitionBy(block).orderBy("_hour")) - 1 if by_position else F.col("_hour")
+    known_at = F.expr("if(value IS NULL OR isnan(value), NULL, _at)")
+    ends = (
+        rows.withColumn("_at", place)
+        .select(*block, "_at", F.posexplode(F.array(*columns)).alias("slot", "value"))
+        .groupBy(*block, "slot")
+        .agg(
+            F.count("*").alias("rows"),
+            F.min(known_at).alias("first_at"),
+            F.min_by("value", known_at).alias("first_value"),
+            F.max(known_at).alias("last_at"),
+            F.max_by("value", known_at).alias("last_value"),
         )
     )
+    earlier, later = rows_before(track, "_block"), rows_before(track, F.desc("_block"))
+    origin = F.col("origin")
+    return ends.withColumn("origin", F.zeroifnull(F.sum("rows").over(earlier)) if by_position else F.lit(0)).select(
+        # Under fresh aliases the keys are distinct from those of the rows that they are cogrouped with.
+        *(F.col(name).alias(name) for name in block),
+        "slot",
+        (F.last(origin + F.col("last_at"), ignorenulls=True).over(earlier) - origin).alias("before_at"),
+        F.last("last_value", ignorenulls=True).over(earlier).alias("before_value"),
+        (F.last(origin + F.col("first_at"), ignorenulls=True).over(later) - origin).alias("after_at"),
+        F.last("first_value", ignorenulls=True).over(later).alias("after_value"),
+    )
 
 
-def _in_series(neighbour: _Neighbour) -> str:
-    return f"{neighbour.name} + _origin" if neighbour.is_position else neighbour.name
-
-
-def _repeat_until_next_hour(rows: DataFrame, block_hours: int) -> DataFrame:
-    """Repeat each row for the absent hours after it, counted by ``_age``, a block's worth at a time."""
-    absent = "if(_next_hour = _hour, raise_error('A series has two rows for one hour.'), _next_hour - _hour - 1)"
-    return (
-        rows.selectExpr("*", f"coalesce({absent}, 0) AS _absent")
-        .selectExpr("*", f"explode(sequence(0L, _absent, {block_hours})) AS _from")
-        .selectExpr("*", f"explode(sequence(_from, least(_from + {block_hours - 1}, _absent))) AS _age")
-    )
+def _estimate(rule: Fill, wanted: np.ndarray, at: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The values at the ``wanted`` places, from those ``at`` rising places. NaN stands for missing."""
+    known = ~np.isnan(values)
+    at, values = at[known], values[known]
+    if not len(at):
+        return np.full(len(wanted), np.nan)
+    if rule is Fill.LINEAR:
+        return np.interp(wanted, at, values)
+    if rule is Fill.BACKWARD:
+        return np.append(values, np.nan)[np.searchsorted(at, wanted)]
+    before_first = values[0] if rule is Fill.CARRY else np.nan
+    return np.append(before_first, values)[np.searchsorted(at, wanted, "right")]

@@ -7,23 +7,30 @@ are aggregated on a fixed grid before any shuffle, so the work follows the numbe
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from magnetide.functions.columns import ROWS_SO_FAR, over, quoted
-from magnetide.functions.time import HOUR_MICROS, ceil_hour_number, hour_number, hour_start, hours_between
+from magnetide.functions.columns import as_column, quoted, rows_so_far
+from magnetide.functions.time import ceil_hour_number, hour_number, hour_start, hours_between
+from magnetide.operators.aggregates import Mergeable
 
 DAY_HOURS = 24
-_COVERED_DAYS = f"explode(sequence(floor(_first / {DAY_HOURS}), floor(_last / {DAY_HOURS}))) AS _day"
 
 
-def valid_intervals(df: DataFrame, start: str, end: str, *, keys: Sequence[str] = ()) -> DataFrame:
-    """Keep only the keys and both ends, of the rows that have both."""
-    return df.select(*keys, start, end).dropna(subset=[start, end])
+def valid_intervals(df: DataFrame, start: str, end: str, *, keep: Sequence[str] = ()) -> DataFrame:
+    """Both ends and the columns in ``keep``, of the rows that have both ends."""
+    return df.select(*keep, start, end).dropna(subset=[start, end])
 
 
 def time_until_end(
-    intervals: DataFrame, start: str, end: str, *, below: float, name: str, keys: Sequence[str] = (), ts: str = "datetime"
+    intervals: DataFrame,
+    start: str,
+    end: str,
+    *,
+    below: float,
+    name: str,
+    keys: Sequence[str] = (),
+    ts: str = "datetime",
 ) -> DataFrame:
     """For every whole hour, the hours until the first of the intervals ``[start, end)`` open then ends.
 
@@ -32,18 +39,15 @@ def time_until_end(
     """
     last = ceil_hour_number(end) - 1
     first = F.greatest(ceil_hour_number(start), last - (math.ceil(below) - 1))
-    earliest_ends = ", ".join(
-        f"min(if(_from <= {slot} AND {slot} <= _to, {quoted(end)}, NULL))" for slot in range(DAY_HOURS)
-    )
-    hour = hour_start(F.expr(f"_day * {DAY_HOURS} + _slot"))
+    midnight = F.col("_day") * DAY_HOURS
+    earliest_ends = (F.expr(f"min(if({at} BETWEEN _from AND _to, {quoted(end)}, NULL))") for at in range(DAY_HOURS))
+    hour = hour_start(midnight + F.col("_at"))
     return (
-        valid_intervals(intervals, start, end, keys=keys)
-        .withColumns({"_first": first, "_last": last})
-        .selectExpr("*", _COVERED_DAYS)
-        .selectExpr("*", f"_first - _day * {DAY_HOURS} AS _from", f"_last - _day * {DAY_HOURS} AS _to")
+        _on_each_day(valid_intervals(intervals, start, end, keep=keys).withColumns({"_first": first, "_last": last}))
+        .withColumns({"_from": F.col("_first") - midnight, "_to": F.col("_last") - midnight})
         .groupBy(*keys, "_day")
-        .agg(F.expr(f"array({earliest_ends}) AS _ends"))
-        .selectExpr("*", "posexplode(_ends) AS (_slot, _end)")
+        .agg(F.array(*earliest_ends).alias("_ends"))
+        .select(*keys, "_day", F.posexplode("_ends").alias("_at", "_end"))
         .select(*keys, hour.alias(ts), hours_between(hour, "_end").alias(name))
         .where(F.col(name) < below)
     )
@@ -63,38 +67,36 @@ def nearest_end(
     """Match each distinct whole hour with the interval that began before it and ends nearest to it.
 
     Returns the keys and hour, ``candidate_count`` (how many end within reach), and the chosen
-    interval's ``end`` and ``carry`` columns; ties go to the least ``carry``. Intervals that are
+    interval's ``carry`` columns and ``end``; ties go to the least ``carry``. Intervals that are
     candidates for the same hours are first reduced to their earliest and latest end, because one of
-    those two is nearest to any whole hour.
+    those two is nearest to any whole hour. That bounds what an hour meets in the join.
     """
-    carried = ", ".join(map(quoted, carry))
-    option = f"struct({carried}, {quoted(end)})"
-    reach = {
+    candidate_for = {
         "_first": F.greatest(hour_number(start) + 1, ceil_hour_number(end) - within_hours),
         "_last": hour_number(end) + within_hours,
     }
+    interval, ends = F.struct(*carry, end), F.unix_micros(end)
     groups = (
-        intervals.dropna(subset=[start, end])
-        .withColumns(reach)
-        .groupBy(*keys, "_first", "_last")
+        valid_intervals(intervals, start, end, keep=[*keys, *carry])
+        .withColumns(candidate_for)
+        .groupBy(*keys, *candidate_for)
         .agg(
-            F.expr("count(*) AS _count"),
-            F.expr(f"min_by({option}, struct(unix_micros({quoted(end)}), {carried})) AS _earliest"),
-            F.expr(f"min_by({option}, struct(-unix_micros({quoted(end)}), {carried})) AS _latest"),
+            F.count("*").alias("_count"),
+            F.min_by(interval, F.struct(ends, *carry)).alias("_earliest"),
+            F.min_by(interval, F.struct(-ends, *carry)).alias("_latest"),
         )
-        .selectExpr("*", _COVERED_DAYS)
     )
-    reached = "_hour BETWEEN _first AND _last"
-    distance = f"abs(unix_micros(_option.{quoted(end)}) - _hour * {HOUR_MICROS})"
+    hour = hour_number(ts)
+    in_reach = hour.between(F.col("_first"), F.col("_last"))
+    nearest = F.when(hour <= F.col("_last") - within_hours, F.col("_earliest")).otherwise(F.col("_latest"))
+    distance = F.abs(F.unix_micros(nearest[end]) - F.unix_micros(ts))
     return (
-        hours.select(*keys, ts, hour_number(ts).alias("_hour"))
-        .selectExpr("*", f"floor(_hour / {DAY_HOURS}) AS _day")
-        .join(groups, [*keys, "_day"], "left")
-        .selectExpr("*", f"if(_hour <= _last - {within_hours}, _earliest, _latest) AS _option")
+        hours.select(*keys, ts, F.floor(hour / DAY_HOURS).alias("_day"))
+        .join(_on_each_day(groups), [*keys, "_day"], "left")
         .groupBy(*keys, "_day", ts)
         .agg(
-            F.expr(f"sum(if({reached}, _count, 0)) AS candidate_count"),
-            F.expr(f"min_by(_option, if({reached}, struct({distance}, _option), NULL)) AS _chosen"),
+            F.sum(F.when(in_reach, F.col("_count")).otherwise(0)).alias("candidate_count"),
+            F.min_by(nearest, F.when(in_reach, F.struct(distance, nearest))).alias("_chosen"),
         )
         .select(*keys, ts, "candidate_count", "_chosen.*")
     )
@@ -103,7 +105,7 @@ def nearest_end(
 def summarize_preceding(
     probes: DataFrame,
     events: DataFrame,
-    aggregates: Mapping[str, tuple[str, str]],
+    aggregates: Mapping[str, Mergeable],
     *,
     seconds: int,
     keys: Sequence[str] = (),
@@ -117,44 +119,43 @@ def summarize_preceding(
 
     Args:
         probes: Rows timed to whole seconds. Events may be timed more finely.
-        aggregates: For each output, ``min``, ``max`` or ``sum``, and the SQL expression over
-            ``events`` that it is taken of. Outputs are null without events.
+        aggregates: What to take over ``events``. Each is null for a probe without any.
     """
-    second = f"unix_seconds({quoted(ts)})"
-    enters = f"unix_seconds(timestamp_micros(unix_micros({quoted(ts)}) + 999999))"
-    marks = (
-        events.selectExpr(
-            *map(quoted, keys),
-            f"{enters} AS _enters",
-            f"posexplode(array({enters}, {second} + {seconds})) AS (_leaving, _second)",
-            *(f"{source} AS {quoted(name)}" for name, (_, source) in aggregates.items()),
-        )
-        .where(f"_leaving = 0 OR floor(_second / {seconds}) > floor(_enters / {seconds})")
-        .drop("_enters")
-    )
-    timed = probes.selectExpr("*", f"{second} AS _second")
-
-    bucket = [*keys, "_bucket"]
-    per_second, running, combined = [], [], []
-    for slot, (name, (function, _)) in enumerate(aggregates.items()):
-        entered, staying = f"_entered{slot}", f"_staying{slot}"
-        for part, leaving, order in ((entered, 0, "_second"), (staying, 1, "_second DESC")):
-            per_second.append(f"{function}(if(_leaving = {leaving}, {quoted(name)}, NULL)) AS {part}")
-            running.append(f"{function}({part}) {over(bucket, order, ROWS_SO_FAR)} AS {part}")
-        both = {
-            "min": f"least({entered}, {staying})",
-            "max": f"greatest({entered}, {staying})",
-            "sum": f"coalesce({entered} + {staying}, {entered}, {staying})",
-        }
-        combined.append(f"{both[function]} AS {quoted(name)}")
+
+    def bucket(second: Column) -> Column:
+        return F.floor(second / seconds)
+
+    second, leaving = F.col("_second"), F.col("_leaving") == 1
+    enters, leaves = F.unix_seconds(F.timestamp_micros(F.unix_micros(ts) + 999_999)), F.unix_seconds(ts) + seconds
+    marks = events.select(
+        *keys,
+        (bucket(leaves) > bucket(enters)).alias("_reaches_next_bucket"),
+        F.posexplode(F.array(enters, leaves)).alias("_leaving", "_second"),
+        *(as_column(aggregate.source).alias(name) for name, aggregate in aggregates.items()),
+    ).where(~leaving | F.col("_reaches_next_bucket"))
+    timed = probes.withColumn("_second", F.unix_seconds(ts))
+
+    up_to_here, from_here = (rows_so_far([*keys, "_bucket"], order) for order in (second, second.desc()))
+    per_second, in_window = [], []
+    for name, aggregate in aggregates.items():
+        per_second.append(aggregate.of(F.when(~leaving, F.col(name))).alias(f"{name}_entering"))
+        per_second.append(aggregate.of(F.when(leaving, F.col(name))).alias(f"{name}_leaving"))
+        entered = aggregate.of(f"{name}_entering").over(up_to_here)
+        yet_to_leave = aggregate.of(f"{name}_leaving").over(from_here)
+        in_window.append(aggregate.of_both(entered, yet_to_leave).alias(name))
 
     answers = (
-        marks.unionByName(timed.select(*keys, "_second"), allowMissingColumns=True)
-        .groupBy(*keys, "_second")
-        .agg(*map(F.expr, ["bool_or(_leaving IS NULL) AS _probed", *per_second]))
-        .selectExpr("*", f"floor(_second / {seconds}) AS _bucket")
-        .selectExpr(*map(quoted, keys), "_second", "_probed", *running)
+        marks.unionByName(timed.select(*keys, second), allowMissingColumns=True)
+        .groupBy(*keys, second)
+        .agg(F.bool_or(leaving.isNull()).alias("_probed"), *per_second)
+        .withColumn("_bucket", bucket(second))
+        .select(*keys, second, "_probed", *in_window)
         .where("_probed")
-        .selectExpr(*map(quoted, keys), "_second", *combined)
     )
     return timed.join(answers, [*keys, "_second"], "left").select(*probes.columns, *aggregates)
+
+
+def _on_each_day(spans: DataFrame) -> DataFrame:
+    """Repeat each row for every ``_day`` that its hours ``_first`` to ``_last`` touch."""
+    first, last = (F.floor(F.col(hour) / DAY_HOURS) for hour in ("_first", "_last"))
+    return spans.withColumn("_day", F.explode(F.sequence(first, last)))

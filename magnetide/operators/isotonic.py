@@ -5,56 +5,49 @@ own, and neighbouring ranges are then pooled in a tree. The pools that survive h
 and ``n`` outcomes allow only about ``n ** (2/3)`` of those, so the upper levels stay small.
 """
 
-import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from magnetide.functions.columns import ROWS_SO_FAR, over, quoted
+from magnetide.functions.columns import rows_so_far
+from magnetide.operators.ordering import ValueBuckets
 
 FAN_IN = 64
 
-# Tasks receive this module's code with their closure, so executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def isotonic_rates(
-    points: DataFrame, *, score: str, hits: str, trials: str, bucket: str, buckets: int, keys: Sequence[str] = ()
+    points: DataFrame, buckets: ValueBuckets, *, hits: str, trials: str, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``rate``: the non-decreasing function of ``score`` that best fits ``hits / trials``.
+    """Add ``rate``: the non-decreasing function of the score that best fits ``hits / trials``.
 
     Args:
         points: One row per key and score.
-        bucket: A column that numbers ranges of scores from 0 to ``buckets - 1``.
+        buckets: Ranges of the score column.
     """
-    pools = points.selectExpr(
-        *map(quoted, [*keys, bucket, score]),
-        f"{quoted(bucket)} AS _last_bucket",
-        f"{quoted(hits)} AS _hits",
-        f"{quoted(trials)} AS _trials",
+    score, bucket = buckets.column, F.col("_bucket")
+    points = buckets.assign(points, "_bucket")
+    pools = points.select(
+        *keys, score, bucket, bucket.alias("_last_bucket"), F.col(hits).alias("_hits"), F.col(trials).alias("_trials")
     )
     span = 1
-    while span < buckets * FAN_IN:
-        together = F.expr(f"{quoted(bucket)} DIV {span} AS _together")
-        pools = pools.groupBy(*keys, together).applyInPandas(lambda group: _pool(group, score), pools.schema)
+    while span < len(buckets) * FAN_IN:
+        together = pools.groupBy(*keys, F.floor(bucket / span).alias("_together"))
+        pools = together.applyInPandas(lambda group: _pool(group, score), pools.schema)
         span *= FAN_IN
 
     # Each pool leaves a marker at its lowest score in every bucket that it reaches.
-    markers = pools.selectExpr(
-        *map(quoted, [*keys, score]),
-        f"explode(sequence({quoted(bucket)}, _last_bucket)) AS {quoted(bucket)}",
-        "_hits / _trials AS _rate",
+    markers = pools.select(
+        *keys, score, F.explode(F.sequence(bucket, "_last_bucket")).alias("_bucket"), F.expr("_hits / _trials AS _rate")
     )
-    so_far = over([*keys, bucket], f"{quoted(score)}, _rate NULLS LAST", ROWS_SO_FAR)
+    so_far = rows_so_far([*keys, "_bucket"], score, F.asc_nulls_last("_rate"))
     return (
         points.unionByName(markers, allowMissingColumns=True)
-        .selectExpr("*", f"last(_rate, true) {so_far} AS rate")
+        .withColumn("rate", F.last("_rate", ignorenulls=True).over(so_far))
         .where("_rate IS NULL")
-        .drop("_rate")
+        .drop("_rate", "_bucket")
     )
 
 

@@ -1,20 +1,19 @@
-"""Running totals and row numbers over orders too long for one task.
-
-Rows are cut into buckets that follow the order. Each bucket is summed on its own, and only the
-buckets' totals, one row each, are put in order together.
-"""
+"""Running totals, row numbers and exact cuts in orders too long for one task."""
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from magnetide.functions.columns import EARLIER_ROWS, over, quoted
-from magnetide.operators.blocks import BLOCK_HOURS, with_blocks
+from magnetide.functions.columns import rows_before
+from magnetide.session import local_frame, materialize, run_together
 
-_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+# A search counts rows in 2 ** 12 ranges of values at a time, until the row it wants is among the first thousand.
+_RANGE_BITS = 12
+FEW_ROWS = 1000
 
 
 def running_totals(
@@ -22,26 +21,17 @@ def running_totals(
 ) -> DataFrame:
     """For each column ``c`` add ``c_before``, its sum over the key's earlier rows, and ``c_total``.
 
-    Rows are taken by rising ``bucket`` and, within one, by ``order``.
+    Rows are taken by rising ``bucket`` and, within one, by ``order``. Each bucket is summed on its own,
+    and only the buckets' totals, one row each, are put in order together.
     """
-    offsets = (
-        df.groupBy(*keys, bucket)
-        .agg(*(F.sum(name).alias(name) for name in columns))
-        .selectExpr(
-            *map(quoted, [*keys, bucket]),
-            *(
-                f"sum({quoted(name)}) {over(keys, quoted(bucket), frame)} AS {quoted(name + suffix)}"
-                for name in columns
-                for suffix, frame in (("_before", EARLIER_ROWS), ("_total", _ALL_ROWS))
-            ),
-        )
+    earlier_buckets, all_buckets = rows_before(keys, bucket), Window.partitionBy(*keys)
+    offsets = df.groupBy(*keys, bucket).agg(
+        *(F.zeroifnull(F.sum(F.sum(name)).over(earlier_buckets)).alias(f"{name}_before") for name in columns),
+        *(F.sum(F.sum(name)).over(all_buckets).alias(f"{name}_total") for name in columns),
     )
-    within = over([*keys, bucket], ", ".join(map(quoted, order)), EARLIER_ROWS)
+    earlier_rows = rows_before([*keys, bucket], *order)
     return df.join(offsets, [*keys, bucket]).withColumns(
-        {
-            f"{name}_before": F.expr(f"nvl({quoted(name + '_before')}, 0) + nvl(sum({quoted(name)}) {within}, 0)")
-            for name in columns
-        }
+        {f"{name}_before": F.col(f"{name}_before") + F.zeroifnull(F.sum(name).over(earlier_rows)) for name in columns}
     )
 
 
@@ -56,25 +46,34 @@ class ValueBuckets:
         count = count or 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         edges = df.approxQuantile(column, [step / count for step in range(count)], 0.5 / count)
         self._splits = sorted({float("-inf"), 0.0, *edges, float("inf")})
-        self._column = column
+        self.column = column
 
     def __len__(self) -> int:
         return len(self._splits) - 1
 
     def assign(self, df: DataFrame, name: str) -> DataFrame:
         """Add the bucket's number, counted from 0 by rising value."""
-        bucketed = Bucketizer(splits=self._splits, inputCol=self._column, outputCol=name).transform(df)
-        return bucketed.withColumn(name, F.expr(f"coalesce(int({quoted(name)}), 0)"))
+        bucketed = Bucketizer(splits=self._splits, inputCol=self.column, outputCol=name).transform(df)
+        return bucketed.withColumn(name, F.coalesce(F.col(name).cast("int"), F.lit(0)))
 
 
-def with_time_index(
-    df: DataFrame, *, tiebreak: Sequence[str] = (), ts: str = "datetime", block_hours: int = BLOCK_HOURS
-) -> DataFrame:
+def with_time_index(df: DataFrame, *, tiebreak: Sequence[str] = (), ts: str = "datetime") -> DataFrame:
     """Add ``row_index``, the position from 0 by time and ``tiebreak``, and ``row_total``.
 
-    Only rows with the same timestamp are sorted together, which in a table of series is one row of each.
+    The table is sorted in ranges of the whole key, so even a time that very many rows share is spread
+    over tasks. Each range numbers its own rows, and is then shifted by the sizes of those before it.
     """
-    return _number_rows(df, _rows_before_each_time(df, ts, block_hours), tiebreak, ts)
+    local_numbers = {"_range": F.spark_partition_id(), "_number": F.monotonically_increasing_id()}
+    numbered = materialize(df.orderBy(ts, *tiebreak).withColumns(local_numbers), "sorted")
+    shifts, total = [], 0
+    for part, first_number, size in sorted(numbered.groupBy("_range").agg(F.min("_number"), F.count("*")).collect()):
+        shifts.append({"_range": part, "_shift": total - first_number})
+        total += size
+    # One row per shuffle partition.
+    ranges = F.broadcast(local_frame(df.sparkSession, shifts, "_range int, _shift bigint"))
+    return numbered.join(ranges, "_range").select(
+        *df.columns, F.expr("_number + _shift AS row_index"), F.lit(total).cast("long").alias("row_total")
+    )
 
 
 class Cut(NamedTuple):
@@ -85,40 +84,39 @@ class Cut(NamedTuple):
 
 
 def find_cuts(
-    df: DataFrame,
-    positions: Sequence[int],
-    *,
-    tiebreak: Sequence[str] = (),
-    ts: str = "datetime",
-    block_hours: int = BLOCK_HOURS,
+    df: DataFrame, positions: Sequence[int], *, tiebreak: Sequence[str] = (), ts: str = "datetime"
 ) -> list[Cut]:
-    """The cuts just before the rows at ``positions``. The table is counted, not sorted or shuffled.
+    """The cuts just before the rows at ``positions``. The table is only counted, never sorted or shuffled.
 
-    Past its end, every row is ahead and the time is null.
+    Past its end, every row is ahead and the time is null. The ``tiebreak`` columns hold integers.
     """
-    holds_one = " OR ".join(f"{position}L - _rows_before BETWEEN 0 AND _rows - 1" for position in positions)
-    # At most one row per position.
-    times = F.broadcast(_rows_before_each_time(df, ts, block_hours).where(holds_one))
-    wanted = _number_rows(df.select(ts, *tiebreak), times, tiebreak, ts).where(F.col("row_index").isin(*positions))
-    keys = dict(wanted.select("row_index", F.struct(F.unix_micros(ts), *tiebreak)).collect())
-
-    def cut_before(micros: int, *ties) -> Cut:
-        time, ahead = F.timestamp_micros(F.lit(micros)), F.lit(False)
-        for name, value in reversed([(ts, time), *zip(tiebreak, ties, strict=True)]):
+    keys = df.select(F.unix_micros(ts).alias(ts), *tiebreak)
+
+    def cut_before(key: Row | None) -> Cut:
+        if key is None:
+            return Cut(F.lit(True), F.lit(None).cast("timestamp"))
+        time, ahead = F.timestamp_micros(F.lit(key[ts])), F.lit(False)
+        for name, value in reversed((key.asDict() | {ts: time}).items()):
             ahead = (F.col(name) < value) | ((F.col(name) == value) & ahead)
         return Cut(ahead, time)
 
-    past_the_end = Cut(F.lit(True), F.lit(None).cast("timestamp"))
-    return [cut_before(*keys[position]) if position in keys else past_the_end for position in positions]
-
-
-def _rows_before_each_time(df: DataFrame, ts: str, block_hours: int) -> DataFrame:
-    counts = with_blocks(df.groupBy(ts).agg(F.expr("count(*) AS _rows")), ts, block_hours)
-    return running_totals(counts, ["_rows"], bucket="_block", order=[ts]).drop("_hour", "_block")
-
-
-def _number_rows(df: DataFrame, times: DataFrame, tiebreak: Sequence[str], ts: str) -> DataFrame:
-    rank = f"row_number() {over([ts], ', '.join(map(quoted, [ts, *tiebreak])))}"
-    return df.join(times, ts).selectExpr(
-        *map(quoted, df.columns), f"_rows_before + {rank} - 1 AS row_index", "_rows_total AS row_total"
-    )
+    searches = (partial(_row_at, keys, position) for position in positions)
+    return [cut_before(key) for key in run_together(df.sparkSession, *searches)]
+
+
+def _row_at(rows: DataFrame, position: int) -> Row | None:
+    """The row that sorting a table of integers would put at ``position``, found by narrowing down each column."""
+    for name in rows.columns:
+        if position < FEW_ROWS:
+            break
+        low, high = rows.select(F.min(name), F.max(name)).first()
+        while position >= FEW_ROWS and low != high:
+            part = F.shiftright(name, max(0, (high - low).bit_length() - _RANGE_BITS))
+            for _, low, high, size in sorted(rows.groupBy(part).agg(F.min(name), F.max(name), F.count("*")).collect()):
+                if position < size:
+                    rows = rows.where(F.col(name).between(low, high))
+                    break
+                position -= size
+            else:
+                return None
+    return rows.orderBy(rows.columns).offset(position).first()

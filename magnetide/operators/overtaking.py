@@ -8,14 +8,17 @@ the next. Running minima and maxima decide that, so there is no self-join and no
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from magnetide.functions.columns import EARLIER_ROWS, ROWS_SO_FAR, over, quoted
+from magnetide.functions.columns import rows_before, rows_so_far
 from magnetide.functions.time import HOUR_MICROS
 from magnetide.operators.ordering import running_totals
 from magnetide.session import materialize
 
+# Added to a journey's period, these give the periods that see it as from the next, their own or the previous one.
+_FROM_NEXT, _OWN, _FROM_PREVIOUS = -1, 0, 1
+
 
 def overtaking_groups(
     journeys: DataFrame, start: str, end: str, *, id_column: str, within_hours: int, keys: Sequence[str] = ()
@@ -29,34 +32,27 @@ def overtaking_groups(
     placed = materialize(_number_within_periods(distinct, start, end, within_hours, keys), "overtaking")
 
     piece = [*keys, "_period", "_piece"]
-    pieces = (
-        placed.groupBy(*piece)
-        .agg(
-            F.count("*").alias("_distinct"),
-            F.sum("_size").alias("_size"),
-            F.min("_id").alias("_id"),
-            F.min(end).alias("_end"),
-        )
-        .selectExpr("*", "int(_piece > 0) AS _opens")
+    pieces = placed.groupBy(piece).agg(
+        F.count("*").alias("_distinct"),
+        F.sum("_size").alias("_size"),
+        F.min("_id").alias("_id"),
+        F.min(end).alias("_end"),
+        (F.col("_piece") > 0).cast("int").alias("_opens"),
     )
     # A group has at most one piece per period, so this window stays small even for a giant group.
-    group = over([*keys, "_group"], "_group")
-    totals = (
-        running_totals(pieces, ["_opens"], keys=keys, bucket="_period", order=["_piece"])
-        .selectExpr("*", "_opens_before + _opens AS _group")
-        .selectExpr(
-            *map(quoted, piece),
-            f"sum(_distinct) {group} > 1 AS _linked",
-            f"min(_id) {group} AS _id",
-            f"sum(_size) {group} AS _size",
-            f"min(_end) {group} AS group_first_end",
-        )
+    group = Window.partitionBy(*keys, F.col("_opens_before") + F.col("_opens"))
+    totals = running_totals(pieces, ["_opens"], keys=keys, bucket="_period", order=["_piece"]).select(
+        *piece,
+        (F.sum("_distinct").over(group) > 1).alias("_linked"),
+        F.min("_id").over(group).alias("_id"),
+        F.sum("_size").over(group).alias("_size"),
+        F.min("_end").over(group).alias("group_first_end"),
     )
     # Copies of a journey have no link to each other, so they share a group only through another one.
-    return journeys.join(placed.drop("_id", "_size").join(totals, piece), [*keys, start, end]).selectExpr(
-        *map(quoted, journeys.columns),
-        f"if(_linked, _id, {quoted(id_column)}) AS group_id",
-        "if(_linked, _size, 1) AS group_size",
+    return journeys.join(placed.drop("_id", "_size").join(totals, piece), [*keys, start, end]).select(
+        *journeys.columns,
+        F.when(F.col("_linked"), F.col("_id")).otherwise(F.col(id_column)).alias("group_id"),
+        F.when(F.col("_linked"), F.col("_size")).otherwise(1).alias("group_size"),
         "group_first_end",
     )
 
@@ -64,29 +60,33 @@ def overtaking_groups(
 def _number_within_periods(distinct: DataFrame, start: str, end: str, hours: int, keys: Sequence[str]) -> DataFrame:
     """Add ``_period`` and ``_piece``: how many groups have begun in that period up to this journey.
 
-    Periods are as long as a link can reach. Each journey is also shown to the period before its own
-    (``_shift`` -1) and the one after (+1), at the same offset. It is then within reach of exactly
-    the journeys that sort after it in the period before, and before it in the period after.
+    Periods are as long as a link can reach. Each journey is also shown to the periods on either side of
+    its own, at the same offset. It is then within reach of exactly the journeys that sort after it in the
+    period before, and of those that sort before it in the period after.
     """
-    length, started, ends = hours * HOUR_MICROS, f"unix_micros({quoted(start)})", quoted(end)
-    period = [*keys, "_period"]
-    rising, falling = f"_offset, _shift, {ends}", f"_offset DESC, _shift DESC, {ends} DESC"
-    earlier, from_here = over(period, rising, EARLIER_ROWS), over(period, falling, ROWS_SO_FAR)
+
+    def ends_of(origin: int) -> Column:
+        return F.when(F.col("_origin") == origin, F.col(end))
+
+    length, period, order = hours * HOUR_MICROS, [*keys, "_period"], ["_offset", "_origin", end]
+    earlier, from_here = rows_before(period, *order), rows_so_far(period, *map(F.desc, order))
+    overtakings = {
+        "_overtaken_later": F.min(ends_of(_FROM_NEXT)).over(earlier) < F.col(end),
+        "_overtakes_earlier": F.max(ends_of(_FROM_PREVIOUS)).over(from_here) > F.col(end),
+        "_spanned_within": F.max(ends_of(_OWN)).over(earlier) > F.min(ends_of(_OWN)).over(from_here),
+    }
     spanned = (
-        f"bool_or(_overtakes_previous_period) {from_here} OR bool_or(_overtaken_by_next_period) {earlier}"
-        " OR _spanned_within"
+        F.col("_spanned_within")
+        | F.bool_or("_overtakes_earlier").over(from_here)
+        | F.bool_or("_overtaken_later").over(earlier)
     )
     return (
-        distinct.selectExpr("*", f"pmod({started}, {length}) AS _offset", "explode(array(-1, 0, 1)) AS _shift")
-        .selectExpr("*", f"({started} - _offset) DIV {length} + _shift AS _period")
-        .selectExpr(
-            "*",
-            f"min(if(_shift = -1, {ends}, NULL)) {earlier} < {ends} AS _overtaken_by_next_period",
-            f"max(if(_shift = 1, {ends}, NULL)) {from_here} > {ends} AS _overtakes_previous_period",
-            f"max(if(_shift = 0, {ends}, NULL)) {earlier} > min(if(_shift = 0, {ends}, NULL)) {from_here}"
-            " AS _spanned_within",
-        )
-        .where("_shift = 0")
-        .selectExpr("*", f"if({spanned}, 0, 1) AS _begins")
-        .selectExpr(*map(quoted, distinct.columns), "_period", f"sum(_begins) {over(period, rising, ROWS_SO_FAR)} _piece")
+        distinct.withColumn("_start", F.unix_micros(start))
+        .withColumn("_offset", F.pmod("_start", length))
+        .withColumn("_origin", F.explode(F.lit([_FROM_NEXT, _OWN, _FROM_PREVIOUS])))
+        .withColumn("_period", F.expr(f"(_start - _offset) DIV {length} + _origin"))
+        .withColumns(overtakings)
+        .where(F.col("_origin") == _OWN)
+        .withColumn("_begins", F.when(spanned, 0).otherwise(1))
+        .select(*distinct.columns, "_period", F.sum("_begins").over(rows_so_far(period, *order)).alias("_piece"))
     )

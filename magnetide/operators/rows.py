@@ -29,29 +29,27 @@ def mask_above(df: DataFrame, limits: Mapping[str, float], *, absolute: Collecti
     return df.withColumns({name: F.expr(masked(name, limit)) for name, limit in limits.items()})
 
 
-def fill_constant(df: DataFrame, columns: Iterable[str], value: float = 0) -> DataFrame:
+def fill_constant(df: DataFrame, columns: Iterable[str], value: int = 0) -> DataFrame:
     """Replace nulls in numeric ``columns`` with ``value``, keeping their types."""
-    types = dict(df.dtypes)
-    return df.withColumns(
-        {name: F.expr(f"coalesce({quoted(name)}, CAST({value!r} AS {types[name]}))") for name in columns}
-    )
+    return df.fillna(value, list(columns))
 
 
-def latest(df: DataFrame, *, keys: Sequence[str] = (), order: Sequence[str] = ("datetime",)) -> DataFrame:
-    """Keep, for each key, the whole row that is greatest by ``order``, which may not hold nulls.
+def latest(
+    df: DataFrame, *, keys: Sequence[str] = (), order: Sequence[str] = ("datetime",), count: str | None = None
+) -> DataFrame:
+    """Keep, for each key, the whole row that is greatest by ``order``. Works on tables and streams.
 
     This is an aggregation, so a key with very many rows is reduced before the shuffle.
+
+    Args:
+        count: Names an extra column with the number of rows that the key had.
     """
+    fields = dict.fromkeys([*order, *(name for name in df.columns if name not in keys)])
+    extra = [count] if count else []
+    picked = df.groupBy(*keys).agg(F.max(F.struct(*fields)).alias("_row"), *map(F.count("*").alias, extra))
     if not keys:
-        return df.orderBy(*map(F.desc, order)).limit(1)
-    values = [quoted(name) for name in df.columns if name not in keys]
-    if len(order) == 1:
-        # Picking column by column keeps the aggregate hash-based and lets unused columns be pruned.
-        picks = (F.expr(f"max_by({value}, {quoted(order[0])}) AS {value}") for value in values)
-        return df.groupBy(*keys).agg(*picks).selectExpr(*map(quoted, df.columns))
-    fields = ", ".join(dict.fromkeys([*map(quoted, order), *values]))
-    picked = df.groupBy(*keys).agg(F.expr(f"max(struct({fields})) AS _row"))
-    return picked.selectExpr(*(quoted(name) if name in keys else f"_row.{quoted(name)}" for name in df.columns))
+        picked = picked.where("_row IS NOT NULL")
+    return picked.select(*keys, *extra, "_row.*").select(*df.columns, *extra)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -67,4 +65,5 @@ def computed_once(df: DataFrame, *columns: str) -> DataFrame:
     through a generator, so the columns go through one that yields exactly one row.
     """
     others = [quoted(name) for name in df.columns if name not in columns]
-    return df.selectExpr(*others, f"inline(array(struct({', '.join(map(quoted, columns))})))")
+    generated = df.selectExpr(*others, f"inline(array(struct({', '.join(map(quoted, columns))})))")
+    return generated.selectExpr(*map(quoted, df.columns))

@@ -5,14 +5,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from magnetide.functions.columns import ROWS_SO_FAR, over, quoted
-from magnetide.functions.time import HOUR_SECONDS
-from magnetide.operators.blocks import BLOCK_HOURS, with_blocks
+from magnetide.functions.columns import as_column, rows_so_far
+from magnetide.functions.time import hour_number, hour_start
+from magnetide.operators.aggregates import Mergeable
+from magnetide.operators.blocks import BLOCK_HOURS, block_number
 
 
 def merge_runs(
     df: DataFrame,
-    aggregates: Mapping[str, tuple[str, str]],
+    aggregates: Mapping[str, Mergeable],
     *,
     keys: Sequence[str] = (),
     ts: str = "datetime",
@@ -25,33 +26,34 @@ def merge_runs(
 
     Args:
         df: At most one row per series and hour.
-        aggregates: For each output, ``min``, ``max`` or ``sum``, and the SQL expression it is taken of.
     """
+    first, last, block = F.col("_first"), F.col("_last"), [*keys, "_block"]
+    length = last - first + 1
 
     def merge_adjacent(pieces: DataFrame) -> DataFrame:
         # Along a run, the last hour grows exactly as fast as the number of hours seen.
-        run = f"_last - sum(_last - _first + 1) {over([*keys, '_block'], '_first', ROWS_SO_FAR)}"
-        merged = [f"{function}({quoted(name)}) AS {quoted(name)}" for name, (function, _) in aggregates.items()]
+        run = last - F.sum(length).over(rows_so_far(block, first))
+        merged = (aggregate.of(name).alias(name) for name, aggregate in aggregates.items())
         return (
-            pieces.selectExpr("*", f"{run} AS _run")
-            .groupBy(*keys, "_block", "_run")
-            .agg(*map(F.expr, ["min(_first) AS _first", "max(_last) AS _last", *merged]))
-            .drop("_run")
+            pieces.withColumn("_run", run)
+            .groupBy(*block, "_run")
+            .agg(F.min(first).alias("_first"), F.max(last).alias("_last"), *merged)
         )
 
-    hours = with_blocks(df, ts, block_hours).selectExpr(
-        *map(quoted, keys),
-        "_block",
-        "_hour AS _first",
-        "_hour AS _last",
-        *(f"{source} AS {quoted(name)}" for name, (_, source) in aggregates.items()),
+    hour = hour_number(ts)
+    hours = df.select(
+        *keys,
+        block_number(hour, block_hours).alias("_block"),
+        hour.alias("_first"),
+        hour.alias("_last"),
+        *(as_column(aggregate.source).alias(name) for name, aggregate in aggregates.items()),
     )
-    at_edge = f"pmod(_first, {block_hours}) = 0 OR pmod(_last + 1, {block_hours}) = 0"
-    pieces = merge_adjacent(hours).withColumn("_block", F.expr(f"if({at_edge}, NULL, _block)"))
-    return merge_adjacent(pieces).selectExpr(
-        *map(quoted, keys),
-        f"timestamp_seconds(_first * {HOUR_SECONDS}) AS first_hour",
-        f"timestamp_seconds(_last * {HOUR_SECONDS}) AS last_hour",
-        "_last - _first + 1 AS hours",
-        *map(quoted, aggregates),
+    inside_block = (first % block_hours != 0) & ((last + 1) % block_hours != 0)
+    pieces = merge_adjacent(hours).withColumn("_block", F.when(inside_block, F.col("_block")))
+    return merge_adjacent(pieces).select(
+        *keys,
+        hour_start(first).alias("first_hour"),
+        hour_start(last).alias("last_hour"),
+        length.alias("hours"),
+        *aggregates,
     )

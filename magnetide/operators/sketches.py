@@ -2,11 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from magnetide.functions.columns import quoted
-
 # A key's sketches are merged in up to this many tasks instead of one.
 MERGE_TASKS = 64
 # Input partitions whose sketches go to the same task before the next task is used.
@@ -21,19 +19,20 @@ def quantile_points(df: DataFrame, columns: Sequence[str], *, keys: Sequence[str
     values and masses to their sum.
     """
     ranks = F.expr(f"array({', '.join(f'{(step + 0.5) / points!r}D' for step in range(points))})")
-    sketches = [
-        F.struct(
+
+    def sketch(name: str) -> Column:
+        value = F.col(name).cast("double")
+        return F.struct(
             F.lit(name).alias("measure"),
-            F.percentile_approx(F.expr(f"double({quoted(name)})"), ranks, 4 * points).alias("_values"),
-            F.expr(f"count({quoted(name)}) / {points} AS weight"),
-            F.expr(f"sum(double({quoted(name)})) / {points} AS mass"),
+            F.percentile_approx(value, ranks, 4 * points).alias("_values"),
+            (F.count(value) / points).alias("weight"),
+            (F.sum(value) / points).alias("mass"),
         )
-        for name in columns
-    ]
+
     return (
-        df.selectExpr("*", f"spark_partition_id() DIV {PARTITIONS_PER_TURN} % {MERGE_TASKS} AS _task")
+        df.withColumn("_task", F.floor(F.spark_partition_id() / PARTITIONS_PER_TURN) % MERGE_TASKS)
         .groupBy(*keys, "_task")
-        .agg(F.array(*sketches).alias("_sketches"))
+        .agg(F.array(*map(sketch, columns)).alias("_sketches"))
         .select(*keys, F.inline_outer("_sketches"))
         .select(*keys, "measure", F.explode("_values").alias("value"), "weight", "mass")
     )

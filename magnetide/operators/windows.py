@@ -8,11 +8,12 @@ have absent hours.
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from magnetide.functions.columns import over, quoted
-from magnetide.operators.blocks import BLOCK_HOURS, with_blocks
+from magnetide.functions.columns import quoted
+from magnetide.functions.time import hour_number
+from magnetide.operators.blocks import BLOCK_HOURS, block_number
 from magnetide.operators.rows import union_all
 
 
@@ -47,27 +48,28 @@ def rolling(
 
     Args:
         attach: Tables with at most one row per series and hour, left-joined to ``df`` before the
-            first step. They travel in the same shuffle, which saves the one that a join would need.
+            first step. They travel in the same shuffle, which saves the ones that joins would need.
         see_unmatched: Let the frames also see attached hours for which ``df`` has no row.
     """
-    block = [*keys, "_window"]
+    hour, own = F.col("_hour"), F.col("_own")
     looks_back = sum(max(0, *(-frame.start for frame in step.values())) for step in steps)
     looks_ahead = sum(max(0, *(frame.end for frame in step.values())) for step in steps)
-    seen_from = f"floor((_hour - {looks_ahead}) / {block_hours}), floor((_hour + {looks_back}) / {block_hours})"
-
-    rows = with_blocks(union_all([df.selectExpr("*", "true AS _own"), *attach]), ts, block_hours)
-    rows = rows.selectExpr("*", f"explode(sequence({seen_from})) AS _window")
+    seen_from = F.sequence(block_number(hour - looks_ahead, block_hours), block_number(hour + looks_back, block_hours))
+    rows = (
+        union_all([df.withColumn("_own", F.lit(True)), *attach])
+        .withColumn("_hour", hour_number(ts))
+        .withColumn("_block", F.explode(seen_from))
+    )
     if attach:
-        values = [quoted(name) for name in rows.columns if name not in (*block, "_hour")]
-        rows = rows.repartition(*block).groupBy(*block, "_hour").agg(*(F.expr(f"max({v}) AS {v}") for v in values))
-        rows = rows if see_unmatched else rows.where("_own")
-    for step in steps:
-        rows = rows.withColumns({name: F.expr(_window_sql(frame, block)) for name, frame in step.items()})
-    return rows.where("_own AND _window = _block").drop("_own", "_hour", "_block", "_window")
-
+        same_hour = Window.partitionBy(*keys, "_block", "_hour")
+        attached = {name: F.max(name).over(same_hour) for table in attach for name in table.drop(*keys, ts).columns}
+        stands_for_hour = F.row_number().over(same_hour.orderBy(own.desc())) == 1 if see_unmatched else own
+        rows = rows.repartition(*keys, "_block").withColumns({**attached, "_kept": stands_for_hour}).where("_kept")
 
-def _window_sql(frame: Frame, block: Sequence[str]) -> str:
-    def bound(hours: int) -> str:
-        return "CURRENT ROW" if hours == 0 else f"{abs(hours)} {'PRECEDING' if hours < 0 else 'FOLLOWING'}"
-
-    return f"{frame.aggregate} {over(block, '_hour', f'RANGE BETWEEN {bound(frame.start)} AND {bound(frame.end)}')}"
+    in_block = Window.partitionBy(*keys, "_block").orderBy("_hour")
+    for step in steps:
+        rows = rows.withColumns(
+            {name: F.expr(sql).over(in_block.rangeBetween(start, end)) for name, (sql, start, end) in step.items()}
+        )
+    at_home = own & (F.col("_block") == block_number(hour, block_hours))
+    return rows.where(at_home).drop("_own", "_kept", "_hour", "_block")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from magnetide.domain import COUNTDOWN, NO_ARRIVAL_HOURS, SERIES
 from magnetide.functions.solar import travel_hours
 from magnetide.functions.time import HOUR_SECONDS, add_hours
-from magnetide.operators.fills import regularize
+from magnetide.operators.aggregates import Mergeable
+from magnetide.operators.grid import regularize
 from magnetide.operators.intervals import summarize_preceding, time_until_end
 from magnetide.operators.overtaking import overtaking_groups
 from magnetide.operators.resample import attach_rollup, resample
@@ -50,6 +51,11 @@ def countdown_by_hour(cmes: DataFrame) -> DataFrame:
     return time_until_end(flights, "datetime", "arrival_estimate", below=NO_ARRIVAL_HOURS, name=COUNTDOWN, keys=SERIES)
 
 
+def hourly_events(cmes: DataFrame, flares: DataFrame, label: str = "start") -> list[DataFrame]:
+    """All that the catalogs add to an hour, as three sparse tables: CME totals, flare totals and the countdown."""
+    return [cmes_by_hour(cmes, label), flares_by_hour(flares, label), countdown_by_hour(cmes)]
+
+
 def with_countdown(hours: DataFrame, cmes: DataFrame) -> DataFrame:
     """Add the countdown to every row of ``hours``, at its cap where no CME is near."""
     return fill_constant(attach_rollup(hours, countdown_by_hour(cmes), keys=SERIES), [COUNTDOWN], NO_ARRIVAL_HOURS)
@@ -58,9 +64,9 @@ def with_countdown(hours: DataFrame, cmes: DataFrame) -> DataFrame:
 def flares_before_launch(cmes: DataFrame, flares: DataFrame, hours: int = 2) -> DataFrame:
     """For each CME, how many flares began in the ``hours`` up to its launch, the latest and the strongest."""
     aggregates = {
-        "flare_count": ("sum", "1"),
-        "last_flare_time": ("max", "datetime"),
-        "top_flare_energy": ("max", "flare_energy"),
+        "flare_count": Mergeable("sum", F.lit(1)),
+        "last_flare_time": Mergeable("max", "datetime"),
+        "top_flare_energy": Mergeable("max", "flare_energy"),
     }
     launches = cmes.select("line_id", "series_id", "datetime")
     linked = summarize_preceding(launches, flares, aggregates, seconds=hours * HOUR_SECONDS, keys=SERIES)

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from magnetide.domain import LABEL
 from magnetide.functions.risk import risk_level
-from magnetide.models.ensemble import BoostingSettings
+from magnetide.models.ensemble import DEFAULT_SETTINGS, BoostingSettings
 from magnetide.models.registry import load_model
 from magnetide.operators.rows import fill_constant
 from magnetide.plans.ingest import Landing
 from magnetide.plans.master import master_table, write_master
 from magnetide.plans.publishing import with_horizons
 from magnetide.plans.serving import score_newest
-from magnetide.plans.training import DEFAULT_SETTINGS, evaluate, scored_test_table, stored_timeline, train_classifier
+from magnetide.plans.training import evaluate, scored_test_table, stored_timeline, train_classifier
 from magnetide.sources import schemas
 from magnetide.sources.filesystem import Location
 from magnetide.sources.raw import RawSources

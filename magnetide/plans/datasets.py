@@ -4,15 +4,14 @@ from collections.abc import Sequence
 from fractions import Fraction
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from magnetide.domain import FEATURES, LABEL, SERIES, SERIES_HOUR, TARGETS
-from magnetide.functions.solar import is_storm
+from magnetide.domain import FEATURES, LABEL, SERIES, SERIES_HOUR
+from magnetide.functions.columns import clip
 from magnetide.operators.ordering import Cut, find_cuts, with_time_index
 from magnetide.operators.rows import fill_constant
 from magnetide.operators.sketches import quantile_points
-from magnetide.plans.metrics import PRECISION, RECALL, confusion_counts
 from magnetide.session import local_frame
 
 TRAIN_SHARE = Fraction(4, 5)
@@ -37,9 +36,11 @@ class Timeline:
 
     @cached_property
     def size(self) -> int:
+        """The number of rows."""
         return self.master.count()
 
     def train_size(self, rows: int) -> int:
+        """How many of this many rows are for training."""
         return int(rows * self.train_share)
 
     def cuts(self, *counts: int) -> list[Cut]:
@@ -67,7 +68,7 @@ def features_and_label(master: DataFrame, label: str = LABEL, features: Sequence
 def with_class_weights(rows: DataFrame) -> DataFrame:
     """Add ``weight``, the size of the larger class over that of the row's own, so that both weigh the same."""
     calms, storms = rows.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
-    return rows.selectExpr("*", f"{max(calms, storms)}L / if(label = 1, {storms or 1}L, {calms or 1}L) AS weight")
+    return rows.withColumn("weight", max(calms, storms) / F.when(F.col("label") == 1, storms).otherwise(calms))
 
 
 def training_matrix(split: DataFrame, label: str = LABEL) -> DataFrame:
@@ -104,31 +105,23 @@ def dataset_summary(split: DataFrame, label: str = LABEL, features: Sequence[str
 
 def feature_drift(split: DataFrame, features: Sequence[str] = FEATURES, points: int = 250) -> DataFrame:
     """Each feature's exact mean in both parts, and their Kolmogorov-Smirnov distance within ``1.5 / points``."""
-    up_to_value = Window.partitionBy("measure").orderBy("value")
-    means, shares = [], []
-    for part in ("train", "test"):
-        weight = F.expr(f"if(split = '{part}', weight, 0)")
-        means.append(F.try_divide(F.expr(f"sum(if(split = '{part}', mass, 0))"), F.sum(weight)).alias(f"{part}_mean"))
-        shares.append(F.try_divide(F.sum(weight).over(up_to_value), F.sum(weight).over(Window.partitionBy("measure"))))
+    all_values = Window.partitionBy("measure")
+
+    def total(part: str, column: str) -> Column:
+        return F.sum(F.when(F.col("split") == part, F.col(column)).otherwise(0))
+
+    def share_up_to_value(part: str) -> Column:
+        weight = total(part, "weight")
+        return F.try_divide(weight.over(all_values.orderBy("value")), weight.over(all_values))
+
+    def mean(part: str) -> Column:
+        return F.try_divide(total(part, "mass"), total(part, "weight")).alias(f"{part}_mean")
+
     drift = (
         quantile_points(split, features, keys=["split"], points=points)
-        .withColumn("distance", F.abs(shares[0] - shares[1]))
+        .withColumn("distance", F.abs(share_up_to_value("train") - share_up_to_value("test")))
         .groupBy(F.col("measure").alias("feature"))
-        .agg(*means, F.expr("max(distance) / greatest(max(distance), 1) AS ks_distance"))
+        .agg(mean("train"), mean("test"), clip(F.max("distance"), 0.0, 1.0).alias("ks_distance"))
     )
     names = local_frame(split.sparkSession, [{"feature": name} for name in features], "feature string")
     return names.join(drift, "feature", "left")
-
-
-def persistence_baseline(split: DataFrame) -> DataFrame:
-    """How well "a storm now means a storm later" does on the test rows at each horizon."""
-    horizons = ", ".join(f"struct({hours} AS horizon_hours, {name} AS label)" for hours, name in TARGETS.items())
-    counts = (
-        split.where("split = 'test'")
-        .selectExpr("kp", f"inline(array({horizons}))")
-        .groupBy("horizon_hours")
-        .agg(*confusion_counts(is_storm()))
-    )
-    wanted = local_frame(split.sparkSession, [{"horizon_hours": hours} for hours in TARGETS], "horizon_hours int")
-    complete = fill_constant(wanted.join(counts, "horizon_hours", "left"), ["tn", "fp", "fn", "tp"])
-    return complete.selectExpr("*", PRECISION, RECALL)

@@ -11,7 +11,7 @@ from magnetide.operators.rows import union_all
 from magnetide.plans.master import TypedSources
 from magnetide.session import JOB_ERRORS, run_together
 from magnetide.sources import schemas
-from magnetide.sources.flares import parse_flare_files
+from magnetide.sources.flares import typed_flares
 from magnetide.sources.lines import kept_rows, parse_cme_lines, parse_wind_lines, rejected_rows, storable_rows
 from magnetide.sources.raw import RawSources
 from magnetide.sources.store import Store
@@ -68,9 +68,9 @@ class Landing:
         """Append the files that have not been landed. One that gave no flares is tried again each time."""
         table, files = self.tables["flares"], raw.flare_files()
         if not table.exists():
-            table.append(parse_flare_files(files))
+            table.append(typed_flares(files))
             return
-        new = parse_flare_files(files.join(table.read().select("file_id").distinct(), "file_id", "left_anti"))
+        new = typed_flares(files.join(table.read().select("file_id").distinct(), "file_id", "left_anti"))
         if not new.isEmpty():
             table.append(new)
 

@@ -1,14 +1,17 @@
 """The master table: one row of features and storm labels per series and hour."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from magnetide.domain import (
+    CALENDAR,
     COUNTDOWN,
     FEATURES,
+    HOURLY_EVENTS,
     MEASUREMENTS,
     NO_ARRIVAL_HOURS,
     ROLLING_EVENTS,
@@ -16,16 +19,16 @@ from magnetide.domain import (
     SERIES_HOUR,
     TARGETS,
 )
-from magnetide.functions.solar import is_storm
-from magnetide.functions.time import utc_date
+from magnetide.functions.time import calendar_parts, shift_hours
 from magnetide.operators.fills import forward_fill
-from magnetide.operators.rows import fill_constant, latest
+from magnetide.operators.rows import fill_constant, union_all
 from magnetide.operators.windows import rolling, trailing
-from magnetide.plans.catalogs import cmes_by_hour, countdown_by_hour, flares_by_hour
-from magnetide.plans.readings import archive_readings, clean_series, storm_labels
+from magnetide.plans.catalogs import hourly_events
+from magnetide.plans.readings import archive_readings, clean_series, horizon_labels, storm_labels
+from magnetide.session import materialize
 from magnetide.sources import schemas
-from magnetide.sources.flares import parse_flare_files
-from magnetide.sources.lines import kept_rows, parse_cme_lines, parse_wind_lines
+from magnetide.sources.flares import typed_flares
+from magnetide.sources.lines import typed_cmes, typed_wind
 from magnetide.sources.raw import RawSources
 from magnetide.sources.store import Store, StoredTable
 
@@ -42,13 +45,11 @@ class TypedSources:
 
     @classmethod
     def parse(cls, raw: RawSources) -> "TypedSources":
-        return cls(
-            kept_rows(parse_wind_lines(raw.wind_lines())),
-            kept_rows(parse_cme_lines(raw.cme_lines())),
-            parse_flare_files(raw.flare_files()),
-        )
+        """Type the raw sources on the fly, without landing them."""
+        return cls(typed_wind(raw.wind_lines()), typed_cmes(raw.cme_lines()), typed_flares(raw.flare_files()))
 
     def master(self) -> DataFrame:
+        """The master table of these sources."""
         return build_master(archive_readings(self.wind), self.cmes, self.flares)
 
 
@@ -59,14 +60,16 @@ def build_master(readings: DataFrame, cmes: DataFrame, flares: DataFrame) -> Dat
     features look slightly ahead, since interpolation uses later readings and the row for 10:00 counts
     events up to 10:59; ``causal_features`` does neither.
     """
-    fused = rolling(
-        clean_series(readings),
-        _ROLLING_FRAMES | storm_labels(),
-        attach=[cmes_by_hour(cmes), flares_by_hour(flares), countdown_by_hour(cmes)],
-        keys=SERIES,
-    )
-    capped = fill_constant(fused, [COUNTDOWN], NO_ARRIVAL_HOURS)
-    return fill_constant(capped, [*FEATURES, "kp", *TARGETS.values()]).to(StructType.fromDDL(schemas.MASTER))
+    # The windows copy every column several times, so those that they do not read pass through as one.
+    series = clean_series(readings).select(*SERIES_HOUR, "kp", F.struct(*CALENDAR, *MEASUREMENTS).alias("wind"))
+    fused = rolling(series, _ROLLING_FRAMES | storm_labels(), attach=hourly_events(cmes, flares), keys=SERIES)
+    complete = _with_defaults(fused.select("*", "wind.*"), [*FEATURES, "kp", *TARGETS.values()])
+    return complete.to(StructType.fromDDL(schemas.MASTER))
+
+
+def master_labels(readings: DataFrame) -> DataFrame:
+    """The master table's keys, Kp and targets alone, which need neither measurements nor catalogs."""
+    return fill_constant(horizon_labels(clean_series(readings.select(*SERIES_HOUR, "kp"))), ["kp", *TARGETS.values()])
 
 
 def causal_features(readings: DataFrame, cmes: DataFrame, flares: DataFrame) -> DataFrame:
@@ -75,11 +78,10 @@ def causal_features(readings: DataFrame, cmes: DataFrame, flares: DataFrame) ->
     Measurements are carried forward, and event windows end at the hour's start. Events before a
     series' first hour count.
     """
-    known = forward_fill(readings.drop("kp"), MEASUREMENTS, keys=SERIES, absent_hours="fill")
-    events = [cmes_by_hour(cmes, "end"), flares_by_hour(flares, "end"), countdown_by_hour(cmes)]
-    fused = rolling(known, _ROLLING_FRAMES, attach=events, see_unmatched=True, keys=SERIES)
-    filled = fill_constant(fill_constant(fused, [COUNTDOWN], NO_ARRIVAL_HOURS), ROLLING_EVENTS)
-    return filled.select(*SERIES_HOUR, *MEASUREMENTS, *ROLLING_EVENTS, COUNTDOWN)
+    known = forward_fill(readings, MEASUREMENTS, keys=SERIES, absent_hours="fill")
+    series = known.select(*SERIES_HOUR, F.struct(*MEASUREMENTS).alias("wind"))
+    fused = rolling(series, _ROLLING_FRAMES, attach=hourly_events(cmes, flares, "end"), see_unmatched=True, keys=SERIES)
+    return _with_defaults(fused.select(*SERIES_HOUR, "wind.*", *ROLLING_EVENTS, COUNTDOWN), ROLLING_EVENTS)
 
 
 def master_table(store: Store, file_format: str = "parquet") -> StoredTable:
@@ -96,24 +98,49 @@ def write_master(sources: TypedSources, store: Store, file_format: str = "parque
 
 
 def latest_features(master: DataFrame) -> DataFrame:
-    """Each series' newest hour, as the features that the model scores."""
-    return latest(master.selectExpr(*SERIES_HOUR, *FEATURES), keys=SERIES)
-
-
-def activity_by_period(master: DataFrame) -> DataFrame:
-    """Storm, CME and flare totals by month (``YYYY-MM``), by year (``YYYY``) and for ``all``."""
-    sums = [F.sum(name).alias(name) for name in ("cme_count", "cme_halo", "flare_count", "flare_energy")]
-    periods = "format_string('%04d-%02d', year(month), month(month)), format_string('%04d', year(month)), 'all'"
-    return (
-        master.groupBy("series_id", F.trunc(utc_date("datetime"), "month").alias("month"))
-        .agg(F.count("*").alias("hours"), F.count_if(is_storm()).alias("storms"), F.max("kp").alias("kp"), *sums)
-        .selectExpr("*", f"explode(array({periods})) AS period")
-        .groupBy("period")
-        .agg(
-            F.count_distinct("series_id").alias("series_count"),
-            F.sum("hours").alias("row_count"),
-            F.sum("storms").alias("storm_hours"),
-            F.max("kp").alias("max_kp"),
-            *sums,
-        )
+    """Each series' newest row of a stored master table, as the features that the model scores."""
+    newest_hours = master.groupBy("series_id").agg(F.max("datetime").alias("datetime"))
+    return master.join(newest_hours, list(SERIES_HOUR), "left_semi").select(*SERIES_HOUR, *FEATURES)
+
+
+def build_latest_features(readings: DataFrame, cmes: DataFrame, flares: DataFrame) -> DataFrame:
+    """What ``latest_features`` gives for ``build_master``, without building the earlier hours.
+
+    At a series' end, interpolation takes each measurement's last known value.
+    """
+    last_known = (F.expr(f"max_by({name}, if({name} IS NULL, NULL, datetime)) AS {name}") for name in MEASUREMENTS)
+    newest = readings.groupBy("series_id").agg(
+        F.min("datetime").alias("first_hour"), F.max("datetime").alias("as_of"), *last_known
     )
+    events = union_all(hourly_events(cmes, flares))
+    features = with_event_features(materialize(newest, "newest"), events, since=F.col("first_hour"))
+    return features.select("series_id", F.col("as_of").alias("datetime"), *FEATURES)
+
+
+def with_event_features(newest: DataFrame, events: DataFrame, since: Column | None = None) -> DataFrame:
+    """Complete the model's features for one hour per series, looking up only the hours that its windows reach.
+
+    Args:
+        newest: One row per series, with the hour as ``as_of`` and its measurements.
+        events: The tables of ``hourly_events``, stacked.
+        since: The first hour whose events count, if not all do.
+    """
+    windows = {name: ("max", name, 1) for name in (*HOURLY_EVENTS, COUNTDOWN)} | ROLLING_EVENTS
+    longest = max(hours for _, _, hours in windows.values())
+    aggregates = (
+        F.expr(f"{function}(if(age < {hours}, {column}, NULL)) AS {name}")
+        for name, (function, column, hours) in windows.items()
+    )
+    found = (
+        newest.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(longest - 1))))
+        .withColumn("datetime", shift_hours("as_of", -F.col("age")))
+        .where(F.lit(True) if since is None else F.col("datetime") >= since)
+        .join(events, list(SERIES_HOUR))
+        .groupBy("series_id")
+        .agg(*aggregates)
+    )
+    return _with_defaults(newest.join(found, "series_id", "left").withColumns(calendar_parts("as_of")), FEATURES)
+
+
+def _with_defaults(rows: DataFrame, zeroed: Iterable[str]) -> DataFrame:
+    return fill_constant(fill_constant(rows, [COUNTDOWN], NO_ARRIVAL_HOURS), zeroed)

@@ -7,41 +7,43 @@ into ranges, so neither a large key nor a heavily tied score is ranked in one ta
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from magnetide.domain import ALERT_THRESHOLD, SWEEP_THRESHOLDS, TARGET_RECALL
+from magnetide.functions.columns import clip, ratio, rows_before
 from magnetide.functions.risk import alerts, band
 from magnetide.operators.isotonic import isotonic_rates
 from magnetide.operators.ordering import ValueBuckets, running_totals
 from magnetide.operators.sketches import quantile_points
 from magnetide.session import materialize
 
+CELLS = ("tn", "fp", "fn", "tp")
+
 
 def countable_scores(holdout_scores: DataFrame) -> DataFrame:
     """The logged test cases whose outcome is 0 or 1 and whose score is from 0 to 1."""
     countable = holdout_scores.where("storm IN (0, 1) AND prob >= 0 AND prob <= 1")
-    return countable.selectExpr("run_name", "storm AS label", "prob")
+    return countable.select("run_name", F.col("storm").alias("label"), "prob")
 
 
 def confusion_counts(alerted: Column) -> list[Column]:
     """The aggregates ``tn``, ``fp``, ``fn`` and ``tp``. Empty cells are 0."""
     storm = F.col("label") == 1
-    cells = {"tn": ~storm & ~alerted, "fp": ~storm & alerted, "fn": storm & ~alerted, "tp": storm & alerted}
-    return [F.count_if(cell).alias(name) for name, cell in cells.items()]
-
-
-def brier_score() -> Column:
-    return F.expr("avg((prob - label) * (prob - label)) AS brier")
+    conditions = (~storm & ~alerted, ~storm & alerted, storm & ~alerted, storm & alerted)
+    return [F.count_if(condition).alias(name) for name, condition in zip(CELLS, conditions, strict=True)]
 
 
-def share(part: str, whole: str) -> str:
-    """SQL for ``part / whole``, with 0 for 0/0."""
-    return f"nvl(try_divide({part}, {whole}), 0D)"
+def precision_and_recall() -> dict[str, Column]:
+    """The storm class's ``precision`` and ``recall``, from the confusion counts of the same row."""
+    _, fp, fn, tp = map(F.col, CELLS)
+    return {"precision": ratio(tp, tp + fp), "recall": ratio(tp, tp + fn)}
 
 
-PRECISION = f"{share('tp', 'tp + fp')} AS precision"
-RECALL = f"{share('tp', 'tp + fn')} AS recall"
+def brier_score() -> Column:
+    """The aggregate ``brier``: the mean squared error of the probabilities."""
+    error = F.col("prob") - F.col("label")
+    return F.avg(error * error).alias("brier")
 
 
 def classify(scores: DataFrame, threshold: float | None = ALERT_THRESHOLD, name: str = "predicted") -> DataFrame:
@@ -50,24 +52,45 @@ def classify(scores: DataFrame, threshold: float | None = ALERT_THRESHOLD, name:
 
 
 def confusion_matrix(scores: DataFrame, keys: Sequence[str] = (), threshold: float = ALERT_THRESHOLD) -> DataFrame:
+    """The four confusion counts at one threshold."""
     return scores.groupBy(*keys).agg(*confusion_counts(alerts("prob", threshold)))
 
 
 def classification_report(scores: DataFrame, keys: Sequence[str] = (), threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """Precision, recall, F1 and support of each class, with the accuracy and both averages."""
-    calm = (share("tn", "tn + fn"), share("tn", "tn + fp"), share("2 * tn", "2 * tn + fp + fn"))
-    storm = (share("tp", "tp + fp"), share("tp", "tp + fn"), share("2 * tp", "2 * tp + fp + fn"))
-    pairs, total = list(zip(calm, storm, strict=True)), "(tn + fp + fn + tp)"
-    entries = {
-        "0": (*calm, "tn + fp"),
-        "1": (*storm, "fn + tp"),
-        "accuracy": ("NULL", "NULL", share("tn + tp", total), total),
-        "macro avg": (*(f"({a} + {b}) / 2" for a, b in pairs), total),
-        "weighted avg": (*(share(f"{a} * (tn + fp) + {b} * (fn + tp)", total) for a, b in pairs), total),
-    }
-    cells = ", ".join(f"'{entry}', {', '.join(values)}" for entry, values in entries.items())
-    lines = f"stack({len(entries)}, {cells}) AS (entry, precision, recall, f1, support)"
-    return confusion_matrix(scores, keys, threshold).select(*keys, F.expr(lines))
+    tn, fp, fn, tp = map(F.col, CELLS)
+    calms, storms, total = tn + fp, fn + tp, tn + fp + fn + tp
+    calm = (ratio(tn, tn + fn), ratio(tn, calms), ratio(2 * tn, 2 * tn + fp + fn))
+    storm = (ratio(tp, tp + fp), ratio(tp, storms), ratio(2 * tp, 2 * tp + fp + fn))
+    pairs = list(zip(calm, storm, strict=True))
+    entries = [
+        ("0", *calm, calms),
+        ("1", *storm, storms),
+        ("accuracy", None, None, ratio(tn + tp, total), total),
+        ("macro avg", *((of_calm + of_storm) / 2 for of_calm, of_storm in pairs), total),
+        ("weighted avg", *(ratio(of_calm * calms + of_storm * storms, total) for of_calm, of_storm in pairs), total),
+    ]
+    lines = F.stack(F.lit(len(entries)), *(F.lit(cell) for entry in entries for cell in entry))
+    counts = confusion_matrix(scores, keys, threshold)
+    return counts.select(*keys, lines.alias("entry", "precision", "recall", "f1", "support"))
+
+
+def skill_scores(scores: DataFrame, keys: Sequence[str] = (), threshold: float = ALERT_THRESHOLD) -> DataFrame:
+    """How much better than chance the forecasts are: 1 is perfect, 0 is no better, null is undefined.
+
+    Storms are rare, so never alerting already has a high accuracy. The true skill statistic and the Heidke
+    score judge the alerts against guessing, and the Brier skill judges the probabilities against always
+    stating the storm rate.
+    """
+    tn, fp, fn, tp = (F.col(name).cast("double") for name in CELLS)
+    storm_rate = (fn + tp) / (tn + fp + fn + tp)
+    totals = scores.groupBy(*keys).agg(*confusion_counts(alerts("prob", threshold)), brier_score())
+    return totals.where("brier IS NOT NULL").select(
+        *keys,
+        (F.try_divide(tp, fn + tp) - F.try_divide(fp, tn + fp)).alias("true_skill"),
+        F.try_divide(2 * (tp * tn - fp * fn), (tp + fn) * (fn + tn) + (tp + fp) * (fp + tn)).alias("heidke_skill"),
+        (1 - F.try_divide("brier", storm_rate * (1 - storm_rate))).alias("brier_skill"),
+    )
 
 
 def threshold_sweep(
@@ -78,7 +101,7 @@ def threshold_sweep(
         scores.withColumn("threshold", F.explode(F.lit([float(threshold) for threshold in thresholds])))
         .groupBy(*keys, "threshold")
         .agg(*confusion_counts(alerts("prob", F.col("threshold"))))
-        .selectExpr("*", RECALL)
+        .withColumn("recall", precision_and_recall()["recall"])
     )
 
 
@@ -95,47 +118,40 @@ def reliability_table(scores: DataFrame, keys: Sequence[str] = (), bins: int = 1
 
 def roc_auc(scores: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The exact area under the ROC curve, in which ties earn half; null if a class is absent."""
-    return _ranked(scores, keys).groupBy(*keys).agg(*_class_sizes(), _area().alias("auc"))
+    return _area(_ranked(scores, keys), keys)
 
 
 def approx_roc_auc(scores: DataFrame, keys: Sequence[str] = (), points: int = 500) -> DataFrame:
     """The area between quantile sketches of the two classes: one scan, and within ``1.5 / points``."""
     sketch = quantile_points(scores, ["prob"], keys=[*keys, "label"], points=points)
-    lower_scores = Window.partitionBy(*keys).orderBy("prob").rowsBetween(Window.unboundedPreceding, -1)
-    area = _area()
-    return (
-        _per_score(sketch.withColumnRenamed("value", "prob"), keys, "weight")
-        .withColumn("calms_before", F.coalesce(F.sum("calms").over(lower_scores), F.lit(0.0)))
-        .groupBy(*keys)
-        .agg(*_class_sizes(), (area / F.greatest(area, F.lit(1.0))).alias("auc_estimate"))
-    )
+    counts = _per_score(sketch.withColumnRenamed("value", "prob"), keys, F.col("weight"))
+    ranked = counts.withColumn("calms_before", F.zeroifnull(F.sum("calms").over(rows_before(keys, "prob"))))
+    return _area(ranked, keys).withColumnRenamed("auc", "auc_estimate")
 
 
 def precision_recall_curve(scores: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Confusion counts, precision and recall with each distinct score as the ``threshold``."""
-    return (
-        _ranked(scores, keys)
-        .select(
-            *keys,
-            F.expr("prob AS threshold"),
-            F.expr("calms_before AS tn"),
-            F.expr("calms_total - calms_before AS fp"),
-            F.expr("storms_before AS fn"),
-            F.expr("storms_total - storms_before AS tp"),
-        )
-        .selectExpr("*", PRECISION, RECALL)
+    counts = _ranked(scores, keys).select(
+        *keys,
+        F.col("prob").alias("threshold"),
+        F.col("calms_before").alias("tn"),
+        (F.col("calms_total") - F.col("calms_before")).alias("fp"),
+        F.col("storms_before").alias("fn"),
+        (F.col("storms_total") - F.col("storms_before")).alias("tp"),
     )
+    return counts.withColumns(precision_and_recall())
 
 
 def tune_threshold(scores: DataFrame, keys: Sequence[str] = (), target_recall: float = TARGET_RECALL) -> DataFrame:
     """The most precise threshold that reaches the recall, the lowest among equals. No row without storms."""
-    target = Fraction(str(target_recall))
-    choice = "struct(threshold, precision, recall, tn, fp, fn, tp)"
+    # Compared in integers, exactly nine in ten reaches 0.9.
+    target, tp, fn = Fraction(str(target_recall)), F.col("tp"), F.col("fn")
+    merit = F.struct("precision", -F.col("threshold"))
     return (
         precision_recall_curve(scores, keys)
-        .where(f"tp > 0 AND tp * {target.denominator} >= (tp + fn) * {target.numerator}")
+        .where((tp > 0) & (tp * target.denominator >= (tp + fn) * target.numerator))
         .groupBy(*keys)
-        .agg(F.expr(f"max_by({choice}, struct(precision, -threshold)) AS best"))
+        .agg(F.max_by(F.struct("threshold", "precision", "recall", *CELLS), merit).alias("best"))
         .where("best IS NOT NULL")
         .select(*keys, "best.*")
     )
@@ -160,17 +176,15 @@ def approx_recall_threshold(
 
 def isotonic_calibration(scores: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """For each distinct score, the ``calibrated`` storm rate: the best fit that never falls as the score rises."""
-    buckets = ValueBuckets(scores, "prob")
-    points = buckets.assign(_per_score(scores, keys), "_bucket").selectExpr("*", "storms + calms AS row_count")
-    fitted = isotonic_rates(
-        points, score="prob", hits="storms", trials="row_count", bucket="_bucket", buckets=len(buckets), keys=keys
-    )
+    counts = _per_score(scores, keys).withColumn("row_count", F.col("storms") + F.col("calms"))
+    fitted = isotonic_rates(counts, ValueBuckets(scores, "prob"), hits="storms", trials="row_count", keys=keys)
     return fitted.select(*keys, "prob", "row_count", F.col("rate").alias("calibrated"))
 
 
-def _per_score(scores: DataFrame, keys: Sequence[str], weight: str = "1") -> DataFrame:
+def _per_score(scores: DataFrame, keys: Sequence[str], weight: Column | int = 1) -> DataFrame:
+    label = F.col("label")
     return scores.groupBy(*keys, "prob").agg(
-        F.expr(f"sum(label * {weight}) AS storms"), F.expr(f"sum((1 - label) * {weight}) AS calms")
+        F.sum(label * weight).alias("storms"), F.sum((1 - label) * weight).alias("calms")
     )
 
 
@@ -180,9 +194,11 @@ def _ranked(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     return running_totals(counts, ["storms", "calms"], keys=keys, bucket="_bucket", order=["prob"])
 
 
-def _class_sizes() -> list[Column]:
-    return [F.expr("bigint(round(sum(storms))) AS positives"), F.expr("bigint(round(sum(calms))) AS negatives")]
-
-
-def _area() -> Column:
-    return F.expr("try_divide(sum(storms * (calms_before + calms / 2)), double(sum(storms)) * sum(calms))")
+def _area(ranked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    storms, calms = F.sum("storms"), F.sum("calms")
+    pairs_won = F.sum(F.col("storms") * (F.col("calms_before") + F.col("calms") / 2))
+    return ranked.groupBy(*keys).agg(
+        F.round(storms).cast("long").alias("positives"),
+        F.round(calms).cast("long").alias("negatives"),
+        clip(F.try_divide(pairs_won, storms.cast("double") * calms), 0.0, 1.0).alias("auc"),
+    )

@@ -1,13 +1,15 @@
-"""Reports on how complete and how consistent the inputs are."""
+"""Reports on how complete, how consistent and how timely the inputs are."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from magnetide.domain import FIRST_TIME, LAST_TIME, MEASUREMENTS, READINGS, SERIES, SERIES_HOUR
-from magnetide.functions.time import utc_date
-from magnetide.operators.fills import absent_runs, forward_fill
+from magnetide.domain import FIRST_TIME, FORECAST_HORIZON, LAST_TIME, MEASUREMENTS, READINGS, SERIES, SERIES_HOUR
+from magnetide.functions.time import hour_number, hours_between, utc_date
+from magnetide.operators.fills import forward_fill
+from magnetide.operators.grid import absent_runs
+from magnetide.plans.readings import feed_deliveries
 from magnetide.sources.flares import flare_records
 
 PROFILE_QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
@@ -15,12 +17,9 @@ PROFILE_QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 _QUANTILE_ACCURACY = 4000
 
 
-def repeated_hours(wind: DataFrame) -> DataFrame:
-    """The hours that the archive delivered more than once, and the line that counts."""
-    deliveries = wind.groupBy(*SERIES_HOUR).agg(
-        F.count("*").alias("line_count"), F.max("line_id").alias("kept_line_id")
-    )
-    return deliveries.where("line_count > 1")
+def repeated_hours(last_lines: DataFrame) -> DataFrame:
+    """Of ``readings.last_lines``, the hours that the archive delivered more than once, and the line that counts."""
+    return last_lines.where("line_count > 1").select(*SERIES_HOUR, "line_count", F.col("line_id").alias("kept_line_id"))
 
 
 def series_gaps(wind: DataFrame) -> DataFrame:
@@ -44,39 +43,33 @@ def audit_flare_files(files: DataFrame) -> DataFrame:
 
 def measurement_coverage(readings: DataFrame) -> DataFrame:
     """For each series and measure, the share of hours that were really measured and the longest outage."""
-    known_at = readings.selectExpr(*SERIES_HOUR, *(f"if({m} IS NULL, NULL, datetime) AS {m}" for m in READINGS))
-    last_known_at = forward_fill(known_at, READINGS, keys=SERIES, absent_hours="fill")
-
-    def coverage(known: str) -> str:
-        longest_since_known = f"max(unix_seconds(datetime) - unix_seconds({known})) DIV 3600"
-        return (
-            f"count_if({known} = datetime) AS known_hours,"
-            f" greatest({longest_since_known}, count(*) - count({known})) AS longest_gap_hours"
-        )
-
+    hour = hour_number("datetime")
+    known_at = readings.withColumns({name: F.when(F.isnotnull(name), hour) for name in READINGS})
+    # Hours since the measure was last known; null before it ever was.
+    outage = F.col("hour") - F.col("last_known").cast("long")
+    total, known = F.count("*"), F.count_if(outage == 0)
     return (
-        last_known_at.groupBy("series_id")
-        .agg(F.count("*").alias("total_hours"), F.expr(_per_measure(READINGS, coverage)).alias("measures"))
-        .selectExpr("*", "inline_outer(measures)")
-        .selectExpr(
-            "series_id",
-            "measure",
-            "total_hours",
-            "known_hours",
-            "known_hours / total_hours AS known_share",
-            "longest_gap_hours",
+        forward_fill(known_at, READINGS, keys=SERIES, absent_hours="fill")
+        .withColumn("hour", hour)
+        .unpivot(["series_id", "hour"], list(READINGS), "measure", "last_known")
+        .groupBy("series_id", "measure")
+        .agg(
+            total.alias("total_hours"),
+            known.alias("known_hours"),
+            (known / total).alias("known_share"),
+            F.greatest(F.max(outage), F.count_if(outage.isNull())).alias("longest_gap_hours"),
         )
     )
 
 
 def reconcile_feed(archive: DataFrame, feed: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """For each series and measure, how far the feed is from the archive in the hours where both have it."""
-    differences = _per_measure(READINGS, lambda name: f"abs(feed.{name} - archive.{name}) AS difference")
     return (
         feed.alias("feed")
         .join(archive.alias("archive"), list(SERIES_HOUR))
-        .selectExpr("series_id", f"inline({differences})")
-        .where("difference IS NOT NULL")
+        .selectExpr("series_id", *(f"abs(feed.{name} - archive.{name}) AS {name}" for name in READINGS))
+        .unpivot("series_id", list(READINGS), "measure", "difference")
+        .dropna(subset="difference")
         .groupBy("series_id", "measure")
         .agg(
             F.count("*").alias("pair_count"),
@@ -87,23 +80,44 @@ def reconcile_feed(archive: DataFrame, feed: DataFrame, tolerance: float = 1e-9)
     )
 
 
-def yearly_quantiles(readings: DataFrame, quantiles: Sequence[float] = PROFILE_QUANTILES) -> DataFrame:
-    """Approximate quantiles of each measurement's known values, per year over all series."""
-    levels = f"array({', '.join(f'{level!r}D' for level in quantiles)})"
-
-    def profile(name: str) -> str:
-        return f"count({name}) AS value_count, percentile_approx({name}, {levels}, {_QUANTILE_ACCURACY}) AS estimates"
+def feed_latency(feed: DataFrame, deadline_hours: float = FORECAST_HORIZON) -> DataFrame:
+    """For each series, how long after an hour's start its first reading came, and how many hours were corrected.
 
+    An hour is late if that took longer than the deadline, by default so long that the time which it
+    forecasts had already come.
+    """
+    delay = hours_between("datetime", F.min("received_at"))
     return (
-        readings.groupBy(F.year(utc_date("datetime")).alias("year"))
-        .agg(F.expr(_per_measure(MEASUREMENTS, profile)).alias("measures"))
-        .selectExpr("year", "inline_outer(measures)")
-        .selectExpr("*", "posexplode(estimates) AS (position, quantile_value)")
-        .selectExpr("year", "measure", f"{levels}[position] AS quantile", "value_count", "quantile_value")
+        feed_deliveries(feed)
+        .groupBy(*SERIES_HOUR)
+        .agg(delay.alias("delay"), (F.min("reading_id") < F.max("reading_id")).alias("corrected"))
+        .groupBy("series_id")
+        .agg(
+            F.count("*").alias("delivered_hours"),
+            F.count_if("corrected").alias("corrected_hours"),
+            F.count_if(F.col("delay") > deadline_hours).alias("late_hours"),
+            F.avg("delay").alias("mean_delay_hours"),
+            F.max("delay").alias("max_delay_hours"),
+        )
     )
 
 
-def _per_measure(names: Iterable[str], fields: Callable[[str], str]) -> str:
-    """SQL for an array with one struct per measure: its name as ``measure``, then its ``fields``."""
-    structs = (f"struct('{name}' AS measure, {fields(name)})" for name in names)
-    return f"array({', '.join(structs)})"
+def yearly_quantiles(readings: DataFrame, quantiles: Sequence[float] = PROFILE_QUANTILES) -> DataFrame:
+    """Approximate quantiles of each measurement's known values, per year over all series."""
+    levels = F.lit(list(quantiles))
+    # With the measurements side by side there are few groups, so their sketches are built without a sort.
+    profiles = (
+        F.struct(
+            F.lit(name).alias("measure"),
+            F.count(name).alias("value_count"),
+            F.percentile_approx(name, levels, _QUANTILE_ACCURACY).alias("estimates"),
+        )
+        for name in MEASUREMENTS
+    )
+    return (
+        readings.groupBy(F.year(utc_date("datetime")).alias("year"))
+        .agg(F.array(*profiles).alias("profiles"))
+        .select("year", F.inline_outer("profiles"))
+        .select("*", F.posexplode("estimates").alias("position", "quantile_value"))
+        .select("year", "measure", F.get(levels, "position").alias("quantile"), "value_count", "quantile_value")
+    )

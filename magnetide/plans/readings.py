@@ -1,6 +1,7 @@
 """From delivered wind readings to hourly series."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +19,9 @@ from magnetide.domain import (
     STORM_KP,
 )
 from magnetide.functions.solar import decode_scaled
-from magnetide.functions.time import calendar_parts, floor_hour, shift_hours
-from magnetide.operators.fills import Fill, fill_series, forward_fill, regularize
+from magnetide.functions.time import calendar_parts, floor_hour
+from magnetide.operators.fills import Fill, fill_series, forward_fill
+from magnetide.operators.grid import regularize
 from magnetide.operators.rows import latest, mask_above
 from magnetide.operators.windows import Frame, rolling
 
@@ -28,14 +30,28 @@ _FILL_RULES = {**dict.fromkeys(MEASUREMENTS, Fill.LINEAR), "kp": Fill.CARRY}
 
 
 def decode_readings(raw: DataFrame) -> DataFrame:
-    """Null the fill values of the measurements, and replace ``kp_code`` with ``kp``."""
-    masked = mask_above(raw, FILL_LIMITS, absolute=MAGNETIC_FIELD)
-    return masked.withColumn("kp", decode_scaled("kp_code")).drop("kp_code")
+    """Null the fill values of whichever measurements there are, and replace a ``kp_code`` with ``kp``."""
+    limits = {name: limit for name, limit in FILL_LIMITS.items() if name in raw.columns}
+    masked = mask_above(raw, limits, absolute=MAGNETIC_FIELD)
+    return masked.withColumn("kp", decode_scaled("kp_code")).drop("kp_code") if "kp_code" in raw.columns else masked
+
+
+def last_lines(wind: DataFrame) -> DataFrame:
+    """For each series and hour of the typed archive, the line that landed last, decoded, and the ``line_count``."""
+    return decode_readings(latest(wind, keys=SERIES_HOUR, order=["line_id"], count="line_count"))
 
 
 def archive_readings(wind: DataFrame) -> DataFrame:
-    """One decoded reading per series and hour of the typed archive: the line that landed last."""
-    return decode_readings(latest(wind, keys=SERIES_HOUR, order=["line_id"]).drop("line_id"))
+    """One decoded reading per series and hour of the typed archive."""
+    return last_lines(wind).drop("line_id", "line_count")
+
+
+def feed_deliveries(feed: DataFrame) -> DataFrame:
+    """The feed's rows that fall in the period, with the hour that they measured as ``datetime``."""
+    observed = F.col("observed_at")
+    # Stated on the stored column, the filter reaches the scan.
+    in_period = feed.where((observed >= FIRST_TIME) & (observed < LAST_TIME + timedelta(hours=1)))
+    return in_period.withColumn("datetime", floor_hour(observed))
 
 
 def feed_readings(feed: DataFrame, columns: Sequence[str] = READINGS) -> DataFrame:
@@ -44,10 +60,7 @@ def feed_readings(feed: DataFrame, columns: Sequence[str] = READINGS) -> DataFra
     A correction replaces the whole reading, even if it has fewer values. Naming only the ``columns``
     that are needed keeps the others out of the scan and the shuffle.
     """
-    observed = F.col("observed_at")
-    in_period = feed.where((observed >= FIRST_TIME) & (observed < shift_hours(F.lit(LAST_TIME), 1)))
-    decoded = decode_readings(in_period).withColumn("datetime", floor_hour(observed))
-    candidates = decoded.selectExpr(*SERIES_HOUR, "reading_id", "received_at", *columns)
+    candidates = decode_readings(feed_deliveries(feed)).select(*SERIES_HOUR, "reading_id", "received_at", *columns)
     return latest(candidates, keys=SERIES_HOUR, order=["received_at", "reading_id"])
 
 
@@ -56,13 +69,16 @@ def clean_series(readings: DataFrame) -> DataFrame:
 
     Measurements are interpolated by row position, and are 0 in a series that never has them. Because
     the absent hours come last, they are null outside the key. ``interpolate_on_grid`` estimates them.
+
+    Args:
+        readings: Kp and any of the measurements.
     """
-    filled = fill_series(readings, _FILL_RULES, keys=SERIES, by_position=True, absent_hours="blank", age="_age")
-    delivered = F.col("_age") == 0
+    rules = {name: rule for name, rule in _FILL_RULES.items() if name in readings.columns}
+    filled = fill_series(readings, rules, keys=SERIES, by_position=True, absent_hours="blank", age="age")
     return filled.select(
         *SERIES_HOUR,
-        *(F.when(delivered, part).alias(name) for name, part in calendar_parts("datetime").items()),
-        *(F.expr(f"coalesce({name}, if(_age = 0, 0D, NULL)) AS {name}") for name in MEASUREMENTS),
+        *(F.when(F.col("age") == 0, part).alias(name) for name, part in calendar_parts("datetime").items()),
+        *(F.expr(f"coalesce({name}, if(age = 0, 0D, NULL)) AS {name}") for name in MEASUREMENTS if name in rules),
         "kp",
     )
 
@@ -74,14 +90,12 @@ def series_hours(wind: DataFrame) -> DataFrame:
 
 def last_known_values(readings: DataFrame) -> DataFrame:
     """Every hour's latest known values and ``hours_since_reading``. No later hour is ever used."""
-    values = readings.select(*SERIES_HOUR, *READINGS)
-    return forward_fill(values, READINGS, keys=SERIES, absent_hours="fill", age="hours_since_reading")
+    return forward_fill(readings, READINGS, keys=SERIES, absent_hours="fill", age="hours_since_reading")
 
 
 def interpolate_on_grid(readings: DataFrame) -> DataFrame:
     """Every hour's values, interpolated in time. ``added`` marks the hours that had no reading."""
-    values = readings.select(*SERIES_HOUR, *READINGS)
-    filled = fill_series(values, _FILL_RULES, keys=SERIES, absent_hours="fill", age="added")
+    filled = fill_series(readings, _FILL_RULES, keys=SERIES, absent_hours="fill", age="added")
     return filled.withColumn("added", F.col("added") > 0)
 
 

@@ -2,11 +2,12 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from magnetide.domain import LABEL, SERIES_HOUR
 from magnetide.functions.risk import risk_level
+from magnetide.models import explain
 from magnetide.models.ensemble import TreeModel
 from magnetide.models.registry import load_model
 from magnetide.plans.master import latest_features, master_table
@@ -62,24 +63,22 @@ def explain_newest(master: DataFrame, model: TreeModel) -> DataFrame:
     that moves it most, and ``direction`` says whether it ``raises`` or ``lowers`` it or is ``neutral``.
     """
     newest = latest_features(master)
-    effects = ", ".join(
-        f"struct(-abs(shares[{slot}]) AS order, '{name}' AS feature, double({name}) AS value, shares[{slot}] AS share)"
-        for slot, name in enumerate(model.features)
-    )
-    return (
-        newest.withColumns({"prob": model.probability(newest), "shares": model.contributions(newest)})
-        .withColumn("risk_level", risk_level("prob"))
-        .selectExpr("*", f"posexplode(sort_array(array({effects}))) AS (position, effect)")
-        .selectExpr(
-            "series_id",
-            "datetime AS as_of",
-            "prob",
-            "risk_level",
-            f"{model.baseline()!r}D AS baseline_log_odds",
-            "effect.feature",
-            "effect.value AS feature_value",
-            "effect.share AS contribution",
-            "position + 1 AS influence_rank",
-            "CASE WHEN effect.share > 0 THEN 'raises' WHEN effect.share < 0 THEN 'lowers' ELSE 'neutral' END AS direction",
-        )
+    explained = newest.select(
+        "series_id",
+        F.col("datetime").alias("as_of"),
+        model.probability(newest).alias("prob"),
+        F.lit(list(model.features)).alias("feature"),
+        F.array(*model.features).cast("array<double>").alias("feature_value"),
+        explain.contributions(model, newest).alias("contribution"),
     )
+    contribution = F.col("contribution")
+    by_influence = Window.partitionBy("series_id").orderBy(F.abs(contribution).desc(), "feature")
+    direction = F.when(contribution > 0, "raises").when(contribution < 0, "lowers").otherwise("neutral")
+    return explained.select(
+        "series_id",
+        "as_of",
+        "prob",
+        risk_level("prob").alias("risk_level"),
+        F.lit(explain.baseline(model)).alias("baseline_log_odds"),
+        F.inline(F.arrays_zip("feature", "feature_value", "contribution")),
+    ).withColumns({"influence_rank": F.row_number().over(by_influence), "direction": direction})

@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from magnetide.domain import HORIZONS, MEASUREMENTS, READINGS, SERIES, SERIES_HOUR, STORM_KP
+from magnetide.functions.columns import clip
 from magnetide.functions.solar import is_storm
-from magnetide.functions.time import floor_hour, hours_between
+from magnetide.functions.time import floor_hour, hours_between, utc_date
+from magnetide.operators.aggregates import Mergeable
 from magnetide.operators.intervals import nearest_end
-from magnetide.operators.rows import union_all
+from magnetide.operators.resample import attach_rollup
+from magnetide.operators.rows import fill_constant, union_all
 from magnetide.operators.runs import merge_runs
 from magnetide.operators.windows import Frame, rolling, shifted
-from magnetide.plans.catalogs import with_arrivals
+from magnetide.plans.catalogs import cmes_by_hour, flares_by_hour, with_arrivals
 from magnetide.session import local_frame
 
 SPEED_BAND_WIDTH = 250
@@ -23,9 +26,9 @@ TOP_SPEED_BAND = 2000
 def storm_episodes(series: DataFrame) -> DataFrame:
     """One row per run of consecutive storm hours, with its peak and its solar-wind extremes."""
     extremes = {
-        "peak": ("min", "struct(-kp AS negated_kp, datetime)"),
-        "min_bz_gse": ("min", "bz_gse"),
-        "max_flow_speed": ("max", "flow_speed"),
+        "peak": Mergeable("min", F.expr("struct(-kp AS negated_kp, datetime)")),
+        "min_bz_gse": Mergeable("min", "bz_gse"),
+        "max_flow_speed": Mergeable("max", "flow_speed"),
     }
     return merge_runs(series.where(is_storm()), extremes, keys=SERIES).selectExpr(
         "series_id",
@@ -39,13 +42,20 @@ def storm_episodes(series: DataFrame) -> DataFrame:
     )
 
 
-def attribute_to_cmes(episodes: DataFrame, cmes: DataFrame, within_hours: int = 24) -> DataFrame:
+def storm_onsets(series: DataFrame) -> DataFrame:
+    """The ``onset`` of each storm: a storm hour that does not follow one."""
+    storm_hours = series.where(is_storm()).select(*SERIES_HOUR, "kp")
+    preceded = rolling(storm_hours, {"kp_before": shifted("kp", -1)}, keys=SERIES)
+    return preceded.where("kp_before IS NULL").select("series_id", F.col("datetime").alias("onset"))
+
+
+def attribute_to_cmes(onsets: DataFrame, cmes: DataFrame, within_hours: int = 24) -> DataFrame:
     """Match each storm with the CME, launched before it, whose estimated arrival is nearest to its onset.
 
     ``error_hours`` is positive if the storm came later than estimated.
     """
     matched = nearest_end(
-        episodes,
+        onsets,
         with_arrivals(cmes),
         "datetime",
         "arrival_estimate",
@@ -110,15 +120,17 @@ def onset_profile(series: DataFrame, hours: int = 24) -> DataFrame:
 
 def lag_correlation(series: DataFrame, lags: Sequence[int] = (0, *HORIZONS)) -> DataFrame:
     """The Pearson correlation of each measurement with Kp some hours later, pooled over all series."""
-    later = rolling(series, {f"kp_{lag}": shifted("kp", lag) for lag in lags}, keys=SERIES)
-    varies = "min(value) < max(value) AND min(later_kp) < max(later_kp)"
-    pearson = "try_divide(covar_pop(value, later_kp), stddev_pop(value) * stddev_pop(later_kp))"
+    later = {f"kp_{lag}": shifted("kp", lag) for lag in lags}
+    hours = series.select(*SERIES_HOUR, "kp", F.array(*MEASUREMENTS).alias("values"))
+    varies = (F.min("value") < F.max("value")) & (F.min("later_kp") < F.max("later_kp"))
+    pearson = F.try_divide(F.covar_pop("value", "later_kp"), F.stddev_pop("value") * F.stddev_pop("later_kp"))
     found = (
-        later.selectExpr("*", f"posexplode(array({', '.join(f'kp_{lag}' for lag in lags)})) AS (lag_slot, later_kp)")
-        .selectExpr("lag_slot", "later_kp", f"posexplode(array({', '.join(MEASUREMENTS)})) AS (slot, value)")
+        rolling(hours, later, keys=SERIES)
+        .select("values", F.posexplode(F.array(*later)).alias("lag_slot", "later_kp"))
+        .select("lag_slot", "later_kp", F.posexplode("values").alias("slot", "value"))
         .dropna()
         .groupBy("slot", "lag_slot")
-        .agg(F.count("*").alias("pairs"), F.expr(f"if({varies}, {pearson}, NULL) AS pearson"))
+        .agg(F.count("*").alias("pairs"), F.when(varies, clip(pearson, -1.0, 1.0)).alias("correlation"))
     )
     combinations = local_frame(
         series.sparkSession,
@@ -129,8 +141,31 @@ def lag_correlation(series: DataFrame, lags: Sequence[int] = (0, *HORIZONS)) ->
         ),
         "slot int, measure string, lag_slot int, lag_hours int",
     )
-    return combinations.join(found, ["slot", "lag_slot"], "left").selectExpr(
-        "measure", "lag_hours", "nvl(pairs, 0) AS pair_count", "pearson / greatest(abs(pearson), 1) AS correlation"
+    complete = combinations.join(found, ["slot", "lag_slot"], "left")
+    return complete.select("measure", "lag_hours", F.zeroifnull("pairs").alias("pair_count"), "correlation")
+
+
+def activity_by_period(series: DataFrame, cmes: DataFrame, flares: DataFrame) -> DataFrame:
+    """Storm, CME and flare totals of the master table's hours by month (``YYYY-MM``), by year and for ``all``."""
+    totals = ("cme_count", "cme_halo", "flare_count", "flare_energy")
+    sums = [F.sum(name).alias(name) for name in totals]
+    year, month = F.year("month"), F.month("month")
+    periods = F.array(F.format_string("%04d-%02d", year, month), F.format_string("%04d", year), F.lit("all"))
+    return (
+        series.transform(attach_rollup, cmes_by_hour(cmes), keys=SERIES)
+        .transform(attach_rollup, flares_by_hour(flares), keys=SERIES)
+        .transform(fill_constant, ["kp", *totals])
+        .groupBy("series_id", F.trunc(utc_date("datetime"), "month").alias("month"))
+        .agg(F.count("*").alias("hours"), F.count_if(is_storm()).alias("storms"), F.max("kp").alias("kp"), *sums)
+        .withColumn("period", F.explode(periods))
+        .groupBy("period")
+        .agg(
+            F.count_distinct("series_id").alias("series_count"),
+            F.sum("hours").alias("row_count"),
+            F.sum("storms").alias("storm_hours"),
+            F.max("kp").alias("max_kp"),
+            *sums,
+        )
     )
 
 

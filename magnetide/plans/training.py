@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from magnetide.domain import FEATURES, LABEL, SERIES_HOUR
 from magnetide.models.boosting import ModelSpec, fit_boosted_trees
-from magnetide.models.ensemble import BoostingSettings, TreeModel
+from magnetide.models.ensemble import DEFAULT_SETTINGS, BoostingSettings, TreeModel
+from magnetide.models.explain import importances
 from magnetide.models.registry import save_model
 from magnetide.plans import metrics
 from magnetide.plans.datasets import Timeline, dataset_summary
@@ -19,15 +20,16 @@ from magnetide.sources.store import Store, StoredTable
 
 log = logging.getLogger(__name__)
 
-DEFAULT_SETTINGS = BoostingSettings()
 TOP_FEATURES = 10
 
 
 def stored_timeline(store: Store) -> Timeline:
+    """The stored master table, ready to be cut by time."""
     return Timeline(master_table(store).read())
 
 
 def scored_test_table(store: Store) -> StoredTable:
+    """Where ``evaluate`` keeps the scores of the test rows."""
     return store.table("test_scores", f"{schemas.SERIES_HOUR}, label int, prob double")
 
 
@@ -89,7 +91,7 @@ def loss_curve(spark: SparkSession, model: TreeModel) -> DataFrame:
 
 def feature_importance(spark: SparkSession, model: TreeModel) -> DataFrame:
     """The features by falling importance, which adds up to 100. Ties go by name."""
-    ranked = sorted(model.importances().items(), key=lambda item: (-item[1], item[0]))
+    ranked = sorted(importances(model).items(), key=lambda item: (-item[1], item[0]))
     features = (
         {"feature": name, "importance": importance, "importance_rank": rank, "top_ten": rank <= TOP_FEATURES}
         for rank, (name, importance) in enumerate(ranked, start=1)

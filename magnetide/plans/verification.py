@@ -7,12 +7,13 @@ from magnetide.domain import FORECAST_HORIZON, HORIZONS, SERIES, SERIES_HOUR
 from magnetide.functions.risk import alerts, probability_column
 from magnetide.functions.solar import is_storm
 from magnetide.functions.time import hours_between, shift_hours
+from magnetide.operators.aggregates import Mergeable
 from magnetide.operators.resample import attach_rollup
 from magnetide.operators.rows import fill_constant
 from magnetide.operators.runs import merge_runs
-from magnetide.operators.windows import rolling, shifted
 from magnetide.plans.metrics import brier_score, confusion_counts
 from magnetide.plans.publishing import with_horizons
+from magnetide.plans.storms import storm_onsets
 
 
 def verify_forecasts(current: DataFrame, readings: DataFrame) -> DataFrame:
@@ -33,7 +34,8 @@ def alert_episodes(current: DataFrame, readings: DataFrame) -> DataFrame:
     """Runs of consecutive alert hours. Each is a ``hit``, a ``false_alarm`` or ``unknown``, by the Kp it foretold."""
     foretold = readings.select("series_id", shift_hours("datetime", -FORECAST_HORIZON).alias("datetime"), "kp")
     alert_hours = attach_rollup(current.where(alerts()), foretold, keys=SERIES)
-    episodes = merge_runs(alert_hours, {"peak_prob": ("max", "prob"), "peak_kp": ("max", "kp")}, keys=SERIES)
+    peaks = {"peak_prob": Mergeable("max", "prob"), "peak_kp": Mergeable("max", "kp")}
+    episodes = merge_runs(alert_hours, peaks, keys=SERIES)
     outcome = F.when(F.isnull("peak_kp"), "unknown").when(is_storm("peak_kp"), "hit").otherwise("false_alarm")
     return episodes.withColumnRenamed("hours", "alert_hours").withColumn("outcome", outcome)
 
@@ -43,12 +45,6 @@ def warning_lead(usable: DataFrame, readings: DataFrame, max_lead_hours: int = m
 
     An alert counts even if it was replaced afterwards, since it had gone out.
     """
-    storm_hours = readings.where(is_storm()).select(*SERIES_HOUR, "kp")
-    onsets = (
-        rolling(storm_hours, {"storm_before": shifted("kp", -1)}, keys=SERIES)
-        .where("storm_before IS NULL")
-        .selectExpr("series_id", "datetime AS onset")
-    )
     warnings = (
         usable.where(alerts())
         .distinct()
@@ -58,7 +54,7 @@ def warning_lead(usable: DataFrame, readings: DataFrame, max_lead_hours: int = m
         .groupBy("series_id", "onset")
         .agg(F.count("*").alias("warning_count"), F.min("issued_at").alias("first_warning_at"))
     )
-    warned = fill_constant(onsets.join(warnings, ["series_id", "onset"], "left"), ["warning_count"])
+    warned = fill_constant(storm_onsets(readings).join(warnings, ["series_id", "onset"], "left"), ["warning_count"])
     return warned.withColumn("lead_hours", hours_between("first_warning_at", "onset"))
 
 

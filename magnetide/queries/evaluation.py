@@ -13,6 +13,11 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.classification_report(Inputs(spark, data_dir).scores(), RUN)
 
 
+def skill_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the true skill statistic and the Heidke and Brier skill scores, which allow for storms being rare."""
+    return metrics.skill_scores(Inputs(spark, data_dir).scores(), RUN)
+
+
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact area under the ROC curve."""
     return metrics.roc_auc(Inputs(spark, data_dir).scores(), RUN)

@@ -32,7 +32,7 @@ def cme_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrival_countdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hour of every series, give the hours until the next CME in flight arrives."""
     inputs = Inputs(spark, data_dir)
-    return catalogs.with_countdown(readings.series_hours(inputs.wind()), inputs.cmes())
+    return catalogs.with_countdown(readings.series_hours(inputs.wind(columns=())), inputs.cmes())
 
 
 def flare_cme_association(spark: SparkSession, data_dir: str) -> DataFrame:

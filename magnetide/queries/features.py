@@ -4,21 +4,22 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from magnetide.plans import datasets, master, readings, refresh
+from magnetide.domain import MEASUREMENTS
+from magnetide.plans import baselines, datasets, master, readings, refresh
 from magnetide.queries.inputs import Inputs
 from magnetide.sources.store import Store
 
 
 def build_master_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fuse the wind archive and both catalogs into the master table, write it as CSV and read it back."""
-    return master.write_master(Inputs(spark, data_dir).typed(), Store.scratch(spark), "csv")
+    return master.write_master(master.TypedSources.parse(Inputs(spark, data_dir).raw), Store.scratch(spark), "csv")
 
 
 def master_without_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and write the master table, with all its columns, where neither catalog has been delivered."""
     store = Store.scratch(spark)
     raw = replace(Inputs(spark, data_dir).raw, cmes=store.path("cme_lines"), flares=store.path("flare_files"))
-    return master.write_master(master.TypedSources.parse(raw), store, "csv")
+    return master.write_master(master.TypedSources.parse(raw), store)
 
 
 def refresh_master_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,22 +34,18 @@ def refresh_master_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def causal_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the model's inputs without look-ahead, from what was known at each hour's start."""
     inputs = Inputs(spark, data_dir)
-    return master.causal_features(inputs.archive_readings(), inputs.cmes(), inputs.flares())
+    return master.causal_features(inputs.archive_readings(MEASUREMENTS), inputs.cmes(), inputs.flares())
 
 
 def latest_feature_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each series' newest master row as the features that the model scores."""
-    return master.latest_features(Inputs(spark, data_dir).typed().master())
-
-
-def activity_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize storms, CMEs and flares by month, by year and overall, to follow the solar cycle."""
-    return master.activity_by_period(Inputs(spark, data_dir).typed().master())
+    inputs = Inputs(spark, data_dir)
+    return master.build_latest_features(inputs.archive_readings(MEASUREMENTS), inputs.cmes(), inputs.flares())
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all hours of all series in time order, and split them exactly 80/20 into train and test."""
-    return datasets.chronological_split(readings.series_hours(Inputs(spark, data_dir).wind()))
+    return datasets.chronological_split(readings.series_hours(Inputs(spark, data_dir).wind(columns=())))
 
 
 def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +55,7 @@ def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the size and storm rate of the master table and of its train and test parts."""
-    return datasets.dataset_summary(Inputs(spark, data_dir).split_master())
+    return datasets.dataset_summary(Inputs(spark, data_dir).split_labels())
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,4 +65,9 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def persistence_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the forecast that needs no model, a storm now means a storm later, on the test period."""
-    return datasets.persistence_baseline(Inputs(spark, data_dir).split_master())
+    return baselines.persistence_baseline(Inputs(spark, data_dir).split_labels())
+
+
+def recurrence_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how well a storm foretells another one solar rotation later, the usual long-range forecast."""
+    return baselines.recurrence_baseline(Inputs(spark, data_dir).archive_readings(["kp"]))

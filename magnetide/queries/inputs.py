@@ -7,62 +7,73 @@ from pyspark.sql import DataFrame, SparkSession
 
 from magnetide.domain import READINGS
 from magnetide.plans import metrics, publishing, readings
-from magnetide.plans.master import TypedSources, write_master
+from magnetide.plans.datasets import Timeline
+from magnetide.plans.master import TypedSources, master_labels, write_master
 from magnetide.plans.training import stored_timeline, train_classifier
-from magnetide.sources.flares import parse_flare_files
-from magnetide.sources.lines import kept_rows, parse_cme_lines, parse_wind_lines
+from magnetide.session import materialize
+from magnetide.sources.flares import typed_flares
+from magnetide.sources.lines import WIND_LAYOUT, typed_cmes, typed_wind
 from magnetide.sources.raw import RawSources
 from magnetide.sources.store import Store
 from magnetide.sources.tables import read_table, stream_table
 
 
 class Inputs:
-    """An input folder, and what is derived from it."""
+    """An input folder, and what is derived from it. Naming fewer ``columns`` saves parsing and shuffling the rest."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
     @cached_property
     def raw(self) -> RawSources:
+        """The three text sources."""
         return RawSources.in_folder(self.spark, self.folder)
 
     def table(self, name: str) -> DataFrame:
+        """An input table, with its declared schema."""
         return read_table(self.spark, self.folder, name)
 
     def stream(self, name: str) -> DataFrame:
+        """An input table, as a stream of the files that land in it."""
         return stream_table(self.spark, self.folder, name)
 
-    def wind(self) -> DataFrame:
-        return kept_rows(parse_wind_lines(self.raw.wind_lines()))
+    def wind(self, columns: Sequence[str] = READINGS) -> DataFrame:
+        """The typed lines of the wind archive."""
+        fields = ("kp_code" if name == "kp" else name for name in columns)
+        return typed_wind(self.raw.wind_lines(), {name: WIND_LAYOUT[name] for name in fields})
 
     def cmes(self) -> DataFrame:
-        return kept_rows(parse_cme_lines(self.raw.cme_lines()))
+        """The typed CME catalog."""
+        return typed_cmes(self.raw.cme_lines())
 
     def flares(self) -> DataFrame:
-        return parse_flare_files(self.raw.flare_files())
+        """The typed records of the flare files."""
+        return typed_flares(self.raw.flare_files())
 
-    def typed(self) -> TypedSources:
-        return TypedSources.parse(self.raw)
-
-    def archive_readings(self) -> DataFrame:
-        return readings.archive_readings(self.wind())
+    def archive_readings(self, columns: Sequence[str] = READINGS) -> DataFrame:
+        """The archive's decoded reading for each series and hour."""
+        return readings.archive_readings(self.wind(columns))
 
     def feed_readings(self, columns: Sequence[str] = READINGS) -> DataFrame:
+        """The feed's decoded reading for each series and hour."""
         return readings.feed_readings(self.table("wind_feed"), columns)
 
-    def clean_series(self) -> DataFrame:
-        return readings.clean_series(self.archive_readings())
+    def clean_series(self, columns: Sequence[str] = READINGS) -> DataFrame:
+        """The archive's filled hourly series."""
+        return readings.clean_series(self.archive_readings(columns))
 
     def current_forecasts(self) -> DataFrame:
+        """The logged forecast that holds for each series and hour."""
         return publishing.current_forecasts(self.table("forecast_log"))
 
     def scores(self) -> DataFrame:
+        """The logged test cases that can be counted."""
         return metrics.countable_scores(self.table("holdout_scores"))
 
     def store_with_master(self) -> Store:
         """A new store that holds the master table."""
         store = Store.scratch(self.spark)
-        write_master(self.typed(), store)
+        write_master(TypedSources.parse(self.raw), store)
         return store
 
     def store_with_model(self) -> Store:
@@ -72,4 +83,9 @@ class Inputs:
         return store
 
     def split_master(self) -> DataFrame:
+        """The master table, with its ``split`` into train and test."""
         return stored_timeline(self.store_with_master()).split()
+
+    def split_labels(self) -> DataFrame:
+        """The keys, Kp, targets and ``split`` of ``split_master``."""
+        return Timeline(materialize(master_labels(self.archive_readings(["kp"])), "labels")).split()

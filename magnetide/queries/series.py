@@ -11,9 +11,14 @@ from magnetide.sources.store import Store
 def clean_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mask and fill the archive's readings and complete the hourly grid. Reports the hours sent more than once."""
     store = Store.scratch(spark)
-    wind = store.keep("wind", Inputs(spark, data_dir).wind())
-    store.write_reports({"repeated_hours": quality.repeated_hours(wind)})
-    return readings.clean_series(readings.archive_readings(wind))
+    hours = store.keep("archive_hours", readings.last_lines(Inputs(spark, data_dir).wind()))
+    store.write_reports({"repeated_hours": quality.repeated_hours(hours)})
+    return readings.clean_series(hours)
+
+
+def repeated_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the hours that the archive delivered more than once, and the line that counts for each."""
+    return quality.repeated_hours(readings.last_lines(Inputs(spark, data_dir).wind(columns=())))
 
 
 def decode_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +51,7 @@ def horizon_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the runs of hours that are absent from the archive."""
-    return quality.series_gaps(Inputs(spark, data_dir).wind())
+    return quality.series_gaps(Inputs(spark, data_dir).wind(columns=()))
 
 
 def measurement_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +68,8 @@ def feed_archive_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the preliminary feed with the archive over the hours that both cover."""
     inputs = Inputs(spark, data_dir)
     return quality.reconcile_feed(inputs.archive_readings(), inputs.feed_readings())
+
+
+def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how late each series' feed delivers its hours, and how often it corrects them."""
+    return quality.feed_latency(Inputs(spark, data_dir).table("wind_feed"))

@@ -9,19 +9,19 @@ from magnetide.queries.inputs import Inputs
 
 def storm_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog the storms with their length, peak and solar-wind extremes."""
-    return storms.storm_episodes(Inputs(spark, data_dir).clean_series())
+    return storms.storm_episodes(Inputs(spark, data_dir).clean_series(["bz_gse", "flow_speed", "kp"]))
 
 
 def storm_cme_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each storm with the CME expected nearest to its onset, and give the timing error."""
     inputs = Inputs(spark, data_dir)
-    return storms.attribute_to_cmes(storms.storm_episodes(inputs.clean_series()), inputs.cmes())
+    return storms.attribute_to_cmes(storms.storm_onsets(inputs.clean_series(["kp"])), inputs.cmes())
 
 
 def cme_storm_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how often a storm follows a CME's estimated arrival, by speed and halo flag."""
     inputs = Inputs(spark, data_dir)
-    return storms.storm_rate_after_cmes(inputs.clean_series(), inputs.cmes())
+    return storms.storm_rate_after_cmes(inputs.clean_series(["kp"]), inputs.cmes())
 
 
 def storm_onset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,9 +34,15 @@ def kp_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return storms.lag_correlation(Inputs(spark, data_dir).clean_series())
 
 
+def activity_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarize storms, CMEs and flares by month, by year and overall, to follow the solar cycle."""
+    inputs = Inputs(spark, data_dir)
+    return storms.activity_by_period(inputs.clean_series(["kp"]), inputs.cmes(), inputs.flares())
+
+
 def kp_markov_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give a three-day storm outlook from each Kp level, by chaining its observed three-hour transitions."""
-    return storms.markov_outlook(Inputs(spark, data_dir).clean_series())
+    return storms.markov_outlook(Inputs(spark, data_dir).clean_series(["kp"]))
 
 
 def wind_regimes(spark: SparkSession, data_dir: str) -> DataFrame:

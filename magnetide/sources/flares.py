@@ -55,7 +55,7 @@ def flare_records(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_flare_files(files: DataFrame) -> DataFrame:
+def typed_flares(files: DataFrame) -> DataFrame:
     """The typed flare table: every record that starts within the period. Repeated records stay."""
     flares = between_times(flare_records(files), FIRST_TIME, LAST_TIME)
     return flares.select("file_id", "series_id", "datetime", "flare_class", "flare_energy")

@@ -1,84 +1,79 @@
 """Parsing the two line-based sources, the hourly wind archive and the CME catalog.
 
-Both parsers work on tables and streams, and give every line a ``status``: ``kept``, ``rejected`` with
-a ``reason``, or ``ignored`` for blank lines and comments. No line can make them fail.
+The ``parse`` functions give every line a ``status``: ``kept``, ``rejected`` with a ``reason``, or ``ignored``
+for blank lines and comments. The ``typed`` functions give only the kept lines. All work on tables and
+streams, and no line can make them fail.
 """
 
-from collections.abc import Callable, Mapping
-from functools import partial
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from magnetide.domain import FIRST_TIME, LAST_TIME
 from magnetide.functions.solar import halo_flag
-from magnetide.functions.text import decimal_number, leading_fields, unsigned_number, whole_number
+from magnetide.functions.text import has_fields, leading_fields, unsigned_number
 from magnetide.functions.time import from_date_time, from_year_doy_hour
-from magnetide.operators.rows import computed_once
+from magnetide.operators.fields import Field, select_positional
+from magnetide.operators.rows import between_times, computed_once
 
-# Position of each value among an archive line's fields, from 0. Year, day of year and hour come first.
+# The fields of an archive line that give its time, and those that hold its values.
+WIND_TIME = {"year": Field(0, r"\d+"), "doy": Field(1, r"\d+"), "hour": Field(2, r"\d+")}
 WIND_LAYOUT = {
-    "b_mag": 8,
-    "bx_gse": 9,
-    "by_gse": 10,
-    "bz_gse": 11,
-    "proton_temp": 23,
-    "proton_density": 24,
-    "flow_speed": 25,
-    "flow_pressure": 28,
-    "plasma_beta": 32,
-    "alfven_mach": 33,
-    "e_field": 37,
-    "kp_code": 38,
+    "b_mag": Field(8),
+    "bx_gse": Field(9),
+    "by_gse": Field(10),
+    "bz_gse": Field(11),
+    "proton_temp": Field(23),
+    "proton_density": Field(24),
+    "flow_speed": Field(25),
+    "flow_pressure": Field(28),
+    "plasma_beta": Field(32),
+    "alfven_mach": Field(33),
+    "e_field": Field(37),
+    "kp_code": Field(38, r"\d\d?"),
 }
-CME_MIN_TOKENS = 6
-
-
-def parse_wind_lines(lines: DataFrame, layout: Mapping[str, int] = WIND_LAYOUT) -> DataFrame:
-    """Type each archive line. Fill values stay as written, and a value that is no number becomes null."""
-    line = F.col("line")
-    uncommented = F.when(line.contains("#"), F.substring_index(line, "#", 1)).otherwise(line)
-    # The time is split off on its own, so that jobs which need nothing else skip the rest of the line.
-    timed = (
-        lines.withColumn("_data", uncommented)
-        .withColumn("_time", leading_fields("_data", 3))
-        .withColumns(select_positional("_time", {"_year": 0, "_doy": 1, "_hour": 2}, whole_number))
-        .withColumn("datetime", from_year_doy_hour("_year", "_doy", "_hour"))
-        .transform(computed_once, "datetime")
-        .withColumn("_fields", leading_fields("_data", max(layout.values()) + 1))
-    )
-    measurements = {name: position for name, position in layout.items() if name != "kp_code"}
-    values = select_positional("_fields", measurements, decimal_number)
-    values |= select_positional("_fields", {"kp_code": layout["kp_code"]}, partial(whole_number, max_digits=2))
-    too_short = ~_has_field("_time", 2)
+CME_MIN_FIELDS = 6
+
+_IDS = ("line_id", "series_id")
+
+
+def typed_wind(lines: DataFrame, layout: Mapping[str, Field] = WIND_LAYOUT) -> DataFrame:
+    """The ids, time and values of the usable archive lines. A job that needs few values passes a shorter layout.
+
+    Fill values stay as written, and a value that is no number becomes null.
+    """
+    return between_times(_wind_values(lines, layout, _IDS), FIRST_TIME, LAST_TIME)
+
+
+def parse_wind_lines(lines: DataFrame, layout: Mapping[str, Field] = WIND_LAYOUT) -> DataFrame:
+    """Every archive line, with the columns of ``typed_wind`` and its verdict."""
+    too_short = ~has_fields(F.substring_index("line", "#", 1), len(WIND_TIME))
     flaw = F.when(F.isnull("datetime"), F.when(too_short, "too_short").otherwise("bad_time"))
-    return _with_verdict(timed, values, flaw)
-
-
-def parse_cme_lines(lines: DataFrame, min_tokens: int = CME_MIN_TOKENS) -> DataFrame:
-    """Type each catalog line: date, time, position angle or ``Halo``, width, speed, and more."""
-    typed = (
-        lines.withColumn("_tokens", leading_fields("line", max(min_tokens, 5)))
-        .withColumns(
-            {
-                "_complete": _has_field("_tokens", min_tokens - 1),
-                "datetime": from_date_time(F.get("_tokens", 0), F.get("_tokens", 1)),
-                "_speed": unsigned_number(F.get("_tokens", 4)),
-            }
-        )
-        .transform(computed_once, "_complete", "datetime", "_speed")
-    )
+    return _with_verdict(_wind_values(lines, layout, (*_IDS, "line")), list(layout), flaw)
+
+
+def typed_cmes(lines: DataFrame) -> DataFrame:
+    """The ids, launch time, speed and halo flag of the usable catalog lines."""
+    return kept_rows(parse_cme_lines(lines))
+
+
+def parse_cme_lines(lines: DataFrame) -> DataFrame:
+    """Every catalog line, with the columns of ``typed_cmes`` and its verdict."""
+    date, time, position_angle, _width, speed, more = (F.get("_fields", place) for place in range(CME_MIN_FIELDS))
+    values = {
+        "_complete": F.coalesce(more, F.lit("")) != "",
+        "datetime": from_date_time(date, time),
+        "cme_speed": unsigned_number(speed),
+        "cme_halo": halo_flag(position_angle),
+    }
+    typed = lines.withColumn("_fields", leading_fields("line", CME_MIN_FIELDS - 1)).withColumns(values)
     flaw = (
         F.when(~F.col("_complete"), "too_short")
         .when(F.isnull("datetime"), "bad_time")
-        .when(F.isnull("_speed"), "bad_speed")
+        .when(F.isnull("cme_speed"), "bad_speed")
     )
-    return _with_verdict(typed, {"cme_speed": F.col("_speed"), "cme_halo": halo_flag(F.get("_tokens", 2))}, flaw)
-
-
-def select_positional(fields: str, layout: Mapping[str, int], parse: Callable[[Column], Column]) -> dict[str, Column]:
-    """Name and parse elements of the array column ``fields``. Positions past its end give null."""
-    return {name: parse(F.get(fields, position)) for name, position in layout.items()}
+    return _with_verdict(computed_once(typed, *values), ["cme_speed", "cme_halo"], flaw)
 
 
 def kept_rows(parsed: DataFrame) -> DataFrame:
@@ -88,8 +83,7 @@ def kept_rows(parsed: DataFrame) -> DataFrame:
 
 def rejected_rows(parsed: DataFrame, source: str) -> DataFrame:
     """The quarantine: each rejected line, unchanged, with the first reason that applies."""
-    rejected = parsed.where("status = 'rejected'")
-    return rejected.select(F.lit(source).alias("source"), "line_id", "series_id", "reason", "line")
+    return parsed.where("status = 'rejected'").select(F.lit(source).alias("source"), *_IDS, "reason", "line")
 
 
 def storable_rows(parsed: DataFrame) -> DataFrame:
@@ -97,13 +91,15 @@ def storable_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where("status != 'ignored'").withColumn("line", F.expr("if(status = 'rejected', line, NULL)"))
 
 
-def _has_field(fields: str, position: int) -> Column:
-    return F.coalesce(F.get(fields, position), F.lit("")) != ""
+def _wind_values(lines: DataFrame, layout: Mapping[str, Field], keep: Sequence[str]) -> DataFrame:
+    time = from_year_doy_hour(*(F.col(part).try_cast("int") for part in WIND_TIME))
+    values = (F.col(name).cast("int") if name == "kp_code" else name for name in layout)
+    numbers = select_positional(lines, "line", {**WIND_TIME, **layout}, keep=keep)
+    return numbers.select(*keep, time.alias("datetime"), *values).transform(computed_once, "datetime")
 
 
-def _with_verdict(rows: DataFrame, values: Mapping[str, Column], flaw: Column) -> DataFrame:
+def _with_verdict(rows: DataFrame, values: Sequence[str], flaw: Column) -> DataFrame:
     reason = flaw.when(~F.col("datetime").between(FIRST_TIME, LAST_TIME), "out_of_range")
     blank_or_comment = F.col("line").rlike(r"\A\s*+(?:#|\z)")
     status = F.when(reason.isNull(), "kept").when(blank_or_comment, "ignored").otherwise("rejected")
-    typed = (value.alias(name) for name, value in values.items())
-    return rows.select("line_id", "series_id", "datetime", *typed, reason.alias("reason"), "line", status.alias("status"))
+    return rows.select(*_IDS, "datetime", *values, reason.alias("reason"), "line", status.alias("status"))

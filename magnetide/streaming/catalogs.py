@@ -8,7 +8,7 @@ from magnetide.functions.time import floor_hour, shift_hours
 from magnetide.plans.catalogs import cmes_by_hour, countdown_by_hour
 from magnetide.sources import schemas
 from magnetide.sources.flares import select_events
-from magnetide.sources.lines import kept_rows, parse_cme_lines
+from magnetide.sources.lines import typed_cmes
 from magnetide.sources.store import Store
 from magnetide.streaming.jobs import StreamJob, upserting
 
@@ -18,13 +18,13 @@ _FLARE_WINDOWS = {name: window for name, window in ROLLING_EVENTS.items() if nam
 def cme_hourly(lines: DataFrame, store: Store) -> StreamJob:
     """Keep the top speed, halo count and count of every hour with a launch."""
     table = store.table("streams/cme_hourly", f"{schemas.SERIES_HOUR}, {schemas.HOURLY_CMES}", keys=SERIES_HOUR)
-    return upserting(cmes_by_hour(kept_rows(parse_cme_lines(lines))), table)
+    return upserting(cmes_by_hour(typed_cmes(lines)), table)
 
 
 def arrival_countdown(lines: DataFrame, store: Store) -> StreamJob:
     """Keep the hours until the next arrival, revising them when a faster CME is reported."""
     table = store.table("streams/countdown", f"{schemas.SERIES_HOUR}, {COUNTDOWN} double", keys=SERIES_HOUR)
-    return upserting(countdown_by_hour(kept_rows(parse_cme_lines(lines))), table)
+    return upserting(countdown_by_hour(typed_cmes(lines)), table)
 
 
 def flare_rolling(events: DataFrame, store: Store) -> StreamJob:

@@ -5,19 +5,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from magnetide.domain import (
-    COUNTDOWN,
-    FEATURES,
-    HOURLY_EVENTS,
-    MEASUREMENTS,
-    NO_ARRIVAL_HOURS,
-    ROLLING_EVENTS,
-    SERIES_HOUR,
-)
-from magnetide.functions.time import calendar_parts, shift_hours
+from magnetide.domain import MEASUREMENTS, SERIES_HOUR
 from magnetide.models.registry import load_model
-from magnetide.operators.rows import fill_constant, union_all
-from magnetide.plans.catalogs import cmes_by_hour, countdown_by_hour, flares_by_hour
+from magnetide.operators.rows import union_all
+from magnetide.plans.catalogs import hourly_events
+from magnetide.plans.master import with_event_features
 from magnetide.plans.publishing import with_horizons
 from magnetide.plans.readings import feed_readings
 from magnetide.session import materialize
@@ -33,7 +25,7 @@ def live_forecast(feed: DataFrame, cmes: DataFrame, flares: DataFrame, store: St
     read again only when a correction withdraws one of those values.
     """
     model = load_model(store)
-    events = materialize(union_all([cmes_by_hour(cmes), flares_by_hour(flares), countdown_by_hour(cmes)]), "events")
+    events = materialize(union_all(hourly_events(cmes, flares)), "events")
     history = store.table("streams/live_history", f"{schemas.SERIES_HOUR}, {schemas.MEASURED}", keys=SERIES_HOUR)
     forecasts = store.table(
         "streams/live_forecasts",
@@ -47,7 +39,7 @@ def live_forecast(feed: DataFrame, cmes: DataFrame, flares: DataFrame, store: St
             candidates = _candidates(forecasts.read(), changed, history.read())
         else:
             candidates = _as_candidates(history.read())
-        features = _with_event_features(_last_known(candidates), events)
+        features = with_event_features(_last_known(candidates), events)
         forecasts.upsert(with_horizons(model.score(features)), tag)
 
     job = updating(feed_readings(feed, MEASUREMENTS), forecasts, update)
@@ -81,22 +73,3 @@ def _last_known(candidates: DataFrame) -> DataFrame:
     return candidates.groupBy("series_id").agg(
         F.max("as_of").alias("as_of"), *values, F.expr(f"array({known_at}) AS known_at")
     )
-
-
-def _with_event_features(newest: DataFrame, events: DataFrame) -> DataFrame:
-    """Complete the model's features, looking up only the catalog hours that the windows reach."""
-    windows = {name: ("max", name, 1) for name in (*HOURLY_EVENTS, COUNTDOWN)} | ROLLING_EVENTS
-    longest = max(hours for _, _, hours in windows.values())
-    aggregates = (
-        F.expr(f"{function}(if(age < {hours}, {column}, NULL)) AS {name}")
-        for name, (function, column, hours) in windows.items()
-    )
-    found = (
-        newest.selectExpr("series_id", "as_of", f"explode(sequence(0, {longest - 1})) AS age")
-        .withColumn("datetime", shift_hours("as_of", -F.col("age")))
-        .join(events, list(SERIES_HOUR))
-        .groupBy("series_id")
-        .agg(*aggregates)
-    )
-    complete = newest.join(found, "series_id", "left").withColumns(calendar_parts("as_of"))
-    return fill_constant(fill_constant(complete, [COUNTDOWN], NO_ARRIVAL_HOURS), FEATURES)

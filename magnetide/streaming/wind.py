@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from magnetide.domain import SERIES, SERIES_HOUR
 from magnetide.functions.solar import is_storm
 from magnetide.functions.time import shift_hours
+from magnetide.operators.aggregates import Mergeable
 from magnetide.operators.runs import merge_runs
 from magnetide.plans.readings import feed_readings
 from magnetide.sources import schemas
@@ -71,5 +72,5 @@ def _each_hour(episodes: DataFrame, first: Column, last: Column) -> DataFrame:
 
 
 def _episodes_of(hours: DataFrame) -> DataFrame:
-    runs = merge_runs(hours.where(is_storm()), {"peak_kp": ("max", "kp")}, keys=SERIES)
+    runs = merge_runs(hours.where(is_storm()), {"peak_kp": Mergeable("max", "kp")}, keys=SERIES)
     return runs.withColumnsRenamed({"first_hour": "onset", "hours": "storm_hours"})

@@ -27,7 +27,7 @@ def wind_line(time: datetime, **values: object) -> str:
     """An archive line. Values that are not given are 1.0, and the Kp code is 10."""
     fields = [time.year, time.timetuple().tm_yday, time.hour, *["1.0"] * 52]
     for name, value in {"kp_code": 10, **values}.items():
-        fields[WIND_LAYOUT[name]] = value
+        fields[WIND_LAYOUT[name].position] = value
     return " ".join(map(str, fields))
 
 

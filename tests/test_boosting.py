@@ -8,12 +8,12 @@ import pytest
 from pyspark import RDD
 from pyspark.sql import functions as F
 
-from magnetide.models import boosting
+from magnetide.models import boosting, explain
 from magnetide.models.boosting import ModelSpec, fit_boosted_trees
 from magnetide.models.ensemble import BoostingSettings, GrowingEnsemble
 from magnetide.models.per_series import fit_arrays
 from magnetide.models.registry import load_model, save_model
-from magnetide.models.trees import Rows, bin_edges, shapley_table
+from magnetide.models.trees import Rows, bin_edges
 
 FEATURES = ("signal", "weak", "noise", "rare", "flat")
 TRAIN_ROWS = 9000
@@ -55,7 +55,7 @@ def model(table):
 def test_a_planted_signal_is_learned_and_ranked_first(model, planted):
     probs, labels = model.predict(matrix(planted))[TRAIN_ROWS:], planted.label.to_numpy()[TRAIN_ROWS:]
     assert (probs[labels == 1, None] > probs[labels == 0]).mean() > 0.92
-    importances = model.importances()
+    importances = explain.importances(model)
     assert sorted(importances, key=importances.get, reverse=True)[:2] == ["signal", "weak"]
     assert importances["flat"] == 0 and sum(importances.values()) == pytest.approx(100)
 
@@ -97,7 +97,7 @@ def test_with_fewer_than_two_classes_the_probability_is_constant(table):
     conditions = (F.col("label") == 0, F.col("label") == 1, F.lit(False))
     models = fit(table, *(replace(spec(), train=condition) for condition in conditions))
     assert list(table.select(*(model.probability(table) for model in models)).first()) == [0, 1, 0]
-    assert all(model.best_round == 0 and not any(model.importances().values()) for model in models)
+    assert all(model.best_round == 0 and not any(explain.importances(model).values()) for model in models)
 
 
 def test_a_saved_model_scores_exactly_the_same(model, table, planted, store):
@@ -111,9 +111,9 @@ def test_a_saved_model_scores_exactly_the_same(model, table, planted, store):
 
 
 def test_contributions_add_up_to_the_log_odds(model, table):
-    explained = table.select(model.probability(table), model.contributions(table)).toArrow()
+    explained = table.select(model.probability(table), explain.contributions(model, table)).toArrow()
     probs, shares = np.array(explained[0]), np.array(explained[1].to_pylist())
-    np.testing.assert_allclose(shares.sum(axis=1) + model.baseline(), np.log(probs / (1 - probs)), atol=1e-8)
+    np.testing.assert_allclose(shares.sum(axis=1) + explain.baseline(model), np.log(probs / (1 - probs)), atol=1e-8)
     assert not shares[:, FEATURES.index("flat")].any()
 
 
@@ -127,7 +127,7 @@ def test_shapley_table_averages_over_every_order_of_revealing_the_features():
         agrees = (bits[:, None, levels] == bits[None, :, levels]).all(axis=2)
         return agrees @ (values * cover) / (agrees @ cover)
 
-    for feature, shares in shapley_table(features, values, cover).items():
+    for feature, shares in explain.shapley_table(features, values, cover).items():
         earlier = [order[: order.index(feature)] for order in permutations([1, 2, 4])]
         np.testing.assert_allclose(shares, np.mean([worth([*e, feature]) - worth(e) for e in earlier], axis=0), atol=1e-9)
 

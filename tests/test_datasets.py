@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from magnetide.operators import ordering
 from magnetide.operators.ordering import ValueBuckets, find_cuts, with_time_index
 from magnetide.plans import datasets
 from tests.support import at, frame, rows_of
@@ -18,13 +19,15 @@ def keys():
 
 
 def test_rows_are_numbered_by_time_and_then_series(spark, keys):
-    numbered = with_time_index(frame(spark, KEYS, keys), tiebreak=["series_id"], block_hours=6)
+    numbered = with_time_index(frame(spark, KEYS, keys), tiebreak=["series_id"])
     assert rows_of(numbered) == [(*key, index, len(keys)) for index, key in enumerate(keys)]
 
 
-def test_a_cut_has_exactly_its_number_of_rows_ahead(spark, keys):
+@pytest.mark.parametrize("few_rows", [1, 1000])
+def test_a_cut_has_exactly_its_number_of_rows_ahead(spark, keys, few_rows, monkeypatch):
+    monkeypatch.setattr(ordering, "FEW_ROWS", few_rows)
     table, positions = frame(spark, KEYS, keys), [0, 1, 57, 58, len(keys) - 1, len(keys)]
-    cuts = find_cuts(table, positions, tiebreak=["series_id"], block_hours=6)
+    cuts = find_cuts(table, positions, tiebreak=["series_id"])
     assert list(table.select(*(F.count_if(cut.ahead) for cut in cuts)).first()) == positions
     assert rows_of(table.where(cuts[2].ahead)) == keys[:57]
 

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from magnetide.functions import csv_text, risk, solar, text, time
-from tests.support import at, frame
+from magnetide.operators.fields import Field, select_positional
+from tests.support import at, frame, rows_of
 
 
 @pytest.fixture
@@ -20,10 +21,13 @@ def evaluate(spark):
     return apply
 
 
-def test_decimal_number_accepts_only_plain_finite_numbers(evaluate):
-    assert evaluate(text.decimal_number, "string", ["1", "-2.", "+.5", "1e-2"]) == [1, -2, 0.5, 0.01]
-    junk = ["NaN", "Infinity", "1e999", "4,7", "1.5D", "1F", " 1", "1\n", ".", "", "٣", None]
-    assert evaluate(text.decimal_number, "string", junk) == [None] * len(junk)
+def test_positional_fields_accept_only_plain_finite_numbers(spark):
+    numbers = {"1": 1, "-2.": -2, "+.5": 0.5, "1e-2": 0.01, "7#8": 7}
+    junk = dict.fromkeys(["NaN", "Infinity", "1e999", "4,7", "1.5D", "1F", "\u00a01", "1\x1c", ".", "", "٣", "#1"])
+    lines = [(field, f"\t0  {field}\r\n") for field in numbers | junk] + [(None, None)]
+    table = frame(spark, "field string, line string", lines)
+    picked = select_positional(table, "line", {"second": Field(1)}, keep=["field"])
+    assert dict(rows_of(picked)) == numbers | junk | {None: None}
 
 
 def test_unsigned_number_rejects_signs_and_exponents(evaluate):

@@ -4,11 +4,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from magnetide.operators.fields import Field
 from magnetide.plans import flare_archive, quality
 from magnetide.plans.flare_archive import FlareArchive
 from magnetide.plans.ingest import Landing
+from magnetide.plans.readings import last_lines
 from magnetide.sources import schemas
-from magnetide.sources.lines import WIND_LAYOUT, kept_rows, parse_wind_lines
+from magnetide.sources.lines import WIND_LAYOUT, kept_rows, parse_wind_lines, typed_wind
 from magnetide.sources.raw import RawSources, read_lines
 from tests.support import at, cme_line, frame, rows_of, wind_line
 
@@ -55,7 +57,7 @@ def test_landed_files_become_typed_tables(raw, store):
         ("cme", "too_short", "CME LIST"),
         ("wind", "bad_time", "broken line here"),
     ]
-    assert rows_of(quality.repeated_hours(landing.wind())) == [(1, at(0), 2, 6)]
+    assert rows_of(quality.repeated_hours(last_lines(landing.wind()))) == [(1, at(0), 2, 6)]
 
 
 def test_a_second_run_adds_only_new_flare_files(raw, store):
@@ -91,8 +93,9 @@ def test_lines_of_a_lone_file_are_numbered_across_its_splits(spark, tmp_path):
 
 def test_the_field_layout_is_a_parameter(spark):
     lines = frame(spark, schemas.LINES, [(1, 1, "2024 60 23 " + " ".join(map(str, range(3, 55))))])
-    for layout in (WIND_LAYOUT, {**WIND_LAYOUT, "bx_gse": 12, "e_field": 54}):
-        assert rows_of(kept_rows(parse_wind_lines(lines, layout))) == [(1, 1, at(23, days=59), *layout.values())]
+    for layout in (WIND_LAYOUT, {**WIND_LAYOUT, "bx_gse": Field(12), "e_field": Field(54)}):
+        wanted = [(1, 1, at(23, days=59), *(field.position for field in layout.values()))]
+        assert rows_of(kept_rows(parse_wind_lines(lines, layout))) == rows_of(typed_wind(lines, layout)) == wanted
 
 
 @pytest.fixture

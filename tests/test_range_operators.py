@@ -8,6 +8,7 @@ from datetime import timedelta
 
 import pytest
 
+from magnetide.operators.aggregates import Mergeable
 from magnetide.operators.intervals import nearest_end, summarize_preceding, time_until_end
 from magnetide.operators.overtaking import overtaking_groups
 from tests.support import at, frame, rows_of
@@ -68,7 +69,7 @@ def test_preceding_events_include_both_ends_of_the_window(spark):
     result = summarize_preceding(
         frame(spark, "key int, datetime timestamp", probes),
         frame(spark, "key int, datetime timestamp, x int", events),
-        {function: (function, "x") for function in ("sum", "min", "max")},
+        {function: Mergeable(function, "x") for function in ("sum", "min", "max")},
         seconds=7,
         keys=["key"],
     )

@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from magnetide.operators import fills, rows
+from magnetide.operators import fills, grid, rows
+from magnetide.operators.aggregates import Mergeable
 from magnetide.operators.fills import Fill
 from magnetide.operators.resample import resample
 from magnetide.operators.runs import merge_runs
@@ -93,14 +94,14 @@ def test_interpolation_by_position_ignores_elapsed_time(spark):
     series = single(spark, {0: 10.0, 1: None, 4: 40.0})
     assert values_of(fills.interpolate(series, ["x"], by_position=True)) == [10, 25, 40]
     assert values_of(fills.interpolate(series, ["x"])) == [10, 17.5, 40]
-    assert values_of(fills.regularize(series)) == [10, None, None, None, 40]
-    assert rows_of(fills.absent_runs(series)) == [(at(2), at(3), 2)]
+    assert values_of(grid.regularize(series)) == [10, None, None, None, 40]
+    assert rows_of(grid.absent_runs(series)) == [(at(2), at(3), 2)]
 
 
 def test_a_repeated_hour_is_an_error_on_the_grid(spark):
     series = single(spark, {0: 1.0})
     with pytest.raises(PySparkException, match="two rows for one hour"):
-        fills.regularize(series.union(series)).collect()
+        grid.regularize(series.union(series)).collect()
 
 
 @pytest.mark.parametrize("block_hours", [3, 50])
@@ -137,7 +138,7 @@ def test_runs_may_span_any_number_of_blocks(spark, block_hours):
             hours = [hour for _, hour in run]
             top = max((values[hour] for hour in hours if values[hour] is not None), default=None)
             wanted.append((key, at(hours[0]), at(hours[-1]), len(hours), top))
-    result = merge_runs(as_frame(spark, series), {"top": ("max", "x")}, keys=["key"], block_hours=block_hours)
+    result = merge_runs(as_frame(spark, series), {"top": Mergeable("max", "x")}, keys=["key"], block_hours=block_hours)
     assert rows_of(result) == wanted
 
 
