@@ -6,14 +6,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from magnetide.domain import FIRST_TIME, LAST_TIME
+from magnetide.domain import FIRST_TIME, LAST_TIME, SERIES_HOUR
 from magnetide.models.registry import load_model
 from magnetide.plans import experiments, quality, refresh, serving, training
 from magnetide.plans.chain import ForecastChain
 from magnetide.plans.flare_archive import FlareArchive
 from magnetide.plans.ingest import SOURCES, Landing
 from magnetide.plans.master import master_table, write_master
-from magnetide.plans.readings import archive_readings
+from magnetide.plans.readings import archive_readings, last_lines
 from magnetide.queries.catalog import all_queries
 from magnetide.queries.inputs import Inputs
 from magnetide.session import get_session
@@ -81,7 +81,8 @@ def _master(spark: SparkSession, args: argparse.Namespace) -> None:
     """build the master table from the landed tables"""
     store = Store(spark, args.store)
     sources = Landing(store).typed_sources()
-    store.write_reports({"repeated_hours": quality.repeated_hours(sources.wind)})
+    lines = last_lines(sources.wind.select("line_id", *SERIES_HOUR))
+    store.write_reports({"repeated_hours": quality.repeated_hours(lines)})
     log.info("The master table has %d rows.", write_master(sources, store, args.format).count())
 
 

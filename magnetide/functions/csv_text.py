@@ -17,11 +17,13 @@ _NEXT_RECORD = rf"\G(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 
 
 def without_byte_order_mark(text: ColumnOrName) -> Column:
+    """The text after a leading byte-order mark, if it has one."""
     text = as_column(text)
     return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def has_no_records(text: ColumnOrName) -> Column:
+    """Whether the text has nothing but empty lines, and so no header."""
     return as_column(text).rlike(r"\A(?:\r?\n)*+\z")
 
 

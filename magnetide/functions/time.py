@@ -57,6 +57,7 @@ def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 
 def utc_date(ts: ColumnOrName) -> Column:
+    """The day that contains ``ts``."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / (24 * HOUR_SECONDS)).cast("int"))
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from magnetide.models.ensemble import DEFAULT_SETTINGS, BoostingSettings, GrowingEnsemble, TreeModel, balanced_weights
-from magnetide.models.trees import Rows, bin_edges, newton_steps
+from magnetide.models.trees import Rows, as_matrix, bin_edges, newton_steps
 from magnetide.session import enable_checkpoints
 
 MAX_BLOCK_ROWS = 250_000
@@ -146,8 +146,7 @@ def _deal(rows: DataFrame, columns: Sequence[str], row_key: Sequence[str], seed:
     # As one binary value, an Arrow batch reaches the RDD without its rows being pickled singly.
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            matrix = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns], float)
-            yield pa.record_batch({"matrix": pa.array([matrix.tobytes()], pa.binary())})
+            yield pa.record_batch({"matrix": pa.array([as_matrix(batch.columns).tobytes()], pa.binary())})
 
     def unpack(packed: Iterable[Row]) -> Iterator[np.ndarray]:
         parts = (np.frombuffer(row.matrix).reshape(len(columns), -1) for row in packed)

@@ -2,16 +2,16 @@
 
 import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from magnetide.domain import ALERT_THRESHOLD
-from magnetide.models.trees import NO_SPLIT, leaf_numbers, newton_steps, sigmoid
+from magnetide.models.trees import NO_SPLIT, as_matrix, leaf_numbers, newton_steps, sigmoid
 
 # A saved model is one row of plain values, so loading one runs no code and any tool can read it.
 MODEL_SCHEMA = (
@@ -78,19 +78,23 @@ class TreeModel:
         return cls(tuple(features), settings, nothing.astype(int), *[nothing] * 4, constant=float(storms > 0))
 
     @classmethod
-    def from_record(cls, record: Mapping) -> "TreeModel":
-        """The model that ``to_record`` gave this row for."""
-        settings = BoostingSettings(**json.loads(record["settings"]))
+    def from_table(cls, saved: pa.Table) -> "TreeModel":
+        """The model in the first row of a table of ``MODEL_SCHEMA``."""
+        settings = BoostingSettings(**json.loads(saved["settings"][0].as_py()))
+
+        def matrix(name: str, width: int) -> np.ndarray:
+            return saved[name][0].values.to_numpy().reshape(-1, width)
+
         return cls(
-            tuple(record["features"]),
+            tuple(saved["features"][0].as_py()),
             settings,
-            np.array(record["split_features"], int).reshape(-1, settings.depth),
-            np.array(record["split_thresholds"], float).reshape(-1, settings.depth),
-            np.array(record["leaf_values"], float).reshape(-1, 1 << settings.depth),
-            np.array(record["leaf_cover"], float).reshape(-1, 1 << settings.depth),
-            np.array(record["losses"], float).reshape(-1, 2),
-            None if pd.isna(record["constant"]) else record["constant"],
-            record["threshold"],
+            matrix("split_features", settings.depth),
+            matrix("split_thresholds", settings.depth),
+            matrix("leaf_values", 2**settings.depth),
+            matrix("leaf_cover", 2**settings.depth),
+            matrix("losses", 2),
+            saved["constant"][0].as_py(),
+            saved["threshold"][0].as_py(),
         )
 
     def to_record(self) -> dict:
@@ -115,9 +119,9 @@ class TreeModel:
     def probability(self, df: DataFrame) -> Column:
         """The storm probability of each row of ``df``, computed in Arrow batches."""
 
-        @F.pandas_udf("double")
-        def storm_probability(*columns: pd.Series) -> pd.Series:
-            return pd.Series(self.predict(np.array(columns, float)))
+        @F.arrow_udf("double")
+        def storm_probability(*columns: pa.Array) -> pa.Array:
+            return pa.array(self.predict(as_matrix(columns)))
 
         return storm_probability(*self.inputs(df))
 

@@ -4,12 +4,12 @@ import math
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from magnetide.models.ensemble import TreeModel
-from magnetide.models.trees import leaf_numbers
+from magnetide.models.trees import as_matrix, leaf_numbers
 
 
 def importances(model: TreeModel) -> dict[str, float]:
@@ -36,15 +36,15 @@ def contributions(model: TreeModel, df: DataFrame) -> Column:
     trees = zip(model.split_features, model.leaf_values, model.leaf_cover, strict=True)
     tables = [shapley_table(*tree) for tree in trees]
 
-    @F.pandas_udf("array<double>")
-    def feature_contributions(*columns: pd.Series) -> pd.Series:
-        matrix = np.array(columns, float)
+    @F.arrow_udf("array<double>")
+    def feature_contributions(*columns: pa.Array) -> pa.Array:
+        matrix = as_matrix(columns)
         shares = np.zeros_like(matrix)
         for shape, table in zip(shapes, tables, strict=True):
             leaves = leaf_numbers(matrix, *shape)
             for feature, by_leaf in table.items():
                 shares[feature] += by_leaf.take(leaves)
-        return pd.Series(list(shares.T))
+        return pa.array(list(shares.T), pa.list_(pa.float64()))
 
     return feature_contributions(*model.inputs(df))
 

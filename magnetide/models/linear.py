@@ -26,7 +26,8 @@ def logistic_coefficients(matrix: DataFrame, features: Sequence[str], penalty: f
         return local_frame(spark, [], _COEFFICIENTS)
     rows = matrix.select(standardized_vector(matrix, features).alias("features"), "label", "weight")
     # MLlib halves its penalty term.
-    estimator = LogisticRegression(regParam=2 * penalty, standardization=False, weightCol="weight", maxIter=1000, tol=1e-12)
-    model = estimator.fit(rows)
+    model = LogisticRegression(
+        regParam=2 * penalty, standardization=False, weightCol="weight", maxIter=1000, tol=1e-12
+    ).fit(rows)
     terms = zip([*features, "intercept"], [*model.coefficients.toArray().tolist(), model.intercept], strict=True)
     return local_frame(spark, ({"term": term, "coefficient": value} for term, value in terms), _COEFFICIENTS)

@@ -14,8 +14,7 @@ def save_model(model: TreeModel, store: Store, name: str = STORM_MODEL) -> None:
 
 def load_model(store: Store, name: str = STORM_MODEL) -> TreeModel:
     """Load the named model; raises ``FileNotFoundError`` if none was saved in full."""
-    (record,) = _table(store, name).read().collect()
-    return TreeModel.from_record(record)
+    return TreeModel.from_table(_table(store, name).read().toArrow())
 
 
 def _table(store: Store, name: str) -> StoredTable:

@@ -6,9 +6,11 @@ Feature matrices hold one feature per row, so that each is contiguous.
 """
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
 
 # The threshold of a level that splits nothing; no bin is above it.
 NO_SPLIT = 255
@@ -21,6 +23,11 @@ _MIN_GAIN = 1e-9
 _DIRECTION = np.array([1.0, -1.0])
 
 
+def as_matrix(columns: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:
+    """Arrow columns as the rows of a matrix of doubles."""
+    return np.array([column.to_numpy(zero_copy_only=False) for column in columns], float)
+
+
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     """Probabilities from log-odds, without overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)

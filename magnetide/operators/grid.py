@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from magnetide.functions.time import hour_start
-from magnetide.operators.blocks import BLOCK_HOURS, by_block
+from magnetide.operators.blocks import BLOCK_HOURS, by_block, join_summary
 
 
 def regularize(
@@ -49,6 +49,6 @@ def _with_next_hour(df: DataFrame, keys: Sequence[str], ts: str, block_hours: in
     next_block = F.lead(F.min("_hour")).over(Window.partitionBy(*keys).orderBy("_block"))
     return (
         rows.withColumn("_next_row", F.lead("_hour").over(Window.partitionBy(block).orderBy("_hour")))
-        .join(rows.groupBy(block).agg(next_block.alias("_next_block")), block)
+        .transform(join_summary, rows.groupBy(block).agg(next_block.alias("_next_block")), block)
         .withColumn("_next_hour", F.coalesce("_next_row", "_next_block"))
     )

@@ -1,5 +1,6 @@
 """Running totals, row numbers and exact cuts in orders too long for one task."""
 
+import math
 from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
@@ -9,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from magnetide.functions.columns import rows_before
+from magnetide.operators.blocks import join_summary
 from magnetide.session import local_frame, materialize, run_together
 
 # A search counts rows in 2 ** 12 ranges of values at a time, until the row it wants is among the first thousand.
@@ -30,7 +32,7 @@ def running_totals(
         *(F.sum(F.sum(name)).over(all_buckets).alias(f"{name}_total") for name in columns),
     )
     earlier_rows = rows_before([*keys, bucket], *order)
-    return df.join(offsets, [*keys, bucket]).withColumns(
+    return join_summary(df, offsets, [*keys, bucket]).withColumns(
         {f"{name}_before": F.col(f"{name}_before") + F.zeroifnull(F.sum(name).over(earlier_rows)) for name in columns}
     )
 
@@ -40,10 +42,16 @@ class ValueBuckets:
 
     The edges come from a quantile sketch and are then fixed, so every use sees the same buckets.
     They only spread the work: no result depends on where they fall.
+
+    Args:
+        count: How many to make; by default two for each shuffle partition.
+        max_rows: Make more of them if that is needed to keep each near this size.
     """
 
-    def __init__(self, df: DataFrame, column: str, count: int | None = None):
+    def __init__(self, df: DataFrame, column: str, count: int | None = None, *, max_rows: int | None = None):
         count = count or 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        if max_rows:
+            count = max(count, math.ceil(df.count() / max_rows))
         edges = df.approxQuantile(column, [step / count for step in range(count)], 0.5 / count)
         self._splits = sorted({float("-inf"), 0.0, *edges, float("inf")})
         self.column = column

@@ -44,7 +44,7 @@ def latest(
     Args:
         count: Names an extra column with the number of rows that the key had.
     """
-    fields = dict.fromkeys([*order, *(name for name in df.columns if name not in keys)])
+    fields = [name for name in dict.fromkeys([*order, *df.columns]) if name not in keys]
     extra = [count] if count else []
     picked = df.groupBy(*keys).agg(F.max(F.struct(*fields)).alias("_row"), *map(F.count("*").alias, extra))
     if not keys:

@@ -31,7 +31,9 @@ class ForecastChain:
     again skips those stages; a new name does everything afresh.
     """
 
-    def __init__(self, raw: RawSources, store: Store, run: str = "first", settings: BoostingSettings = DEFAULT_SETTINGS):
+    def __init__(
+        self, raw: RawSources, store: Store, run: str = "first", settings: BoostingSettings = DEFAULT_SETTINGS
+    ):
         self._raw, self._store, self._run, self._settings = raw, store, run, settings
         schema = f"series_id bigint, as_of timestamp, {schemas.PROBABILITIES}, risk_level string"
         self.risk_levels = store.table("risk_levels", schema, file_format="json")
@@ -50,20 +52,25 @@ class ForecastChain:
         return executed
 
     def ingest(self) -> None:
+        """Land the three sources as typed tables."""
         # A source that failed is not an absent one: going on would train on a catalog that is missing by accident.
         for error in Landing(self._store).ingest(self._raw).values():
             raise error
 
     def build_master(self) -> None:
+        """Write the master table of the landed sources."""
         write_master(Landing(self._store).typed_sources(), self._store)
 
     def train(self) -> None:
+        """Fit and save the classifier."""
         train_classifier(self._store, self._split, self._settings)
 
     def evaluate(self) -> None:
+        """Write the saved model's test scores and reports."""
         evaluate(self._store, self._split, load_model(self._store))
 
     def publish(self) -> None:
+        """Write each series' newest probabilities and risk level."""
         forecasts = with_horizons(score_newest(master_table(self._store).read(), load_model(self._store)))
         self.risk_levels.replace(forecasts.withColumn("risk_level", risk_level("kp_probability_3h")))
 

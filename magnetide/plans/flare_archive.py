@@ -43,6 +43,7 @@ class FlareArchive:
         )
 
     def read(self) -> DataFrame:
+        """The archived flares; none before the first write."""
         return self.table.read(missing_ok=True)
 
     def rebuild(self, events: DataFrame) -> None:
@@ -72,7 +73,8 @@ class FlareArchive:
 
         action = F.when(F.col("stored"), "skipped").when(F.col("year").isin([*failures]), "failed").otherwise("written")
         written = F.when(action == "written", F.col("events")).otherwise(0)
-        return ResumeResult(work.select(*_SERIES_YEAR, action.alias("action"), written.alias("events_written")), failures)
+        report = work.select(*_SERIES_YEAR, action.alias("action"), written.alias("events_written"))
+        return ResumeResult(report, failures)
 
     def _append(self, flares: DataFrame, years: list[int]) -> dict[int, Exception]:
         """Write all the years in one pass. If that fails, halve them until the failing ones stand alone."""

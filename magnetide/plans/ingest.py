@@ -75,18 +75,23 @@ class Landing:
             table.append(new)
 
     def wind(self) -> DataFrame:
+        """The typed wind lines. It is an error if they were never landed."""
         return kept_rows(self.tables["wind"].read())
 
     def cmes(self) -> DataFrame:
+        """The typed CMEs; none if they were never landed."""
         return kept_rows(self.tables["cme"].read(missing_ok=True))
 
     def flares(self) -> DataFrame:
+        """The typed flares; none if they were never landed."""
         return self.tables["flares"].read(missing_ok=True)
 
     def typed_sources(self) -> TypedSources:
+        """All three tables, for building the master table."""
         return TypedSources(self.wind(), self.cmes(), self.flares())
 
     def quarantine(self) -> DataFrame:
+        """The rejected wind and CME lines, with their reasons."""
         return union_all(rejected_rows(self.tables[source].read(missing_ok=True), source) for source in ("wind", "cme"))
 
     def inventory(self) -> DataFrame:

@@ -21,7 +21,7 @@ from magnetide.domain import (
 )
 from magnetide.functions.time import calendar_parts, shift_hours
 from magnetide.operators.fills import forward_fill
-from magnetide.operators.rows import fill_constant, union_all
+from magnetide.operators.rows import fill_constant, latest, union_all
 from magnetide.operators.windows import rolling, trailing
 from magnetide.plans.catalogs import hourly_events
 from magnetide.plans.readings import archive_readings, clean_series, horizon_labels, storm_labels
@@ -99,8 +99,7 @@ def write_master(sources: TypedSources, store: Store, file_format: str = "parque
 
 def latest_features(master: DataFrame) -> DataFrame:
     """Each series' newest row of a stored master table, as the features that the model scores."""
-    newest_hours = master.groupBy("series_id").agg(F.max("datetime").alias("datetime"))
-    return master.join(newest_hours, list(SERIES_HOUR), "left_semi").select(*SERIES_HOUR, *FEATURES)
+    return latest(master.select(*SERIES_HOUR, *FEATURES), keys=SERIES)
 
 
 def build_latest_features(readings: DataFrame, cmes: DataFrame, flares: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from magnetide.domain import ALERT_THRESHOLD, SWEEP_THRESHOLDS, TARGET_RECALL
 from magnetide.functions.columns import clip, ratio, rows_before
 from magnetide.functions.risk import alerts, band
-from magnetide.operators.isotonic import isotonic_rates
+from magnetide.operators.isotonic import POOLED_TOGETHER, isotonic_rates
 from magnetide.operators.ordering import ValueBuckets, running_totals
 from magnetide.operators.sketches import quantile_points
 from magnetide.session import materialize
@@ -118,20 +118,20 @@ def reliability_table(scores: DataFrame, keys: Sequence[str] = (), bins: int = 1
 
 def roc_auc(scores: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The exact area under the ROC curve, in which ties earn half; null if a class is absent."""
-    return _area(_ranked(scores, keys), keys)
+    return _area(_in_buckets(scores, keys), keys)
 
 
 def approx_roc_auc(scores: DataFrame, keys: Sequence[str] = (), points: int = 500) -> DataFrame:
     """The area between quantile sketches of the two classes: one scan, and within ``1.5 / points``."""
     sketch = quantile_points(scores, ["prob"], keys=[*keys, "label"], points=points)
     counts = _per_score(sketch.withColumnRenamed("value", "prob"), keys, F.col("weight"))
-    ranked = counts.withColumn("calms_before", F.zeroifnull(F.sum("calms").over(rows_before(keys, "prob"))))
-    return _area(ranked, keys).withColumnRenamed("auc", "auc_estimate")
+    return _area(counts.withColumn("_bucket", F.lit(0)), keys).withColumnRenamed("auc", "auc_estimate")
 
 
 def precision_recall_curve(scores: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Confusion counts, precision and recall with each distinct score as the ``threshold``."""
-    counts = _ranked(scores, keys).select(
+    ranked = running_totals(_in_buckets(scores, keys), ["storms", "calms"], keys=keys, bucket="_bucket", order=["prob"])
+    counts = ranked.select(
         *keys,
         F.col("prob").alias("threshold"),
         F.col("calms_before").alias("tn"),
@@ -177,7 +177,8 @@ def approx_recall_threshold(
 def isotonic_calibration(scores: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """For each distinct score, the ``calibrated`` storm rate: the best fit that never falls as the score rises."""
     counts = _per_score(scores, keys).withColumn("row_count", F.col("storms") + F.col("calms"))
-    fitted = isotonic_rates(counts, ValueBuckets(scores, "prob"), hits="storms", trials="row_count", keys=keys)
+    buckets = ValueBuckets(scores, "prob", max_rows=POOLED_TOGETHER)
+    fitted = isotonic_rates(counts, buckets, hits="storms", trials="row_count", keys=keys)
     return fitted.select(*keys, "prob", "row_count", F.col("rate").alias("calibrated"))
 
 
@@ -188,17 +189,26 @@ def _per_score(scores: DataFrame, keys: Sequence[str], weight: Column | int = 1)
     )
 
 
-def _ranked(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The storms and calms at each distinct score, below it, and in total."""
-    counts = ValueBuckets(scores, "prob").assign(_per_score(scores, keys), "_bucket")
-    return running_totals(counts, ["storms", "calms"], keys=keys, bucket="_bucket", order=["prob"])
+def _in_buckets(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The storms and calms at each distinct score, and the range of scores that it lies in."""
+    return ValueBuckets(scores, "prob").assign(_per_score(scores, keys), "_bucket")
 
 
-def _area(ranked: DataFrame, keys: Sequence[str]) -> DataFrame:
-    storms, calms = F.sum("storms"), F.sum("calms")
-    pairs_won = F.sum(F.col("storms") * (F.col("calms_before") + F.col("calms") / 2))
-    return ranked.groupBy(*keys).agg(
-        F.round(storms).cast("long").alias("positives"),
-        F.round(calms).cast("long").alias("negatives"),
-        clip(F.try_divide(pairs_won, storms.cast("double") * calms), 0.0, 1.0).alias("auc"),
+def _area(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Count the storm-calm pairs that the storm wins: first within each bucket, then between buckets."""
+
+    def merge(parts: DataFrame, within: Sequence[str], order: str) -> DataFrame:
+        lower_calms = F.zeroifnull(F.sum("calms").over(rows_before(within, order))).cast("double")
+        return (
+            parts.withColumn("wins", F.col("wins") + F.col("storms") * lower_calms)
+            .groupBy(*within)
+            .agg(*(F.sum(name).alias(name) for name in ("storms", "calms", "wins")))
+        )
+
+    ties = counts.withColumn("wins", F.col("storms") / 2 * F.col("calms"))
+    return merge(merge(ties, [*keys, "_bucket"], "prob"), keys, "_bucket").select(
+        *keys,
+        F.round("storms").cast("long").alias("positives"),
+        F.round("calms").cast("long").alias("negatives"),
+        clip(F.try_divide("wins", F.col("storms").cast("double") * F.col("calms")), 0.0, 1.0).alias("auc"),
     )

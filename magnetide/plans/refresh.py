@@ -1,6 +1,6 @@
 """Merging the preliminary feed into stored readings, and keeping the master table in step with them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from magnetide.domain import HORIZONS, READINGS, ROLLING_EVENTS, SERIES_HOUR
@@ -50,7 +50,8 @@ class StoredReadings:
             feed.alias("feed")
             .join(self.table.read().alias("stored"), _KEY, "left")
             .where(" OR ".join(f"{value} IS DISTINCT FROM stored.{name}" for name, value in merged.items()))
-            .selectExpr(*_KEY, *(f"{value} AS {name}" for name, value in merged.items()), "nvl(archived, 0) archived")
+            .selectExpr(*_KEY, *(f"{value} AS {name}" for name, value in merged.items()), "archived")
+            .fillna(0, "archived")
         )
 
 
@@ -69,8 +70,8 @@ def is_started(store: Store) -> bool:
 def refresh_master(store: Store, feed: DataFrame, cmes: DataFrame, flares: DataFrame) -> None:
     """Merge the feed, and bring the master table to what a full rebuild with the same catalogs would give.
 
-    Only the tail of each series that the changes can reach is rebuilt, and only the rows that differ
-    are written. The readings are committed last, so a run that stops finds the same changes again.
+    Only the tail of each series that the changes can reach is rebuilt and written. The readings are
+    committed last, so a run that stops finds the same changes again.
     """
     if not is_started(store):
         raise ValueError("Only a master table written by start_master can be refreshed.")
@@ -84,9 +85,10 @@ def refresh_master(store: Store, feed: DataFrame, cmes: DataFrame, flares: DataF
     def from_hour(rows: DataFrame, first: str) -> DataFrame:
         return rows.join(reach, "series_id").where(f"{first} IS NULL OR datetime >= {first}").select(*rows.columns)
 
-    rebuilt = from_hour(build_master(from_hour(current, "read_from"), cmes, flares), "write_from")
-    unchanged = " AND ".join(f"new.{name} = old.{name}" for name in rebuilt.columns)
-    master.upsert(rebuilt.alias("new").join(master.read().alias("old"), F.expr(unchanged), "left_anti"), _FROM_READINGS)
+    # A CME can be in flight for any length of time, so all of a changed series' count.
+    launches = cmes.join(reach, "series_id", "left_semi")
+    rebuilt = build_master(from_hour(current, "read_from"), launches, from_hour(flares, "read_from"))
+    master.upsert(from_hour(rebuilt, "write_from"), _FROM_READINGS)
     readings.table.upsert(changes)
 
 
@@ -99,17 +101,17 @@ def _reach_of(changes: DataFrame, stored: DataFrame) -> DataFrame:
     """
 
     def last_known_before(bounds: DataFrame, bound: str) -> DataFrame:
-        times = ", ".join(
-            f"max(if({name} IS NOT NULL AND datetime < {bound}, datetime, NULL))" for name in ("datetime", *READINGS)
-        )
-        return stored.join(bounds, "series_id").groupBy(*bounds.columns).agg(F.expr(f"array({times}) AS known"))
+        times = (F.expr(f"max(if({name} IS NULL, NULL, datetime))") for name in ("datetime", *READINGS))
+        earlier = stored.join(bounds, "series_id").where(F.col("datetime") < F.col(bound))
+        return earlier.groupBy("series_id").agg(F.array(*times).alias("known"))
+
+    def oldest_known(lookback_hours: int) -> Column:
+        complete = F.forall("known", F.isnotnull)
+        return F.when(complete, shift_hours(F.array_min("known"), -lookback_hours))
 
     first_changes = changes.groupBy("series_id").agg(F.min("datetime").alias("first_change"))
-    write_from = shift_hours(F.array_min("known"), -max(HORIZONS))
-    bounded = (
-        last_known_before(first_changes, "first_change")
-        .where("forall(known, time -> time IS NOT NULL)")
-        .select("series_id", write_from.alias("write_from"), shift_hours(write_from, -_ROLLING_HOURS).alias("context"))
-    )
-    reach = last_known_before(bounded, "context").selectExpr("series_id", "write_from", "array_min(known) AS read_from")
-    return first_changes.select("series_id").join(reach, "series_id", "left")
+    known = first_changes.join(last_known_before(first_changes, "first_change"), "series_id", "left")
+    writes = materialize(known.select("series_id", oldest_known(max(HORIZONS)).alias("write_from")), "refresh-writes")
+    contexts = writes.select("series_id", shift_hours("write_from", -_ROLLING_HOURS).alias("context"))
+    known = writes.join(last_known_before(contexts, "context"), "series_id", "left")
+    return known.select("series_id", "write_from", oldest_known(0).alias("read_from"))

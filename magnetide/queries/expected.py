@@ -13,6 +13,7 @@ _OTHER_STATEMENT = re.compile(r"\{([a-z][a-z_]+)\}")
 
 
 def has_expected_sql(name: str) -> bool:
+    """Whether there is a statement of this name."""
     return (_FOLDER / f"{name}.sql").is_file()
 
 

@@ -24,6 +24,9 @@ JOB_ERRORS = (OSError, PySparkException, Py4JJavaError)
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Unlike the default, this type has statistics, with which a filter on time skips files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # No late row may be dropped, so the streams' state outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -81,10 +84,14 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def arrow_schema(schema: str) -> pa.Schema:
+    """The Arrow form of a schema written as DDL."""
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
 def local_frame(spark: SparkSession, records: Iterable[Mapping], schema: str) -> DataFrame:
     """Turn a handful of records, or none, into a DataFrame without starting Python workers."""
-    struct = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_pylist(list(records), arrow_schema(schema)), schema)
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:

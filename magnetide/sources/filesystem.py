@@ -11,17 +11,21 @@ class Location:
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self) -> bool:
+        """Whether there is a file or a folder."""
         return self._system.exists(self._path)
 
     def is_file(self) -> bool:
+        """Whether there is a file."""
         return self.exists() and self._system.getFileStatus(self._path).isFile()
 
     def child_names(self) -> list[str]:
+        """The sorted names in the folder; none if it is absent."""
         if not self.exists():
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
 
     def size_bytes(self) -> int:
+        """The size of the file, or of everything below the folder."""
         return self._system.getContentSummary(self._path).getLength()
 
     def depth(self) -> int:

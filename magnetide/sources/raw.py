@@ -42,12 +42,15 @@ class RawSources:
         return cls(spark, locate("wind_lines"), locate("cme_lines"), locate("flare_files"))
 
     def wind_lines(self) -> DataFrame:
+        """The archive's lines; raises ``FileNotFoundError`` if it is absent."""
         return read_lines(self.spark, self.wind)
 
     def cme_lines(self) -> DataFrame:
+        """The CME catalog's lines."""
         return read_lines(self.spark, self.cmes, missing_ok=True)
 
     def flare_files(self) -> DataFrame:
+        """The flare files, one per row."""
         return read_files(self.spark, self.flares, missing_ok=True)
 
 

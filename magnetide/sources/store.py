@@ -39,11 +39,13 @@ class _Version(NamedTuple):
 
     @classmethod
     def of(cls, folder: str) -> "_Version":
+        """The version that a folder's name stands for."""
         number, kind, *tag = folder.removeprefix("version=").split(".", 2)
         return cls(int(number), kind, "".join(tag))
 
     @property
     def folder(self) -> str:
+        """The name of this version's folder."""
         return f"version={self.number:09d}.{self.kind}.{self.tag}".rstrip(".")
 
 
@@ -71,6 +73,7 @@ class StoredTable:
         self._options = {**_FORMAT_OPTIONS[file_format], **(options or {})}
 
     def exists(self) -> bool:
+        """Whether any write has finished."""
         return bool(self._live())
 
     def tag(self) -> str | None:
@@ -89,9 +92,11 @@ class StoredTable:
         return self._conform(self._apply(table, self._latest_changes(changes)) if changes else table)
 
     def replace(self, df: DataFrame, tag: str = "") -> None:
+        """Make ``df`` the whole table."""
         self._commit(self._conform(df), _WHOLE, tag)
 
     def append(self, df: DataFrame, tag: str = "") -> None:
+        """Add the rows of ``df``."""
         self._commit(self._conform(df), _ADDED, tag)
 
     def upsert(self, df: DataFrame, tag: str = "", *, remove: DataFrame | None = None) -> None:
@@ -182,9 +187,11 @@ class Store:
         return cls(spark, scratch_path(spark, "store"))
 
     def path(self, name: str) -> str:
+        """Where the named thing lies in the store."""
         return f"{self.root}/{name}"
 
     def table(self, name: str, schema: str | None = None, **layout) -> StoredTable:
+        """The named table, which need not exist yet. Takes the options of ``StoredTable``."""
         return StoredTable(self.spark, self.path(name), schema, **layout)
 
     def keep(self, name: str, df: DataFrame) -> DataFrame:
@@ -194,9 +201,11 @@ class Store:
         return table.read()
 
     def report(self, name: str) -> StoredTable:
+        """The named report, which need not exist yet."""
         return self.table(f"reports/{name}")
 
     def reports(self) -> dict[str, DataFrame]:
+        """Every finished report by name."""
         tables = {name: self.report(name) for name in Location(self.spark, self.path("reports")).child_names()}
         return {name: table.read() for name, table in tables.items() if table.exists()}
 

@@ -5,8 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from magnetide.sources.filesystem import Location
 from magnetide.sources.schemas import INPUTS
 
+# A large backlog is taken in several batches, so that a stop loses the work of only one.
+BYTES_PER_BATCH = 256 << 30
+
 
 def table_path(folder: str, name: str) -> str:
+    """Where the named table lies."""
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
@@ -15,14 +19,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(INPUTS[name]).parquet(table_path(folder, name))
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, *, bytes_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, *, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """Read an input table's files as they land. A batch takes at least one file, whatever its size."""
     path = table_path(folder, name)
     if Location(spark, path).is_file():
         # The file source takes a plain path for a folder, but lets a pattern match a single file.
         path = table_path(folder, f"{{{name}}}")
-    reader = spark.readStream.schema(INPUTS[name])
-    if bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    reader = spark.readStream.schema(INPUTS[name]).option("maxBytesPerTrigger", bytes_per_batch)
     # By default a file is ignored if it is dated a week before the newest, as a copied backfill may be.
     return reader.option("maxFileAge", "36500d").parquet(path)

@@ -49,10 +49,10 @@ def updating(stream: DataFrame, table: StoredTable, update: BatchWrite) -> Strea
     return _once_per_batch(stream, table, lambda batch, tag: update(staging.keep("batch", batch), tag))
 
 
-def upsert_once(table: StoredTable, rows: DataFrame, tag: str) -> None:
+def upsert_once(table: StoredTable, rows: DataFrame, tag: str, *, remove: DataFrame | None = None) -> None:
     """Upsert into a helper table, unless an earlier attempt at the same batch did."""
     if table.tag() != tag:
-        table.upsert(rows, tag)
+        table.upsert(rows, tag, remove=remove)
 
 
 def time_span(batch: DataFrame) -> tuple[Column, Column]:

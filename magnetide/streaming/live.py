@@ -47,29 +47,31 @@ def live_forecast(feed: DataFrame, cmes: DataFrame, flares: DataFrame, store: St
 
 
 def _as_candidates(readings: DataFrame) -> DataFrame:
-    known_at = ", ".join(f"if({name} IS NULL, NULL, datetime)" for name in MEASUREMENTS)
-    return readings.selectExpr("series_id", "datetime AS as_of", *MEASUREMENTS, f"array({known_at}) known_at", "1 fresh")
+    """Readings in the form in which a forecast remembers them."""
+    known_at = F.array(*(F.when(F.isnotnull(name), F.col("datetime")) for name in MEASUREMENTS))
+    added = {"as_of": F.col("datetime"), "known_at": known_at, "fresh": F.lit(1)}
+    return readings.withColumns(added).select("series_id", *MEASUREMENTS, *added)
 
 
 def _candidates(stored: DataFrame, changed: DataFrame, history: DataFrame) -> DataFrame:
     """The rows among which the last known values of the changed series are."""
     fresh = _as_candidates(changed)
-    remembered = stored.selectExpr("*", "0 AS fresh").select(*fresh.columns).join(changed, "series_id", "left_semi")
+    changed_series = changed.select("series_id").distinct()
+    remembered = stored.withColumn("fresh", F.lit(0)).join(changed_series, "series_id").select(fresh.columns)
     withdraws = " OR ".join(f"known_at[{slot}] = datetime AND {name} IS NULL" for slot, name in enumerate(MEASUREMENTS))
     outdated = stored.select("series_id", "known_at").join(changed, "series_id").where(withdraws).select("series_id")
     if outdated.isEmpty():
-        return remembered.union(fresh)
+        return union_all([remembered, fresh])
     reread = _as_candidates(history.join(outdated, "series_id", "left_semi"))
-    return remembered.join(outdated, "series_id", "left_anti").union(fresh).union(reread)
+    return union_all([remembered.join(outdated, "series_id", "left_anti"), fresh, reread])
 
 
 def _last_known(candidates: DataFrame) -> DataFrame:
-    """Each measurement from its latest hour; for the same hour, a fresh value beats a remembered one."""
+    """Each measurement from its latest hour. A fresh value counts as a second later than a remembered one."""
+    times = [F.col("known_at")[slot] for slot in range(len(MEASUREMENTS))]
     values = (
-        F.expr(f"max_by({name}, unix_seconds(known_at[{slot}]) + fresh) AS {name}")
-        for slot, name in enumerate(MEASUREMENTS)
-    )
-    known_at = ", ".join(f"max(known_at[{slot}])" for slot in range(len(MEASUREMENTS)))
-    return candidates.groupBy("series_id").agg(
-        F.max("as_of").alias("as_of"), *values, F.expr(f"array({known_at}) AS known_at")
+        F.max_by(name, F.unix_seconds(time) + F.col("fresh")).alias(name)
+        for name, time in zip(MEASUREMENTS, times, strict=True)
     )
+    known_at = F.array(*map(F.max, times)).alias("known_at")
+    return candidates.groupBy("series_id").agg(F.max("as_of").alias("as_of"), *values, known_at)

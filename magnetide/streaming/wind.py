@@ -43,7 +43,7 @@ def storm_episodes(feed: DataFrame, store: Store) -> StreamJob:
 
     A batch works only on the episodes that contain or adjoin an hour that it changes.
     """
-    hours = store.table("streams/episode_hours", f"{schemas.SERIES_HOUR}, kp double", keys=SERIES_HOUR)
+    hours = store.table("streams/storm_hours", f"{schemas.SERIES_HOUR}, kp double", keys=SERIES_HOUR)
     episodes = store.table(
         "streams/episodes",
         "series_id bigint, onset timestamp, last_hour timestamp, storm_hours bigint, peak_kp double",
@@ -51,11 +51,12 @@ def storm_episodes(feed: DataFrame, store: Store) -> StreamJob:
     )
 
     def update(changed: DataFrame, tag: str) -> None:
-        first, last = time_span(changed)
-        upsert_once(hours, changed, tag)
+        stormy = F.coalesce(is_storm(), F.lit(False))
+        upsert_once(hours, changed.where(stormy), tag, remove=changed.where(~stormy))
         if not episodes.exists():
             episodes.upsert(_episodes_of(hours.read()), tag)
             return
+        first, last = time_span(changed)
         before, after = shift_hours("onset", -1), shift_hours("last_hour", 1)
         nearby = episodes.read().where((before <= last) & (after >= first))
         touched = _each_hour(nearby, before, after).join(changed, hours.keys, "left_semi").drop("datetime").distinct()
@@ -71,6 +72,6 @@ def _each_hour(episodes: DataFrame, first: Column, last: Column) -> DataFrame:
     return episodes.withColumn("datetime", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))))
 
 
-def _episodes_of(hours: DataFrame) -> DataFrame:
-    runs = merge_runs(hours.where(is_storm()), {"peak_kp": Mergeable("max", "kp")}, keys=SERIES)
+def _episodes_of(storm_hours: DataFrame) -> DataFrame:
+    runs = merge_runs(storm_hours, {"peak_kp": Mergeable("max", "kp")}, keys=SERIES)
     return runs.withColumnsRenamed({"first_hour": "onset", "hours": "storm_hours"})

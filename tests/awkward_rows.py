@@ -1,4 +1,7 @@
-"""Rows at the edges of the parsing and joining rules. All of them, the corrupted text too, are made up for the tests."""
+"""Rows at the edges of the parsing and joining rules.
+
+All of them, the corrupted text too, are made up for the tests.
+"""
 
 from datetime import datetime, timezone
 from math import inf, nan
@@ -37,12 +40,14 @@ def _wind_lines() -> list[tuple]:
     lines = [
         wind_line(at(0), b_mag=999.9, kp_code=99, flow_speed="NaN"),
         "\t \x0b" + wind_line(at(1), b_mag=900, bx_gse=-900, by_gse=-999.9, e_field=-999.99, kp_code=40) + " \r",
-        wind_line(at(2), b_mag="4,7", bx_gse="1.5D", by_gse="+.5e1", bz_gse="1e999", proton_temp="9000000.", kp_code=47),
+        wind_line(
+            at(2), b_mag="4,7", bx_gse="1.5D", by_gse="+.5e1", bz_gse="1e999", proton_temp="9000000.", kp_code=47
+        ),
         wind_line(at(3), b_mag="٣", bx_gse="0x10", by_gse="Infinity", bz_gse="-0", kp_code=100).replace(" ", "\t"),
         wind_line(at(4), kp_code=37).replace(" 1.0 ", " 1.0#cut ", 1),
         wind_line(at(5), b_mag=1, kp_code=90),
         wind_line(at(5), b_mag=999.9, kp_code="07"),
-        *(wind_line(at(hour), b_mag=hour, kp_code=kp) for hour, kp in [(40, 50), (41, 50), (43, 60), (44, 0), (49, 43)]),
+        *(wind_line(at(hour), b_mag=hour, kp_code=kp) for hour, kp in {40: 50, 41: 50, 43: 60, 44: 0, 49: 43}.items()),
         wind_line(at(9000), b_mag=7, kp_code="4.0"),
         "02024 0001 006",
         "2024 1 7 ",
@@ -76,7 +81,8 @@ def _wind_lines() -> list[tuple]:
 
 def _cme_lines() -> list[tuple]:
     whole_day = repr(149.6e6 / 86400)
-    speeds = ["0", "450.", ".5", "41.5", "41.6", "0.0000001", "900000000000000000", "9" * 400, ".", "1.2.3", "4e2", "-4"]
+    speeds = ["0", "450.", ".5", "41.5", "41.6", "0.0000001", "900000000000000000", "9" * 400]
+    speeds += [".", "1.2.3", "4e2", "-4"]
     lines = [
         *(cme_line(at(-3, minutes=number), speed) for number, speed in enumerate(speeds)),
         *(cme_line(at(hour), whole_day) for hour in (-23, -8, 0, 15, 15, 17, 40, 49)),
@@ -129,7 +135,8 @@ def _flare_files() -> list[tuple[str, str]]:
     texts = [
         "\n".join([header, *(f"{time},{flare_class or ''}" for flare_class in _CLASSES)]),
         "\r\n".join([header, *(f'"{start}",B1' for start in _TIMES), ""]),
-        f'\ufeff\n\r\n"fl_goeschcls","event_"starttime,fl_goeschcls\n"M"1.5,{time},X9\n\n"a""b\r\n,c"d"e,{time}\n""\n \n',
+        f'\ufeff\n\r\n"fl_goeschcls","event_"starttime,fl_goeschcls\n'
+        f'"M"1.5,{time},X9\n\n"a""b\r\n,c"d"e,{time}\n""\n \n',
         f'{header}\n{time},C"1\n{time},C2\r\r\n{time}\n{time},""\n{time},C3\r',
         f"event_starttime\n{time}\n",
         f"Event_Starttime,fl_goeschcls\n{time},M1\n",
@@ -152,7 +159,8 @@ def _flare_files() -> list[tuple[str, str]]:
 
 
 def _events() -> list[tuple]:
-    remarks = ['a, "b"', " outer ", "one\ntwo", "one\r\ntwo\r", '\\"', "\\", "#first", "\ufeff観測", "null", '""', "\t", "\0"]
+    remarks = ['a, "b"', " outer ", "one\ntwo", "one\r\ntwo\r", '\\"', "\\", "#first"]
+    remarks += ["\ufeff観測", "null", '""', "\t", "\0"]
     time = _TIMES[0]
     rows = [
         *(("FL", "GOES", time, flare_class, "R1", None) for flare_class in _CLASSES),
@@ -200,7 +208,7 @@ def _forecasts() -> list[tuple]:
 def _scores() -> list[tuple]:
     return [
         *(("edges", step % 2, step / 20) for step in range(21)),
-        *(("edges", storm, prob) for storm, prob in [(1, -0.0), (0, 5e-324), (None, 0.5), (-1, 0.5), (2, 0.5), (1, nan)]),
+        *(("edges", *case) for case in [(1, -0.0), (0, 5e-324), (None, 0.5), (-1, 0.5), (2, 0.5), (1, nan)]),
         *(("nine in ten", 1, step / 10) for step in range(10)),
         ("nine in ten", 0, 0.05),
         *(("crowded", int(step % 3 == 0), 1 - step * 1e-15) for step in range(60)),

@@ -129,7 +129,8 @@ def test_shapley_table_averages_over_every_order_of_revealing_the_features():
 
     for feature, shares in explain.shapley_table(features, values, cover).items():
         earlier = [order[: order.index(feature)] for order in permutations([1, 2, 4])]
-        np.testing.assert_allclose(shares, np.mean([worth([*e, feature]) - worth(e) for e in earlier], axis=0), atol=1e-9)
+        gains = [worth([*known, feature]) - worth(known) for known in earlier]
+        np.testing.assert_allclose(shares, np.mean(gains, axis=0), atol=1e-9)
 
 
 def test_each_level_takes_the_best_split_of_all(planted):

@@ -27,7 +27,7 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, sample_dir):
 def test_region_estimates_are_close_and_flare_counts_exact(spark, awkward_dir):
     flares = expected("archive_flares_by_year", awkward_dir).to_pandas().drop_duplicates("event_id")
     periods = {str(year): rows for year, rows in flares.groupby("year")} | {"all": flares}
-    regions = {name: len(rows[["series_id", "active_region"]].dropna().drop_duplicates()) for name, rows in periods.items()}
+    regions = {name: len(rows.value_counts(["series_id", "active_region"])) for name, rows in periods.items()}
     wanted = [(name, len(rows), pytest.approx(regions[name], rel=0.05, abs=2)) for name, rows in periods.items()]
     assert rows_of(events.approx_active_regions(spark, awkward_dir)) == wanted
 

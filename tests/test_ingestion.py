@@ -121,7 +121,8 @@ def test_a_failed_year_spares_the_others_and_is_tried_again(spark, events, store
         patch.setattr(flare_archive, "_by_year", lambda flares: flares.withColumn("remarks", broken))
         first = archive.resume(events, fetched)
     assert list(first.failures) == [2022]
-    assert [row[2] for row in rows_of(first.report)] == ["skipped", "written", "written", "failed", "written", "written"]
+    actions = [row[2] for row in rows_of(first.report)]
+    assert actions == ["skipped", "written", "written", "failed", "written", "written"]
 
     second = archive.resume(events, fetched)
     assert rows_of(second.report.where("action != 'skipped'")) == [(1, 2022, "written", 1)]

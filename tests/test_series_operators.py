@@ -68,7 +68,8 @@ def check_fills(spark, series, by_position: bool, absent_hours: str, block_hours
 
 
 @pytest.mark.parametrize(
-    ("by_position", "absent_hours"), [(False, "omit"), (False, "blank"), (False, "fill"), (True, "omit"), (True, "blank")]
+    ("by_position", "absent_hours"),
+    [(False, "omit"), (False, "blank"), (False, "fill"), (True, "omit"), (True, "blank")],
 )
 def test_fills_bridge_blocks_exactly(spark, by_position, absent_hours):
     check_fills(spark, random_series(1), by_position, absent_hours, block_hours=5)
@@ -117,7 +118,8 @@ def test_windows_see_across_blocks(spark, block_hours):
     wanted = []
     for key, values in series.items():
         totals = {hour: over(sum, values, hour - 7, hour) for hour in values}
-        wanted += [(key, at(h), x, totals[h], values.get(h + 3), over(max, totals, h - 2, h + 4)) for h, x in values.items()]
+        for hour, x in values.items():
+            wanted.append((key, at(hour), x, totals[hour], values.get(hour + 3), over(max, totals, hour - 2, hour + 4)))
     assert rows_of(result) == wanted
 
 
@@ -162,5 +164,6 @@ def test_the_latest_row_is_kept_whole_with_its_nulls(spark, order):
 
 
 def test_union_matches_columns_by_name_and_keeps_repeats(spark):
-    parts = [frame(spark, "a int, b int", [(1, 2)]), frame(spark, "b int, a int", [(2, 1)]), frame(spark, "b int", [(3,)])]
+    tables = {"a int, b int": (1, 2), "b int, a int": (2, 1), "b int": (3,)}
+    parts = [frame(spark, schema, [row]) for schema, row in tables.items()]
     assert rows_of(rows.union_all(parts)) == [(1, 2), (1, 2), (None, 3)]

@@ -59,7 +59,8 @@ def test_upserts_and_removals_survive_merging_and_retention(spark, store, monkey
     for step, size in enumerate([900, 9, 9, 9, 9, 2000, 9, 9]):
         keys = chance.sample(range(max(size, 20)), size)
         removed, changed = keys[:3], {key: chance.random() for key in keys[3:]}
-        table.upsert(frame(spark, SCHEMA, changed.items()).coalesce(1), f"step-{step}", remove=frame(spark, "key int", zip(removed)).coalesce(1))
+        changed_rows, removed_keys = frame(spark, SCHEMA, changed.items()), frame(spark, "key int", zip(removed))
+        table.upsert(changed_rows.coalesce(1), f"step-{step}", remove=removed_keys.coalesce(1))
         wanted = {key: value for key, value in (wanted | changed).items() if key not in removed}
         assert (table.tag(), rows_of(table.read())) == (f"step-{step}", sorted(wanted.items()))
 

@@ -88,7 +88,7 @@ def test_order_batches_and_restarts_do_not_matter(
 def test_every_archive_line_lands_once_in_the_table_or_the_quarantine(deliver_in_parts, inbox, store, awkward_dir):
     result = deliver_in_parts(lambda: wind.wind_ingest(inbox.stream("wind_lines"), store), ["wind_lines"], 0)
     assert_same_table(result, expected("ingest_wind_archive", awkward_dir))
-    rejected = [row["line_id"] for row in expected("rejected_lines", awkward_dir).to_pylist() if row["source"] == "wind"]
+    rejected = expected("rejected_lines", awkward_dir).to_pandas().query("source == 'wind'").line_id
     assert rows_of(rejected_rows(wind.streamed_wind_lines(store), "wind"), "line_id") == sorted(zip(rejected))
 
 

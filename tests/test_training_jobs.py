@@ -121,7 +121,7 @@ def test_explanations_add_up_to_each_forecast(trained, all_scores):
 
 
 def test_each_horizon_gets_a_model_of_its_own(built, master):
-    scores = to_pandas(experiments.train_horizon_models(built, SHORT))
+    scores = to_pandas(experiments.train_horizon_models(built))
     reported = dict(rows_of(built.report("horizon_auc").read(), "horizon_hours", "auc"))
     test = master[master.split == "test"]
     for hours in (1, 3, 6):
