@@ -45,7 +45,8 @@ def data_records(text: ColumnOrName) -> Column:
 
 def raw_fields(record: ColumnOrName) -> Column:
     """A record's fields as they are written, quotes included."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf"\G,({_FIELD})"), 1)
+    by_pattern = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf"\G,({_FIELD})"), 1)
+    return F.when(as_column(record).contains('"'), by_pattern).otherwise(F.split(record, ","))
 
 
 def field_value(field: Column) -> Column:

@@ -1,25 +1,18 @@
-"""Gradient boosting as a short series of Spark passes over cached blocks of rows.
+"""Fitting boosted trees to a Spark table.
 
 MLlib's boosted trees have no L2 penalty and no patience, and run a job for every level of every tree:
-3,000 for one storm model. Here the rows are dealt at random into blocks of bounded size, and one pass
-moves many trees, of any number of models, through three stages:
-
-1. *Propose.* Blocks take turns to choose a tree's shape on their own rows. This is stochastic
-   gradient boosting (Friedman, 2002).
-2. *Fit.* In the next pass every block sums gradients and curvatures per leaf, and the totals give the
-   leaf values. Between the trees of one pass a block steps by its own estimate of those values.
-3. *Apply.* In the pass after that every block adds the final trees and reports the exact loss of each.
-
-Only shapes, leaf sums and losses leave the executors. The blocks are an RDD because they carry arrays
-from pass to pass. Each is a deterministic function of the input, so a lost one is simply rebuilt, from
-the last checkpoint in the shared folder.
+3,000 for one storm model. Here the rows are dealt at random into cached blocks of bounded size, and
+each job is one of the few dozen passes that ``passes`` describes.
+
+The blocks are an RDD because they carry arrays from pass to pass. Each is a deterministic function of
+the input, so a lost one is simply rebuilt, from the last checkpoint in the shared folder.
 """
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import closing
 from dataclasses import dataclass
-from functools import partial
-from typing import NamedTuple
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +20,22 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from magnetide.models.ensemble import DEFAULT_SETTINGS, BoostingSettings, GrowingEnsemble, TreeModel, balanced_weights
-from magnetide.models.trees import Rows, as_matrix, bin_edges, newton_steps
+from magnetide.models.ensemble import DEFAULT_SETTINGS, BoostingSettings, TreeModel
+from magnetide.models.passes import (
+    HOLDOUT,
+    TRAIN,
+    UNUSED,
+    Block,
+    Layout,
+    Report,
+    Work,
+    add_reports,
+    advance,
+    find_edges,
+    first_block,
+    grow,
+)
+from magnetide.models.trees import as_matrix
 from magnetide.session import enable_checkpoints
 
 MAX_BLOCK_ROWS = 250_000
@@ -36,12 +43,8 @@ MAX_BLOCK_ROWS = 250_000
 # Their number does not follow the cluster's size, so that every cluster fits the same model.
 SMALL_TABLE_BLOCKS = 8
 MIN_BLOCK_ROWS = 1_000
-TREES_PER_PASS = 16
 PASSES_PER_CHECKPOINT = 12
 
-# A row's part in a model is coded as one of these plus its label.
-_TRAIN, _HOLDOUT, _UNUSED = 0, 2, 4
-
 
 @dataclass(frozen=True)
 class ModelSpec:
@@ -54,45 +57,6 @@ class ModelSpec:
     settings: BoostingSettings = DEFAULT_SETTINGS
 
 
-class _Layout(NamedTuple):
-    """Where a model's features and row codes are in a block's matrix, and how its rows are binned and weighted."""
-
-    features: list[int]
-    codes: int
-    class_weights: np.ndarray
-    settings: BoostingSettings
-
-    def select(self, matrix: np.ndarray, part: int) -> tuple[np.ndarray, np.ndarray]:
-        """The features and labels of the model's train or holdout rows."""
-        codes = matrix[self.codes]
-        chosen = np.flatnonzero((codes == part) | (codes == part + 1))
-        return matrix[self.features].take(chosen, axis=1), codes[chosen] - part
-
-
-class _Work(NamedTuple):
-    """What one pass does for one model: the trees to apply, the shapes to fit, the numbers of those to propose."""
-
-    apply: list[tuple[np.ndarray, np.ndarray]]
-    fit: list[np.ndarray]
-    propose: range
-    settings: BoostingSettings
-
-
-class _Report(NamedTuple):
-    """What blocks found in those three stages."""
-
-    losses: np.ndarray
-    leaf_sums: np.ndarray
-    proposals: dict[int, np.ndarray]
-
-
-class _Block(NamedTuple):
-    """By model: its train and holdout rows in this block, and their report from the last pass."""
-
-    rows: dict[int, tuple[Rows, Rows]]
-    reports: dict[int, _Report]
-
-
 def fit_boosted_trees(rows: DataFrame, specs: Sequence[ModelSpec], *, row_key: Sequence[str]) -> list[TreeModel]:
     """Fit class-balanced models on one table, in shared passes.
 
@@ -103,147 +67,109 @@ def fit_boosted_trees(rows: DataFrame, specs: Sequence[ModelSpec], *, row_key: S
         row_key: Columns that identify a row; with the first model's seed they decide its block.
     """
     codes = {
-        f"_code{slot}": F.when(spec.train, _TRAIN).when(spec.holdout, _HOLDOUT).otherwise(_UNUSED) + F.col(spec.label)
+        f"_code{slot}": F.when(spec.train, TRAIN).when(spec.holdout, HOLDOUT).otherwise(UNUSED) + F.col(spec.label)
         for slot, spec in enumerate(specs)
     }
-    coded = rows.withColumns(codes).where(F.array_min(F.array(*codes)) < _UNUSED)
-    tallies = (f"count_if({name} = {code})" for name in codes for code in range(_UNUSED))
+    coded = rows.withColumns(codes).where(F.array_min(F.array(*codes)) < UNUSED)
+    tallies = (f"count_if({name} = {code})" for name in codes for code in range(UNUSED))
     total, *counts = coded.selectExpr("count(*)", *tallies).first()
-    # By model, then train or holdout, then label.
-    counts = np.reshape(counts, (len(specs), 2, 2))
 
     columns = [*codes, *dict.fromkeys(name for spec in specs for name in spec.features)]
     models, layouts = {}, {}
-    for slot, spec in enumerate(specs):
-        calms, storms = counts[slot, 0].tolist()
+    for slot, (spec, sizes) in enumerate(zip(specs, np.reshape(counts, (-1, 2, 2)), strict=True)):
+        calms, storms = sizes[0]
         if calms and storms:
-            features, settings = list(map(columns.index, spec.features)), spec.settings.for_rows(calms + storms)
-            layouts[slot] = _Layout(features, slot, balanced_weights(calms, storms), settings)
+            places = [columns.index(name) for name in spec.features]
+            layouts[slot] = Layout(spec.features, places, sizes, spec.settings.for_rows(calms + storms))
         else:
             models[slot] = TreeModel.of_one_class(spec.features, spec.settings, storms)
 
     if layouts:
         enable_checkpoints(rows.sparkSession)
-        matrices = _deal(coded, columns, row_key, specs[0].settings.seed, _count_blocks(total, counts[list(layouts)]))
-        edges = matrices.map(partial(_find_edges, layouts)).first()
-        growing = {slot: GrowingEnsemble(specs[slot].features, layouts[slot].settings, edges[slot]) for slot in layouts}
-        weights = {slot: counts[slot] @ layout.class_weights for slot, layout in layouts.items()}
-        _boost(matrices.map(partial(_first_block, layouts, edges)), growing, weights)
-        models |= {slot: ensemble.best_model() for slot, ensemble in growing.items()}
+        matrices = _deal(with_lots(coded, row_key, specs[0].settings.seed), columns, _count_blocks(total, layouts))
+        edges = matrices.map(partial(find_edges, layouts)).first()
+        with closing(_CachedBlocks(matrices.map(partial(first_block, layouts, edges)))) as blocks:
+            models |= grow(layouts, edges, blocks.run_pass)
     return [models[slot] for slot in range(len(specs))]
 
 
-def _count_blocks(total_rows: int, counts: np.ndarray) -> int:
+def fit_in_task(
+    rows: pa.Table, features: Sequence[str], label: str, train_rows: int, settings: BoostingSettings
+) -> TreeModel:
+    """The model that ``fit_boosted_trees`` would give, for one of many groups that are fitted side by side.
+
+    Args:
+        rows: The group after ``with_lots``. Its first ``train_rows`` are for training and the rest for stopping.
+    """
+    codes = rows[label].to_numpy() + np.where(np.arange(len(rows)) < train_rows, TRAIN, HOLDOUT)
+    sizes = np.bincount(codes, minlength=UNUSED).reshape(2, 2)
+    if not sizes[0].all():
+        return TreeModel.of_one_class(features, settings, storms=sizes[0, 1])
+    layouts = {0: Layout(features, list(range(1, len(features) + 1)), sizes, settings.for_rows(train_rows))}
+
+    count, order = _count_blocks(len(rows), layouts), np.argsort(rows["_lot"].to_numpy(), kind="stable")
+    matrix, numbers = np.vstack([codes, as_matrix(rows.select(features).columns)]), rows["_lot_hash"].to_numpy() % count
+    matrices = [matrix.take(order[numbers[order] == number], axis=1) for number in range(count)]
+    edges = find_edges(layouts, matrices[0])
+    blocks = [first_block(layouts, edges, part) for part in matrices]
+
+    def run_pass(work: dict[int, Work]) -> dict[int, Report]:
+        blocks[:] = (advance(block, work, number, count) for number, block in enumerate(blocks))
+        return reduce(add_reports, (block.reports for block in blocks))
+
+    return grow(layouts, edges, run_pass)[0]
+
+
+def with_lots(rows: DataFrame, row_key: Sequence[str], seed: int) -> DataFrame:
+    """Add a repeatable random ``_lot``, and the ``_lot_hash`` by which Spark would partition on it."""
+    return rows.withColumn("_lot", F.xxhash64(F.lit(seed), *row_key)).withColumn("_lot_hash", F.hash("_lot"))
+
+
+def _count_blocks(total_rows: int, layouts: dict[int, Layout]) -> int:
     needed = math.ceil(total_rows / MAX_BLOCK_ROWS)
-    fewest_train_rows = int(counts[:, 0].sum(axis=1).min())
     rounded_up = math.ceil(needed / SMALL_TABLE_BLOCKS) * SMALL_TABLE_BLOCKS
+    fewest_train_rows = min(int(layout.counts[0].sum()) for layout in layouts.values())
     return max(needed, min(rounded_up, fewest_train_rows // MIN_BLOCK_ROWS))
 
 
-def _deal(rows: DataFrame, columns: Sequence[str], row_key: Sequence[str], seed: int, block_count: int) -> RDD:
-    """Deal the rows into partitions that each hold one matrix, with a row for each of ``columns``."""
+def _deal(rows: DataFrame, columns: Sequence[str], block_count: int) -> RDD:
+    """Deal the rows by lot into partitions that each hold one matrix, with a row for each of ``columns``."""
 
     # As one binary value, an Arrow batch reaches the RDD without its rows being pickled singly.
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"matrix": pa.array([as_matrix(batch.columns).tobytes()], pa.binary())})
+            yield pa.record_batch({"values": [batch["values"].flatten().to_numpy(zero_copy_only=False).tobytes()]})
 
     def unpack(packed: Iterable[Row]) -> Iterator[np.ndarray]:
-        parts = (np.frombuffer(row.matrix).reshape(len(columns), -1) for row in packed)
-        yield np.hstack([np.empty((len(columns), 0)), *parts])
-
-    lot = F.xxhash64(F.lit(seed), *row_key)
-    dealt = rows.repartition(block_count, lot).sortWithinPartitions(lot, *row_key).select(*columns)
-    return dealt.mapInArrow(pack, "matrix binary").rdd.mapPartitions(unpack)
-
-
-def _boost(blocks: RDD, ensembles: dict[int, GrowingEnsemble], weights: dict[int, np.ndarray]) -> None:
-    """Run passes until every ensemble has stopped. ``weights`` are their total train and holdout weights."""
-    block_count = blocks.getNumPartitions()
-    merge_depth = max(1, math.ceil(math.log(block_count, 128)))
-    work = {slot: _Work([], [], _next_trees(0, each.settings), each.settings) for slot, each in ensembles.items()}
-    passes = 0
-    try:
-        while work:
-            previous, passes = blocks, passes + 1
-            blocks = previous.mapPartitionsWithIndex(partial(_run_pass, work, block_count))
-            blocks.persist(StorageLevel.MEMORY_AND_DISK)
-            if passes % PASSES_PER_CHECKPOINT == 0:
-                blocks.checkpoint()
-            reports = blocks.map(lambda block: block.reports).treeReduce(_add_reports, merge_depth)
-            previous.unpersist()
-            work = {slot: _next_work(work[slot], reports[slot], ensembles[slot], weights[slot]) for slot in work}
-            work = {slot: step for slot, step in work.items() if not ensembles[slot].finished}
-    finally:
-        blocks.unpersist()
-
-
-def _next_trees(proposed: int, settings: BoostingSettings) -> range:
-    return range(proposed, min(proposed + TREES_PER_PASS, settings.max_rounds))
-
-
-def _next_work(done: _Work, report: _Report, ensemble: GrowingEnsemble, weights: np.ndarray) -> _Work:
-    """Record a pass's results, and move every tree on to its next stage."""
-    train_weight, holdout_weight = weights
-    for train_loss, holdout_loss in report.losses:
-        mean_train_loss = train_loss / train_weight
-        ensemble.add_losses(mean_train_loss, holdout_loss / holdout_weight if holdout_weight else mean_train_loss)
-    fitted = [(shape, ensemble.add_tree(shape, sums)) for shape, sums in zip(done.fit, report.leaf_sums, strict=True)]
-    proposed = [report.proposals[tree] for tree in done.propose]
-    return _Work(fitted, proposed, _next_trees(done.propose.stop, done.settings), done.settings)
-
-
-def _find_edges(layouts: dict[int, _Layout], matrix: np.ndarray) -> dict[int, np.ndarray]:
-    """Each model's candidate thresholds. Every block is a random sample, so the quantiles of one will do."""
-    return {slot: bin_edges(layout.select(matrix, _TRAIN)[0], layout.settings.bins) for slot, layout in layouts.items()}
-
-
-def _first_block(layouts: dict[int, _Layout], edges: dict[int, np.ndarray], matrix: np.ndarray) -> _Block:
-    def binned(slot: int, part: int) -> Rows:
-        return Rows.binned(*layouts[slot].select(matrix, part), edges[slot], layouts[slot].class_weights)
-
-    return _Block({slot: (binned(slot, _TRAIN), binned(slot, _HOLDOUT)) for slot in layouts}, {})
-
-
-def _run_pass(work: dict[int, _Work], block_count: int, number: int, blocks: Iterable[_Block]) -> Iterator[_Block]:
-    for block in blocks:
-        advanced = _Block({}, {})
-        for slot, step in work.items():
-            advanced.rows[slot], advanced.reports[slot] = _advance(*block.rows[slot], step, number, block_count)
-        yield advanced
-
-
-def _advance(
-    train: Rows, holdout: Rows, work: _Work, block_number: int, block_count: int
-) -> tuple[tuple[Rows, Rows], _Report]:
-    """Take one model's rows in one block through the three stages."""
-    settings, losses, leaf_sums, proposals = work.settings, [], [], {}
-
-    def trial_step(rows: Rows, shape: np.ndarray) -> tuple[Rows, np.ndarray]:
-        """Fit a shape to this block alone, under its share of the penalty."""
-        leaves = rows.leaves(shape)
-        sums = rows.leaf_sums(leaves, settings.depth)
-        return rows.plus(leaves, newton_steps(sums, settings.learning_rate, settings.l2 / block_count)), sums
-
-    for shape, values in work.apply:
-        train, holdout = train.plus(train.leaves(shape), values), holdout.plus(holdout.leaves(shape), values)
-        losses.append((train.loss(), holdout.loss()))
-
-    trial = train
-    for shape in work.fit:
-        trial, sums = trial_step(trial, shape)
-        leaf_sums.append(sums)
-
-    for tree in work.propose:
-        turn, proposer = divmod(tree, block_count)
-        if proposer == block_number:
-            proposals[tree] = trial.subsample(turn).best_shape(settings.depth, settings.bins, settings.l2)
-            trial, _ = trial_step(trial, proposals[tree])
-    return (train, holdout), _Report(np.array(losses), np.array(leaf_sums), proposals)
-
-
-def _add_reports(left: dict[int, _Report], right: dict[int, _Report]) -> dict[int, _Report]:
-    def add(one: _Report, other: _Report) -> _Report:
-        return _Report(one.losses + other.losses, one.leaf_sums + other.leaf_sums, one.proposals | other.proposals)
-
-    return {slot: add(left[slot], right[slot]) for slot in left}
+        yield np.frombuffer(b"".join(row["values"] for row in packed)).reshape(-1, len(columns)).T
+
+    values = rows.select("_lot", F.array(*columns).cast("array<double>").alias("values"))
+    dealt = values.repartition(block_count, "_lot").sortWithinPartitions("_lot").select("values")
+    return dealt.mapInArrow(pack, "values binary").rdd.mapPartitions(unpack)
+
+
+class _CachedBlocks:
+    """The blocks of a training run, each pass's replacing the last one's in the executors' caches."""
+
+    def __init__(self, blocks: RDD):
+        self._blocks, self._passes = blocks, 0
+
+    def run_pass(self, work: dict[int, Work]) -> dict[int, Report]:
+        """Advance every block, in one job, and add up their reports."""
+        previous, count = self._blocks, self._blocks.getNumPartitions()
+
+        def advance_partition(number: int, blocks: Iterable[Block]) -> Iterator[Block]:
+            return (advance(block, work, number, count) for block in blocks)
+
+        self._blocks = previous.mapPartitionsWithIndex(advance_partition).persist(StorageLevel.MEMORY_AND_DISK)
+        self._passes += 1
+        if self._passes % PASSES_PER_CHECKPOINT == 0:
+            self._blocks.checkpoint()
+        merge_depth = max(1, math.ceil(math.log(count, 128)))
+        reports = self._blocks.map(lambda block: block.reports).treeReduce(add_reports, merge_depth)
+        previous.unpersist()
+        return reports
+
+    def close(self) -> None:
+        """Free the caches."""
+        self._blocks.unpersist()

@@ -34,8 +34,10 @@ class BoostingSettings:
     bins: int = 64
 
     def __post_init__(self):
-        if not (1 <= self.depth <= 16 and 2 <= self.bins <= NO_SPLIT and self.l2 > 0 and self.max_rounds >= 1):
-            raise ValueError(f"Need depth 1 to 16, 2 to {NO_SPLIT} bins, a positive l2 and a round, not {self}.")
+        if not (1 <= self.depth <= 16 and 2 <= self.bins <= NO_SPLIT):
+            raise ValueError(f"Need a depth of 1 to 16 and 2 to {NO_SPLIT} bins, not {self}.")
+        if min(self.max_rounds, self.patience, self.learning_rate, self.l2) <= 0:
+            raise ValueError(f"The rounds, patience, learning rate and L2 penalty must be positive, not {self}.")
 
     def for_rows(self, train_rows: int) -> "BoostingSettings":
         """These settings with at most the square root of ``train_rows`` bins, as finer ones would only fit noise."""
@@ -45,11 +47,6 @@ class BoostingSettings:
 DEFAULT_SETTINGS = BoostingSettings()
 
 
-def balanced_weights(calms: int, storms: int) -> np.ndarray:
-    """The weights of labels 0 and 1 under which both classes count the same."""
-    return max(calms, storms) / np.array([calms, storms])
-
-
 @dataclass(frozen=True)
 class TreeModel:
     """Oblivious trees, one per row of the arrays, whose leaf values add up to the log-odds of a storm.
@@ -147,10 +144,15 @@ class GrowingEnsemble:
     losses: list[tuple[float, float]] = field(default_factory=list)
     best_round: int = 0
 
+    @property
+    def last_round(self) -> int:
+        """The round after which training stops, unless a better one comes first."""
+        return min(self.settings.max_rounds, self.best_round + self.settings.patience)
+
     @property
     def finished(self) -> bool:
         """Whether the rounds or the patience have run out."""
-        return len(self.losses) >= min(self.settings.max_rounds, self.best_round + self.settings.patience)
+        return len(self.losses) >= self.last_round
 
     def add_tree(self, shape: np.ndarray, leaf_sums: np.ndarray) -> np.ndarray:
         """Add the tree that fits these sums of gradients and curvatures, and return its leaf values."""

@@ -6,18 +6,18 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from magnetide.functions.columns import quoted
-
 
 def standardized_vector(df: DataFrame, columns: Sequence[str]) -> Column:
     """The columns as a vector, scaled by their mean and population standard deviation in ``df``.
 
     A constant column becomes 0. MLlib's scaler would divide by the sample standard deviation.
     """
-    names = list(map(quoted, columns))
-    moments = df.selectExpr(*(f"struct(avg({c}), if(min({c}) < max({c}), stddev_pop({c}), 0))" for c in names)).first()
-    scaled = (
-        f"({name} - ({mean!r}D)) / {spread!r}D" if spread else "0D"
-        for name, (mean, spread) in zip(names, moments, strict=True)
+    values = df.select(F.posexplode(F.array(*columns).cast("array<double>")).alias("slot", "value"))
+    moments = values.groupBy("slot").agg(
+        F.avg("value").alias("mean"),
+        F.when(F.min("value") < F.max("value"), F.stddev_pop("value")).alias("spread"),
     )
-    return array_to_vector(F.expr(f"array({', '.join(scaled)})"))
+    scaled = [F.lit(0.0)] * len(columns)
+    for slot, mean, spread in moments.where("spread > 0").collect():
+        scaled[slot] = (F.col(columns[slot]) - mean) / spread
+    return array_to_vector(F.array(*scaled))

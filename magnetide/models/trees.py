@@ -89,10 +89,6 @@ class Rows:
         """The rows after one more tree."""
         return replace(self, odds=self.odds * np.exp(np.outer(values, _DIRECTION)).take(leaves))
 
-    def weight(self) -> float:
-        """The sum of the rows' weights."""
-        return float(np.bincount(self.labels, minlength=2) @ self.class_weights)
-
     def loss(self) -> float:
         """The weighted sum of log losses."""
         losses, (calm_weight, storm_weight) = np.log1p(self.odds), self.class_weights

@@ -26,9 +26,3 @@ def by_block(df: DataFrame, keys: Sequence[str], ts: str, block_hours: int) -> D
     """Shuffle by series and ``_block``, with ``ts`` replaced by its hour number ``_hour``."""
     hours = df.withColumn("_hour", hour_number(ts)).drop(ts)
     return hours.withColumn("_block", block_number(F.col("_hour"), block_hours)).repartition(*keys, "_block")
-
-
-def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Join a table with one row per block back to the rows that it was computed from."""
-    # Left to itself, Spark learns the size of the rows first, and may broadcast them into the summary's one task.
-    return rows.join(summary.hint("shuffle_hash"), list(on))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from magnetide.functions.time import hour_start
-from magnetide.operators.blocks import BLOCK_HOURS, by_block, join_summary
+from magnetide.operators.blocks import BLOCK_HOURS, by_block
 
 
 def regularize(
@@ -43,12 +43,12 @@ def absent_runs(
 
 
 def _with_next_hour(df: DataFrame, keys: Sequence[str], ts: str, block_hours: int) -> DataFrame:
-    """Add ``_next_hour``: that of the next row in the block, or else the first of the series' next block."""
-    block = [*keys, "_block"]
-    rows = by_block(df, keys, ts, block_hours)
-    next_block = F.lead(F.min("_hour")).over(Window.partitionBy(*keys).orderBy("_block"))
+    """Add ``_next_hour``. It is found within blocks, and then among the first and last rows of a series' blocks."""
+    in_block = Window.partitionBy(*keys, "_block").orderBy("_hour")
+    previous, following = F.lag("_hour").over(in_block), F.lead("_hour").over(in_block)
+    unless_at_edge = F.when(previous.isNotNull() & following.isNotNull(), F.col("_block"))
     return (
-        rows.withColumn("_next_row", F.lead("_hour").over(Window.partitionBy(block).orderBy("_hour")))
-        .transform(join_summary, rows.groupBy(block).agg(next_block.alias("_next_block")), block)
-        .withColumn("_next_hour", F.coalesce("_next_row", "_next_block"))
+        by_block(df, keys, ts, block_hours)
+        .withColumns({"_next_hour": following, "_block": unless_at_edge})
+        .withColumn("_next_hour", F.coalesce("_next_hour", following))
     )

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from magnetide.functions.columns import rows_before
-from magnetide.operators.blocks import join_summary
 from magnetide.session import local_frame, materialize, run_together
 
 # A search counts rows in 2 ** 12 ranges of values at a time, until the row it wants is among the first thousand.
@@ -32,7 +31,8 @@ def running_totals(
         *(F.sum(F.sum(name)).over(all_buckets).alias(f"{name}_total") for name in columns),
     )
     earlier_rows = rows_before([*keys, bucket], *order)
-    return join_summary(df, offsets, [*keys, bucket]).withColumns(
+    # Left to itself, Spark learns the size of the rows first, and may broadcast them into the few tasks of the totals.
+    return df.join(offsets.hint("shuffle_hash"), [*keys, bucket]).withColumns(
         {f"{name}_before": F.col(f"{name}_before") + F.zeroifnull(F.sum(name).over(earlier_rows)) for name in columns}
     )
 

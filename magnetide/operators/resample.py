@@ -27,4 +27,5 @@ def resample(
 
 def attach_rollup(series: DataFrame, rollup: DataFrame, *, keys: Sequence[str] = (), ts: str = "datetime") -> DataFrame:
     """Left-join hourly values to a series. The hour is part of the key, so a long series is no hot key."""
-    return series.join(rollup, [*keys, ts], "left")
+    # A rollup grows with the series, and can be far larger than the text from which Spark estimates its size.
+    return series.join(rollup.hint("merge"), [*keys, ts], "left")

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from magnetide.functions.columns import quoted
+from magnetide.functions.columns import ColumnOrName, quoted
 
 
 def between_times(df: DataFrame, start: datetime, end: datetime, *, ts: str = "datetime") -> DataFrame:
@@ -57,6 +57,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def spread(df: DataFrame, *by: ColumnOrName, tasks_per_core: int = 1) -> DataFrame:
+    """Shuffle rows ahead of work that is slow for their size, into tasks that Spark may not merge by size."""
+    spark = df.sparkSession
+    usual_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(usual_tasks, tasks_per_core * spark.sparkContext.defaultParallelism), *by)
+
+
 def computed_once(df: DataFrame, *columns: str) -> DataFrame:
     """Keep later filters on ``columns`` from being pushed below the projection that computes them.
 

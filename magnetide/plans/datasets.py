@@ -67,8 +67,9 @@ def features_and_label(master: DataFrame, label: str = LABEL, features: Sequence
 
 def with_class_weights(rows: DataFrame) -> DataFrame:
     """Add ``weight``, the size of the larger class over that of the row's own, so that both weigh the same."""
-    calms, storms = rows.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
-    return rows.withColumn("weight", max(calms, storms) / F.when(F.col("label") == 1, storms).otherwise(calms))
+    sizes = rows.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
+    weights = F.lit([max(sizes) / size if size else 0.0 for size in sizes])
+    return rows.withColumn("weight", weights[F.col("label")])
 
 
 def training_matrix(split: DataFrame, label: str = LABEL) -> DataFrame:

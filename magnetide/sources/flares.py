@@ -7,7 +7,10 @@ from magnetide.domain import FIRST_TIME, LAST_TIME
 from magnetide.functions import csv_text
 from magnetide.functions.solar import class_to_flux
 from magnetide.functions.time import from_iso, utc_date
-from magnetide.operators.rows import between_times, computed_once
+from magnetide.operators.rows import between_times, computed_once, spread
+
+# A file with more records than this is typed by several tasks.
+_RECORDS_TOGETHER = 1000
 
 
 def flare_records(files: DataFrame) -> DataFrame:
@@ -37,8 +40,10 @@ def flare_records(files: DataFrame) -> DataFrame:
         )
         .transform(computed_once, "status", "_time_at", "_class_at")
     )
+    records = F.when(F.col("status") == "read", csv_text.data_records("_text"))
     return (
-        judged.withColumn("_record", F.explode_outer(F.when(F.col("status") == "read", csv_text.data_records("_text"))))
+        judged.select("*", F.posexplode_outer(records).alias("_number", "_record"))
+        .transform(spread, "file_id", F.floor(F.col("_number") / _RECORDS_TOGETHER))
         .withColumn("_fields", csv_text.raw_fields("_record"))
         .select(
             "file_id",

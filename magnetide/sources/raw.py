@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from magnetide.operators.ordering import running_totals
+from magnetide.operators.rows import spread
 from magnetide.session import local_frame, materialize
 from magnetide.sources import schemas
 from magnetide.sources.filesystem import Location
@@ -63,7 +64,7 @@ def read_lines(spark: SparkSession, path: str, *, missing_ok: bool = False) -> D
     if not _present(spark, path, missing_ok):
         return local_frame(spark, [], schemas.LINES)
     if _is_table(path):
-        return _spread(spark.read.schema(schemas.LINES).parquet(path), path)
+        return _use_all_cores(spark.read.schema(schemas.LINES).parquet(path), path)
 
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         _series_of_file(spark, path),
@@ -92,7 +93,7 @@ def read_files(spark: SparkSession, path: str, *, missing_ok: bool = False) -> D
         return local_frame(spark, [], schemas.FILES)
     if _is_table(path):
         # One row group can hold every large file, so the files are dealt out before they are parsed.
-        return spark.read.schema(schemas.FILES).parquet(path).repartition("file_id")
+        return spread(spark.read.schema(schemas.FILES).parquet(path), "file_id")
     return (
         spark.read.option("ignoreCorruptFiles", True)
         .text(path, wholetext=True, recursiveFileLookup=True)
@@ -119,7 +120,7 @@ def _series_of_file(spark: SparkSession, root: str) -> Column:
     return F.when(folder == "", LONE_SERIES).otherwise(F.coalesce(folder.try_cast("long"), misnamed)).alias("series_id")
 
 
-def _spread(lines: DataFrame, path: str) -> DataFrame:
+def _use_all_cores(lines: DataFrame, path: str) -> DataFrame:
     """Give every core some lines of a table that is too small to be split that far. Others stay as read."""
     cores = lines.sparkSession.sparkContext.defaultParallelism
     if _WORTH_SPREADING_BYTES < Location(lines.sparkSession, path).size_bytes() < cores * _SMALLEST_SPLIT_BYTES / 2:

@@ -6,14 +6,17 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark import RDD
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from magnetide.models import boosting, explain
 from magnetide.models.boosting import ModelSpec, fit_boosted_trees
 from magnetide.models.ensemble import BoostingSettings, GrowingEnsemble
-from magnetide.models.per_series import fit_arrays
 from magnetide.models.registry import load_model, save_model
 from magnetide.models.trees import Rows, bin_edges
+from tests.plain_boosting import fit_arrays
 
 FEATURES = ("signal", "weak", "noise", "rare", "flat")
 TRAIN_ROWS = 9000
@@ -69,12 +72,20 @@ def test_the_recorded_losses_are_those_of_the_kept_trees_on_all_rows(model, plan
     assert model.best_round == model.losses[:, 1].argmin() + 1 == len(model.losses) - SETTINGS.patience
 
 
-def test_fitting_many_rounds_per_pass_is_as_good_as_one_by_one(model, planted, monkeypatch):
-    monkeypatch.setattr(boosting, "SMALL_TABLE_BLOCKS", 1)
+def test_fitting_many_rounds_per_pass_is_as_good_as_one_by_one(model, planted):
     one_by_one = fit_arrays(matrix(planted), planted.label.to_numpy(), TRAIN_ROWS, FEATURES, SETTINGS)
     assert model.losses[:, 1].min() < 1.01 * one_by_one.losses[:, 1].min()
 
 
+def test_with_as_many_trees_it_ranks_held_out_rows_as_well_as_mllib(table):
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(table)
+    rival = GBTClassifier(maxIter=10, maxDepth=SETTINGS.depth, stepSize=SETTINGS.learning_rate, seed=SETTINGS.seed)
+    (model,) = fit(table, spec(replace(SETTINGS, max_rounds=10)))
+    scored = model.score(rival.fit(vectors.where(spec().train)).transform(vectors.where(spec().holdout)))
+    ours, theirs = (BinaryClassificationEvaluator(rawPredictionCol=name) for name in ("prob", "rawPrediction"))
+    assert ours.evaluate(scored) > theirs.evaluate(scored) - 0.005
+
+
 def test_on_a_single_block_it_is_exactly_sequential_boosting(table, planted):
     settings = replace(SETTINGS, max_rounds=40)
     (model,) = fit(table, spec(settings, 900))

@@ -40,7 +40,7 @@ def test_both_ways_of_splitting_round_the_train_share_down(spark, keys, count, t
     assert rows_of(datasets.Timeline(table).split()) == wanted
 
 
-@pytest.mark.parametrize(("labels", "weights"), [([0] * 8 + [1] * 2, [(0, 1), (1, 4)]), ([1, 1], [(1, 1)])])
+@pytest.mark.parametrize(("labels", "weights"), [([0] * 8 + [1] * 2, [(0, 1), (1, 4)]), ([1, 1], [(1, 1)]), ([], [])])
 def test_class_weights_balance_the_classes(spark, labels, weights):
     weighted = datasets.with_class_weights(frame(spark, "label int", zip(labels)))
     assert rows_of(weighted.distinct()) == weights

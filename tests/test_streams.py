@@ -11,7 +11,6 @@ from pyspark.errors import StreamingQueryException
 from magnetide.cli import STREAMS
 from magnetide.domain import FEATURES, MEASUREMENTS
 from magnetide.models.ensemble import BoostingSettings
-from magnetide.models.per_series import fit_arrays
 from magnetide.models.registry import save_model
 from magnetide.plans.publishing import with_horizons
 from magnetide.queries.inputs import Inputs
@@ -19,6 +18,7 @@ from magnetide.sources.lines import rejected_rows
 from magnetide.sources.schemas import INPUTS
 from magnetide.sources.store import StoredTable
 from magnetide.streaming import live, wind
+from tests.plain_boosting import fit_arrays
 from tests.support import assert_same_table, at, expected, rows_of, write_table
 
 PARTS = 3

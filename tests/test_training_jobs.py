@@ -2,6 +2,7 @@
 
 import json
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -9,9 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from magnetide.domain import FEATURES
+from magnetide.models import per_series
 from magnetide.models.ensemble import BoostingSettings
 from magnetide.models.linear import logistic_coefficients
-from magnetide.models.per_series import model_of_series
 from magnetide.models.registry import load_model
 from magnetide.plans import datasets, experiments, serving, training
 from magnetide.plans.master import master_table
@@ -186,12 +187,25 @@ def test_each_series_is_split_and_trained_on_its_own(built, store, master):
         assert len(classes) == 2 or (own.prob == max(classes, default=0)).all()
 
     longest, wanted = master_table(built).read().where("series_id = 1"), scores.prob[scores.series_id == 1].tolist()
-    saved = model_of_series(experiments.series_models(built).read(), 1)
+    saved = per_series.model_of_series(experiments.series_models(built).read(), 1)
     assert to_pandas(saved.score(longest)).prob[-len(wanted) :].tolist() == wanted
     master_table(store).replace(longest)
     assert to_pandas(experiments.train_per_series(store)).prob.tolist() == wanted
 
 
+def test_a_hot_series_is_spread_over_tasks_and_still_gets_the_same_model(built, store, monkeypatch):
+    end_to_end = F.expr("timestamp_seconds(3600 * row_number() OVER (ORDER BY series_id, datetime))")
+    rows = master_table(built).read().withColumn("datetime", end_to_end)
+    master_table(store).replace(rows.withColumn("series_id", F.least("series_id", F.lit(2))))
+    in_one_task = to_pandas(experiments.train_per_series(store, SHORT))
+
+    spread_fit = Mock(wraps=per_series.fit_boosted_trees)
+    monkeypatch.setattr(per_series, "fit_boosted_trees", spread_fit)
+    monkeypatch.setattr(per_series, "HOT_ROWS", 5000)
+    pd.testing.assert_frame_equal(to_pandas(experiments.train_per_series(store, SHORT)), in_one_task, check_exact=True)
+    assert spread_fit.call_count == 1
+
+
 def test_the_logistic_baseline_reaches_the_minimum(built):
     matrix = datasets.training_matrix(training.stored_timeline(built).split()).withColumn("cme_halo", F.lit(0.1))
     rows = to_pandas(matrix)
