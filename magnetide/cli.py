@@ -3,10 +3,12 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, replace
 
 from pyspark.sql import SparkSession
 
 from magnetide.domain import FIRST_TIME, LAST_TIME, SERIES_HOUR
+from magnetide.models.ensemble import DEFAULT_SETTINGS, BoostingSettings
 from magnetide.models.registry import load_model
 from magnetide.plans import experiments, quality, refresh, serving, training
 from magnetide.plans.chain import ForecastChain
@@ -17,12 +19,14 @@ from magnetide.plans.readings import archive_readings, last_lines
 from magnetide.queries.catalog import all_queries
 from magnetide.queries.inputs import Inputs
 from magnetide.session import get_session
+from magnetide.sources.raw import RawSources
 from magnetide.sources.store import Store
 from magnetide.streaming import catalogs, forecasts, live, wind
 from magnetide.streaming.jobs import StreamJob
 
 log = logging.getLogger(__name__)
 
+RAW_PATHS = {"wind": "the wind archive", "cmes": "the CME catalog", "flares": "the folder of flare files"}
 EXPERIMENTS = {
     "horizons": experiments.train_horizon_models,
     "untouched-test": experiments.evaluate_on_untouched_test,
@@ -63,7 +67,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
     """land raw sources as typed tables"""
     landing = Landing(Store(spark, args.store))
-    failures = landing.ingest(Inputs(spark, args.input).raw, args.source)
+    failures = landing.ingest(_raw_sources(spark, args), args.source)
     landing.inventory().show(args.rows)
     return int(bool(failures))
 
@@ -98,14 +102,13 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """train, save and evaluate the classifier"""
-    store = Store(spark, args.store)
-    training.train_and_evaluate(store)
+    training.train_and_evaluate(Store(spark, args.store), _settings(args))
     _reports(spark, args)
 
 
 def _experiment(spark: SparkSession, args: argparse.Namespace) -> None:
     """train and compare variations of the classifier"""
-    EXPERIMENTS[args.name](Store(spark, args.store)).show(args.rows)
+    EXPERIMENTS[args.name](Store(spark, args.store), settings=_settings(args)).show(args.rows)
 
 
 def _reports(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -116,9 +119,13 @@ def _reports(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
-    """publish each registered series' newest forecast as JSON"""
+    """publish each series' newest forecast as JSON"""
     store = Store(spark, args.store)
-    serving.publish_latest_forecast(store, Inputs(spark, args.input).table("monitors")).show(args.rows)
+    if args.input:
+        monitors = Inputs(spark, args.input).table("monitors")
+    else:
+        monitors = master_table(store).read().select("series_id").distinct()
+    serving.publish_latest_forecast(store, monitors).show(args.rows)
 
 
 def _explain(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -129,7 +136,7 @@ def _explain(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """go from raw files to risk levels; after a stop, start it again to resume"""
-    chain = ForecastChain(Inputs(spark, args.input).raw, Store(spark, args.store), args.run_name)
+    chain = ForecastChain(_raw_sources(spark, args), Store(spark, args.store), args.run_name, _settings(args))
     chain.run()
     chain.summary().show(args.rows)
 
@@ -152,37 +159,53 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(args.rows)
 
 
+def _raw_sources(spark: SparkSession, args: argparse.Namespace) -> RawSources:
+    elsewhere = {name: path for name in RAW_PATHS if (path := getattr(args, name))}
+    return replace(RawSources.in_folder(spark, args.input), **elsewhere)
+
+
+def _settings(args: argparse.Namespace) -> BoostingSettings:
+    return BoostingSettings(**{name: getattr(args, name) for name in asdict(DEFAULT_SETTINGS)})
+
+
 def _parser() -> argparse.ArgumentParser:
+    inputs, raw, store, model = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    inputs.add_argument("--input", required=True, help="folder of input tables or landed files")
+    store.add_argument("--store", required=True, help="folder of tables, models and reports")
+    for name, source in RAW_PATHS.items():
+        raw.add_argument(f"--{name}", metavar="PATH", help=f"{source}, if it is not in its usual place")
+    for name, default in asdict(DEFAULT_SETTINGS).items():
+        option = "--" + name.replace("_", "-")
+        model.add_argument(option, type=type(default), default=default, help="of the model; %(default)s by default")
+
     parser = argparse.ArgumentParser(prog="magnetide", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    folders = {"input": "folder of input tables or landed files", "store": "folder of tables, models and reports"}
 
-    def add(command: Callable, *needs: str) -> argparse.ArgumentParser:
-        options = commands.add_parser(command.__name__.strip("_").replace("_", "-"), help=command.__doc__)
-        options.set_defaults(command=command)
-        for name in needs:
-            options.add_argument(f"--{name}", required=True, help=folders[name])
+    def add(command: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        name = command.__name__.strip("_").replace("_", "-")
+        options = commands.add_parser(name, parents=shared, help=command.__doc__, description=command.__doc__)
         options.add_argument("--rows", type=int, default=20, help="how many rows of a result to show")
+        options.set_defaults(command=command)
         return options
 
-    add(_run, "input", "store").add_argument("--run-name", default="first", help="a new name starts afresh")
-    add(_ingest, "input", "store").add_argument(
+    add(_run, inputs, raw, store, model).add_argument("--run-name", default="first", help="a new name starts afresh")
+    add(_ingest, inputs, raw, store).add_argument(
         "--source", action="append", choices=SOURCES, default=[], help="may be repeated; all if left out"
     )
-    archive = add(_archive_flares, "input", "store")
+    archive = add(_archive_flares, inputs, store)
     archive.add_argument("--first-year", type=int, default=FIRST_TIME.year)
     archive.add_argument("--last-year", type=int, default=LAST_TIME.year)
-    add(_master, "store").add_argument("--format", choices=["parquet", "csv"], default="parquet")
-    add(_refresh, "input", "store")
-    add(_train, "store")
-    add(_experiment, "store").add_argument("name", choices=EXPERIMENTS)
-    add(_reports, "store")
-    add(_forecast, "input", "store")
-    add(_explain, "store")
-    stream = add(_stream, "input", "store")
+    add(_master, store).add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    add(_refresh, inputs, store)
+    add(_train, store, model)
+    add(_experiment, store, model).add_argument("name", choices=EXPERIMENTS)
+    add(_reports, store)
+    add(_forecast, store).add_argument("--input", help="folder with the register; else all series of the master table")
+    add(_explain, store)
+    stream = add(_stream, inputs, store)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'; else catch up and stop")
-    query = add(_query, "input")
+    query = add(_query, inputs)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     return parser

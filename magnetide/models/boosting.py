@@ -141,7 +141,7 @@ def _deal(rows: DataFrame, columns: Sequence[str], block_count: int) -> RDD:
             yield pa.record_batch({"values": [batch["values"].flatten().to_numpy(zero_copy_only=False).tobytes()]})
 
     def unpack(packed: Iterable[Row]) -> Iterator[np.ndarray]:
-        yield np.frombuffer(b"".join(row["values"] for row in packed)).reshape(-1, len(columns)).T
+        yield np.frombuffer(b"".join(row["values"] for row in packed)).reshape(-1, len(columns)).T.copy()
 
     values = rows.select("_lot", F.array(*columns).cast("array<double>").alias("values"))
     dealt = values.repartition(block_count, "_lot").sortWithinPartitions("_lot").select("values")

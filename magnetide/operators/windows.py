@@ -40,6 +40,7 @@ def rolling(
     *steps: Mapping[str, Frame],
     attach: Sequence[DataFrame] = (),
     see_unmatched: bool = False,
+    complete: bool = False,
     keys: Sequence[str] = (),
     ts: str = "datetime",
     block_hours: int = BLOCK_HOURS,
@@ -50,6 +51,7 @@ def rolling(
         attach: Tables with at most one row per series and hour, left-joined to ``df`` before the
             first step. They travel in the same shuffle, which saves the ones that joins would need.
         see_unmatched: Let the frames also see attached hours for which ``df`` has no row.
+        complete: The frames will see every hour exactly once, so they can count rows, which is faster.
     """
     hour, own = F.col("_hour"), F.col("_own")
     looks_back = sum(max(0, *(-frame.start for frame in step.values())) for step in steps)
@@ -67,9 +69,8 @@ def rolling(
         rows = rows.repartition(*keys, "_block").withColumns({**attached, "_kept": stands_for_hour}).where("_kept")
 
     in_block = Window.partitionBy(*keys, "_block").orderBy("_hour")
+    between = in_block.rowsBetween if complete else in_block.rangeBetween
     for step in steps:
-        rows = rows.withColumns(
-            {name: F.expr(sql).over(in_block.rangeBetween(start, end)) for name, (sql, start, end) in step.items()}
-        )
+        rows = rows.withColumns({name: F.expr(sql).over(between(*hours)) for name, (sql, *hours) in step.items()})
     at_home = own & (F.col("_block") == block_number(hour, block_hours))
     return rows.where(at_home).drop("_own", "_kept", "_hour", "_block")

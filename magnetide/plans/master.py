@@ -24,7 +24,7 @@ from magnetide.operators.fills import forward_fill
 from magnetide.operators.rows import fill_constant, latest, union_all
 from magnetide.operators.windows import rolling, trailing
 from magnetide.plans.catalogs import hourly_events
-from magnetide.plans.readings import archive_readings, clean_series, horizon_labels, storm_labels
+from magnetide.plans.readings import archive_readings, clean_series, storm_labels
 from magnetide.session import materialize
 from magnetide.sources import schemas
 from magnetide.sources.flares import typed_flares
@@ -62,14 +62,16 @@ def build_master(readings: DataFrame, cmes: DataFrame, flares: DataFrame) -> Dat
     """
     # The windows copy every column several times, so those that they do not read pass through as one.
     series = clean_series(readings).select(*SERIES_HOUR, "kp", F.struct(*CALENDAR, *MEASUREMENTS).alias("wind"))
-    fused = rolling(series, _ROLLING_FRAMES | storm_labels(), attach=hourly_events(cmes, flares), keys=SERIES)
-    complete = _with_defaults(fused.select("*", "wind.*"), [*FEATURES, "kp", *TARGETS.values()])
-    return complete.to(StructType.fromDDL(schemas.MASTER))
+    frames = _ROLLING_FRAMES | storm_labels()
+    fused = rolling(series, frames, attach=hourly_events(cmes, flares), complete=True, keys=SERIES)
+    filled = _with_defaults(fused.select("*", "wind.*"), [*FEATURES, "kp", *TARGETS.values()])
+    return filled.to(StructType.fromDDL(schemas.MASTER))
 
 
 def master_labels(readings: DataFrame) -> DataFrame:
     """The master table's keys, Kp and targets alone, which need neither measurements nor catalogs."""
-    return fill_constant(horizon_labels(clean_series(readings.select(*SERIES_HOUR, "kp"))), ["kp", *TARGETS.values()])
+    series = clean_series(readings.select(*SERIES_HOUR, "kp")).drop(*CALENDAR)
+    return fill_constant(rolling(series, storm_labels(), complete=True, keys=SERIES), ["kp", *TARGETS.values()])
 
 
 def causal_features(readings: DataFrame, cmes: DataFrame, flares: DataFrame) -> DataFrame:

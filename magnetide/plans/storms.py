@@ -102,6 +102,7 @@ def onset_profile(series: DataFrame, hours: int = 24) -> DataFrame:
         series.select(*SERIES_HOUR, *READINGS),
         {"previous_kp": shifted("kp", -1)},
         {"onsets": Frame(f"collect_list(if({is_onset}, datetime, NULL))", -hours, hours)},
+        complete=True,
         keys=SERIES,
     )
     return (
@@ -125,7 +126,7 @@ def lag_correlation(series: DataFrame, lags: Sequence[int] = (0, *HORIZONS)) ->
     varies = (F.min("value") < F.max("value")) & (F.min("later_kp") < F.max("later_kp"))
     pearson = F.try_divide(F.covar_pop("value", "later_kp"), F.stddev_pop("value") * F.stddev_pop("later_kp"))
     found = (
-        rolling(hours, later, keys=SERIES)
+        rolling(hours, later, complete=True, keys=SERIES)
         .select("values", F.posexplode(F.array(*later)).alias("lag_slot", "later_kp"))
         .select("lag_slot", "later_kp", F.posexplode("values").alias("slot", "value"))
         .dropna()

@@ -1,18 +1,22 @@
+import random
+
 import pytest
 
 from magnetide.domain import READINGS
 from magnetide.plans import refresh
-from magnetide.plans.master import master_table
+from magnetide.plans.master import build_master, master_table
 from magnetide.queries.features import refresh_master_table
 from magnetide.queries.inputs import Inputs
 from magnetide.sources import schemas
 from magnetide.sources.store import StoredTable
 from tests.support import assert_same_table, at, expected, frame, rows_of
 
+READINGS_SCHEMA = f"{schemas.SERIES_HOUR}, {schemas.MEASURED}, kp double"
+
 
 def readings(spark, values: dict[int, float | None]):
     rows = [(1, at(hour), *[value] * len(READINGS)) for hour, value in values.items()]
-    return frame(spark, f"{schemas.SERIES_HOUR}, {schemas.MEASURED}, kp double", rows)
+    return frame(spark, READINGS_SCHEMA, rows)
 
 
 def full_rebuild(data_dir: str):
@@ -63,3 +67,34 @@ def test_a_stopped_refresh_can_be_run_again_and_a_further_one_writes_nothing(spa
     files = master.read().inputFiles()
     refresh.refresh_master(store, feed, *catalogs)
     assert master.read().inputFiles() == files
+
+
+def test_successive_feeds_with_long_outages_and_withdrawals_equal_a_rebuild(spark, store):
+    chance = random.Random(13)
+
+    def random_readings(first_hours: range) -> dict[tuple, list]:
+        rows = {}
+        for series in range(40):
+            first, known = chance.choice(first_hours), chance.choice([0.03, 0.2, 0.9])
+            for hour in chance.sample(range(first, first + 200), chance.choice([5, 170])):
+                rows[series, at(hour)] = [chance.uniform(0, 9) if chance.random() < known else None for _ in READINGS]
+        return rows
+
+    def table(rows: dict[tuple, list]):
+        return frame(spark, READINGS_SCHEMA, [(*key, *values) for key, values in rows.items()])
+
+    times = [(chance.randrange(40), at(chance.uniform(-200, 500))) for _ in range(2000)]
+    cmes = [(*time, chance.uniform(60, 2000), 1) for time in times[::4]]
+    cmes = frame(spark, f"{schemas.SERIES_HOUR}, cme_speed double, cme_halo int", cmes)
+    flares = frame(spark, schemas.FLARES, [(1, *time, "C1", 1e-6) for time in times])
+
+    archive, feed = random_readings(range(1)), {}
+    refresh.start_master(store, table(archive), cmes, flares)
+    for first_hours in (range(100, 260), range(-20, 300)):
+        feed |= (delivery := random_readings(first_hours))
+        refresh.refresh_master(store, table(delivery), cmes, flares)
+
+    merged = feed | archive
+    for key in feed.keys() & archive.keys():
+        merged[key] = [fed if kept is None else kept for kept, fed in zip(archive[key], feed[key], strict=True)]
+    assert_same_table(master_table(store).read(), build_master(table(merged), cmes, flares))
