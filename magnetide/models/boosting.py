@@ -13,6 +13,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,6 @@ from magnetide.models.passes import (
     HOLDOUT,
     TRAIN,
     UNUSED,
-    Block,
     Layout,
     Report,
     Work,
@@ -43,7 +43,10 @@ MAX_BLOCK_ROWS = 250_000
 # Their number does not follow the cluster's size, so that every cluster fits the same model.
 SMALL_TABLE_BLOCKS = 8
 MIN_BLOCK_ROWS = 1_000
+# Beyond this many blocks, each task takes several.
+MAX_TASKS = 20_000
 PASSES_PER_CHECKPOINT = 12
+_REPORTS_PER_MERGE = 128
 
 
 @dataclass(frozen=True)
@@ -86,10 +89,12 @@ def fit_boosted_trees(rows: DataFrame, specs: Sequence[ModelSpec], *, row_key: S
 
     if layouts:
         enable_checkpoints(rows.sparkSession)
-        matrices = _deal(with_lots(coded, row_key, specs[0].settings.seed), columns, _count_blocks(total, layouts))
-        edges = matrices.map(partial(find_edges, layouts)).first()
-        with closing(_CachedBlocks(matrices.map(partial(first_block, layouts, edges)))) as blocks:
-            models |= grow(layouts, edges, blocks.run_pass)
+        count = _count_blocks(total, layouts)
+        matrices = _deal(with_lots(coded, row_key, specs[0].settings.seed), columns, count)
+        edges = matrices.values().map(partial(find_edges, layouts)).first()
+        blocks = matrices.map(lambda numbered: first_block(*numbered, count, layouts, edges))
+        with closing(_CachedBlocks(blocks)) as cached:
+            models |= grow(layouts, edges, cached.run_pass)
     return [models[slot] for slot in range(len(specs))]
 
 
@@ -111,10 +116,10 @@ def fit_in_task(
     matrix, numbers = np.vstack([codes, as_matrix(rows.select(features).columns)]), rows["_lot_hash"].to_numpy() % count
     matrices = [matrix.take(order[numbers[order] == number], axis=1) for number in range(count)]
     edges = find_edges(layouts, matrices[0])
-    blocks = [first_block(layouts, edges, part) for part in matrices]
+    blocks = [first_block(number, part, count, layouts, edges) for number, part in enumerate(matrices)]
 
     def run_pass(work: dict[int, Work]) -> dict[int, Report]:
-        blocks[:] = (advance(block, work, number, count) for number, block in enumerate(blocks))
+        blocks[:] = (advance(block, work) for block in blocks)
         return reduce(add_reports, (block.reports for block in blocks))
 
     return grow(layouts, edges, run_pass)[0]
@@ -127,25 +132,37 @@ def with_lots(rows: DataFrame, row_key: Sequence[str], seed: int) -> DataFrame:
 
 def _count_blocks(total_rows: int, layouts: dict[int, Layout]) -> int:
     needed = math.ceil(total_rows / MAX_BLOCK_ROWS)
+    if needed > MAX_TASKS:
+        return math.ceil(needed / MAX_TASKS) * MAX_TASKS
     rounded_up = math.ceil(needed / SMALL_TABLE_BLOCKS) * SMALL_TABLE_BLOCKS
     fewest_train_rows = min(int(layout.counts[0].sum()) for layout in layouts.values())
     return max(needed, min(rounded_up, fewest_train_rows // MIN_BLOCK_ROWS))
 
 
 def _deal(rows: DataFrame, columns: Sequence[str], block_count: int) -> RDD:
-    """Deal the rows by lot into partitions that each hold one matrix, with a row for each of ``columns``."""
+    """Deal the rows by lot into numbered matrices, each with a row for each of ``columns``."""
 
-    # As one binary value, an Arrow batch reaches the RDD without its rows being pickled singly.
+    # As binary values, the parts of an Arrow batch reach the RDD without their rows being pickled singly.
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"values": [batch["values"].flatten().to_numpy(zero_copy_only=False).tobytes()]})
-
-    def unpack(packed: Iterable[Row]) -> Iterator[np.ndarray]:
-        yield np.frombuffer(b"".join(row["values"] for row in packed)).reshape(-1, len(columns)).T.copy()
-
-    values = rows.select("_lot", F.array(*columns).cast("array<double>").alias("values"))
-    dealt = values.repartition(block_count, "_lot").sortWithinPartitions("_lot").select("values")
-    return dealt.mapInArrow(pack, "values binary").rdd.mapPartitions(unpack)
+            numbers, starts = np.unique(batch["number"].to_numpy(), return_index=True)
+            values = batch["values"].flatten().to_numpy(zero_copy_only=False)
+            parts = [part.tobytes() for part in np.split(values, starts[1:] * len(columns))]
+            yield pa.record_batch({"number": numbers, "part": parts})
+
+    def unpack(packed: Iterable[Row]) -> Iterator[tuple[int, np.ndarray]]:
+        for number, group in groupby(packed, lambda row: row.number):
+            yield number, np.frombuffer(b"".join(row.part for row in group)).reshape(-1, len(columns)).T.copy()
+
+    number, values = F.pmod("_lot_hash", block_count), F.array(*columns).cast("array<double>")
+    return (
+        rows.select("_lot", number.alias("number"), values.alias("values"))
+        # The task count divides the block count, so every block lands whole in one task.
+        .repartition(min(block_count, MAX_TASKS), "_lot")
+        .sortWithinPartitions("number", "_lot")
+        .mapInArrow(pack, "number int, part binary")
+        .rdd.mapPartitions(unpack)
+    )
 
 
 class _CachedBlocks:
@@ -153,20 +170,16 @@ class _CachedBlocks:
 
     def __init__(self, blocks: RDD):
         self._blocks, self._passes = blocks, 0
+        self._merge_depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), _REPORTS_PER_MERGE)))
 
     def run_pass(self, work: dict[int, Work]) -> dict[int, Report]:
         """Advance every block, in one job, and add up their reports."""
-        previous, count = self._blocks, self._blocks.getNumPartitions()
-
-        def advance_partition(number: int, blocks: Iterable[Block]) -> Iterator[Block]:
-            return (advance(block, work, number, count) for block in blocks)
-
-        self._blocks = previous.mapPartitionsWithIndex(advance_partition).persist(StorageLevel.MEMORY_AND_DISK)
+        previous = self._blocks
+        self._blocks = previous.map(partial(advance, work=work)).persist(StorageLevel.MEMORY_AND_DISK)
         self._passes += 1
         if self._passes % PASSES_PER_CHECKPOINT == 0:
             self._blocks.checkpoint()
-        merge_depth = max(1, math.ceil(math.log(count, 128)))
-        reports = self._blocks.map(lambda block: block.reports).treeReduce(add_reports, merge_depth)
+        reports = self._blocks.map(lambda block: block.reports).treeReduce(add_reports, self._merge_depth)
         previous.unpersist()
         return reports
 

@@ -62,8 +62,10 @@ class Report(NamedTuple):
 
 
 class Block(NamedTuple):
-    """Each model's train and holdout rows in one block, and their report from the last pass."""
+    """Block ``number`` of ``total``: each model's train and holdout rows, and their report from the last pass."""
 
+    number: int
+    total: int
     rows: dict[int, tuple[Rows, Rows]]
     reports: dict[int, Report]
 
@@ -90,20 +92,22 @@ def find_edges(layouts: dict[int, Layout], matrix: np.ndarray) -> dict[int, np.n
     }
 
 
-def first_block(layouts: dict[int, Layout], edges: dict[int, np.ndarray], matrix: np.ndarray) -> Block:
+def first_block(
+    number: int, matrix: np.ndarray, total: int, layouts: dict[int, Layout], edges: dict[int, np.ndarray]
+) -> Block:
     """A block before its first pass."""
 
     def binned(slot: int, part: int) -> Rows:
         return Rows.binned(*_select(matrix, slot, layouts[slot], part), edges[slot], layouts[slot].class_weights)
 
-    return Block({slot: (binned(slot, TRAIN), binned(slot, HOLDOUT)) for slot in layouts}, {})
+    return Block(number, total, {slot: (binned(slot, TRAIN), binned(slot, HOLDOUT)) for slot in layouts}, {})
 
 
-def advance(block: Block, work: dict[int, Work], block_number: int, block_count: int) -> Block:
+def advance(block: Block, work: dict[int, Work]) -> Block:
     """A block after one more pass. The rows of models that have stopped are let go."""
-    advanced = Block({}, {})
+    advanced = block._replace(rows={}, reports={})
     for slot, step in work.items():
-        advanced.rows[slot], advanced.reports[slot] = _run_stages(*block.rows[slot], step, block_number, block_count)
+        advanced.rows[slot], advanced.reports[slot] = _run_stages(*block.rows[slot], step, block.number, block.total)
     return advanced
 
 

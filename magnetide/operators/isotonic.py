@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from magnetide.functions.columns import rows_so_far
 from magnetide.operators.ordering import ValueBuckets
 
-# How many points should share a range, and how many ranges are pooled in each step up the tree.
-POOLED_TOGETHER = 2_000_000
+# How many ranges are pooled together in each step up the tree.
 FAN_IN = 64
 
 

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from magnetide.functions.columns import rows_before
 from magnetide.session import local_frame, materialize, run_together
 
+MAX_BUCKET_ROWS = 2_000_000
+_SAMPLED_PER_BUCKET = 100
+
 # A search counts rows in 2 ** 12 ranges of values at a time, until the row it wants is among the first thousand.
 _RANGE_BITS = 12
 FEW_ROWS = 1000
@@ -40,19 +43,19 @@ def running_totals(
 class ValueBuckets:
     """Ranges of a numeric column that hold about equally many rows, however its values crowd.
 
-    The edges come from a quantile sketch and are then fixed, so every use sees the same buckets.
-    They only spread the work: no result depends on where they fall.
+    As in a range partitioning, the edges are quantiles of a sample. They only spread the work, and no result
+    depends on where they fall. Once found they are fixed, so every use sees the same buckets.
 
     Args:
-        count: How many to make; by default two for each shuffle partition.
-        max_rows: Make more of them if that is needed to keep each near this size.
+        count: How many to make at least; by default two for each shuffle partition.
     """
 
-    def __init__(self, df: DataFrame, column: str, count: int | None = None, *, max_rows: int | None = None):
+    def __init__(self, df: DataFrame, column: str, count: int | None = None):
+        rows = max(df.count(), 1)
         count = count or 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        if max_rows:
-            count = max(count, math.ceil(df.count() / max_rows))
-        edges = df.approxQuantile(column, [step / count for step in range(count)], 0.5 / count)
+        count = max(count, math.ceil(rows / MAX_BUCKET_ROWS))
+        for_edges = df.sample(min(1.0, count * _SAMPLED_PER_BUCKET / rows), seed=0)
+        edges = for_edges.approxQuantile(column, [step / count for step in range(count)], 0.25 / count)
         self._splits = sorted({float("-inf"), 0.0, *edges, float("inf")})
         self.column = column
 

@@ -104,6 +104,14 @@ def test_partitioning_companions_and_lost_blocks_do_not_change_a_model(table, mo
     np.testing.assert_array_equal(again.leaf_values, alone.leaf_values)
 
 
+def test_a_model_is_the_same_when_tasks_hold_several_blocks(table, monkeypatch):
+    short = spec(replace(SETTINGS, max_rounds=20))
+    monkeypatch.setattr(boosting, "MAX_BLOCK_ROWS", 1000)
+    (one_each,) = fit(table, short)
+    monkeypatch.setattr(boosting, "MAX_TASKS", 3)
+    np.testing.assert_allclose(fit(table, short)[0].losses, one_each.losses, rtol=1e-9)
+
+
 def test_with_fewer_than_two_classes_the_probability_is_constant(table):
     conditions = (F.col("label") == 0, F.col("label") == 1, F.lit(False))
     models = fit(table, *(replace(spec(), train=condition) for condition in conditions))
