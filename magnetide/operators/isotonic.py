@@ -8,7 +8,7 @@ and ``n`` outcomes allow only about ``n ** (2/3)`` of those, so the upper levels
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +36,7 @@ def isotonic_rates(
     span = 1
     while span < len(buckets) * FAN_IN:
         together = pools.groupBy(*keys, F.floor(bucket / span).alias("_together"))
-        pools = together.applyInPandas(lambda group: _pool(group, score), pools.schema)
+        pools = together.applyInArrow(lambda group: _pool(group, score), pools.schema)
         span *= FAN_IN
 
     # Each pool leaves a marker at its lowest score in every bucket that it reaches.
@@ -52,15 +52,15 @@ def isotonic_rates(
     )
 
 
-def _pool(group: pd.DataFrame, score: str) -> pd.DataFrame:
-    group = group.sort_values(score)
-    hits, trials = group["_hits"].to_numpy(), group["_trials"].to_numpy()
-    starts = _pool_starts(hits, trials)
-    return group.iloc[starts].assign(
-        _last_bucket=np.maximum.reduceat(group["_last_bucket"].to_numpy(), starts),
-        _hits=np.add.reduceat(hits, starts),
-        _trials=np.add.reduceat(trials, starts),
-    )
+def _pool(group: pa.Table, score: str) -> pa.Table:
+    """Merge a group's points or pools, each pool being described by its lowest one."""
+    group = group.sort_by(score)
+    starts = _pool_starts(group["_hits"].to_numpy(), group["_trials"].to_numpy())
+    pools = group.take(starts)
+    for name, merge in (("_last_bucket", np.maximum), ("_hits", np.add), ("_trials", np.add)):
+        merged = pa.array(merge.reduceat(group[name].to_numpy(), starts), group[name].type)
+        pools = pools.set_column(pools.column_names.index(name), name, merged)
+    return pools
 
 
 def _pool_starts(hits: np.ndarray, trials: np.ndarray) -> list[int]:

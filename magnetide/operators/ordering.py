@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from magnetide.functions.columns import rows_before
 from magnetide.session import local_frame, materialize, run_together
 
+MIN_BUCKET_ROWS = 500
 MAX_BUCKET_ROWS = 2_000_000
 _SAMPLED_PER_BUCKET = 100
 
@@ -47,13 +48,14 @@ class ValueBuckets:
     depends on where they fall. Once found they are fixed, so every use sees the same buckets.
 
     Args:
-        count: How many to make at least; by default two for each shuffle partition.
+        count: How many to make; by default two for each shuffle partition, within the limits on their size.
     """
 
     def __init__(self, df: DataFrame, column: str, count: int | None = None):
         rows = max(df.count(), 1)
-        count = count or 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        count = max(count, math.ceil(rows / MAX_BUCKET_ROWS))
+        if count is None:
+            even_share = rows / (2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+            count = math.ceil(rows / min(max(even_share, MIN_BUCKET_ROWS), MAX_BUCKET_ROWS))
         for_edges = df.sample(min(1.0, count * _SAMPLED_PER_BUCKET / rows), seed=0)
         edges = for_edges.approxQuantile(column, [step / count for step in range(count)], 0.25 / count)
         self._splits = sorted({float("-inf"), 0.0, *edges, float("inf")})

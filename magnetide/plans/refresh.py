@@ -85,7 +85,7 @@ def refresh_master(store: Store, feed: DataFrame, cmes: DataFrame, flares: DataF
     def from_hour(rows: DataFrame, first: str) -> DataFrame:
         return rows.join(reach, "series_id").where(f"{first} IS NULL OR datetime >= {first}").select(*rows.columns)
 
-    # A CME can be in flight for any length of time, so all of a changed series' count.
+    # A CME can be in flight for any length of time, so none of a changed series is left out.
     launches = cmes.join(reach, "series_id", "left_semi")
     rebuilt = build_master(from_hour(current, "read_from"), launches, from_hour(flares, "read_from"))
     master.upsert(from_hour(rebuilt, "write_from"), _FROM_READINGS)
