@@ -76,7 +76,9 @@ class TreeModel:
 
     @classmethod
     def from_table(cls, saved: pa.Table) -> "TreeModel":
-        """The model in the first row of a table of ``MODEL_SCHEMA``."""
+        """The model in a one-row table of ``MODEL_SCHEMA``; raises ``ValueError`` if it holds anything else."""
+        if len(saved) != 1 or any(column.null_count for column in saved.drop_columns("constant").columns):
+            raise ValueError("The table does not hold exactly one complete model.")
         settings = BoostingSettings(**json.loads(saved["settings"][0].as_py()))
 
         def matrix(name: str, width: int) -> np.ndarray:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from magnetide.functions.time import hour_number
 
-# With the hours that it borrows from its neighbours, a block fits the 4,096 rows that a window keeps in memory.
+# A block fits the 4,096 rows that a window keeps in memory.
 BLOCK_HOURS = 4000
 
 

@@ -34,23 +34,22 @@ def time_until_end(
 ) -> DataFrame:
     """For every whole hour, the hours until the first of the intervals ``[start, end)`` open then ends.
 
-    Only hours whose value is under ``below`` get a row. Each interval visits the days it covers, and
-    one aggregation keeps the earliest end for each of a day's hours. It also works on a stream.
+    Only hours whose value is under ``below`` get a row. Works on tables and streams.
     """
-    last = ceil_hour_number(end) - 1
-    first = F.greatest(ceil_hour_number(start), last - (math.ceil(below) - 1))
-    midnight = F.col("_day") * DAY_HOURS
-    earliest_ends = (F.expr(f"min(if({at} BETWEEN _from AND _to, {quoted(end)}, NULL))") for at in range(DAY_HOURS))
-    hour = hour_start(midnight + F.col("_at"))
-    return (
-        _on_each_day(valid_intervals(intervals, start, end, keep=keys).withColumns({"_first": first, "_last": last}))
-        .withColumns({"_from": F.col("_first") - midnight, "_to": F.col("_last") - midnight})
-        .groupBy(*keys, "_day")
-        .agg(F.array(*earliest_ends).alias("_ends"))
-        .select(*keys, "_day", F.posexplode("_ends").alias("_at", "_end"))
-        .select(*keys, hour.alias(ts), hours_between(hour, "_end").alias(name))
-        .where(F.col(name) < below)
-    )
+    hours = _earliest_ends(intervals, start, end, below, keys, ts)
+    return hours.select(*keys, ts, hours_between(ts, "_end").alias(name)).where(F.col(name) < below)
+
+
+def earliest_end_changes(
+    intervals: DataFrame, start: str, end: str, *, within_hours: int, keys: Sequence[str] = (), ts: str = "datetime"
+) -> DataFrame:
+    """A sparse form of ``time_until_end``: the earliest ``end``, in the hours where it changes and at midnight.
+
+    In any other hour the row before it holds, unless its end has passed.
+    """
+    changed = ~F.col("_end").eqNullSafe(F.get("_ends", F.col("_at") - 1))
+    hours = _earliest_ends(intervals, start, end, within_hours, keys, ts)
+    return hours.where(F.isnotnull("_end") & changed).select(*keys, ts, F.col("_end").alias(end))
 
 
 def nearest_end(
@@ -155,6 +154,25 @@ def summarize_preceding(
     return timed.join(answers, [*keys, "_second"], "left").select(*probes.columns, *aggregates)
 
 
+def _earliest_ends(intervals: DataFrame, start: str, end: str, reach: float, keys: Sequence[str], ts: str) -> DataFrame:
+    """For each hour ``_at`` of a day, the ``_end`` of the first open interval to end, if that is within ``reach``.
+
+    Each interval visits the days that it covers, and one aggregation finds the ``_ends`` of all a day's hours.
+    """
+    last = ceil_hour_number(end) - 1
+    first = F.greatest(ceil_hour_number(start), last - (math.ceil(reach) - 1))
+    midnight = F.col("_day") * DAY_HOURS
+    earliest_ends = (F.expr(f"min(if({at} BETWEEN _from AND _to, {quoted(end)}, NULL))") for at in range(DAY_HOURS))
+    return (
+        _on_each_day(valid_intervals(intervals, start, end, keep=keys).withColumns({"_first": first, "_last": last}))
+        .withColumns({"_from": F.col("_first") - midnight, "_to": F.col("_last") - midnight})
+        .groupBy(*keys, "_day")
+        .agg(F.array(*earliest_ends).alias("_ends"))
+        .select("*", F.posexplode("_ends").alias("_at", "_end"))
+        .withColumn(ts, hour_start(midnight + F.col("_at")))
+    )
+
+
 def _on_each_day(spans: DataFrame) -> DataFrame:
     """Repeat each row for every ``_day`` that its hours ``_first`` to ``_last`` touch."""
     first, last = (F.floor(F.col(hour) / DAY_HOURS) for hour in ("_first", "_last"))

@@ -11,11 +11,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from magnetide.functions.columns import quoted
+from magnetide.functions.columns import quoted, rows_so_far
 from magnetide.functions.time import hour_number
-from magnetide.operators.blocks import BLOCK_HOURS, block_number
+from magnetide.operators.blocks import block_number
 from magnetide.operators.rows import union_all
 
+# With borrowed hours and attached rows, a block usually fits the 4,096 rows that a window keeps in memory.
+WINDOW_BLOCK_HOURS = 2000
+
 
 class Frame(NamedTuple):
     """A SQL ``aggregate`` over the hours ``start`` to ``end``, counted from the current one."""
@@ -25,6 +28,13 @@ class Frame(NamedTuple):
     end: int
 
 
+class Held(NamedTuple):
+    """A table to attach whose values hold until they are replaced, for at most this many ``hours``."""
+
+    table: DataFrame
+    hours: int
+
+
 def trailing(function: str, column: str, hours: int) -> Frame:
     """``function`` of ``column`` over the ``hours`` hours that end with the current one."""
     return Frame(f"{function}({quoted(column)})", 1 - hours, 0)
@@ -38,12 +48,12 @@ def shifted(column: str, hours: int) -> Frame:
 def rolling(
     df: DataFrame,
     *steps: Mapping[str, Frame],
-    attach: Sequence[DataFrame] = (),
+    attach: Sequence[DataFrame | Held] = (),
     see_unmatched: bool = False,
     complete: bool = False,
     keys: Sequence[str] = (),
     ts: str = "datetime",
-    block_hours: int = BLOCK_HOURS,
+    block_hours: int = WINDOW_BLOCK_HOURS,
 ) -> DataFrame:
     """Add a column for each frame of each step, in one shuffle. A step can use the ones before it.
 
@@ -54,23 +64,34 @@ def rolling(
         complete: The frames will see every hour exactly once, so they can count rows, which is faster.
     """
     hour, own = F.col("_hour"), F.col("_own")
-    looks_back = sum(max(0, *(-frame.start for frame in step.values())) for step in steps)
+    attached = [table if isinstance(table, Held) else Held(table, 1) for table in attach]
     looks_ahead = sum(max(0, *(frame.end for frame in step.values())) for step in steps)
+    looks_back = sum(max(0, *(-frame.start for frame in step.values())) for step in steps)
+    looks_back += max((held.hours - 1 for held in attached), default=0)
     seen_from = F.sequence(block_number(hour - looks_ahead, block_hours), block_number(hour + looks_back, block_hours))
     rows = (
-        union_all([df.withColumn("_own", F.lit(True)), *attach])
+        union_all([df.withColumn("_own", F.lit(True)), *(held.table for held in attached)])
         .withColumn("_hour", hour_number(ts))
         .withColumn("_block", F.explode(seen_from))
     )
-    if attach:
-        same_hour = Window.partitionBy(*keys, "_block", "_hour")
-        attached = {name: F.max(name).over(same_hour) for table in attach for name in table.drop(*keys, ts).columns}
-        stands_for_hour = F.row_number().over(same_hour.orderBy(own.desc())) == 1 if see_unmatched else own
-        rows = rows.repartition(*keys, "_block").withColumns({**attached, "_kept": stands_for_hour}).where("_kept")
+    if attached:
+        rows = _gather_by_hour(rows, attached, keys, ts).where("_last_of_hour" if see_unmatched else "_own")
 
     in_block = Window.partitionBy(*keys, "_block").orderBy("_hour")
     between = in_block.rowsBetween if complete else in_block.rangeBetween
     for step in steps:
         rows = rows.withColumns({name: F.expr(sql).over(between(*hours)) for name, (sql, *hours) in step.items()})
     at_home = own & (F.col("_block") == block_number(hour, block_hours))
-    return rows.where(at_home).drop("_own", "_kept", "_hour", "_block")
+    return rows.where(at_home).drop("_own", "_last_of_hour", "_hour", "_block")
+
+
+def _gather_by_hour(rows: DataFrame, attached: Sequence[Held], keys: Sequence[str], ts: str) -> DataFrame:
+    """Carry attached values on to the ``_last_of_hour`` row, which is the series' own if it has one."""
+    block, order = [*keys, "_block"], ["_hour", F.asc_nulls_first("_own")]
+    hour, so_far = F.col("_hour"), rows_so_far(block, *order)
+    gathered = {"_last_of_hour": ~F.lead(hour).over(Window.partitionBy(block).orderBy(order)).eqNullSafe(hour)}
+    for table, hours in attached:
+        for name in table.drop(*keys, ts).columns:
+            age = hour - F.last(F.when(F.isnotnull(name), hour), ignorenulls=True).over(so_far)
+            gathered[name] = F.when(age < hours, F.last(name, ignorenulls=True).over(so_far))
+    return rows.withColumns(gathered)

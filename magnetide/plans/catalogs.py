@@ -1,17 +1,18 @@
 """What the CME and flare catalogs say by themselves: hourly totals, arrivals and how events relate."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from magnetide.domain import COUNTDOWN, NO_ARRIVAL_HOURS, SERIES
 from magnetide.functions.solar import travel_hours
-from magnetide.functions.time import HOUR_SECONDS, add_hours
+from magnetide.functions.time import HOUR_SECONDS, add_hours, hours_between
 from magnetide.operators.aggregates import Mergeable
 from magnetide.operators.grid import regularize
-from magnetide.operators.intervals import summarize_preceding, time_until_end
+from magnetide.operators.intervals import DAY_HOURS, earliest_end_changes, summarize_preceding, time_until_end
 from magnetide.operators.overtaking import overtaking_groups
 from magnetide.operators.resample import attach_rollup, resample
-from magnetide.operators.rows import fill_constant
+from magnetide.operators.rows import fill_constant, union_all
+from magnetide.operators.windows import Held
 
 # 2 ** 14 registers give a standard error of 0.8%.
 _REGION_SKETCH_BITS = 14
@@ -51,9 +52,21 @@ def countdown_by_hour(cmes: DataFrame) -> DataFrame:
     return time_until_end(flights, "datetime", "arrival_estimate", below=NO_ARRIVAL_HOURS, name=COUNTDOWN, keys=SERIES)
 
 
-def hourly_events(cmes: DataFrame, flares: DataFrame, label: str = "start") -> list[DataFrame]:
-    """All that the catalogs add to an hour, as three sparse tables: CME totals, flare totals and the countdown."""
-    return [cmes_by_hour(cmes, label), flares_by_hour(flares, label), countdown_by_hour(cmes)]
+def next_arrivals(cmes: DataFrame) -> Held:
+    """The ``arrival_estimate`` that the countdown runs to, for attaching to a window. It has few rows a day."""
+    flights = with_arrivals(cmes)
+    changes = earliest_end_changes(flights, "datetime", "arrival_estimate", within_hours=NO_ARRIVAL_HOURS, keys=SERIES)
+    return Held(changes, DAY_HOURS)
+
+
+def hours_to_arrival() -> Column:
+    """The countdown of a row to which ``next_arrivals`` is attached; null where no CME is near."""
+    return F.when(F.col("arrival_estimate") > F.col("datetime"), hours_between("datetime", "arrival_estimate"))
+
+
+def hourly_events(cmes: DataFrame, flares: DataFrame) -> DataFrame:
+    """All that the catalogs add to an hour, as stacked rows of CME totals, flare totals and countdowns."""
+    return union_all([cmes_by_hour(cmes), flares_by_hour(flares), countdown_by_hour(cmes)])
 
 
 def with_countdown(hours: DataFrame, cmes: DataFrame) -> DataFrame:

@@ -21,9 +21,9 @@ from magnetide.domain import (
 )
 from magnetide.functions.time import calendar_parts, shift_hours
 from magnetide.operators.fills import forward_fill
-from magnetide.operators.rows import fill_constant, latest, union_all
+from magnetide.operators.rows import fill_constant, latest
 from magnetide.operators.windows import rolling, trailing
-from magnetide.plans.catalogs import hourly_events
+from magnetide.plans.catalogs import cmes_by_hour, flares_by_hour, hourly_events, hours_to_arrival, next_arrivals
 from magnetide.plans.readings import archive_readings, clean_series, storm_labels
 from magnetide.session import materialize
 from magnetide.sources import schemas
@@ -62,10 +62,10 @@ def build_master(readings: DataFrame, cmes: DataFrame, flares: DataFrame) -> Dat
     """
     # The windows copy every column several times, so those that they do not read pass through as one.
     series = clean_series(readings).select(*SERIES_HOUR, "kp", F.struct(*CALENDAR, *MEASUREMENTS).alias("wind"))
-    frames = _ROLLING_FRAMES | storm_labels()
-    fused = rolling(series, frames, attach=hourly_events(cmes, flares), complete=True, keys=SERIES)
-    filled = _with_defaults(fused.select("*", "wind.*"), [*FEATURES, "kp", *TARGETS.values()])
-    return filled.to(StructType.fromDDL(schemas.MASTER))
+    events = [cmes_by_hour(cmes), flares_by_hour(flares), next_arrivals(cmes)]
+    fused = rolling(series, _ROLLING_FRAMES | storm_labels(), attach=events, complete=True, keys=SERIES)
+    flat = fused.select("*", "wind.*", hours_to_arrival().alias(COUNTDOWN))
+    return _with_defaults(flat, [*FEATURES, "kp", *TARGETS.values()]).to(StructType.fromDDL(schemas.MASTER))
 
 
 def master_labels(readings: DataFrame) -> DataFrame:
@@ -82,8 +82,10 @@ def causal_features(readings: DataFrame, cmes: DataFrame, flares: DataFrame) ->
     """
     known = forward_fill(readings, MEASUREMENTS, keys=SERIES, absent_hours="fill")
     series = known.select(*SERIES_HOUR, F.struct(*MEASUREMENTS).alias("wind"))
-    fused = rolling(series, _ROLLING_FRAMES, attach=hourly_events(cmes, flares, "end"), see_unmatched=True, keys=SERIES)
-    return _with_defaults(fused.select(*SERIES_HOUR, "wind.*", *ROLLING_EVENTS, COUNTDOWN), ROLLING_EVENTS)
+    events = [cmes_by_hour(cmes, "end"), flares_by_hour(flares, "end"), next_arrivals(cmes)]
+    fused = rolling(series, _ROLLING_FRAMES, attach=events, see_unmatched=True, keys=SERIES)
+    flat = fused.select(*SERIES_HOUR, "wind.*", *ROLLING_EVENTS, hours_to_arrival().alias(COUNTDOWN))
+    return _with_defaults(flat, ROLLING_EVENTS)
 
 
 def master_table(store: Store, file_format: str = "parquet") -> StoredTable:
@@ -113,7 +115,7 @@ def build_latest_features(readings: DataFrame, cmes: DataFrame, flares: DataFram
     newest = readings.groupBy("series_id").agg(
         F.min("datetime").alias("first_hour"), F.max("datetime").alias("as_of"), *last_known
     )
-    events = union_all(hourly_events(cmes, flares))
+    events = hourly_events(cmes, flares)
     features = with_event_features(materialize(newest, "newest"), events, since=F.col("first_hour"))
     return features.select("series_id", F.col("as_of").alias("datetime"), *FEATURES)
 
@@ -123,7 +125,7 @@ def with_event_features(newest: DataFrame, events: DataFrame, since: Column | No
 
     Args:
         newest: One row per series, with the hour as ``as_of`` and its measurements.
-        events: The tables of ``hourly_events``, stacked.
+        events: The result of ``hourly_events``.
         since: The first hour whose events count, if not all do.
     """
     windows = {name: ("max", name, 1) for name in (*HOURLY_EVENTS, COUNTDOWN)} | ROLLING_EVENTS

@@ -25,7 +25,7 @@ def live_forecast(feed: DataFrame, cmes: DataFrame, flares: DataFrame, store: St
     read again only when a correction withdraws one of those values.
     """
     model = load_model(store)
-    events = materialize(union_all(hourly_events(cmes, flares)), "events")
+    events = materialize(hourly_events(cmes, flares), "events")
     history = store.table("streams/live_history", f"{schemas.SERIES_HOUR}, {schemas.MEASURED}", keys=SERIES_HOUR)
     forecasts = store.table(
         "streams/live_forecasts",

@@ -129,6 +129,12 @@ def test_a_saved_model_scores_exactly_the_same(model, table, planted, store):
         loaded.score(table.drop("weak"))
 
 
+def test_a_table_that_is_no_model_is_refused(table, store):
+    store.table("models/storm").replace(table.limit(1))
+    with pytest.raises(ValueError, match="one complete model"):
+        load_model(store)
+
+
 def test_contributions_add_up_to_the_log_odds(model, table):
     explained = table.select(model.probability(table), explain.contributions(model, table)).toArrow()
     probs, shares = np.array(explained[0]), np.array(explained[1].to_pylist())

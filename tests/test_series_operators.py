@@ -16,7 +16,7 @@ from magnetide.operators.aggregates import Mergeable
 from magnetide.operators.fills import Fill
 from magnetide.operators.resample import resample
 from magnetide.operators.runs import merge_runs
-from magnetide.operators.windows import Frame, rolling, shifted, trailing
+from magnetide.operators.windows import Frame, Held, rolling, shifted, trailing
 from tests.support import assert_same_table, arrow_table, at, frame, rows_of
 
 SCHEMA = "key int, datetime timestamp, x double"
@@ -132,6 +132,16 @@ def test_attached_hours_outside_the_series_count_only_on_request(spark, see_unma
     assert rows_of(result) == list(zip([at(0), at(1), at(3)], [5, None, 7], [2, None, 8], totals, strict=True))
 
 
+def test_a_held_value_lasts_until_it_is_replaced_or_too_old(spark):
+    changes = single(spark, {-2: 1.0, 2: 2.0, 3: 4.0}).withColumnRenamed("x", "held")
+    series = single(spark, dict.fromkeys(range(8)))
+    frames = {"total": trailing("sum", "held", 2)}
+    result = rolling(series, frames, attach=[Held(changes, 3)], complete=True, block_hours=1)
+    assert [row[1:] for row in rows_of(result, "datetime", "held", "total")] == list(
+        zip([1, None, 2, 4, 4, 4, None, None], [1, 1, 2, 6, 8, 8, 4, None], strict=True)
+    )
+
+
 @pytest.mark.parametrize("block_hours", [1, 6])
 def test_runs_may_span_any_number_of_blocks(spark, block_hours):
     series, wanted = random_series(3), []
