@@ -40,7 +40,7 @@ class BoostingSettings:
             raise ValueError(f"The rounds, patience, learning rate and L2 penalty must be positive, not {self}.")
 
     def for_rows(self, train_rows: int) -> "BoostingSettings":
-        """These settings with at most the square root of ``train_rows`` bins, as finer ones would only fit noise."""
+        """These settings with the bins limited to about the root of ``train_rows``; finer ones only fit noise."""
         return replace(self, bins=min(self.bins, math.isqrt(train_rows) + 2))
 
 

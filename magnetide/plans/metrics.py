@@ -79,7 +79,7 @@ def skill_scores(scores: DataFrame, keys: Sequence[str] = (), threshold: float =
     """How much better than chance the forecasts are: 1 is perfect, 0 is no better, null is undefined.
 
     Storms are rare, so never alerting already has a high accuracy. The true skill statistic and the Heidke
-    score judge the alerts against guessing, and the Brier skill judges the probabilities against always
+    score compare the alerts with guessing, and the Brier skill compares the probabilities with always
     stating the storm rate.
     """
     tn, fp, fn, tp = (F.col(name).cast("double") for name in CELLS)

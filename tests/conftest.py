@@ -11,13 +11,12 @@ from tests.support import write_table
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     session = get_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.ui.showConsoleProgress": "false",
             # Half an hour off UTC and with daylight saving: no result may depend on the session's zone.
             "spark.sql.session.timeZone": "Australia/Adelaide",

@@ -1,6 +1,7 @@
 import random
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -71,10 +72,13 @@ def test_upserts_and_removals_survive_merging_and_retention(spark, store, monkey
 
 def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
-    assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert files and all(urlparse(file).path.startswith(urlparse(folder).path) for file in files)
 
 
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+    cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared"
+    assert shared_folder(cluster) == "hdfs:///shared"
