@@ -118,6 +118,13 @@ def _reports(spark: SparkSession, args: argparse.Namespace) -> None:
         report.show(args.rows, truncate=False)
 
 
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """list the store's folders that new readers no longer need"""
+    for table in Store(spark, args.store).tables():
+        for folder in table.superseded():
+            print(folder)
+
+
 def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
     """publish each series' newest forecast as JSON"""
     store = Store(spark, args.store)
@@ -200,6 +207,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_train, store, model)
     add(_experiment, store, model).add_argument("name", choices=EXPERIMENTS)
     add(_reports, store)
+    add(_superseded, store)
     add(_forecast, store).add_argument("--input", help="folder with the register; else all series of the master table")
     add(_explain, store)
     stream = add(_stream, inputs, store)

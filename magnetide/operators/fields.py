@@ -44,6 +44,8 @@ def select_positional(df: DataFrame, line: str, layout: Mapping[str, Field], *,
 def _number(fields: pa.ListArray, field: Field) -> pa.DoubleArray:
     offsets = fields.offsets.to_numpy()
     places = offsets[:-1] + field.position
-    text = fields.values.take(pa.array(places, mask=places >= offsets[1:]))
-    number = pc.if_else(pc.match_substring_regex(text, rf"\A(?:{field.pattern})\z"), text, None).cast(pa.float64())
-    return pc.if_else(pc.is_finite(number), number, None)
+    # Readings repeat a lot, so each distinct text is checked and converted once.
+    texts = fields.values.take(pa.array(places, mask=places >= offsets[1:])).dictionary_encode()
+    valid = pc.match_substring_regex(texts.dictionary, rf"\A(?:{field.pattern})\z")
+    numbers = pc.if_else(valid, texts.dictionary, None).cast(pa.float64())
+    return pc.if_else(pc.is_finite(numbers), numbers, None).take(texts.indices)

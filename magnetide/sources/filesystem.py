@@ -18,11 +18,12 @@ class Location:
         """Whether there is a file."""
         return self.exists() and self._system.getFileStatus(self._path).isFile()
 
-    def child_names(self) -> list[str]:
-        """The sorted names in the folder; none if it is absent."""
+    def folder_names(self) -> list[str]:
+        """The sorted names of the folder's subfolders; none if it is absent."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
+        entries = self._system.listStatus(self._path)
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
     def size_bytes(self) -> int:
         """The size of the file, or of everything below the folder."""

@@ -5,7 +5,7 @@ changed in place and nothing is deleted, so readers are undisturbed by a writer,
 the very table that it is writing. Each table has one writer at a time.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -24,7 +24,7 @@ _FORMAT_OPTIONS = {
     "json": {**_TIMESTAMPS, "ignoreNullFields": "false", "mode": "FAILFAST"},
     "csv": {**_TIMESTAMPS, "header": "true", "escape": '"', "mode": "FAILFAST"},
 }
-_MARKER = "_COMMITTED"
+_VERSION, _MARKER = "version=", "_COMMITTED"
 
 # What a version holds: the whole table, more rows, changed rows, or all changes since the last whole table.
 _WHOLE, _ADDED, _CHANGED, _ALL_CHANGES = "whole", "added", "changed", "changes"
@@ -40,13 +40,13 @@ class _Version(NamedTuple):
     @classmethod
     def of(cls, folder: str) -> "_Version":
         """The version that a folder's name stands for."""
-        number, kind, *tag = folder.removeprefix("version=").split(".", 2)
+        number, kind, *tag = folder.removeprefix(_VERSION).split(".", 2)
         return cls(int(number), kind, "".join(tag))
 
     @property
     def folder(self) -> str:
         """The name of this version's folder."""
-        return f"version={self.number:09d}.{self.kind}.{self.tag}".rstrip(".")
+        return f"{_VERSION}{self.number:09d}.{self.kind}.{self.tag}".rstrip(".")
 
 
 class StoredTable:
@@ -126,8 +126,8 @@ class StoredTable:
         return [self._folder(old) for old in self._versions() if live and old < live[-1] and old not in live]
 
     def _versions(self) -> list[_Version]:
-        names = Location(self.spark, self.path).child_names()
-        return [_Version.of(name) for name in names if name.startswith("version=")]
+        names = Location(self.spark, self.path).folder_names()
+        return [_Version.of(name) for name in names if name.startswith(_VERSION)]
 
     def _live(self) -> list[_Version]:
         live: list[_Version] = []
@@ -194,6 +194,15 @@ class Store:
         """The named table, which need not exist yet. Takes the options of ``StoredTable``."""
         return StoredTable(self.spark, self.path(name), schema, **layout)
 
+    def tables(self) -> Iterator[StoredTable]:
+        """Every table in the store, without its schema."""
+        names = Location(self.spark, self.root).folder_names()
+        if any(name.startswith(_VERSION) for name in names):
+            yield StoredTable(self.spark, self.root)
+        for name in names:
+            if not name.startswith((_VERSION, "_")):
+                yield from Store(self.spark, self.path(name)).tables()
+
     def keep(self, name: str, df: DataFrame) -> DataFrame:
         """Replace the named Parquet table with ``df``, and return it as stored."""
         table = self.table(name, ", ".join(f"{quoted(column)} {kind}" for column, kind in df.dtypes))
@@ -206,7 +215,7 @@ class Store:
 
     def reports(self) -> dict[str, DataFrame]:
         """Every finished report by name."""
-        tables = {name: self.report(name) for name in Location(self.spark, self.path("reports")).child_names()}
+        tables = {name: self.report(name) for name in Location(self.spark, self.path("reports")).folder_names()}
         return {name: table.read() for name, table in tables.items() if table.exists()}
 
     def write_reports(self, reports: Mapping[str, DataFrame]) -> None:

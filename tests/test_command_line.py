@@ -4,9 +4,10 @@ import pytest
 
 from magnetide.cli import main
 from magnetide.plans.chain import ForecastChain
+from magnetide.plans.ingest import Landing
 from magnetide.plans.master import master_table
 from magnetide.sources.raw import RawSources
-from tests.support import assert_same_table, expected, rows_of, run_sql
+from tests.support import assert_same_table, at, cme_line, expected, rows_of, run_sql
 
 
 def test_a_stopped_chain_resumes_where_it_was(spark, data_root, store, monkeypatch, capsys):
@@ -57,3 +58,17 @@ def test_ingest_fails_visibly_without_the_wind_archive(spark, tmp_path, store):
 def test_a_query_can_be_written_to_a_folder(spark, awkward_dir, tmp_path):
     assert main(["query", "grid_alerts", "--input", awkward_dir, "--output", str(tmp_path / "alerts")]) == 0
     assert_same_table(spark.read.parquet(str(tmp_path / "alerts")), expected("grid_alerts", awkward_dir))
+
+
+def test_only_replaced_versions_are_listed_for_removal(spark, store, capsys):
+    for name in ("reports/twice", "reports/twice", "once"):
+        store.keep(name, spark.range(1))
+    assert main(["superseded", "--store", store.root]) == 0
+    assert capsys.readouterr().out.split() == [store.path("reports/twice/version=000000001.whole")]
+
+
+def test_a_source_can_lie_outside_the_input_folder(spark, tmp_path, store):
+    (tmp_path / "launches.txt").write_text(cme_line(at(1), 500))
+    elsewhere = ["--source", "cme", "--cmes", str(tmp_path / "launches.txt")]
+    assert main(["ingest", "--input", str(tmp_path / "nothing"), "--store", store.root, *elsewhere]) == 0
+    assert rows_of(Landing(store).cmes()) == [(1, 0, at(1), 500, 0)]

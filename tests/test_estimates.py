@@ -12,10 +12,12 @@ from magnetide.sources import schemas
 from tests.support import at, expected, frame, rows_of, without_zones
 
 
-def test_quantiles_are_values_of_nearly_the_right_rank(spark, sample_dir):
-    known = expected("archive_values", sample_dir).to_pandas().query("measure != 'kp'")
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_quantiles_are_values_of_nearly_the_right_rank(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    known = expected("archive_values", data_dir).to_pandas().query("measure != 'kp'")
     groups = {key: rows.to_numpy() for key, rows in known.groupby([known.datetime.dt.year, "measure"]).x}
-    result = rows_of(series.measurement_quantiles(spark, sample_dir))
+    result = rows_of(series.measurement_quantiles(spark, data_dir))
     assert [row[:3] for row in result] == [(*key, quantile) for key in groups for quantile in PROFILE_QUANTILES]
     for year, measure, quantile, count, value in result:
         values = groups[year, measure]

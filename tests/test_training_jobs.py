@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from magnetide.domain import FEATURES
+from magnetide.domain import FEATURES, TARGETS
 from magnetide.models import per_series
 from magnetide.models.ensemble import BoostingSettings
 from magnetide.models.linear import logistic_coefficients
@@ -17,7 +17,9 @@ from magnetide.models.registry import load_model
 from magnetide.plans import datasets, experiments, serving, training
 from magnetide.plans.master import master_table
 from magnetide.queries.inputs import Inputs
-from tests.support import expected, rows_of, without_zones
+from magnetide.sources import schemas
+from magnetide.sources.store import Store
+from tests.support import at, expected, frame, rows_of, without_zones
 
 KEY = ["datetime", "series_id"]
 SHORT = BoostingSettings(max_rounds=32)
@@ -220,3 +222,37 @@ def test_the_logistic_baseline_reaches_the_minimum(built):
     wanted = dict(zip(design.columns, optimum, strict=True)) | {"cme_halo": 0}
     assert dict(rows_of(logistic_coefficients(matrix, FEATURES))) == pytest.approx(wanted, abs=2e-5)
     assert logistic_coefficients(matrix.where("label = 0"), FEATURES).isEmpty()
+
+
+@pytest.fixture(scope="module")
+def odd_store(spark, tmp_path_factory):
+    """Storms follow high speeds exactly. Beside one ordinary series: a lone hour, only storms, and only zeros."""
+    chance = np.random.default_rng(14)
+    speeds = {1: chance.choice([300, 400, 500, 900], 400), 2: [900], -3: [900] * 10, 4: [0] * 10}
+    rows = [(series, at(hour), speed) for series in speeds for hour, speed in enumerate(speeds[series])]
+    table = frame(spark, f"{schemas.SERIES_HOUR}, flow_speed double", rows)
+    constant = {name: F.lit(0) for name in ("kp", *FEATURES) if name != "flow_speed"} | {"e_field": F.lit(-1e300)}
+    targets = dict.fromkeys(TARGETS.values(), F.expr("int(flow_speed > 600)"))
+    store = Store(spark, str(tmp_path_factory.mktemp("odd")))
+    master_table(store).replace(table.withColumns(constant | targets))
+    return store
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        training.train_and_evaluate,
+        experiments.train_horizon_models,
+        experiments.source_ablation,
+        experiments.evaluate_on_untouched_test,
+        experiments.walk_forward_backtest,
+    ],
+)
+def test_an_exact_rule_is_learned_among_odd_rows(odd_store, job):
+    scores = to_pandas(job(odd_store, settings=SHORT))
+    assert len(scores) >= 85 and ((scores.prob > 0.5) == scores.label).all()
+
+
+def test_series_with_one_class_or_no_train_rows_get_constant_models(odd_store):
+    scores = experiments.train_per_series(odd_store, SHORT).where("status = 'constant'")
+    assert rows_of(scores.select("series_id", "train_rows", "prob").distinct()) == [(-3, 8, 1), (2, 0, 0), (4, 8, 0)]
