@@ -57,6 +57,7 @@ ROLLING_EVENTS = {
     "flare_energy_sum_12h": ("sum", "flare_energy", 12),
     "flare_count_12h": ("sum", "flare_count", 12),
 }
+LONGEST_WINDOW_HOURS = max(hours for _, _, hours in ROLLING_EVENTS.values())
 COUNTDOWN = "time_until_estimated_arrival"
 FEATURES = (*CALENDAR, *MEASUREMENTS, *HOURLY_EVENTS, *ROLLING_EVENTS, COUNTDOWN)
 

@@ -12,6 +12,7 @@ from magnetide.domain import (
     COUNTDOWN,
     FEATURES,
     HOURLY_EVENTS,
+    LONGEST_WINDOW_HOURS,
     MEASUREMENTS,
     NO_ARRIVAL_HOURS,
     ROLLING_EVENTS,
@@ -129,13 +130,12 @@ def with_event_features(newest: DataFrame, events: DataFrame, since: Column | No
         since: The first hour whose events count, if not all do.
     """
     windows = {name: ("max", name, 1) for name in (*HOURLY_EVENTS, COUNTDOWN)} | ROLLING_EVENTS
-    longest = max(hours for _, _, hours in windows.values())
     aggregates = (
         F.expr(f"{function}(if(age < {hours}, {column}, NULL)) AS {name}")
         for name, (function, column, hours) in windows.items()
     )
     found = (
-        newest.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(longest - 1))))
+        newest.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(LONGEST_WINDOW_HOURS - 1))))
         .withColumn("datetime", shift_hours("as_of", -F.col("age")))
         .where(F.lit(True) if since is None else F.col("datetime") >= since)
         .join(events, list(SERIES_HOUR))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from magnetide.domain import HORIZONS, READINGS, ROLLING_EVENTS, SERIES_HOUR
+from magnetide.domain import HORIZONS, LONGEST_WINDOW_HOURS, READINGS, SERIES_HOUR
 from magnetide.functions.time import shift_hours
 from magnetide.plans.master import build_master, master_table
 from magnetide.session import materialize
@@ -12,7 +12,6 @@ from magnetide.sources.store import Store
 
 _KEY = list(SERIES_HOUR)
 _FROM_READINGS = "from-readings"
-_ROLLING_HOURS = max(hours for _, _, hours in ROLLING_EVENTS.values())
 
 
 class StoredReadings:
@@ -112,6 +111,6 @@ def _reach_of(changes: DataFrame, stored: DataFrame) -> DataFrame:
     first_changes = changes.groupBy("series_id").agg(F.min("datetime").alias("first_change"))
     known = first_changes.join(last_known_before(first_changes, "first_change"), "series_id", "left")
     writes = materialize(known.select("series_id", oldest_known(max(HORIZONS)).alias("write_from")), "refresh-writes")
-    contexts = writes.select("series_id", shift_hours("write_from", -_ROLLING_HOURS).alias("context"))
+    contexts = writes.select("series_id", shift_hours("write_from", -LONGEST_WINDOW_HOURS).alias("context"))
     known = writes.join(last_known_before(contexts, "context"), "series_id", "left")
     return known.select("series_id", "write_from", oldest_known(0).alias("read_from"))

@@ -25,6 +25,7 @@ INPUTS = {
 }
 
 SERIES_HOUR = "series_id bigint, datetime timestamp"
+HOURLY_KP = f"{SERIES_HOUR}, kp double"
 
 # Parsed lines: the typed values of those that are kept, the reason and text of those that are not.
 _VERDICT = "reason string, line string, status string"

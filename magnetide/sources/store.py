@@ -54,6 +54,7 @@ class StoredTable:
 
     A write may carry a ``tag``, such as a stream's batch number, by which a restarted job
     recognizes that it was done. Only Parquet tables that are never upserted can do without a schema.
+    Within each file the rows are in the order of ``sort_by``, so that a filter on it skips most pages.
     """
 
     def __init__(
@@ -64,12 +65,13 @@ class StoredTable:
         *,
         keys: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        sort_by: str | None = None,
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
     ):
         self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
         self.file_format = file_format
-        self._partition_by = list(partition_by)
+        self._partition_by, self._sort_by = list(partition_by), sort_by
         self._options = {**_FORMAT_OPTIONS[file_format], **(options or {})}
 
     def exists(self) -> bool:
@@ -145,6 +147,8 @@ class StoredTable:
     def _commit(self, df: DataFrame, kind: str, tag: str) -> None:
         number = max((version.number for version in self._versions()), default=0) + 1
         folder = self._folder(_Version(number, kind, tag))
+        if self._sort_by:
+            df = df.sortWithinPartitions(self._sort_by)
         df.write.options(**self._options).save(folder, self.file_format, partitionBy=self._partition_by or None)
         Location(self.spark, f"{folder}/{_MARKER}").create_empty()
 

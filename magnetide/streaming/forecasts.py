@@ -21,11 +21,12 @@ def forecast_outcomes(log: DataFrame, feed: DataFrame, store: Store) -> StreamJo
     A stream-stream join cannot take back a row that it has emitted. So both streams enter one query,
     and each batch is joined with what the other stream has stored.
     """
-    observed = store.table("streams/outcome_hours", f"{schemas.SERIES_HOUR}, kp double", keys=SERIES_HOUR)
+    observed = store.table("streams/outcome_hours", schemas.HOURLY_KP, keys=SERIES_HOUR, sort_by="datetime")
     outcomes = store.table(
         "streams/outcomes",
         "forecast_id bigint, series_id bigint, valid_time timestamp, prob double, kp double, outcome string",
         keys=["forecast_id"],
+        sort_by="valid_time",
     )
     forecast = ["forecast_id", *SERIES_HOUR, "prob"]
 

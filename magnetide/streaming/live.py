@@ -5,7 +5,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from magnetide.domain import MEASUREMENTS, SERIES_HOUR
+from magnetide.domain import LONGEST_WINDOW_HOURS, MEASUREMENTS, SERIES_HOUR
+from magnetide.functions.time import shift_hours
 from magnetide.models.registry import load_model
 from magnetide.operators.rows import union_all
 from magnetide.plans.catalogs import hourly_events
@@ -15,7 +16,7 @@ from magnetide.plans.readings import feed_readings
 from magnetide.session import materialize
 from magnetide.sources import schemas
 from magnetide.sources.store import Store
-from magnetide.streaming.jobs import StreamJob, updating, upsert_once
+from magnetide.streaming.jobs import StreamJob, time_span, updating, upsert_once
 
 
 def live_forecast(feed: DataFrame, cmes: DataFrame, flares: DataFrame, store: Store) -> StreamJob:
@@ -25,7 +26,7 @@ def live_forecast(feed: DataFrame, cmes: DataFrame, flares: DataFrame, store: St
     read again only when a correction withdraws one of those values.
     """
     model = load_model(store)
-    events = materialize(hourly_events(cmes, flares), "events")
+    events = materialize(hourly_events(cmes, flares).sortWithinPartitions("datetime"), "events")
     history = store.table("streams/live_history", f"{schemas.SERIES_HOUR}, {schemas.MEASURED}", keys=SERIES_HOUR)
     forecasts = store.table(
         "streams/live_forecasts",
@@ -39,7 +40,9 @@ def live_forecast(feed: DataFrame, cmes: DataFrame, flares: DataFrame, store: St
             candidates = _candidates(forecasts.read(), changed, history.read())
         else:
             candidates = _as_candidates(history.read())
-        features = with_event_features(_last_known(candidates), events)
+        first_changed, _ = time_span(changed)
+        recent = events.where(F.col("datetime") > shift_hours(first_changed, -LONGEST_WINDOW_HOURS))
+        features = with_event_features(_last_known(candidates), recent)
         forecasts.upsert(with_horizons(model.score(features)), tag)
 
     job = updating(feed_readings(feed, MEASUREMENTS), forecasts, update)

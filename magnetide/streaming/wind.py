@@ -43,11 +43,12 @@ def storm_episodes(feed: DataFrame, store: Store) -> StreamJob:
 
     A batch works only on the episodes that contain or adjoin an hour that it changes.
     """
-    hours = store.table("streams/storm_hours", f"{schemas.SERIES_HOUR}, kp double", keys=SERIES_HOUR)
+    hours = store.table("streams/storm_hours", schemas.HOURLY_KP, keys=SERIES_HOUR, sort_by="datetime")
     episodes = store.table(
         "streams/episodes",
         "series_id bigint, onset timestamp, last_hour timestamp, storm_hours bigint, peak_kp double",
         keys=["series_id", "onset"],
+        sort_by="last_hour",
     )
 
     def update(changed: DataFrame, tag: str) -> None:
@@ -62,7 +63,8 @@ def storm_episodes(feed: DataFrame, store: Store) -> StreamJob:
         touched = _each_hour(nearby, before, after).join(changed, hours.keys, "left_semi").drop("datetime").distinct()
         in_question = _each_hour(touched, F.col("onset"), F.col("last_hour")).select(*hours.keys)
         in_question = in_question.union(changed.select(*hours.keys))
-        found = _episodes_of(hours.read().join(in_question, hours.keys, "left_semi"))
+        in_span = hours.read().where(F.col("datetime").between(*time_span(in_question)))
+        found = _episodes_of(in_span.join(in_question, hours.keys, "left_semi"))
         episodes.upsert(found, tag, remove=touched.join(found, episodes.keys, "left_anti"))
 
     return updating(feed_readings(feed, ["kp"]), episodes, update)

@@ -3,10 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from magnetide.plans.master import TypedSources
 from magnetide.queries.catalog import all_queries
+from magnetide.sources import schemas
 from magnetide.sources.raw import RawSources
+from magnetide.streaming.jobs import time_span
+from tests.support import at, frame
 
 QUERIES = all_queries()
 
@@ -57,3 +61,15 @@ def test_repeats_are_aggregated_before_the_first_shuffle(spark, awkward_dir, nam
 def test_filters_and_columns_reach_the_scan(spark, awkward_dir):
     scan = plan_of(QUERIES["horizon_labels"](spark, awkward_dir)).split("FileScan")[1]
     assert "GreaterThanOrEqual(observed_at" in scan and "kp_code" in scan and "b_mag" not in scan
+
+
+def test_a_batch_reads_only_its_span_of_an_upserted_table(spark, store):
+    table = store.table("hours", schemas.HOURLY_KP, keys=["series_id", "datetime"], sort_by="datetime")
+    table.upsert(frame(spark, schemas.HOURLY_KP, [(1, at(hour), 1.0) for hour in (5, 0, 9)]).coalesce(1))
+    assert table.read().toArrow()["datetime"].to_pylist() == [at(0), at(5), at(9)]
+
+    batch = frame(spark, schemas.HOURLY_KP, [(1, at(9), 2.0)])
+    table.upsert(batch)
+    in_span = table.read().where(F.col("datetime").between(*time_span(batch)))
+    scans = plan_of(in_span).split("FileScan")[1:]
+    assert scans and all("GreaterThanOrEqual(date" in scan for scan in scans)
