@@ -10,6 +10,9 @@ from magnetide.llm.arrays import owners, ranges, starts_of
 # Added to every expected count, so that no sequence is impossible.
 _PSEUDO_COUNT = 0.01
 
+_GROUP_STATES = 3
+_LEAVING_CHANCE = 0.02
+
 
 class HiddenMarkovModel(NamedTuple):
     """``start[state]``, ``transition[state, next]`` and ``emission[symbol, state]``: probabilities, or counts."""
@@ -20,10 +23,16 @@ class HiddenMarkovModel(NamedTuple):
 
     @classmethod
     def initial(cls, symbol_counts: np.ndarray, states: int, seed: int) -> "HiddenMarkovModel":
-        """States that tend to last, each with the symbols' frequencies disturbed at random."""
-        noise = np.random.default_rng(seed).gamma(2.0, size=(len(symbol_counts), states))
-        counts = cls(np.ones(states), 1 + 4 * states * np.eye(states), (symbol_counts[:, None] + 1) * noise)
-        return counts.normalized()
+        """A random model near the symbols' frequencies, whose states form small groups that are seldom left.
+
+        From here few passes are needed: the groups take up what lasts, such as a language, and the states within a
+        group take up word order.
+        """
+        random, group = np.random.default_rng(seed), np.arange(states) // _GROUP_STATES
+        moves = (group[:, None] == group) * random.gamma(0.3, size=(states, states))
+        moves = 1000 * (moves / moves.sum(axis=1, keepdims=True) + _LEAVING_CHANCE / states)
+        of_group, of_state = random.exponential(size=(2, len(symbol_counts), states))
+        return cls(np.ones(states), moves, (symbol_counts[:, None] + 1) * of_group[:, group] * of_state).normalized()
 
     @classmethod
     def from_rows(cls, rows: np.ndarray) -> "HiddenMarkovModel":

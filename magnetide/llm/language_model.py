@@ -52,7 +52,7 @@ class ModelSettings:
     """
 
     states: int = 12
-    passes: int = 6
+    passes: int = 8
     frequent_words: int = 1 << 14
     endings: int = 1 << 11
     smoothing: float = 0.1
