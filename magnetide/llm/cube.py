@@ -8,6 +8,22 @@ from magnetide.llm.arrays import scramble
 
 CONSTRAINTS = 2
 _ROUNDING = 1e-12
+_ATTEMPTS = 8
+
+
+def select(sizes: np.ndarray, probabilities: np.ndarray, seeds: np.ndarray, tolerance: float) -> np.ndarray:
+    """Decide all units, which come by falling size, with a flight and a landing.
+
+    A unit that outweighs many others can be left to the landing, which then misses the total size by more than
+    ``tolerance``. In that case the largest unit is rounded first, the others make up for it, and they fly again.
+    """
+    wanted, outcomes = sizes @ probabilities, []
+    for _ in range(_ATTEMPTS):
+        outcomes.append(landing(sizes, flight(sizes, probabilities, seeds)))
+        if abs(sizes @ outcomes[-1] - wanted) <= tolerance or len(_undecided(probabilities)) <= CONSTRAINTS:
+            break
+        probabilities = _with_largest_rounded(sizes, probabilities)
+    return min(outcomes, key=lambda outcome: abs(sizes @ outcome - wanted))
 
 
 def flight(sizes: np.ndarray, probabilities: np.ndarray, seeds: np.ndarray, leave: int = CONSTRAINTS) -> np.ndarray:
@@ -20,10 +36,10 @@ def flight(sizes: np.ndarray, probabilities: np.ndarray, seeds: np.ndarray, leav
     """
     probabilities = probabilities.copy()
     for step in count():
-        undecided = np.flatnonzero((probabilities > 0) & (probabilities < 1))
+        undecided = _undecided(probabilities)
         if len(undecided) <= max(leave, CONSTRAINTS):
             return probabilities
-        nth = np.arange(max(1, len(undecided) // 6))
+        nth = np.arange(max(1, len(undecided) // 16))
         units = undecided[np.stack([2 * nth, 2 * nth + 1, -1 - nth], axis=1)]
         direction = (sizes[units[:, [1, 2, 0]]] - sizes[units[:, [2, 0, 1]]]).astype(float)
         direction[~direction.any(axis=1)] = 1, -1, 0
@@ -36,7 +52,7 @@ def flight(sizes: np.ndarray, probabilities: np.ndarray, seeds: np.ndarray, leav
 
 def landing(sizes: np.ndarray, probabilities: np.ndarray) -> np.ndarray:
     """Decide the few units that a flight leaves, so as to miss the total size least, and then the total number."""
-    undecided = np.flatnonzero((probabilities > 0) & (probabilities < 1))
+    undecided = _undecided(probabilities)
 
     def misses(outcome: tuple[float, ...]) -> tuple[float, float]:
         change = np.array(outcome) - probabilities[undecided]
@@ -47,6 +63,21 @@ def landing(sizes: np.ndarray, probabilities: np.ndarray) -> np.ndarray:
     return decided
 
 
+def _undecided(probabilities: np.ndarray) -> np.ndarray:
+    return np.flatnonzero((probabilities > 0) & (probabilities < 1))
+
+
+def _with_largest_rounded(sizes: np.ndarray, probabilities: np.ndarray) -> np.ndarray:
+    largest, *others = _undecided(probabilities)
+    moved = probabilities.copy()
+    moved[largest] = moved[largest].round()
+    owed = (probabilities[largest] - moved[largest]) * sizes[largest]
+    room = (owed > 0) - probabilities[others]
+    if available := room @ sizes[others]:
+        moved[others] = np.clip(probabilities[others] + room * owed / available, 0, 1)
+    return moved
+
+
 def _room(probabilities: np.ndarray, direction: np.ndarray) -> np.ndarray:
     """How far each triple can move before it leaves the unit cube."""
     to_face = np.where(direction > 0, 1 - probabilities, probabilities)

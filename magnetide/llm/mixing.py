@@ -27,9 +27,12 @@ Weights = Mapping[str | None, float] | Sequence[float]
 FLIGHT_SIZE = 256
 _HANDED_ON = 8
 
+# A landing that misses a source's target by more than this share is tried again.
+_TOLERANCE = 0.005
+
 _UNIT = (
     "source_number bigint, flight bigint, flights bigint, row_key struct<high: bigint, low: bigint>, "
-    "doc_id bigint, size bigint, probability double"
+    "doc_id bigint, size bigint, tolerance double, probability double"
 )
 
 
@@ -60,7 +63,7 @@ def plan_mix(
         max_repeats: How often a document may be taken. What a source cannot give is shared among the others.
     """
     sizes = docs.select(
-        _row_key(id_column, source, text).alias("row_key"),
+        fingerprint(id_column, source, text).alias("row_key"),
         F.col(id_column).cast("long").alias("doc_id"),
         F.col(source).cast("string").alias("source"),
         F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size"),
@@ -78,6 +81,7 @@ def plan_mix(
         "row_key",
         "doc_id",
         "size",
+        (F.col("target") * _TOLERANCE).alias("tolerance"),
         (rate - F.floor(rate)).alias("probability"),
     )
     drawn = _draw(units, sources.agg(F.max(flights)).first()[0] or 1, seed)
@@ -103,7 +107,7 @@ def mix_sources(
     planned = plan_mix(docs, weights, id_column=id_column, text=text, source=source, **plan)
     taken = planned.where("copies > 0").groupBy("row_key").agg(F.sum("copies").alias("copies"))
     rows = docs.select(
-        _row_key(id_column, source, text).alias("row_key"), F.struct(*map(quoted, docs.columns)).alias("row")
+        fingerprint(id_column, source, text).alias("row_key"), F.struct(*map(quoted, docs.columns)).alias("row")
     )
     chosen = rows.dropDuplicates(["row_key"]).join(taken, "row_key")
     copies = chosen.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
@@ -128,10 +132,6 @@ def source_targets(sizes: DataFrame, weights: Weights, *, budget: float, max_rep
         level = risen
 
 
-def _row_key(id_column: str, source: str, text: str) -> Column:
-    return fingerprint(id_column, source, text)
-
-
 def _weight(weights: Weights) -> Column:
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(values) < 0:
@@ -158,7 +158,7 @@ def _draw(units: DataFrame, most_flights: int, seed: int) -> DataFrame:
         group, seeds = group.take(order), high[order].view(np.uint64) ^ np.uint64(seed * 0x9E3779B1 % 2**64)
         sizes, probabilities = group["size"].to_numpy(), group["probability"].to_numpy()
         if group["flights"][0].as_py() == 1:
-            probabilities = cube.landing(sizes, cube.flight(sizes, probabilities, seeds))
+            probabilities = cube.select(sizes, probabilities, seeds, group["tolerance"][0].as_py())
         else:
             probabilities = cube.flight(sizes, probabilities, seeds, leave=_HANDED_ON)
         return *group.drop_columns("probability").columns, probabilities
