@@ -43,7 +43,8 @@ class ToxicitySettings:
         piece_bytes: The length of the pieces into which words are cut.
         discount: What each count gives up to the lower order.
         min_documents: A bigram found in fewer documents gives up its whole count.
-        evidence: The G statistic from which an expression's own split between the classes is believed.
+        odds_ratio, evidence: An expression gets a split of its own if a G statistic of ``evidence`` shows that its
+            odds differ from the shared ones by more than this ratio. Topics and languages give smaller ratios.
     """
 
     sample_documents: int = 20_000
@@ -51,7 +52,8 @@ class ToxicitySettings:
     piece_bytes: int = 5
     discount: float = 0.75
     min_documents: int = 2
-    evidence: float = 16.0
+    odds_ratio: float = 3.0
+    evidence: float = 10.0
 
 
 class ToxicityModel(NamedTuple):
@@ -196,14 +198,17 @@ def _count_pairs(sample: DataFrame, piece_bytes: int) -> DataFrame:
     )
 
 
-def _toxic_share(hits: Column, trials: Column, expected: Column, evidence: float) -> Column:
-    """The share of hits, drawn slightly towards ``expected``, if a G-test rejects that; or else ``expected``."""
+def _toxic_share(trials: Column, expected: Column, settings: ToxicitySettings) -> Column:
+    """The share of ``toxic`` trials, drawn slightly towards ``expected``, if it is proven far off; or else that."""
+    hits = F.col("toxic")
+    low, high = (expected / (expected + (1 - expected) * settings.odds_ratio**side) for side in (1, -1))
+    nearest = F.least(F.greatest(hits / trials, low), high)
 
     def term(observed: Column, chance: Column) -> Column:
         return F.when(observed > 0, observed * F.log(observed / (trials * chance))).otherwise(0.0)
 
-    statistic = 2 * (term(hits, expected) + term(trials - hits, 1 - expected))
-    return F.when(statistic >= evidence, (hits + expected) / (trials + 1)).otherwise(expected)
+    statistic = 2 * (term(hits, nearest) + term(trials - hits, 1 - nearest))
+    return F.when(statistic >= settings.evidence, (hits + expected) / (trials + 1)).otherwise(expected)
 
 
 def _estimate(pairs: DataFrame, settings: ToxicitySettings) -> tuple[np.ndarray, ...]:
@@ -212,7 +217,7 @@ def _estimate(pairs: DataFrame, settings: ToxicitySettings) -> tuple[np.ndarray,
     tokens = pairs.groupBy("token").agg(F.count("*").alias("count"), F.expr("sum(toxic / documents) AS toxic"))
     tokens = materialize(tokens, "continuations")
     overall = tokens.agg((F.zeroifnull(F.sum("toxic")) + 0.5) / (F.zeroifnull(F.sum("count")) + 1)).first()[0]
-    tokens = tokens.withColumn("share", _toxic_share(F.col("toxic"), F.col("count"), F.lit(overall), settings.evidence))
+    tokens = tokens.withColumn("share", _toxic_share(F.col("count"), F.lit(overall), settings))
     by_class = {
         "ordinary": F.col("count") * (1 - F.col("share")) / (1 - overall),
         "toxic": F.col("count") * F.col("share") / overall,
@@ -221,7 +226,7 @@ def _estimate(pairs: DataFrame, settings: ToxicitySettings) -> tuple[np.ndarray,
     telling = F.broadcast(tokens.where(F.col("share") != overall).select("token", F.col("share").alias("inherited")))
     inherited = F.coalesce("inherited", F.lit(overall))
     pairs = pairs.join(telling, "token", "left")
-    pairs = pairs.withColumn("share", _toxic_share(F.col("toxic"), F.col("documents"), inherited, settings.evidence))
+    pairs = pairs.withColumn("share", _toxic_share(F.col("documents"), inherited, settings))
     is_listed = F.col("documents") >= settings.min_documents
     kept = {
         name: F.when(is_listed, F.greatest(count - settings.discount, F.lit(0.0))).otherwise(0.0)
