@@ -218,5 +218,5 @@ def _visits(state: DataFrame, spots: DataFrame, hubs_only: bool) -> DataFrame:
         routes = leaving.join(targets, "list").where("leads OR target < block")
     routes = routes.where("target != block").groupBy("block", "target")
     routes = routes.agg(F.collect_list(F.struct("list", "leader")).alias("shared"))
-    concerned = F.exists("shared", lambda via: (via.leader != F.col("component")) & F.array_contains("prefix", via.list))
+    concerned = "exists(shared, via -> via.leader != component AND array_contains(prefix, via.list))"
     return state.join(routes, "block").where(concerned).selectExpr("id", "component", "weight", "target AS block")

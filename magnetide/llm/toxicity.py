@@ -236,7 +236,8 @@ def _estimate(pairs: DataFrame, settings: ToxicitySettings) -> tuple[np.ndarray,
 
     (vocabulary,), continuations = _collect(tokens.select("token", *by_class.values()), keys=1)
     (context,), context_sums = _collect(contexts, keys=1)
-    (previous, token), kept_counts = _collect(pairs.where(is_listed).select("previous", "token", *kept.values()), keys=2)
+    listed = pairs.where(is_listed).select("previous", "token", *kept.values())
+    (previous, token), kept_counts = _collect(listed, keys=2)
 
     places, slots = pd.Index(vocabulary), len(vocabulary) + 1
     discounted = np.vstack([np.maximum(continuations - settings.discount, 0), [0, 0]])

@@ -53,10 +53,11 @@ def test_neighbours_reach_their_recall_with_exact_scores(spark, clustered):
     rng = np.random.default_rng(13)
     matrix = rng.normal(size=(8000, 24))
     if clustered:
-        matrix = (0.4 * matrix + rng.normal(size=(300, 24))[rng.integers(0, 300, 8000)]) * rng.lognormal(0, 0.3, (8000, 1))
+        matrix = 0.4 * matrix + rng.normal(size=(300, 24))[rng.integers(0, 300, 8000)]
+        matrix *= rng.lognormal(0, 0.3, (8000, 1))
     matrix = matrix.astype(np.float32).astype(float)
-    embeddings, settings = table_of(spark, matrix, np.zeros(len(matrix), int)), IndexSettings(list_size=64, page_size=100)
-    queries = embeddings.where("vec_id % 10 = 0")
+    embeddings = table_of(spark, matrix, np.zeros(len(matrix), int))
+    queries, settings = embeddings.where("vec_id % 10 = 0"), IndexSettings(list_size=64, page_size=100)
     found = np.array(rows_of(nearest_neighbours(embeddings, queries, k=20, settings=settings))).reshape(800, 20, 4)
     scores = matrix[::10] @ matrix.T
     scores[np.arange(800), np.arange(0, 8000, 10)] = -np.inf

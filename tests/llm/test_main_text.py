@@ -14,6 +14,7 @@ SECOND = "Operators lowered the load on three transformers, and none of them was
 BODY = f"<h1>Storm report</h1><p>{FIRST}</p><h2>Effects</h2><p>{SECOND}</p><p>No more.</p>"
 ARTICLE = f"Storm report\n{FIRST}\nEffects\n{SECOND}\nNo more."
 LINKS = "".join(f'<li><a href="/{name}">{name}</a></li>' for name in ("Home", "News", "About us"))
+SCRAPS = [*"<>/=\"'& x", "<p>", "</div>", "<a ", "<h1>", "<!--", "<nav>", "<td>", "&#9999999;"]
 CHATTER = "I have lived near that station for years and never once noticed anything like it."
 
 
@@ -53,7 +54,7 @@ def test_text_is_kept_from_a_surge_to_its_dive():
     assert kept == [5, 200, 180, 4, 150]
 
 
-@given(st.lists(st.sampled_from([*"<>/=\"'& x", "<p>", "</div>", "<a ", "<h1>", "<!--", "<nav>", "<td>", "&#9999999;"])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_broken_markup_is_no_error(parts):
     assert all(line == " ".join(line.split()) for line in main_text("".join(parts)).split("\n"))
 
