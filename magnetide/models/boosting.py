@@ -1,19 +1,22 @@
 """Fitting boosted trees to a Spark table.
 
 MLlib's boosted trees have no L2 penalty and no patience, and run a job for every level of every tree:
-3,000 for one storm model. Here the rows are dealt at random into cached blocks of bounded size, and
-each job is one of the few dozen passes that ``passes`` describes.
+3,000 for one storm model. Here the rows are dealt at random into blocks of bounded size, which are binned and
+cached once, and each job is one of the passes that ``passes`` describes.
 
-The blocks are an RDD because they carry arrays from pass to pass. Each is a deterministic function of
-the input, so a lost one is simply rebuilt, from the last checkpoint in the shared folder.
+Blocks are RDDs because they carry arrays from pass to pass. A pass rewrites only the rows' odds. Everything is a
+deterministic function of the input, so what an executor loses is rebuilt, from the last checkpoint of the odds.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import groupby
+from itertools import groupby, product
+from operator import itemgetter
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -21,32 +24,20 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from magnetide.functions.columns import quoted
 from magnetide.models.ensemble import DEFAULT_SETTINGS, BoostingSettings, TreeModel
-from magnetide.models.passes import (
-    HOLDOUT,
-    TRAIN,
-    UNUSED,
-    Layout,
-    Report,
-    Work,
-    add_reports,
-    advance,
-    find_edges,
-    first_block,
-    grow,
-)
-from magnetide.models.trees import as_matrix
-from magnetide.session import enable_checkpoints
-
-MAX_BLOCK_ROWS = 250_000
-# Blocks come in multiples of this, as long as each keeps enough rows to choose splits on.
-# Their number does not follow the cluster's size, so that every cluster fits the same model.
-SMALL_TABLE_BLOCKS = 8
-MIN_BLOCK_ROWS = 1_000
-# Beyond this many blocks, each task takes several.
-MAX_TASKS = 20_000
+from magnetide.models.passes import Block, Layout, Report, Work, add_reports, advance, grow
+from magnetide.models.trees import Quantiles, as_matrix
+from magnetide.session import enable_checkpoints, run_together
+
+T = TypeVar("T")
+
+# The size of a block where splits are chosen on all rows. It does not change the model.
+SUMMED_BLOCK_ROWS = 20_000
+# Up to ``FEW_TASKS`` blocks get a task each. Beyond that a task takes about ``TASK_ROWS`` rows.
+FEW_TASKS, MAX_TASKS, TASK_ROWS = 64, 20_000, 250_000
 PASSES_PER_CHECKPOINT = 12
-_REPORTS_PER_MERGE = 128
+_RESULTS_PER_MERGE = 128
 
 
 @dataclass(frozen=True)
@@ -59,42 +50,27 @@ class ModelSpec:
     holdout: Column
     settings: BoostingSettings = DEFAULT_SETTINGS
 
+    @property
+    def held_out(self) -> Column:
+        """0 for a train row, 1 for a holdout row, and null for one that is not used."""
+        return F.when(self.train, 0).when(self.holdout, 1).alias("_held_out")
+
 
 def fit_boosted_trees(rows: DataFrame, specs: Sequence[ModelSpec], *, row_key: Sequence[str]) -> list[TreeModel]:
-    """Fit class-balanced models on one table, in shared passes.
+    """Fit class-balanced models on one table. Those that use the same rows and bins share their blocks and passes.
 
-    The result depends only on the rows and the settings, not on how the table is partitioned. A model
-    without holdout rows is stopped by its training loss.
+    A model depends only on its rows and settings: not on how the table is partitioned, on the size of the cluster or
+    on the other models. One without holdout rows is stopped by its training loss. Labels must be 0 or 1.
 
     Args:
-        row_key: Columns that identify a row; with the first model's seed they decide its block.
+        row_key: Columns that identify a row; with the seed they decide its block.
     """
-    codes = {
-        f"_code{slot}": F.when(spec.train, TRAIN).when(spec.holdout, HOLDOUT).otherwise(UNUSED) + F.col(spec.label)
-        for slot, spec in enumerate(specs)
-    }
-    coded = rows.withColumns(codes).where(F.array_min(F.array(*codes)) < UNUSED)
-    tallies = (f"count_if({name} = {code})" for name in codes for code in range(UNUSED))
-    total, *counts = coded.selectExpr("count(*)", *tallies).first()
-
-    columns = [*codes, *dict.fromkeys(name for spec in specs for name in spec.features)]
-    models, layouts = {}, {}
-    for slot, (spec, sizes) in enumerate(zip(specs, np.reshape(counts, (-1, 2, 2)), strict=True)):
-        calms, storms = sizes[0]
-        if calms and storms:
-            places = [columns.index(name) for name in spec.features]
-            layouts[slot] = Layout(spec.features, places, sizes, spec.settings.for_rows(calms + storms))
-        else:
-            models[slot] = TreeModel.of_one_class(spec.features, spec.settings, storms)
-
-    if layouts:
-        enable_checkpoints(rows.sparkSession)
-        count = _count_blocks(total, layouts)
-        matrices = _deal(with_lots(coded, row_key, specs[0].settings.seed), columns, count)
-        edges = matrices.values().map(partial(find_edges, layouts)).first()
-        blocks = matrices.map(lambda numbered: first_block(*numbered, count, layouts, edges))
-        with closing(_CachedBlocks(blocks)) as cached:
-            models |= grow(layouts, edges, cached.run_pass)
+    sharing = defaultdict(dict)
+    for slot, spec in enumerate(specs):
+        same_rows = str(spec.held_out), rows.select(spec.held_out).semanticHash()
+        sharing[same_rows, spec.settings.bins, spec.settings.split_rows, spec.settings.seed][slot] = spec
+    fits = (partial(_fit_together, rows, group, row_key) for group in sharing.values())
+    models = {slot: model for fitted in run_together(rows.sparkSession, *fits) for slot, model in fitted.items()}
     return [models[slot] for slot in range(len(specs))]
 
 
@@ -106,47 +82,77 @@ def fit_in_task(
     Args:
         rows: The group after ``with_lots``. Its first ``train_rows`` are for training and the rest for stopping.
     """
-    codes = rows[label].to_numpy() + np.where(np.arange(len(rows)) < train_rows, TRAIN, HOLDOUT)
-    sizes = np.bincount(codes, minlength=UNUSED).reshape(2, 2)
+    held_out = np.arange(len(rows)) >= train_rows
+    sizes = np.bincount(2 * held_out + rows[label].to_numpy(), minlength=4).reshape(2, 2)
     if not sizes[0].all():
         return TreeModel.of_one_class(features, settings, storms=sizes[0, 1])
-    layouts = {0: Layout(features, list(range(1, len(features) + 1)), sizes, settings.for_rows(train_rows))}
 
-    count, order = _count_blocks(len(rows), layouts), np.argsort(rows["_lot"].to_numpy(), kind="stable")
-    matrix, numbers = np.vstack([codes, as_matrix(rows.select(features).columns)]), rows["_lot_hash"].to_numpy() % count
-    matrices = [matrix.take(order[numbers[order] == number], axis=1) for number in range(count)]
-    edges = find_edges(layouts, matrices[0])
-    blocks = [first_block(number, part, count, layouts, edges) for number, part in enumerate(matrices)]
+    count, lots = _count_blocks(sizes, settings), rows["_lot"].to_numpy()
+    matrix, order = np.vstack([held_out, as_matrix(rows.select([label, *features]).columns)]), np.argsort(lots)
+    matrices = [matrix.take(order[lots[order] % count == number], axis=1) for number in range(count)]
+    edges = reduce(Quantiles.merge, (_train_quantiles(len(features), part) for part in matrices)).edges(settings.bins)
+    blocks, odds = [Block.of(number, count, part, edges) for number, part in enumerate(matrices)], [{}] * count
 
     def run_pass(work: dict[int, Work]) -> dict[int, Report]:
-        blocks[:] = (advance(block, work) for block in blocks)
-        return reduce(add_reports, (block.reports for block in blocks))
+        odds[:], reports = zip(*map(partial(advance, work=work), blocks, odds), strict=True)
+        return reduce(add_reports, reports)
 
-    return grow(layouts, edges, run_pass)[0]
+    return grow({0: Layout(features, list(range(len(features))), 0, sizes, settings)}, edges, run_pass)[0]
 
 
 def with_lots(rows: DataFrame, row_key: Sequence[str], seed: int) -> DataFrame:
-    """Add a repeatable random ``_lot``, and the ``_lot_hash`` by which Spark would partition on it."""
-    return rows.withColumn("_lot", F.xxhash64(F.lit(seed), *row_key)).withColumn("_lot_hash", F.hash("_lot"))
+    """Add a repeatable random ``_lot``."""
+    return rows.withColumn("_lot", F.xxhash64(F.lit(seed), *row_key))
 
 
-def _count_blocks(total_rows: int, layouts: dict[int, Layout]) -> int:
-    needed = math.ceil(total_rows / MAX_BLOCK_ROWS)
-    if needed > MAX_TASKS:
-        return math.ceil(needed / MAX_TASKS) * MAX_TASKS
-    rounded_up = math.ceil(needed / SMALL_TABLE_BLOCKS) * SMALL_TABLE_BLOCKS
-    fewest_train_rows = min(int(layout.counts[0].sum()) for layout in layouts.values())
-    return max(needed, min(rounded_up, fewest_train_rows // MIN_BLOCK_ROWS))
+def _fit_together(rows: DataFrame, specs: dict[int, ModelSpec], row_key: Sequence[str]) -> dict[int, TreeModel]:
+    common = next(iter(specs.values()))
+    labels = list(dict.fromkeys(spec.label for spec in specs.values()))
+    features = list(dict.fromkeys(name for spec in specs.values() for name in spec.features))
+    used = rows.select("*", common.held_out).dropna(subset="_held_out")
+    cells = [f"_held_out = {part} AND {quoted(name)} = {kind}" for name, part, kind in product(labels, (0, 1), (0, 1))]
+    total, *counts = used.selectExpr("count(*)", *(f"count_if({cell})" for cell in cells)).first()
+    sizes = np.reshape(counts, (-1, 2, 2))
+    if (sizes.sum(axis=(1, 2)) != total).any():
+        raise ValueError(f"Every value of {', '.join(labels)} must be 0 or 1.")
+
+    models, layouts = {}, {}
+    for slot, spec in specs.items():
+        label, places = labels.index(spec.label), list(map(features.index, spec.features))
+        if sizes[label, 0].all():
+            layouts[slot] = Layout(spec.features, places, label, sizes[label], spec.settings)
+        else:
+            models[slot] = TreeModel.of_one_class(spec.features, spec.settings, storms=sizes[label, 0, 1])
+    if not layouts:
+        return models
+
+    enable_checkpoints(rows.sparkSession)
+    count = _count_blocks(sizes[0], common.settings)
+    tasks = min(count, max(FEW_TASKS, total // TASK_ROWS), MAX_TASKS)
+    matrices = _deal(with_lots(used, row_key, common.settings.seed), ["_held_out", *labels, *features], count, tasks)
+    quantiles = _reduce_in_order(matrices.values().map(partial(_train_quantiles, len(features))), Quantiles.merge)
+    edges = quantiles.edges(common.settings.bins)
+    with closing(_CachedBlocks(matrices.map(lambda dealt: Block.of(dealt[0], count, dealt[1], edges)))) as cached:
+        return models | grow(layouts, edges, cached.run_pass)
 
 
-def _deal(rows: DataFrame, columns: Sequence[str], block_count: int) -> RDD:
+def _count_blocks(sizes: np.ndarray, settings: BoostingSettings) -> int:
+    """So many that neither the train rows nor the holdout rows of one are expected to exceed the bound."""
+    return math.ceil(sizes.sum(axis=1).max() / (settings.split_rows or SUMMED_BLOCK_ROWS))
+
+
+def _train_quantiles(feature_count: int, matrix: np.ndarray) -> Quantiles:
+    return Quantiles.of(matrix[-feature_count:, matrix[0] == 0])
+
+
+def _deal(rows: DataFrame, columns: Sequence[str], block_count: int, tasks: int) -> RDD:
     """Deal the rows by lot into numbered matrices, each with a row for each of ``columns``."""
 
     # As binary values, the parts of an Arrow batch reach the RDD without their rows being pickled singly.
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             numbers, starts = np.unique(batch["number"].to_numpy(), return_index=True)
-            values = batch["values"].flatten().to_numpy(zero_copy_only=False)
+            (values,) = as_matrix([batch["values"].flatten()])
             parts = [part.tobytes() for part in np.split(values, starts[1:] * len(columns))]
             yield pa.record_batch({"number": numbers, "part": parts})
 
@@ -154,35 +160,48 @@ def _deal(rows: DataFrame, columns: Sequence[str], block_count: int) -> RDD:
         for number, group in groupby(packed, lambda row: row.number):
             yield number, np.frombuffer(b"".join(row.part for row in group)).reshape(-1, len(columns)).T.copy()
 
-    number, values = F.pmod("_lot_hash", block_count), F.array(*columns).cast("array<double>")
+    values = F.array(*(F.col(quoted(name)).cast("double") for name in columns))
     return (
-        rows.select("_lot", number.alias("number"), values.alias("values"))
-        # The task count divides the block count, so every block lands whole in one task.
-        .repartition(min(block_count, MAX_TASKS), "_lot")
+        rows.select("_lot", F.pmod("_lot", block_count).cast("int").alias("number"), values.alias("values"))
+        .repartitionById(tasks, "number")
         .sortWithinPartitions("number", "_lot")
         .mapInArrow(pack, "number int, part binary")
         .rdd.mapPartitions(unpack)
     )
 
 
+def _reduce_in_order(results: RDD, merge: Callable[[T, T], T]) -> T:
+    """A tree reduction in a fixed order, so that rounding does not depend on which task finishes first."""
+
+    def merge_numbered(numbered: Iterable[tuple[int, T]]) -> T:
+        return reduce(merge, map(itemgetter(1), sorted(numbered, key=itemgetter(0))))
+
+    merged = results.mapPartitionsWithIndex(lambda task, own: [(task, reduce(merge, own))])
+    while (tasks := merged.getNumPartitions()) > _RESULTS_PER_MERGE:
+        groups = merged.groupBy(lambda item: item[0] // _RESULTS_PER_MERGE, math.ceil(tasks / _RESULTS_PER_MERGE))
+        merged = groups.mapValues(merge_numbered)
+    return merge_numbered(merged.collect())
+
+
 class _CachedBlocks:
-    """The blocks of a training run, each pass's replacing the last one's in the executors' caches."""
+    """The blocks of a training run, and beside them their odds, each pass's replacing the last one's."""
 
     def __init__(self, blocks: RDD):
-        self._blocks, self._passes = blocks, 0
-        self._merge_depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), _REPORTS_PER_MERGE)))
+        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        self._states, self._passes = self._blocks.map(lambda _: ({}, {})), 0
 
     def run_pass(self, work: dict[int, Work]) -> dict[int, Report]:
         """Advance every block, in one job, and add up their reports."""
-        previous = self._blocks
-        self._blocks = previous.map(partial(advance, work=work)).persist(StorageLevel.MEMORY_AND_DISK)
-        self._passes += 1
+        previous = self._states
+        advanced = self._blocks.zip(previous.keys()).map(lambda block_and_odds: advance(*block_and_odds, work))
+        self._states, self._passes = advanced.persist(StorageLevel.MEMORY_AND_DISK), self._passes + 1
         if self._passes % PASSES_PER_CHECKPOINT == 0:
-            self._blocks.checkpoint()
-        reports = self._blocks.map(lambda block: block.reports).treeReduce(add_reports, self._merge_depth)
+            self._states.checkpoint()
+        reports = _reduce_in_order(self._states.values(), add_reports)
         previous.unpersist()
         return reports
 
     def close(self) -> None:
         """Free the caches."""
+        self._states.unpersist()
         self._blocks.unpersist()

@@ -1,7 +1,7 @@
 """A fitted ensemble of boosted trees: how it grows, scores tables, and is saved."""
 
 import json
-import math
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 
@@ -11,8 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from magnetide.domain import ALERT_THRESHOLD
+from magnetide.functions.columns import quoted
 from magnetide.models.trees import NO_SPLIT, as_matrix, leaf_numbers, newton_steps, sigmoid
 
+log = logging.getLogger(__name__)
+
+ROUNDS_PER_LOG_LINE = 100
+# Blocks are dealt by lot, and much smaller ones could turn out empty.
+_LEAST_SPLIT_ROWS = 100
+
 # A saved model is one row of plain values, so loading one runs no code and any tool can read it.
 MODEL_SCHEMA = (
     "features array<string>, settings string, constant double, threshold double,"
@@ -23,7 +30,15 @@ MODEL_SCHEMA = (
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Class-balanced log-loss boosting that stops after ``patience`` rounds without a better holdout loss."""
+    """Class-balanced log-loss boosting that stops after ``patience`` rounds without a better holdout loss.
+
+    Attributes:
+        bins: Into how many quantile ranges of all train rows each feature is cut.
+        split_rows: The bound on the rows that choose one tree's splits. The train rows are dealt by lot into as
+            few samples as keep to about this size, and successive trees take successive samples. 0 means all rows,
+            which costs a Spark job for every level of every tree instead of one for 16 trees. Bins, class weights,
+            leaf values, losses and stopping always come from all rows.
+    """
 
     max_rounds: int = 500
     learning_rate: float = 0.05
@@ -32,16 +47,15 @@ class BoostingSettings:
     patience: int = 50
     seed: int = 42
     bins: int = 64
+    split_rows: int = 20_000
 
     def __post_init__(self):
         if not (1 <= self.depth <= 16 and 2 <= self.bins <= NO_SPLIT):
             raise ValueError(f"Need a depth of 1 to 16 and 2 to {NO_SPLIT} bins, not {self}.")
         if min(self.max_rounds, self.patience, self.learning_rate, self.l2) <= 0:
             raise ValueError(f"The rounds, patience, learning rate and L2 penalty must be positive, not {self}.")
-
-    def for_rows(self, train_rows: int) -> "BoostingSettings":
-        """These settings with the bins limited to about the root of ``train_rows``; finer ones only fit noise."""
-        return replace(self, bins=min(self.bins, math.isqrt(train_rows) + 2))
+        if self.split_rows and self.split_rows < _LEAST_SPLIT_ROWS:
+            raise ValueError(f"Splits need at least {_LEAST_SPLIT_ROWS} rows, or 0 for all, not {self.split_rows}.")
 
 
 DEFAULT_SETTINGS = BoostingSettings()
@@ -132,7 +146,7 @@ class TreeModel:
         """The columns that the model reads; it is an error if ``df`` lacks one."""
         if absent := [name for name in self.features if name not in df.columns]:
             raise ValueError(f"The model needs features that the table lacks: {', '.join(absent)}")
-        return list(self.features)
+        return list(map(quoted, self.features))
 
 
 @dataclass
@@ -169,6 +183,8 @@ class GrowingEnsemble:
         self.losses.append((train_loss, holdout_loss))
         if self.best_round == 0 or holdout_loss < self.losses[self.best_round - 1][1]:
             self.best_round = len(self.losses)
+        if len(self.losses) % ROUNDS_PER_LOG_LINE == 0:
+            log.info("Boosting round %d: train loss %.5f, holdout loss %.5f.", len(self.losses), *self.losses[-1])
 
     def best_model(self) -> TreeModel:
         """The model as of the earliest round with the least holdout loss."""

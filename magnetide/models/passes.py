@@ -1,6 +1,8 @@
-"""Gradient boosting as a short series of passes over blocks of rows.
+"""Gradient boosting as a series of passes over blocks of rows. Only sums, shapes and losses leave a block.
 
-One pass moves many trees, of any number of models, through three stages:
+With ``split_rows=0`` each pass sums one tree level's histograms over all blocks. That is exact boosting.
+
+With a bound, each block is a random sample of that size, and one pass moves many trees through three stages:
 
 1. *Propose.* Blocks take turns to choose a tree's shape on their own rows. This is stochastic
    gradient boosting (Friedman, 2002).
@@ -8,33 +10,35 @@ One pass moves many trees, of any number of models, through three stages:
    leaf values. Between the trees of one pass a block steps by its own estimate of those values.
 3. *Apply.* In the pass after that every block adds the final trees and reports the exact loss of each.
 
-Only shapes, leaf sums and losses leave a block. Throughout, dictionaries are keyed by model number.
+Models on the same rows share their blocks and passes. Throughout, dictionaries are keyed by model number.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Generator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 from magnetide.models.ensemble import BoostingSettings, GrowingEnsemble, TreeModel
-from magnetide.models.trees import Rows, bin_edges, newton_steps
+from magnetide.models.trees import NO_SPLIT, Rows, best_split, newton_steps, to_bins
 
 TREES_PER_PASS = 16
 
-# A row's part in a model is coded as one of these plus its label.
-TRAIN, HOLDOUT, UNUSED = 0, 2, 4
+# The odds of a block's train rows and of its holdout rows: all that changes from pass to pass.
+Odds = tuple[np.ndarray, np.ndarray]
 
 
 class Layout(NamedTuple):
-    """How one model reads a block's matrix, whose first rows hold each model's codes.
+    """How one model reads a block.
 
     Attributes:
-        places: The matrix rows of the ``features``.
+        places: Where the ``features`` are among the block's.
+        label: Where its label is among the block's.
         counts: How many rows all blocks have, by train or holdout and then by label.
     """
 
     features: Sequence[str]
     places: list[int]
+    label: int
     counts: np.ndarray
     settings: BoostingSettings
 
@@ -44,114 +48,126 @@ class Layout(NamedTuple):
         return self.counts[0].max() / self.counts[0]
 
 
+class Block(NamedTuple):
+    """Block ``number`` of ``total``: the bins and labels of its train rows and of its holdout rows."""
+
+    number: int
+    total: int
+    bins: tuple[np.ndarray, np.ndarray]
+    labels: tuple[np.ndarray, np.ndarray]
+
+    @classmethod
+    def of(cls, number: int, total: int, matrix: np.ndarray, edges: np.ndarray) -> "Block":
+        """Bin a matrix whose rows are: 1 for holdout and 0 for train, then the labels, then the features."""
+        parts = [matrix[:, matrix[0] == held_out] for held_out in (0, 1)]
+        bins = tuple(to_bins(part[-len(edges) :], edges) for part in parts)
+        return cls(number, total, bins, tuple(part[1 : -len(edges)].astype(np.uint8, order="C") for part in parts))
+
+    def rows(self, layout: Layout, odds: Odds | None) -> list[Rows]:
+        """A model's train and holdout rows. Before its first tree they are at even odds."""
+        parts = zip(self.bins, self.labels, odds or [np.ones(bins.shape[1]) for bins in self.bins], strict=True)
+        weights = layout.class_weights
+        return [Rows(bins[layout.places], labels[layout.label], now, weights) for bins, labels, now in parts]
+
+
 class Work(NamedTuple):
-    """What one pass does for one model: the trees to apply, the shapes to fit, the numbers of those to propose."""
+    """What one pass does for one model.
 
-    apply: list[tuple[np.ndarray, np.ndarray]]
-    fit: list[np.ndarray]
-    propose: range
-    settings: BoostingSettings
+    It applies finished trees, fits shapes, proposes the trees of these numbers, and sums the histograms from which
+    the level below a partial shape is chosen.
+    """
+
+    layout: Layout
+    apply: Sequence[tuple[np.ndarray, np.ndarray]] = ()
+    fit: Sequence[np.ndarray] = ()
+    propose: range = range(0)
+    extend: Sequence[np.ndarray] = ()
 
 
 class Report(NamedTuple):
-    """What blocks found in those three stages."""
+    """What blocks found in those four steps."""
 
     losses: np.ndarray
     leaf_sums: np.ndarray
     proposals: dict[int, np.ndarray]
-
-
-class Block(NamedTuple):
-    """Block ``number`` of ``total``: each model's train and holdout rows, and their report from the last pass."""
-
-    number: int
-    total: int
-    rows: dict[int, tuple[Rows, Rows]]
-    reports: dict[int, Report]
+    histograms: np.ndarray
 
 
 RunPass = Callable[[dict[int, Work]], dict[int, Report]]
+Schedule = Generator[Work, Report, None]
 
 
-def grow(layouts: dict[int, Layout], edges: dict[int, np.ndarray], run_pass: RunPass) -> dict[int, TreeModel]:
+def grow(layouts: dict[int, Layout], edges: np.ndarray, run_pass: RunPass) -> dict[int, TreeModel]:
     """Run passes until every model has stopped, and return each as of its best round."""
-    growing = {slot: GrowingEnsemble(layout.features, layout.settings, edges[slot]) for slot, layout in layouts.items()}
-    work = {slot: Work([], [], _next_trees(0, ensemble), ensemble.settings) for slot, ensemble in growing.items()}
+    ensembles, schedules = {}, {}
+    for slot, layout in layouts.items():
+        ensembles[slot] = GrowingEnsemble(layout.features, layout.settings, edges[layout.places])
+        schedules[slot] = (_by_turns if layout.settings.split_rows else _by_levels)(layout, ensembles[slot])
+    work = {slot: next(schedule) for slot, schedule in schedules.items()}
     while work:
         reports = run_pass(work)
-        work = {slot: _next_work(work[slot], reports[slot], growing[slot], layouts[slot]) for slot in work}
-        work = {slot: step for slot, step in work.items() if not growing[slot].finished}
-    return {slot: ensemble.best_model() for slot, ensemble in growing.items()}
-
+        for slot, report in reports.items():
+            _record_losses(report, layouts[slot], ensembles[slot])
+        work = {slot: schedules[slot].send(reports[slot]) for slot in work if not ensembles[slot].finished}
+    return {slot: ensemble.best_model() for slot, ensemble in ensembles.items()}
 
-def find_edges(layouts: dict[int, Layout], matrix: np.ndarray) -> dict[int, np.ndarray]:
-    """Each model's candidate thresholds. Every block is a random sample, so the quantiles of one will do."""
-    return {
-        slot: bin_edges(_select(matrix, slot, layout, TRAIN)[0], layout.settings.bins)
-        for slot, layout in layouts.items()
-    }
 
-
-def first_block(
-    number: int, matrix: np.ndarray, total: int, layouts: dict[int, Layout], edges: dict[int, np.ndarray]
-) -> Block:
-    """A block before its first pass."""
-
-    def binned(slot: int, part: int) -> Rows:
-        return Rows.binned(*_select(matrix, slot, layouts[slot], part), edges[slot], layouts[slot].class_weights)
-
-    return Block(number, total, {slot: (binned(slot, TRAIN), binned(slot, HOLDOUT)) for slot in layouts}, {})
-
-
-def advance(block: Block, work: dict[int, Work]) -> Block:
-    """A block after one more pass. The rows of models that have stopped are let go."""
-    advanced = block._replace(rows={}, reports={})
+def advance(block: Block, odds: dict[int, Odds], work: dict[int, Work]) -> tuple[dict[int, Odds], dict[int, Report]]:
+    """A block's odds and reports after one more pass. Those of models that have stopped are let go."""
+    advanced, reports = {}, {}
     for slot, step in work.items():
-        advanced.rows[slot], advanced.reports[slot] = _run_stages(*block.rows[slot], step, block.number, block.total)
-    return advanced
+        advanced[slot], reports[slot] = _run_steps(block, *block.rows(step.layout, odds.get(slot)), step)
+    return advanced, reports
 
 
 def add_reports(left: dict[int, Report], right: dict[int, Report]) -> dict[int, Report]:
     """The reports of two sets of blocks together."""
 
     def add(one: Report, other: Report) -> Report:
-        return Report(one.losses + other.losses, one.leaf_sums + other.leaf_sums, one.proposals | other.proposals)
+        return Report(*(a | b if isinstance(a, dict) else a + b for a, b in zip(one, other, strict=True)))
 
     return {slot: add(left[slot], right[slot]) for slot in left}
 
 
-def _select(matrix: np.ndarray, slot: int, layout: Layout, part: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features and labels of a model's train or holdout rows."""
-    labels = matrix[slot] - part
-    chosen = np.flatnonzero((labels == 0) | (labels == 1))
-    return matrix[layout.places].take(chosen, axis=1), labels[chosen]
+def _by_turns(layout: Layout, ensemble: GrowingEnsemble) -> Schedule:
+    """With every pass, move each tree on to its next stage."""
+    fitted, proposed, trees = [], [], range(0)
+    while True:
+        trees = range(trees.stop, min(trees.stop + TREES_PER_PASS, ensemble.last_round))
+        report = yield Work(layout, apply=fitted, fit=proposed, propose=trees)
+        sums = zip(proposed, report.leaf_sums, strict=True)
+        fitted = [(shape, ensemble.add_tree(shape, leaf_sums)) for shape, leaf_sums in sums]
+        proposed = [report.proposals[tree] for tree in trees]
 
 
-def _next_trees(proposed: int, ensemble: GrowingEnsemble) -> range:
-    return range(proposed, min(proposed + TREES_PER_PASS, ensemble.last_round))
+def _by_levels(layout: Layout, ensemble: GrowingEnsemble) -> Schedule:
+    """With every pass, add one level to one tree. The last level's histograms also give the leaves' sums."""
+    fitted, settings = [], layout.settings
+    while True:
+        shape = np.empty((2, 0), int)
+        for _ in range(settings.depth):
+            (left,) = (yield Work(layout, apply=fitted, extend=[shape])).histograms
+            feature, threshold = best_split(left, settings.l2) or (0, NO_SPLIT)
+            fitted, shape = [], np.column_stack([shape, (feature, threshold)])
+        below, whole = left[:, feature, :, min(threshold, settings.bins - 1)], left[:, feature, :, -1]
+        fitted = [(shape, ensemble.add_tree(shape, np.stack([below, whole - below], axis=2).reshape(2, -1)))]
 
 
-def _next_work(done: Work, report: Report, ensemble: GrowingEnsemble, layout: Layout) -> Work:
-    """Record a pass's results, and move every tree on to its next stage."""
+def _record_losses(report: Report, layout: Layout, ensemble: GrowingEnsemble) -> None:
     train_weight, holdout_weight = layout.counts @ layout.class_weights
     for train_loss, holdout_loss in report.losses:
         mean_train_loss = train_loss / train_weight
         ensemble.add_losses(mean_train_loss, holdout_loss / holdout_weight if holdout_weight else mean_train_loss)
-    fitted = [(shape, ensemble.add_tree(shape, sums)) for shape, sums in zip(done.fit, report.leaf_sums, strict=True)]
-    proposed = [report.proposals[tree] for tree in done.propose]
-    return Work(fitted, proposed, _next_trees(done.propose.stop, ensemble), done.settings)
 
 
-def _run_stages(
-    train: Rows, holdout: Rows, work: Work, block_number: int, block_count: int
-) -> tuple[tuple[Rows, Rows], Report]:
-    settings, losses, leaf_sums, proposals = work.settings, [], [], {}
+def _run_steps(block: Block, train: Rows, holdout: Rows, work: Work) -> tuple[Odds, Report]:
+    settings, losses, leaf_sums, proposals = work.layout.settings, [], [], {}
 
     def trial_step(rows: Rows, shape: np.ndarray) -> tuple[Rows, np.ndarray]:
         """Fit a shape to this block alone, under its share of the penalty."""
         leaves = rows.leaves(shape)
         sums = rows.leaf_sums(leaves, settings.depth)
-        return rows.plus(leaves, newton_steps(sums, settings.learning_rate, settings.l2 / block_count)), sums
+        return rows.plus(leaves, newton_steps(sums, settings.learning_rate, settings.l2 / block.total)), sums
 
     for shape, values in work.apply:
         train, holdout = train.plus(train.leaves(shape), values), holdout.plus(holdout.leaves(shape), values)
@@ -163,8 +179,9 @@ def _run_stages(
         leaf_sums.append(sums)
 
     for tree in work.propose:
-        turn, proposer = divmod(tree, block_count)
-        if proposer == block_number:
-            proposals[tree] = trial.subsample(turn).best_shape(settings.depth, settings.bins, settings.l2)
+        if tree % block.total == block.number:
+            proposals[tree] = trial.best_shape(settings.depth, settings.bins, settings.l2)
             trial, _ = trial_step(trial, proposals[tree])
-    return (train, holdout), Report(np.array(losses), np.array(leaf_sums), proposals)
+
+    histograms = [train.histograms_below(shape, settings.bins) for shape in work.extend]
+    return (train.odds, holdout.odds), Report(np.array(losses), np.array(leaf_sums), proposals, np.array(histograms))

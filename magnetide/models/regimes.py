@@ -15,7 +15,8 @@ _ATTEMPTS = 5
 def wind_regimes(readings: DataFrame, regimes: int = 4, seed: int = 42) -> DataFrame:
     """Give a ``regime``, numbered by rising mean flow speed, to each hour whose four measurements are positive.
 
-    The measurements span orders of magnitude, so their standardized logarithms are clustered.
+    The measurements span orders of magnitude, so their standardized logarithms are clustered. There are fewer
+    regimes only if there are fewer distinct readings; otherwise failing to find them all is an error.
     """
     logarithms = {f"log_{name}": F.log(name) for name in REGIME_MEASUREMENTS}
     usable = readings.where(" AND ".join(f"{name} > 0" for name in REGIME_MEASUREMENTS))
@@ -32,6 +33,8 @@ def wind_regimes(readings: DataFrame, regimes: int = 4, seed: int = 42) -> DataF
         speeds = clustered.groupBy("prediction").agg(F.avg("flow_speed")).collect()
         if len(speeds) == possible:
             break
+    else:
+        raise RuntimeError(f"K-means found only {len(speeds)} of {possible} regimes in {_ATTEMPTS} attempts.")
     by_speed = F.lit([cluster for cluster, _ in sorted(speeds, key=lambda row: row[1])])
     regime = F.array_position(by_speed, F.col("prediction")).cast("int") - 1
     return clustered.select(*SERIES_HOUR, regime.alias("regime"))

@@ -5,17 +5,17 @@ Trees are *oblivious* (Kohavi and Li, 1995): every node of a level asks the same
 Feature matrices hold one feature per row, so that each is contiguous.
 """
 
-import math
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 # The threshold of a level that splits nothing; no bin is above it.
 NO_SPLIT = 255
-# Each shape is chosen on a subsample of about this many rows at most. Leaf values always come from all rows.
-SUBSAMPLE_ROWS = 20_000
+# A summary of a feature's values counts them in at most so many ranges.
+_SUMMARY_RANGES = 8192
 # Features are counted together up to this many values, which spares calls and stays within the CPU's cache.
 _VALUES_PER_COUNT = 12_000
 _MIN_GAIN = 1e-9
@@ -24,8 +24,10 @@ _DIRECTION = np.array([1.0, -1.0])
 
 
 def as_matrix(columns: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:
-    """Arrow columns as the rows of a matrix of doubles."""
-    return np.array([column.to_numpy(zero_copy_only=False) for column in columns], float)
+    """Arrow columns as the rows of a matrix of doubles. A missing value is below all others."""
+    matrix = np.array([column.to_numpy(zero_copy_only=False) for column in columns], float)
+    matrix[np.isnan(matrix)] = -np.inf
+    return matrix
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -33,16 +35,71 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
 
 
-def bin_edges(columns: np.ndarray, bins: int) -> np.ndarray:
-    """Each feature's distinct quantiles in rising order, padded with infinity: the thresholds on offer."""
-    edges = np.full((len(columns), NO_SPLIT + 1), np.inf)
-    if columns.shape[1]:
-        ranks = np.arange(1, bins) * columns.shape[1] // bins
-        for row, values in zip(edges, np.sort(columns, axis=1), strict=True):
-            below_top = np.searchsorted(values, values[-1]) - 1
-            quantiles = np.unique(values[np.minimum(ranks, max(below_top, 0))])
+class _Ranges(NamedTuple):
+    """A feature's values, counted in ranges that agree in all but their ``dropped`` lowest bits."""
+
+    tops: np.ndarray
+    counts: np.ndarray
+    dropped: int
+
+    def coarsened(self) -> "_Ranges":
+        """In rising order, and with as few more bits dropped as keep to the limit."""
+        order = np.argsort(self.tops, kind="stable")
+        tops, dropped = self.tops[order], self.dropped
+        differences = tops.view(np.uint64)[1:] ^ tops.view(np.uint64)[:-1]
+        if len(tops) > _SUMMARY_RANGES:
+            dropped = max(dropped, int(np.partition(differences, -_SUMMARY_RANGES)[-_SUMMARY_RANGES]).bit_length())
+        is_top = np.append(differences >> np.uint64(dropped) != 0, True)[: len(tops)]
+        return _Ranges(tops[is_top], np.diff(self.counts[order].cumsum()[is_top], prepend=0), dropped)
+
+
+class Quantiles(NamedTuple):
+    """A summary of each feature's values that does not depend on how the rows were divided and merged."""
+
+    features: list[_Ranges]
+
+    @classmethod
+    def of(cls, columns: np.ndarray) -> "Quantiles":
+        """Summarize a feature matrix."""
+        # Adding zero gives both zeros the same bits.
+        return cls([_Ranges(values + 0.0, np.ones(len(values), np.int64), 0).coarsened() for values in columns])
+
+    def merge(self, other: "Quantiles") -> "Quantiles":
+        """The summary of both sets of rows."""
+        together = (
+            _Ranges(np.append(a.tops, b.tops), np.append(a.counts, b.counts), max(a.dropped, b.dropped))
+            for a, b in zip(self.features, other.features, strict=True)
+        )
+        return Quantiles([ranges.coarsened() for ranges in together])
+
+    def edges(self, bins: int) -> np.ndarray:
+        """Each feature's distinct quantiles in rising order, padded with infinity: the thresholds on offer."""
+        edges = np.full((len(self.features), NO_SPLIT + 1), np.inf)
+        for row, (tops, counts, _) in zip(edges, self.features, strict=True):
+            places = np.searchsorted(counts.cumsum(), np.arange(1, bins) * counts.sum() // bins, side="right")
+            quantiles = np.unique(tops[np.minimum(places, max(len(tops) - 2, 0))])
             row[: len(quantiles)] = quantiles
-    return edges
+        return edges
+
+
+def to_bins(columns: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Replace each value by the number of its feature's thresholds that lie below it."""
+    return np.array([np.searchsorted(*pair) for pair in zip(edges, columns, strict=True)], np.uint8)
+
+
+def best_split(left: np.ndarray, l2: float) -> tuple[int, int] | None:
+    """The feature and threshold that lower the penalized second-order loss the most, if any does.
+
+    Args:
+        left: Cumulative histograms, indexed by derivative, feature, node and bin.
+    """
+    right = left[..., -1:] - left
+    scores = (left[0] ** 2 / (left[1] + l2) + right[0] ** 2 / (right[1] + l2)).sum(axis=1)
+    gains = scores - scores[:, -1:]
+    if gains.max() <= _MIN_GAIN:
+        return None
+    # Of splits that tie up to rounding, the first is taken.
+    return divmod(int((gains >= gains.max() - _MIN_GAIN).argmax()), left.shape[-1])
 
 
 def leaf_numbers(columns: np.ndarray, features: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
@@ -69,18 +126,6 @@ class Rows:
     odds: np.ndarray
     class_weights: np.ndarray
 
-    @classmethod
-    def binned(cls, columns: np.ndarray, labels: np.ndarray, edges: np.ndarray, class_weights: np.ndarray) -> "Rows":
-        """The rows before the first tree, at even odds."""
-        bins = np.array([np.searchsorted(*pair) for pair in zip(edges, columns, strict=True)], np.uint8)
-        return cls(bins, labels.astype(np.uint8), np.ones(len(labels)), class_weights)
-
-    def subsample(self, turn: int) -> "Rows":
-        """Evenly spaced rows for choosing a shape. Successive turns go through all rows."""
-        step = max(1, math.ceil(len(self.labels) / SUBSAMPLE_ROWS))
-        chosen = slice(turn % step, None, step)
-        return Rows(self.bins[:, chosen].copy(), self.labels[chosen], self.odds[chosen], self.class_weights)
-
     def leaves(self, shape: np.ndarray) -> np.ndarray:
         """Each row's leaf and label as one number, the label being the lowest bit."""
         return (2 * leaf_numbers(self.bins, *shape) + self.labels).astype(np.intp)
@@ -100,21 +145,21 @@ class Rows:
         errors, spreads = (np.bincount(leaves, values, 2 << depth).reshape(-1, 2) for values in self._errors())
         return np.array([errors @ (_DIRECTION * self.class_weights), spreads @ self.class_weights])
 
+    def histograms_below(self, shape: np.ndarray, bins: int) -> np.ndarray:
+        """What ``best_split`` needs to add a level to a partial shape. Those of several sets of rows add up."""
+        nodes = leaf_numbers(self.bins, *shape).astype(np.intp)
+        return _sums_up_to_each_bin(self.bins, nodes, self._derivatives(), 1 << shape.shape[1], bins)
+
     def best_shape(self, depth: int, bins: int, l2: float) -> np.ndarray:
-        """Choose, level by level, the split that lowers the penalized second-order loss the most."""
-        weights = np.array([_DIRECTION * self.class_weights, self.class_weights])
-        derivatives = self._errors() * weights.take(self.labels, axis=1)
+        """Choose the ``best_split`` of these rows, level by level."""
+        derivatives = self._derivatives()
         nodes = np.zeros(len(self.labels), np.intp)
         shape = np.array([[0] * depth, [NO_SPLIT] * depth])
         left = _sums_up_to_each_bin(self.bins, nodes, derivatives, 1, bins)
         for level in range(depth):
-            right = left[..., -1:] - left
-            scores = (left[0] ** 2 / (left[1] + l2) + right[0] ** 2 / (right[1] + l2)).sum(axis=1)
-            gains = scores - scores[:, -1:]
-            feature, threshold = divmod(gains.argmax(), bins)
-            if gains[feature, threshold] <= _MIN_GAIN:
+            if not (split := best_split(left, l2)):
                 break
-            shape[:, level] = feature, threshold
+            feature, threshold = shape[:, level] = split
             if level + 1 < depth:
                 # Only the smaller side of the split is counted. The other side is what it leaves of the whole.
                 above = self.bins[feature] > threshold
@@ -125,6 +170,10 @@ class Rows:
                 nodes[smaller] += 1 << level
         return shape
 
+    def _derivatives(self) -> np.ndarray:
+        weights = np.array([_DIRECTION * self.class_weights, self.class_weights])
+        return self._errors() * weights.take(self.labels, axis=1)
+
     def _errors(self) -> tuple[np.ndarray, np.ndarray]:
         """The probability that each row gives the wrong label, and its variance."""
         errors = self.odds / (1 + self.odds)

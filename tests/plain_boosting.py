@@ -1,30 +1,46 @@
-"""Textbook boosting, one tree after another on all rows, to hold the pass-based training against."""
+"""Textbook boosting, one tree after another on all rows. It shares no arithmetic with the library."""
 
 from collections.abc import Sequence
 
 import numpy as np
 
-from magnetide.models.ensemble import BoostingSettings, GrowingEnsemble, TreeModel
-from magnetide.models.trees import Rows, bin_edges
+from magnetide.models.ensemble import BoostingSettings, TreeModel
+
+
+def thresholds_of(values: np.ndarray, bins: int) -> list[float]:
+    """The quantiles between the bins, lowered where they would leave nothing above them."""
+    ordered, distinct = sorted(values), sorted(set(values))
+    return sorted({min(ordered[step * len(ordered) // bins], distinct[-2:][0]) for step in range(1, bins)})
 
 
 def fit_arrays(
     columns: np.ndarray, labels: np.ndarray, train_rows: int, features: Sequence[str], settings: BoostingSettings
 ) -> TreeModel:
     """Fit on the first ``train_rows`` rows of a matrix with one row per feature, and stop on the rest."""
-    settings, sizes = settings.for_rows(train_rows), np.bincount(labels[:train_rows])
-    edges = bin_edges(columns[:, :train_rows], settings.bins)
-    train = Rows.binned(columns[:, :train_rows], labels[:train_rows], edges, sizes.max() / sizes)
-    holdout = Rows.binned(columns[:, train_rows:], labels[train_rows:], edges, sizes.max() / sizes)
-
-    def mean_loss(rows: Rows) -> float:
-        return rows.loss() / rows.class_weights[rows.labels].sum()
-
-    ensemble = GrowingEnsemble(features, settings, edges)
-    while not ensemble.finished:
-        shape = train.best_shape(settings.depth, settings.bins, settings.l2)
-        leaves = train.leaves(shape)
-        values = ensemble.add_tree(shape, train.leaf_sums(leaves, settings.depth))
-        train, holdout = train.plus(leaves, values), holdout.plus(holdout.leaves(shape), values)
-        ensemble.add_losses(mean_loss(train), mean_loss(holdout))
-    return ensemble.best_model()
+    train, sizes = np.arange(len(labels)) < train_rows, np.bincount(labels[:train_rows])
+    weights, log_odds = (sizes.max() / sizes)[labels], np.zeros(len(labels))
+    splits = [(n, value) for n, column in enumerate(columns) for value in thresholds_of(column[train], settings.bins)]
+
+    def sums(leaves: np.ndarray) -> list[np.ndarray]:
+        return [np.bincount(leaves, train * weights * part, 2**settings.depth) for part in derivatives]
+
+    def merit(leaves: np.ndarray) -> float:
+        gradients, curvatures = sums(leaves)
+        return round((gradients**2 / (curvatures + settings.l2)).sum(), 8)
+
+    trees, losses, best = [], [], 0
+    while len(trees) < min(settings.max_rounds, best + settings.patience):
+        chances = 1 / (1 + np.exp(-log_odds))
+        derivatives, leaves, chosen = (chances - labels, chances * (1 - chances)), np.zeros(len(labels), int), []
+        for _ in range(settings.depth):
+            options = {split: 2 * leaves + (columns[split[0]] > split[1]) for split in [(0, np.inf), *splits]}
+            chosen.append(max(options, key=lambda split: merit(options[split])))
+            leaves = options[chosen[-1]]
+        gradients, curvatures = sums(leaves)
+        values = -settings.learning_rate * gradients / (curvatures + settings.l2)
+        trees.append((*zip(*chosen, strict=True), values, curvatures))
+        log_odds += values[leaves]
+        loss = np.log1p(np.exp(np.where(labels, -log_odds, log_odds)))
+        losses.append([np.average(loss[part], weights=weights[part]) for part in (train, ~train)])
+        best = 1 + np.argmin([holdout for _, holdout in losses])
+    return TreeModel(tuple(features), settings, *map(np.array, zip(*trees[:best], strict=True)), np.array(losses))

@@ -1,4 +1,5 @@
 from dataclasses import replace
+from functools import reduce
 from itertools import permutations
 
 import numpy as np
@@ -15,12 +16,12 @@ from magnetide.models import boosting, explain
 from magnetide.models.boosting import ModelSpec, fit_boosted_trees
 from magnetide.models.ensemble import BoostingSettings, GrowingEnsemble
 from magnetide.models.registry import load_model, save_model
-from magnetide.models.trees import Rows, bin_edges
+from magnetide.models.trees import Quantiles, Rows, to_bins
 from tests.plain_boosting import fit_arrays
 
 FEATURES = ("signal", "weak", "noise", "rare", "flat")
 TRAIN_ROWS = 9000
-SETTINGS = BoostingSettings()
+SETTINGS = BoostingSettings(split_rows=1200)
 
 
 @pytest.fixture(scope="module")
@@ -87,26 +88,64 @@ def test_with_as_many_trees_it_ranks_held_out_rows_as_well_as_mllib(table):
 
 
 def test_on_a_single_block_it_is_exactly_sequential_boosting(table, planted):
-    settings = replace(SETTINGS, max_rounds=40)
+    settings = BoostingSettings(max_rounds=40)
     (model,) = fit(table, spec(settings, 900))
     one_by_one = fit_arrays(matrix(planted), planted.label.to_numpy(), 900, FEATURES, settings)
     assert len(model.losses) == 40
     np.testing.assert_allclose(model.losses, one_by_one.losses, rtol=1e-9)
 
 
+def test_with_all_rows_choosing_the_splits_it_is_exactly_sequential_boosting(table, planted, monkeypatch):
+    monkeypatch.setattr(boosting, "SUMMED_BLOCK_ROWS", 400)
+    monkeypatch.setattr(boosting, "_RESULTS_PER_MERGE", 3)
+    settings = BoostingSettings(max_rounds=4, depth=4, split_rows=0)
+    (model,) = fit(table.where("id < 2400"), spec(settings, 1800))
+    one_by_one = fit_arrays(matrix(planted)[:, :2400], planted.label.to_numpy()[:2400], 1800, FEATURES, settings)
+    np.testing.assert_array_equal(model.split_thresholds, one_by_one.split_thresholds)
+    np.testing.assert_allclose(model.losses, one_by_one.losses, rtol=1e-9)
+
+
+@pytest.mark.parametrize("split_rows", [0, 20_000, 100_000])
+def test_a_rare_signal_outside_the_first_block_of_a_large_table_is_found(spark, split_rows):
+    settings = BoostingSettings(max_rounds=3, depth=1, split_rows=split_rows)
+    # The number of blocks is even, so a row with an odd lot is never in the first.
+    rare = "pmod(_lot, 2) = 1 AND id % 3000 = 0"
+    rows = boosting.with_lots(spark.range(400_000), ["id"], settings.seed)
+    rows = rows.selectExpr("id", "hash(id) AS noise", f"int({rare}) AS rare", f"int({rare}) AS label")
+    (model,) = fit(rows, spec(settings, 400_000, ["noise", "rare"]))
+    assert explain.importances(model)["rare"] > 90
+
+
+def test_merged_quantiles_are_those_of_all_rows():
+    parts = [np.random.default_rng(n).normal(n / 10, 1, (1, 500 * n)) for n in range(40)]
+    edges = reduce(Quantiles.merge, map(Quantiles.of, parts)).edges(16)[0, :15]
+    np.testing.assert_allclose((np.hstack(parts).T <= edges).mean(axis=0), np.arange(1, 16) / 16, atol=0.005)
+
+
+def test_progress_is_logged_while_training(table, caplog):
+    with caplog.at_level("INFO", "magnetide"):
+        fit(table, spec(BoostingSettings(max_rounds=100, patience=100, depth=1)))
+    assert "Boosting round 100: train loss" in caplog.text
+
+
+def test_a_label_that_is_not_0_or_1_is_refused(table):
+    with pytest.raises(ValueError, match="must be 0 or 1"):
+        fit(table.withColumn("label", F.nullif("label", F.lit(1))), spec())
+
+
 def test_partitioning_companions_and_lost_blocks_do_not_change_a_model(table, monkeypatch):
     settings = replace(SETTINGS, max_rounds=20)
     (alone,) = fit(table, spec(settings))
     # Without a cache every pass rebuilds its blocks, as after the loss of all executors.
     monkeypatch.setattr(RDD, "persist", lambda blocks, level: blocks)
     monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 3)
-    _, again = fit(table.repartition(3, "noise"), spec(replace(settings, depth=2), features=["weak"]), spec(settings))
+    companions = spec(replace(settings, seed=1), 500), spec(replace(settings, depth=2), features=["weak"])
+    *_, again = fit(table.repartition(3, "noise"), *companions, spec(settings))
     np.testing.assert_array_equal(again.leaf_values, alone.leaf_values)
 
 
 def test_a_model_is_the_same_when_tasks_hold_several_blocks(table, monkeypatch):
     short = spec(replace(SETTINGS, max_rounds=20))
-    monkeypatch.setattr(boosting, "MAX_BLOCK_ROWS", 1000)
     (one_each,) = fit(table, short)
     monkeypatch.setattr(boosting, "MAX_TASKS", 3)
     np.testing.assert_allclose(fit(table, short)[0].losses, one_each.losses, rtol=1e-9)
@@ -160,7 +199,8 @@ def test_shapley_table_averages_over_every_order_of_revealing_the_features():
 
 def test_each_level_takes_the_best_split_of_all(planted):
     columns = matrix(planted)[:, :500]
-    rows = Rows.binned(columns, planted.label.to_numpy()[:500], bin_edges(columns, 16), np.array([1.0, 4.0]))
+    bins, labels = to_bins(columns, Quantiles.of(columns).edges(16)), planted.label.to_numpy(np.uint8)[:500]
+    rows = Rows(bins, labels, np.ones(500), np.array([1.0, 4.0]))
 
     def score(*splits):
         gradients, curvatures = rows.leaf_sums(rows.leaves(np.transpose(splits)), len(splits))
