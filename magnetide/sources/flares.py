@@ -1,16 +1,13 @@
 """Flares, from the yearly CSV files and from the event catalog that those are fetched from."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from magnetide.domain import FIRST_TIME, LAST_TIME
 from magnetide.functions import csv_text
 from magnetide.functions.solar import class_to_flux
 from magnetide.functions.time import from_iso, utc_date
-from magnetide.operators.rows import between_times, computed_once, spread
-
-# A file with more records than this is typed by several tasks.
-_RECORDS_TOGETHER = 1000
+from magnetide.operators.rows import between_times, computed_once
 
 
 def flare_records(files: DataFrame) -> DataFrame:
@@ -19,11 +16,11 @@ def flare_records(files: DataFrame) -> DataFrame:
 
     The status is ``ignored`` for a name other than ``flares_*.csv``, ``empty`` without a header,
     ``malformed`` with an unclosed quote or an overlong record, else ``read``. Only files that are read
-    give records. Columns are found by name, so their order may differ from file to file.
+    give records. Columns are found by name, so their order may differ from file to file. Each file is
+    parsed where it is read, so no text is shuffled.
     """
-    name = F.col("file_name")
     status = (
-        F.when(~(name.startswith("flares_") & name.endswith(".csv")), "ignored")
+        F.when(~_is_flare_file(), "ignored")
         .when(csv_text.has_no_records("_text"), "empty")
         .when(csv_text.is_well_formed("_text", F.size("_header")), "read")
         .otherwise("malformed")
@@ -42,8 +39,7 @@ def flare_records(files: DataFrame) -> DataFrame:
     )
     records = F.when(F.col("status") == "read", csv_text.data_records("_text"))
     return (
-        judged.select("*", F.posexplode_outer(records).alias("_number", "_record"))
-        .transform(spread, "file_id", F.floor(F.col("_number") / _RECORDS_TOGETHER))
+        judged.select("*", F.explode_outer(records).alias("_record"))
         .withColumn("_fields", csv_text.raw_fields("_record"))
         .select(
             "file_id",
@@ -62,7 +58,7 @@ def flare_records(files: DataFrame) -> DataFrame:
 
 def typed_flares(files: DataFrame) -> DataFrame:
     """The typed flare table: every record that starts within the period. Repeated records stay."""
-    flares = between_times(flare_records(files), FIRST_TIME, LAST_TIME)
+    flares = between_times(flare_records(files.where(_is_flare_file())), FIRST_TIME, LAST_TIME)
     return flares.select("file_id", "series_id", "datetime", "flare_class", "flare_energy")
 
 
@@ -89,3 +85,7 @@ def select_events(
     wanted = events.where((F.col("event_type") == event_type) & (F.col("observatory") == observatory))
     timed = computed_once(with_time_and_flux(wanted), "datetime").withColumn("year", F.year(utc_date("datetime")))
     return timed.where(F.col("year").between(first_year, last_year))
+
+
+def _is_flare_file() -> Column:
+    return F.col("file_name").startswith("flares_") & F.col("file_name").endswith(".csv")

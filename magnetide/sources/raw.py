@@ -2,25 +2,26 @@
 
 A source is either a Parquet table (its path ends in ``.parquet``) or landed files. Files lie in one
 folder per series, named ``7`` or ``series_id=7``. A lone file, or files without such folders, make up
-series 0.
+series 0. Files in any other folder are reported and skipped.
 """
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from magnetide.operators.ordering import running_totals
-from magnetide.operators.rows import spread
 from magnetide.session import local_frame, materialize
 from magnetide.sources import schemas
 from magnetide.sources.filesystem import Location
 from magnetide.sources.tables import table_path
 
+log = logging.getLogger(__name__)
+
 LONE_SERIES = 0
-# Spark reads at least this much in one task. Compressed text that size takes seconds to parse.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_WORTH_SPREADING_BYTES = 1 << 20
+# The offsets of so many file splits, or 32 TB of text, make a broadcast table of about 60 MB.
+_BROADCAST_SPLITS = 250_000
 
 
 @dataclass(frozen=True)
@@ -64,8 +65,9 @@ def read_lines(spark: SparkSession, path: str, *, missing_ok: bool = False) -> D
     if not _present(spark, path, missing_ok):
         return local_frame(spark, [], schemas.LINES)
     if _is_table(path):
-        return _use_all_cores(spark.read.schema(schemas.LINES).parquet(path), path)
+        return spark.read.schema(schemas.LINES).parquet(path)
 
+    _report_misplaced(spark, path)
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         _series_of_file(spark, path),
         F.col("_metadata.file_path").alias("_file"),
@@ -73,7 +75,8 @@ def read_lines(spark: SparkSession, path: str, *, missing_ok: bool = False) -> D
         F.monotonically_increasing_id().alias("_row"),
         F.col("value").alias("line"),
     )
-    # Both passes share one file listing, so they cut the files alike and no line has to be shuffled.
+    # Spark cuts the files anew for every scan, by the cores that it has then. So they are scanned only once.
+    lines = materialize(lines.dropna(subset="series_id"), "lines")
     splits = (
         lines.groupBy("series_id", "_file", "_start")
         .agg(F.count("*").alias("_lines"), F.min("_row").alias("_first_row"))
@@ -81,6 +84,7 @@ def read_lines(spark: SparkSession, path: str, *, missing_ok: bool = False) -> D
     )
     numbered = running_totals(splits, ["_lines"], bucket="_bucket", order=["series_id", "_file", "_start"])
     shifts = materialize(numbered.selectExpr("_file", "_start", "_lines_before + 1 - _first_row AS _shift"), "splits")
+    shifts = F.broadcast(shifts) if shifts.count() <= _BROADCAST_SPLITS else shifts
     return lines.join(shifts, ["_file", "_start"]).selectExpr("_row + _shift AS line_id", "series_id", "line")
 
 
@@ -92,12 +96,13 @@ def read_files(spark: SparkSession, path: str, *, missing_ok: bool = False) -> D
     if not _present(spark, path, missing_ok):
         return local_frame(spark, [], schemas.FILES)
     if _is_table(path):
-        # One row group can hold every large file, so the files are dealt out before they are parsed.
-        return spread(spark.read.schema(schemas.FILES).parquet(path), "file_id")
+        return spark.read.schema(schemas.FILES).parquet(path)
+    _report_misplaced(spark, path)
     return (
         spark.read.option("ignoreCorruptFiles", True)
         .text(path, wholetext=True, recursiveFileLookup=True)
         .select(_series_of_file(spark, path), "_metadata.file_name", F.col("value").alias("csv_text"))
+        .dropna(subset="series_id")
         .select(F.xxhash64("series_id", "file_name").alias("file_id"), "*")
     )
 
@@ -114,15 +119,15 @@ def _present(spark: SparkSession, path: str, missing_ok: bool) -> bool:
 
 
 def _series_of_file(spark: SparkSession, root: str) -> Column:
+    """The series of the file that a row is from; null if its folder names none."""
     below_root = rf"\A[^/]*(?://[^/]*)?+(?:/[^/]+){{{Location(spark, root).depth()}}}/(?:series_id=)?([^/]+)/"
     folder = F.regexp_extract("_metadata.file_path", below_root, 1)
-    misnamed = F.raise_error(F.concat(F.lit("Not in a series folder: "), "_metadata.file_path"))
-    return F.when(folder == "", LONE_SERIES).otherwise(F.coalesce(folder.try_cast("long"), misnamed)).alias("series_id")
+    return F.when(folder == "", LONE_SERIES).otherwise(folder.try_cast("long")).alias("series_id")
 
 
-def _use_all_cores(lines: DataFrame, path: str) -> DataFrame:
-    """Give every core some lines of a table that is too small to be split that far. Others stay as read."""
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if _WORTH_SPREADING_BYTES < Location(lines.sparkSession, path).size_bytes() < cores * _SMALLEST_SPLIT_BYTES / 2:
-        return lines.repartition(cores, F.shiftright("line_id", 8))
-    return lines
+def _report_misplaced(spark: SparkSession, root: str) -> None:
+    """Warn of files outside the series' folders. The files are only listed, not opened."""
+    files = spark.read.load(root, "binaryFile", recursiveFileLookup=True).select("path", _series_of_file(spark, root))
+    count, example = files.where("series_id IS NULL").agg(F.count("*"), F.min("path")).first()
+    if count:
+        log.warning("Skipping %d file(s) in folders that name no series, such as %s", count, example)

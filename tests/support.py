@@ -1,6 +1,7 @@
 """Building small tables, and comparing results."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -35,6 +36,18 @@ def cme_line(time: datetime, speed: object, angle: str = "90") -> str:
     return f"{time:%Y/%m/%d %H:%M:%S} {angle} 40 {speed} x"
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: dict) -> Iterator[None]:
+    """Give the session settings that it does not have, for a while."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)

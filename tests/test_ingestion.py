@@ -12,7 +12,7 @@ from magnetide.plans.readings import last_lines
 from magnetide.sources import schemas
 from magnetide.sources.lines import WIND_LAYOUT, kept_rows, parse_wind_lines, typed_wind
 from magnetide.sources.raw import RawSources, read_lines
-from tests.support import at, cme_line, frame, rows_of, wind_line
+from tests.support import at, cme_line, configured, frame, rows_of, wind_line
 
 HEADER = "event_starttime,fl_goeschcls"
 
@@ -83,14 +83,29 @@ def test_a_failing_source_is_reported_and_the_others_land(raw, store):
 
 def test_lines_of_a_lone_file_are_numbered_across_its_splits(spark, tmp_path):
     land(tmp_path, {"7/archive.dat": "\n".join(f"line {number}" for number in range(1, 3001))})
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 2000)
-    try:
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
         lines = rows_of(read_lines(spark, str(tmp_path / "7" / "archive.dat")))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert lines == [(number, 0, f"line {number}") for number in range(1, 3001)]
 
 
+def test_no_line_is_lost_if_the_files_would_be_cut_differently_by_the_time_they_are_used(spark, tmp_path):
+    land(tmp_path, {"archive.dat": "\n".join(f"line {number}" for number in range(1, 150_001))})
+    cores, size = "spark.sql.leafNodeDefaultParallelism", "spark.sql.files.maxPartitionBytes"
+    with configured(spark, {cores: 2, size: 500_000}):
+        lines = read_lines(spark, str(tmp_path / "archive.dat"))
+    with configured(spark, {cores: 5, size: 170_000}):
+        assert rows_of(lines) == [(number, 0, f"line {number}") for number in range(1, 150_001)]
+
+
+def test_stray_files_and_folders_are_reported_and_skipped(raw, store, caplog):
+    land(Path(raw.flares), {"old/notes.txt": "x", "old/flares_2020.csv": f"{HEADER}\n2020-01-01T00:00:00,M1"})
+    land(Path(raw.cmes), {"drafts/catalog.txt": cme_line(at(2), 500)})
+    landing = Landing(store)
+    assert landing.ingest(raw, ["cme", "flares"]) == {}
+    assert rows_of(landing.inventory(), "source", "row_count") == [("cme", 1), ("flares", 2)]
+    assert "Skipping 2 file(s)" in caplog.text and "drafts/catalog.txt" in caplog.text
+
+
 def test_the_field_layout_is_a_parameter(spark):
     lines = frame(spark, schemas.LINES, [(1, 1, "2024 60 23 " + " ".join(map(str, range(3, 55))))])
     for layout in (WIND_LAYOUT, {**WIND_LAYOUT, "bx_gse": Field(12), "e_field": Field(54)}):
