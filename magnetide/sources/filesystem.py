@@ -1,5 +1,8 @@
 """The few file operations that Spark's readers and writers do not offer, on any Hadoop file system."""
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -36,3 +39,23 @@ class Location:
     def create_empty(self) -> None:
         """Create an empty file; it is an error if there is one."""
         self._system.create(self._path, False).close()
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self._system.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def overwrite_text(self, text: str) -> None:
+        """Replace the file's content. A reader may meanwhile see only part of it."""
+        self._write(self._path, text)
+
+    def publish_text(self, text: str) -> None:
+        """Create the file with all its content at once; it is an error if there is one."""
+        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
+        self._write(draft, text)
+        if self.exists() or not self._system.rename(draft, self._path):
+            raise FileExistsError(f"Could not create {self._path.toString()}")
+
+    def _write(self, path, text: str) -> None:
+        with closing(self._system.create(path, True)) as stream:
+            stream.write(text.encode())

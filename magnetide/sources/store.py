@@ -1,14 +1,17 @@
 """Output tables that a stopped job can never leave half-written.
 
-Every write goes to a new numbered folder, which counts only once it holds a commit marker. Nothing is
-changed in place and nothing is deleted, so readers are undisturbed by a writer, and a job may read
-the very table that it is writing. Each table has one writer at a time.
+Every write goes to a new numbered folder, which counts only once a new manifest lists it among the live
+ones. No data is changed in place and nothing is deleted, so readers are undisturbed by a writer, and a job
+may read the very table that it is writing. Each table has one writer at a time.
+
+Finding the latest manifest takes a few calls to the file system, however many writes came before it.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -24,7 +27,7 @@ _FORMAT_OPTIONS = {
     "json": {**_TIMESTAMPS, "ignoreNullFields": "false", "mode": "FAILFAST"},
     "csv": {**_TIMESTAMPS, "header": "true", "escape": '"', "mode": "FAILFAST"},
 }
-_VERSION, _MARKER = "version=", "_COMMITTED"
+_VERSION = "version="
 
 # What a version holds: the whole table, more rows, changed rows, or all changes since the last whole table.
 _WHOLE, _ADDED, _CHANGED, _ALL_CHANGES = "whole", "added", "changed", "changes"
@@ -82,6 +85,10 @@ class StoredTable:
         """The tag of the latest finished write."""
         return next((version.tag for version in reversed(self._live())), None)
 
+    def version(self) -> int:
+        """A number that rises with every finished write; 0 before the first."""
+        return self._latest_manifest()[0]
+
     def read(self, *, missing_ok: bool = False) -> DataFrame:
         """The table as of now; later writes do not affect the result."""
         live = self._live()
@@ -124,33 +131,39 @@ class StoredTable:
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer need, for a retention job to remove."""
-        live = self._live()
-        return [self._folder(old) for old in self._versions() if live and old < live[-1] and old not in live]
-
-    def _versions(self) -> list[_Version]:
-        names = Location(self.spark, self.path).folder_names()
-        return [_Version.of(name) for name in names if name.startswith(_VERSION)]
+        live, names = self._live(), Location(self.spark, self.path).folder_names()
+        versions = (_Version.of(name) for name in names if name.startswith(_VERSION))
+        return [self._folder(old) for old in versions if live and old < live[-1] and old not in live]
 
     def _live(self) -> list[_Version]:
-        live: list[_Version] = []
-        changes_covered = False
-        for version in reversed(self._versions()):
-            if changes_covered and version.kind in (_CHANGED, _ALL_CHANGES):
-                continue
-            if Location(self.spark, f"{self._folder(version)}/{_MARKER}").exists():
-                live.insert(0, version)
-                changes_covered |= version.kind == _ALL_CHANGES
-                if version.kind == _WHOLE:
-                    break
-        return live
+        return self._latest_manifest()[1]
+
+    def _latest_manifest(self) -> tuple[int, list[_Version]]:
+        """Its number and the live versions. The hint only shortens the search, so it may be stale or torn."""
+        hint = self._manifest("hint")
+        try:
+            number = int(hint.read_text()) if hint.exists() else 0
+        except (ValueError, Py4JJavaError):
+            number = 0
+        while self._manifest(number + 1).exists():
+            number += 1
+        return number, list(map(_Version.of, self._manifest(number).read_text().splitlines())) if number else []
+
+    def _manifest(self, name: int | str) -> Location:
+        return Location(self.spark, f"{self.path}/_manifests/{name}")
 
     def _commit(self, df: DataFrame, kind: str, tag: str) -> None:
-        number = max((version.number for version in self._versions()), default=0) + 1
-        folder = self._folder(_Version(number, kind, tag))
+        commits, live = self._latest_manifest()
+        version = _Version(live[-1].number + 1 if live else 1, kind, tag)
+        # A write that stopped may have left its folder behind.
+        while Location(self.spark, folder := self._folder(version)).exists():
+            version = version._replace(number=version.number + 1)
         if self._sort_by:
             df = df.sortWithinPartitions(self._sort_by)
         df.write.options(**self._options).save(folder, self.file_format, partitionBy=self._partition_by or None)
-        Location(self.spark, f"{folder}/{_MARKER}").create_empty()
+        still_live = {_WHOLE: [], _ALL_CHANGES: _split(live)[0]}.get(kind, live)
+        self._manifest(commits + 1).publish_text("\n".join(listed.folder for listed in [*still_live, version]))
+        self._manifest("hint").overwrite_text(str(commits + 1))
 
     def _load(self, versions: Sequence[_Version], extra_columns: str = "") -> DataFrame:
         schema = self.schema and f"{self.schema}{extra_columns}, version string"

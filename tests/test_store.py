@@ -7,6 +7,7 @@ import pytest
 
 from magnetide.session import JOB_ERRORS, materialize, shared_folder
 from magnetide.sources import store as store_module
+from magnetide.sources.filesystem import Location
 from tests.support import at, frame, rows_of
 
 SCHEMA = "key int, value double"
@@ -70,6 +71,29 @@ def test_upserts_and_removals_survive_merging_and_retention(spark, store, monkey
     assert not superseded & {Path(file).parent.name for file in table.read().inputFiles()}
 
 
+def test_file_system_calls_do_not_grow_with_the_number_of_earlier_writes(spark, store, monkeypatch):
+    table, rows, visited = store.table("values", SCHEMA), frame(spark, SCHEMA, [(1, 1.0)]), []
+    monkeypatch.setattr(store_module, "Location", lambda *place: visited.append(place) or Location(*place))
+    monkeypatch.delattr(Location, "folder_names")
+
+    def calls_of_a_batch() -> int:
+        visited.clear()
+        table.tag(), table.append(rows), table.read()
+        return len(visited)
+
+    _, *later = (calls_of_a_batch() for _ in range(20))
+    assert len(set(later)) == 1
+
+
+@pytest.mark.parametrize("hint", ["", "1"])
+def test_a_torn_or_stale_hint_does_no_harm(spark, store, hint):
+    table = store.table("values", SCHEMA)
+    for key in range(3):
+        table.replace(frame(spark, SCHEMA, [(key, 1.0)]))
+    Path(table.path, "_manifests", "hint").write_text(hint)
+    assert rows_of(table.read()) == [(2, 1)]
+
+
 def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
