@@ -109,18 +109,20 @@ def _nearest_outside(rows: DataFrame, columns: Sequence[str], keys: Sequence[str
     """
     block, track = [*keys, "_block"], [*keys, "slot"]
     place = F.row_number().over(Window.partitionBy(block).orderBy("_hour")) - 1 if by_position else F.col("_hour")
-    known_at = F.expr("if(value IS NULL OR isnan(value), NULL, _at)")
+
+    def ends_of(name: str) -> str:
+        known_at = f"if({name} IS NULL OR isnan({name}), NULL, _at)"
+        return (
+            f"struct(count(*) AS rows, min({known_at}) AS first_at, double(min_by({name}, {known_at})) AS first_value,"
+            f" max({known_at}) AS last_at, double(max_by({name}, {known_at})) AS last_value)"
+        )
+
     ends = (
         rows.withColumn("_at", place)
-        .select(*block, "_at", F.posexplode(F.array(*columns)).alias("slot", "value"))
-        .groupBy(*block, "slot")
-        .agg(
-            F.count("*").alias("rows"),
-            F.min(known_at).alias("first_at"),
-            F.min_by("value", known_at).alias("first_value"),
-            F.max(known_at).alias("last_at"),
-            F.max_by("value", known_at).alias("last_value"),
-        )
+        .groupBy(*block)
+        .agg(F.expr(f"array({', '.join(ends_of(quoted(name)) for name in columns)}) AS ends"))
+        .select(*block, F.posexplode("ends").alias("slot", "end"))
+        .select(*block, "slot", "end.*")
     )
     earlier, later = rows_before(track, "_block"), rows_before(track, F.desc("_block"))
     origin = F.col("origin")

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from magnetide.functions.time import hour_start
+from magnetide.functions.time import hour_number, hour_start
 from magnetide.operators.blocks import BLOCK_HOURS, by_block
+from magnetide.operators.rows import spread
 
 
 def regularize(
@@ -28,6 +29,16 @@ def regularize(
     )
 
 
+def all_hours(
+    df: DataFrame, *, keys: Sequence[str] = (), ts: str = "datetime", block_hours: int = BLOCK_HOURS
+) -> DataFrame:
+    """The keys and times of every hour from a series' first to its last. Only one row per block is shuffled."""
+    spans = df.groupBy(*keys).agg(hour_number(F.min(ts)).alias("_first"), hour_number(F.max(ts)).alias("_last"))
+    blocks = spans.selectExpr("*", f"explode(sequence(_first, _last, {block_hours})) AS _from")
+    hour = F.expr(f"explode(sequence(_from, least(_from + {block_hours - 1}, _last))) AS _hour")
+    return spread(blocks, *keys, "_from").select(*keys, hour).select(*keys, hour_start("_hour").alias(ts))
+
+
 def absent_runs(
     df: DataFrame, *, keys: Sequence[str] = (), ts: str = "datetime", block_hours: int = BLOCK_HOURS
 ) -> DataFrame:
@@ -43,12 +54,12 @@ def absent_runs(
 
 
 def _with_next_hour(df: DataFrame, keys: Sequence[str], ts: str, block_hours: int) -> DataFrame:
-    """Add ``_next_hour``. It is found within blocks, and then among the first and last rows of a series' blocks."""
+    """Add ``_next_hour``. It is found within blocks, and only each block's first and last row move again."""
     in_block = Window.partitionBy(*keys, "_block").orderBy("_hour")
     previous, following = F.lag("_hour").over(in_block), F.lead("_hour").over(in_block)
-    unless_at_edge = F.when(previous.isNotNull() & following.isNotNull(), F.col("_block"))
-    return (
-        by_block(df, keys, ts, block_hours)
-        .withColumns({"_next_hour": following, "_block": unless_at_edge})
-        .withColumn("_next_hour", F.coalesce("_next_hour", following))
+    rows = by_block(df, keys, ts, block_hours).withColumns(
+        {"_next_hour": following, "_at_edge": previous.isNull() | following.isNull()}
     )
+    next_edge = F.lead("_hour").over(Window.partitionBy(*keys).orderBy("_hour"))
+    edges = rows.where("_at_edge").withColumn("_next_hour", F.coalesce("_next_hour", next_edge))
+    return rows.where("NOT _at_edge").union(edges)

@@ -13,7 +13,6 @@ from magnetide.functions.columns import rows_before
 from magnetide.session import local_frame, materialize, run_together
 
 MIN_BUCKET_ROWS = 500
-MAX_BUCKET_ROWS = 2_000_000
 _SAMPLED_PER_BUCKET = 100
 
 # A search counts rows in 2 ** 12 ranges of values at a time, until the row it wants is among the first thousand.
@@ -48,14 +47,15 @@ class ValueBuckets:
     depends on where they fall. Once found they are fixed, so every use sees the same buckets.
 
     Args:
-        count: How many to make; by default two for each shuffle partition, within the limits on their size.
+        count: How many to make; by default two for each shuffle partition, or fewer for a small table. The sample
+            has a fixed number of values for each, so nothing that is gathered grows with the table.
     """
 
     def __init__(self, df: DataFrame, column: str, count: int | None = None):
         rows = max(df.count(), 1)
         if count is None:
-            even_share = rows / (2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-            count = math.ceil(rows / min(max(even_share, MIN_BUCKET_ROWS), MAX_BUCKET_ROWS))
+            partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            count = min(2 * partitions, math.ceil(rows / MIN_BUCKET_ROWS))
         for_edges = df.sample(min(1.0, count * _SAMPLED_PER_BUCKET / rows), seed=0)
         edges = for_edges.approxQuantile(column, [step / count for step in range(count)], 0.25 / count)
         self._splits = sorted({float("-inf"), 0.0, *edges, float("inf")})

@@ -21,7 +21,7 @@ from magnetide.domain import (
 from magnetide.functions.solar import decode_scaled
 from magnetide.functions.time import calendar_parts, floor_hour
 from magnetide.operators.fills import Fill, fill_series, forward_fill
-from magnetide.operators.grid import regularize
+from magnetide.operators.grid import all_hours
 from magnetide.operators.rows import latest, mask_above
 from magnetide.operators.windows import Frame, rolling
 
@@ -85,7 +85,7 @@ def clean_series(readings: DataFrame) -> DataFrame:
 
 def series_hours(wind: DataFrame) -> DataFrame:
     """The keys of ``clean_series`` alone: every hour from each series' first to its last."""
-    return regularize(wind.select(*SERIES_HOUR).distinct(), keys=SERIES)
+    return all_hours(wind, keys=SERIES)
 
 
 def last_known_values(readings: DataFrame) -> DataFrame:
