@@ -90,6 +90,10 @@ class Landing:
         """All three tables, for building the master table."""
         return TypedSources(self.wind(), self.cmes(), self.flares())
 
+    def versions(self) -> str:
+        """A text that changes whenever anything is landed."""
+        return "".join(f"-{table.version()}" for table in self.tables.values())
+
     def quarantine(self) -> DataFrame:
         """The rejected wind and CME lines, with their reasons."""
         return union_all(rejected_rows(self.tables[source].read(missing_ok=True), source) for source in ("wind", "cme"))

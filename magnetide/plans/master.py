@@ -1,6 +1,6 @@
 """The master table: one row of features and storm labels per series and hour."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,10 +20,11 @@ from magnetide.domain import (
     SERIES_HOUR,
     TARGETS,
 )
+from magnetide.functions.columns import quoted
 from magnetide.functions.time import calendar_parts, shift_hours
 from magnetide.operators.fills import forward_fill
-from magnetide.operators.rows import fill_constant, latest
-from magnetide.operators.windows import rolling, trailing
+from magnetide.operators.rows import fill_constant
+from magnetide.operators.windows import Held, rolling, trailing
 from magnetide.plans.catalogs import cmes_by_hour, flares_by_hour, hourly_events, hours_to_arrival, next_arrivals
 from magnetide.plans.readings import archive_readings, clean_series, storm_labels
 from magnetide.session import materialize
@@ -61,11 +62,15 @@ def build_master(readings: DataFrame, cmes: DataFrame, flares: DataFrame) -> Dat
     features look slightly ahead, since interpolation uses later readings and the row for 10:00 counts
     events up to 10:59; ``causal_features`` does neither.
     """
+    return fuse(readings, [cmes_by_hour(cmes), flares_by_hour(flares), next_arrivals(cmes)])
+
+
+def fuse(readings: DataFrame, events: Sequence[DataFrame | Held]) -> DataFrame:
+    """``build_master`` for events that are rolled up by hour, with either the countdown or the next arrivals."""
     # The windows copy every column several times, so those that they do not read pass through as one.
     series = clean_series(readings).select(*SERIES_HOUR, "kp", F.struct(*CALENDAR, *MEASUREMENTS).alias("wind"))
-    events = [cmes_by_hour(cmes), flares_by_hour(flares), next_arrivals(cmes)]
     fused = rolling(series, _ROLLING_FRAMES | storm_labels(), attach=events, complete=True, keys=SERIES)
-    flat = fused.select("*", "wind.*", hours_to_arrival().alias(COUNTDOWN))
+    flat = fused.select("*", "wind.*", *([] if COUNTDOWN in fused.columns else [hours_to_arrival().alias(COUNTDOWN)]))
     return _with_defaults(flat, [*FEATURES, "kp", *TARGETS.values()]).to(StructType.fromDDL(schemas.MASTER))
 
 
@@ -98,13 +103,18 @@ def master_table(store: Store, file_format: str = "parquet") -> StoredTable:
 def write_master(sources: TypedSources, store: Store, file_format: str = "parquet") -> DataFrame:
     """Build the master table, replace the stored one and return it as stored. CSV is in time order."""
     master, table = sources.master(), master_table(store, file_format)
-    table.replace(master.orderBy("datetime", "series_id") if file_format == "csv" else master)
+    if file_format == "csv":
+        # A sort first samples its input, which would run the windows twice.
+        master = materialize(master, "master").orderBy("datetime", "series_id")
+    table.replace(master)
     return table.read()
 
 
-def latest_features(master: DataFrame) -> DataFrame:
+def latest_features(master: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Each series' newest row of a stored master table, as the features that the model scores."""
-    return latest(master.select(*SERIES_HOUR, *FEATURES), keys=SERIES)
+    # Column by column this is a hash aggregation. The maximum of whole rows would sort all of them.
+    newest = (F.max_by(quoted(name), "datetime").alias(name) for name in features)
+    return master.groupBy(*SERIES).agg(F.max("datetime").alias("datetime"), *newest)
 
 
 def build_latest_features(readings: DataFrame, cmes: DataFrame, flares: DataFrame) -> DataFrame:

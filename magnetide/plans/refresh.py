@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from magnetide.domain import HORIZONS, LONGEST_WINDOW_HOURS, READINGS, SERIES_HOUR
 from magnetide.functions.time import shift_hours
-from magnetide.plans.master import build_master, master_table
+from magnetide.plans.catalogs import hourly_events
+from magnetide.plans.ingest import Landing
+from magnetide.plans.master import build_master, fuse, master_table
+from magnetide.plans.readings import archive_readings
 from magnetide.session import materialize
 from magnetide.sources import schemas
 from magnetide.sources.store import Store
@@ -30,9 +33,15 @@ class StoredReadings:
         return self.table.read().drop("archived")
 
     def start(self, archive: DataFrame) -> None:
-        """Replace the table with the archive's hourly readings."""
+        """Replace the archive's part of the table with these hourly readings. What the feed gave stays."""
         bits = " + ".join(f"if({name} IS NULL, 0, {1 << bit})" for bit, name in enumerate(READINGS))
-        self.table.replace(archive.selectExpr("*", "'archive' AS source", f"{bits} AS archived"))
+        rows = archive.selectExpr("*", "'archive' AS source", f"{bits} AS archived")
+        if self.table.exists():
+            fed = (f"if(archived & {1 << bit} = 0, {name}, NULL) AS {name}" for bit, name in enumerate(READINGS))
+            rows = materialize(rows, "archive-readings")
+            feed = self.table.read().where("source != 'archive'").selectExpr(*_KEY, *fed)
+            rows = _with_changes(rows, _changes(rows, feed))
+        self.table.replace(rows)
 
     def merge(self, feed: DataFrame) -> None:
         """Insert the feed's new hours, and fill what the archive lacks in the others."""
@@ -40,30 +49,27 @@ class StoredReadings:
 
     def changes(self, feed: DataFrame) -> DataFrame:
         """The rows that merging the feed's hourly readings would add or alter."""
-        merged = {
-            name: f"if(stored.archived & {1 << bit} != 0, stored.{name}, feed.{name})"
-            for bit, name in enumerate(READINGS)
-        }
-        merged["source"] = "if(stored.source IN ('archive', 'both'), 'both', 'feed')"
-        return (
-            feed.alias("feed")
-            .join(self.table.read().alias("stored"), _KEY, "left")
-            .where(" OR ".join(f"{value} IS DISTINCT FROM stored.{name}" for name, value in merged.items()))
-            .selectExpr(*_KEY, *(f"{value} AS {name}" for name, value in merged.items()), "archived")
-            .fillna(0, "archived")
-        )
-
-
-def start_master(store: Store, archive: DataFrame, cmes: DataFrame, flares: DataFrame) -> None:
-    """Store the archive's hourly readings, and the master table built from them."""
-    readings = StoredReadings(store)
-    readings.start(archive)
-    master_table(store).replace(build_master(readings.read().drop("source"), cmes, flares), _FROM_READINGS)
+        return _changes(self.table.read(), feed)
+
+
+def refresh_from_landing(store: Store, feed: DataFrame) -> None:
+    """Bring the master table up to date with the landed sources and the feed.
+
+    The table remembers the versions of the landed tables that it was built from. If any has changed since, the table
+    is built anew before the feed is merged.
+    """
+    landing = Landing(store)
+    versions, sources = landing.versions(), landing.typed_sources()
+    if master_table(store).tag() != _FROM_READINGS + versions:
+        start_master(store, archive_readings(sources.wind), sources.cmes, sources.flares, versions)
+    refresh_master(store, feed, sources.cmes, sources.flares)
 
 
-def is_started(store: Store) -> bool:
-    """Whether the master table was built from the stored readings, and has not been replaced since."""
-    return master_table(store).tag() == _FROM_READINGS
+def start_master(store: Store, archive: DataFrame, cmes: DataFrame, flares: DataFrame, versions: str = "") -> None:
+    """Store the archive's hourly readings, and the master table built from them, marked with these ``versions``."""
+    readings = StoredReadings(store)
+    readings.start(archive)
+    master_table(store).replace(build_master(readings.read().drop("source"), cmes, flares), _FROM_READINGS + versions)
 
 
 def refresh_master(store: Store, feed: DataFrame, cmes: DataFrame, flares: DataFrame) -> None:
@@ -72,23 +78,48 @@ def refresh_master(store: Store, feed: DataFrame, cmes: DataFrame, flares: DataF
     Only the tail of each series that the changes can reach is rebuilt and written. The readings are
     committed last, so a run that stops finds the same changes again.
     """
-    if not is_started(store):
-        raise ValueError("Only a master table written by start_master can be refreshed.")
     readings, master = StoredReadings(store), master_table(store)
+    if not (tag := master.tag() or "").startswith(_FROM_READINGS):
+        raise ValueError("Only a master table written by start_master can be refreshed.")
     changes = materialize(readings.changes(feed), "changed-readings")
     if changes.isEmpty():
         return
-    current = changes.unionByName(readings.table.read().join(changes, _KEY, "left_anti")).select(*_KEY, *READINGS)
-    reach = materialize(_reach_of(changes, readings.read()), "refresh-reach")
+    current = _with_changes(readings.table.read(), changes).select(*_KEY, *READINGS)
+    master.upsert(rebuilt_tails(changes, current, hourly_events(cmes, flares), unchanged=readings.read()), tag)
+    readings.table.upsert(changes)
+
+
+def rebuilt_tails(
+    changed: DataFrame, readings: DataFrame, events: DataFrame, unchanged: DataFrame | None = None
+) -> DataFrame:
+    """The master rows that can differ after the ``changed`` hours have got other readings or events.
+
+    Args:
+        events: Rolled up by hour, so that a series with dense catalogs is no hot key.
+        unchanged: Readings that are cheaper to read, and equal to ``readings`` before each series' first change.
+    """
+    reach = materialize(_reach_of(changed, readings if unchanged is None else unchanged), "refresh-reach")
 
     def from_hour(rows: DataFrame, first: str) -> DataFrame:
         return rows.join(reach, "series_id").where(f"{first} IS NULL OR datetime >= {first}").select(*rows.columns)
 
-    # A CME can be in flight for any length of time, so none of a changed series is left out.
-    launches = cmes.join(reach, "series_id", "left_semi")
-    rebuilt = build_master(from_hour(current, "read_from"), launches, from_hour(flares, "read_from"))
-    master.upsert(from_hour(rebuilt, "write_from"), _FROM_READINGS)
-    readings.table.upsert(changes)
+    return from_hour(fuse(from_hour(readings, "read_from"), [from_hour(events, "read_from")]), "write_from")
+
+
+def _changes(stored: DataFrame, feed: DataFrame) -> DataFrame:
+    merged = {name: f"if(archived & {1 << bit} != 0, stored.{name}, feed.{name})" for bit, name in enumerate(READINGS)}
+    merged["source"] = "if(stored.source IN ('archive', 'both'), 'both', 'feed')"
+    return (
+        feed.alias("feed")
+        .join(stored.alias("stored"), _KEY, "left")
+        .where(" OR ".join(f"{value} IS DISTINCT FROM stored.{name}" for name, value in merged.items()))
+        .selectExpr(*_KEY, *(f"{value} AS {name}" for name, value in merged.items()), "archived")
+        .fillna(0, "archived")
+    )
+
+
+def _with_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    return changes.unionByName(stored.join(changes, _KEY, "left_anti"))
 
 
 def _reach_of(changes: DataFrame, stored: DataFrame) -> DataFrame:

@@ -39,6 +39,7 @@ ARCHIVED_FLARES = (
 )
 
 HOURLY_CMES = "cme_speed double, cme_halo bigint, cme_count bigint"
+HOURLY_EVENTS = f"{SERIES_HOUR}, {HOURLY_CMES}, flare_energy double, flare_count bigint, {domain.COUNTDOWN} double"
 ROLLING_FLARES = "flare_energy_sum_6h double, flare_energy_sum_12h double, flare_count_12h bigint"
 MASTER = (
     f"{SERIES_HOUR}, year int, doy int, hour int, {MEASURED}, kp double, {HOURLY_CMES},"
@@ -49,3 +50,6 @@ FEATURES = ", ".join(column for column in MASTER.split(", ") if column.split()[0
 
 PROBABILITIES = "kp_probability_1h double, kp_probability_3h double, kp_probability_6h double"
 FORECASTS = f"series_id bigint, as_of timestamp, {PROBABILITIES}, status string"
+FORECAST_RECORDS = (
+    f"series_id bigint, as_of timestamp, {PROBABILITIES}, risk_level string, prediction_horizon string, status string"
+)

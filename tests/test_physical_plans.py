@@ -5,7 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from magnetide.plans.master import TypedSources
+from magnetide.operators import grid
+from magnetide.plans.master import TypedSources, latest_features, master_table, write_master
 from magnetide.queries.catalog import all_queries
 from magnetide.sources import schemas
 from magnetide.sources.raw import RawSources
@@ -49,6 +50,7 @@ def test_the_master_table_parses_the_archive_once(spark, awkward_dir):
 
 @pytest.mark.parametrize("name", ["series_gaps", "cme_hourly", "flare_hourly", "interpolate_on_grid", "tune_threshold"])
 def test_rows_and_their_block_summaries_come_from_one_scan(spark, awkward_dir, name):
+    """Ranking scores also counts and samples them beforehand, in two narrow scans that this plan does not show."""
     assert plan_of(QUERIES[name](spark, awkward_dir), run=True).count("FileScan") == 1
 
 
@@ -58,6 +60,44 @@ def test_repeats_are_aggregated_before_the_first_shuffle(spark, awkward_dir, nam
     assert "partial_" in before_first_shuffle
 
 
+def shuffles_of(df) -> list[int]:
+    """Run a query, and give the rows that each of its shuffles wrote."""
+
+    def written(node) -> list[int]:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            return written(node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan())
+        own = [node.metrics().apply("shuffleRecordsWritten").value()] if name == "Exchange" else []
+        return own + [rows for n in range(node.children().size()) for rows in written(node.children().apply(n))]
+
+    df.toArrow()
+    return sorted(written(df._jdf.queryExecution().executedPlan()))
+
+
+def test_flare_text_is_never_shuffled_and_other_names_are_left_at_the_scan(spark, awkward_dir):
+    plan = plan_of(TypedSources.parse(RawSources.in_folder(spark, awkward_dir)).flares)
+    assert "Exchange" not in plan and "StringStartsWith(file_name,flares_)" in plan
+
+
+def test_a_grid_shuffles_its_rows_once_and_bare_hours_not_at_all(spark):
+    hours = spark.range(0, 40_000, 2, 2).selectExpr("id % 1 AS series_id", "timestamp_seconds(3600 * id) AS datetime")
+    assert shuffles_of(grid.regularize(hours, keys=["series_id"])) == [20, 20_000]
+    assert shuffles_of(grid.all_hours(hours, keys=["series_id"])) == [2, 10]
+
+
+def test_an_export_computes_each_master_row_once(spark, awkward_dir, store, monkeypatch):
+    sources, computed = TypedSources.parse(RawSources.in_folder(spark, awkward_dir)), spark.sparkContext.accumulator(0)
+    master = sources.master()
+    counted = master.mapInArrow(lambda batches: (computed.add(len(rows)) or rows for rows in batches), master.schema)
+    monkeypatch.setattr(TypedSources, "master", lambda _: counted)
+    assert write_master(sources, store, "csv").count() == computed.value
+
+
+def test_the_newest_rows_are_found_without_a_sort(spark, store):
+    master_table(store).replace(frame(spark, schemas.MASTER, []))
+    assert "Sort" not in plan_of(latest_features(master_table(store).read()))
+
+
 def test_filters_and_columns_reach_the_scan(spark, awkward_dir):
     scan = plan_of(QUERIES["horizon_labels"](spark, awkward_dir)).split("FileScan")[1]
     assert "GreaterThanOrEqual(observed_at" in scan and "kp_code" in scan and "b_mag" not in scan
