@@ -10,12 +10,12 @@ from pyspark.sql import SparkSession
 from magnetide.domain import FIRST_TIME, LAST_TIME, SERIES_HOUR
 from magnetide.models.ensemble import DEFAULT_SETTINGS, BoostingSettings
 from magnetide.models.registry import load_model
-from magnetide.plans import experiments, quality, refresh, serving, training
+from magnetide.plans import experiments, promotion, quality, recalibration, refresh, serving, training
 from magnetide.plans.chain import ForecastChain
 from magnetide.plans.flare_archive import FlareArchive
 from magnetide.plans.ingest import SOURCES, Landing
 from magnetide.plans.master import master_table, write_master
-from magnetide.plans.readings import archive_readings, last_lines
+from magnetide.plans.readings import last_lines
 from magnetide.queries.catalog import all_queries
 from magnetide.queries.inputs import Inputs
 from magnetide.session import get_session
@@ -23,6 +23,7 @@ from magnetide.sources.raw import RawSources
 from magnetide.sources.store import Store
 from magnetide.streaming import catalogs, forecasts, live, wind
 from magnetide.streaming.jobs import StreamJob
+from magnetide.streaming.master import master_stream
 
 log = logging.getLogger(__name__)
 
@@ -49,6 +50,9 @@ STREAMS: dict[str, Callable[[Inputs, Store], StreamJob]] = {
         inputs.stream("forecast_log"), inputs.table("grid_sites"), store
     ),
     "live": lambda inputs, store: live.live_forecast(inputs.stream("wind_feed"), inputs.cmes(), inputs.flares(), store),
+    "master": lambda inputs, store: master_stream(
+        inputs.stream("wind_lines"), inputs.stream("cme_lines"), inputs.stream("flare_files"), store
+    ),
 }
 
 
@@ -59,7 +63,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("magnetide").setLevel(logging.INFO)
     try:
         return args.command(SparkSession.getActiveSession() or get_session(), args) or 0
-    except FileNotFoundError as error:
+    except (FileNotFoundError, ValueError) as error:
         log.error("%s", error)
         return 1
 
@@ -91,21 +95,34 @@ def _master(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    """bring the master table up to date with the feed"""
+    """bring the master table up to date with the landed tables and the feed"""
     store = Store(spark, args.store)
-    sources = Landing(store).typed_sources()
-    if not refresh.is_started(store):
-        refresh.start_master(store, archive_readings(sources.wind), sources.cmes, sources.flares)
-    refresh.refresh_master(store, Inputs(spark, args.input).feed_readings(), sources.cmes, sources.flares)
+    refresh.refresh_from_landing(store, Inputs(spark, args.input).feed_readings())
     log.info("The master table has %d rows.", master_table(store).read().count())
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """train, save and evaluate the classifier"""
-    training.train_and_evaluate(Store(spark, args.store), _settings(args))
+    if args.csv:
+        training.train_from_csv(Store(spark, args.store), args.csv, _settings(args))
+    else:
+        training.train_and_evaluate(Store(spark, args.store), _settings(args))
     _reports(spark, args)
 
 
+def _promote(spark: SparkSession, args: argparse.Namespace) -> None:
+    """retrain after a refresh, and replace the saved model if the new one is better"""
+    store = Store(spark, args.store)
+    promotion.retrain_and_promote(store)
+    store.report("promotion").read().show()
+
+
+def _recalibrate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """learn what the logged probabilities meant, and store the later forecasts as corrected"""
+    inputs, store = Inputs(spark, args.input), Store(spark, args.store)
+    recalibration.recalibrate_forecasts(store, inputs.current_forecasts(), inputs.feed_readings(["kp"])).show(args.rows)
+
+
 def _experiment(spark: SparkSession, args: argparse.Namespace) -> None:
     """train and compare variations of the classifier"""
     EXPERIMENTS[args.name](Store(spark, args.store), settings=_settings(args)).show(args.rows)
@@ -126,13 +143,9 @@ def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
-    """publish each series' newest forecast as JSON"""
-    store = Store(spark, args.store)
-    if args.input:
-        monitors = Inputs(spark, args.input).table("monitors")
-    else:
-        monitors = master_table(store).read().select("series_id").distinct()
-    serving.publish_latest_forecast(store, monitors).show(args.rows)
+    """publish each series' newest forecast, with its risk level and status, as JSON"""
+    monitors = Inputs(spark, args.input).table("monitors") if args.input else None
+    serving.publish_forecast_records(Store(spark, args.store), monitors, args.csv).show(args.rows)
 
 
 def _explain(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -176,7 +189,8 @@ def _settings(args: argparse.Namespace) -> BoostingSettings:
 
 
 def _parser() -> argparse.ArgumentParser:
-    inputs, raw, store, model = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    inputs, raw, store, model, csv = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    csv.add_argument("--csv", metavar="PATH", help="a master CSV file or folder to use instead of the stored table")
     inputs.add_argument("--input", required=True, help="folder of input tables or landed files")
     store.add_argument("--store", required=True, help="folder of tables, models and reports")
     for name, source in RAW_PATHS.items():
@@ -204,11 +218,13 @@ def _parser() -> argparse.ArgumentParser:
     archive.add_argument("--last-year", type=int, default=LAST_TIME.year)
     add(_master, store).add_argument("--format", choices=["parquet", "csv"], default="parquet")
     add(_refresh, inputs, store)
-    add(_train, store, model)
+    add(_train, store, model, csv)
+    add(_promote, store)
+    add(_recalibrate, inputs, store)
     add(_experiment, store, model).add_argument("name", choices=EXPERIMENTS)
     add(_reports, store)
     add(_superseded, store)
-    add(_forecast, store).add_argument("--input", help="folder with the register; else all series of the master table")
+    add(_forecast, store, csv).add_argument("--input", help="folder with a register of further series to publish")
     add(_explain, store)
     stream = add(_stream, inputs, store)
     stream.add_argument("name", choices=STREAMS)

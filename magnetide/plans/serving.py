@@ -1,20 +1,23 @@
 """Applying the saved classifier: to every hour, to each series' newest hour, and with reasons."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from magnetide.domain import LABEL, SERIES_HOUR
-from magnetide.functions.risk import risk_level
+from magnetide.domain import FORECAST_HORIZON, LABEL, SERIES_HOUR
+from magnetide.functions.risk import probability_column, risk_level
 from magnetide.models import explain
 from magnetide.models.ensemble import TreeModel
 from magnetide.models.registry import load_model
 from magnetide.plans.master import latest_features, master_table
 from magnetide.plans.metrics import classify
 from magnetide.plans.publishing import with_fallback
-from magnetide.session import JOB_ERRORS, local_frame
+from magnetide.session import JOB_ERRORS, local_frame, materialize
 from magnetide.sources import schemas
+from magnetide.sources.master_csv import feature_names, read_master_csv
+from magnetide.sources.raw import LONE_SERIES
 from magnetide.sources.store import Store, StoredTable
 
 log = logging.getLogger(__name__)
@@ -31,7 +34,7 @@ def score_master(store: Store, split: DataFrame) -> DataFrame:
 
 def score_newest(master: DataFrame, model: TreeModel) -> DataFrame:
     """Each series' newest hour as ``as_of``, with its storm probability."""
-    return model.score(latest_features(master)).selectExpr("series_id", "datetime AS as_of", "prob")
+    return _scored(latest_features(master, model.features), model)
 
 
 def forecast_table(store: Store) -> StoredTable:
@@ -43,15 +46,36 @@ def publish_latest_forecast(store: Store, monitors: DataFrame) -> DataFrame:
     """Publish a forecast for every registered series.
 
     Consumers must always get an answer. If the model or the master table cannot be read, the error is
-    logged and every series gets the defaults, marked ``mocked``.
+    logged and every series gets the defaults, marked ``mocked``. A failure to score or to write is an
+    error, and leaves the earlier forecasts in place.
     """
     table = forecast_table(store)
-    try:
-        table.replace(with_fallback(monitors, score_newest(master_table(store).read(), load_model(store))))
-    except (*JOB_ERRORS, ValueError) as error:
-        log.error("No live forecast is possible, so defaults are published: %s", error)
-        nothing = local_frame(store.spark, [], "series_id bigint, as_of timestamp, prob double")
-        table.replace(with_fallback(monitors, nothing))
+    table.replace(with_fallback(monitors, _live_scores(store, master_table(store).read)))
+    return table.read()
+
+
+def record_table(store: Store) -> StoredTable:
+    """The published forecasts with their risk levels, as JSON records."""
+    return store.table("forecast_records", schemas.FORECAST_RECORDS, file_format="json")
+
+
+def publish_forecast_records(store: Store, monitors: DataFrame | None = None, csv: str | None = None) -> DataFrame:
+    """Like ``publish_latest_forecast``, with a risk level, and for the master table's series as well as the registered.
+
+    With ``csv`` the master table is that file or folder. If no series is known at all, the lone one is published.
+    """
+
+    def master() -> DataFrame:
+        return read_master_csv(store.spark, csv) if csv else master_table(store).read()
+
+    scores = _live_scores(store, master)
+    series = scores.select("series_id")
+    series = series if monitors is None else series.union(monitors.select("series_id")).distinct()
+    if monitors is None and series.isEmpty():
+        series = local_frame(store.spark, [{"series_id": LONE_SERIES}], "series_id bigint")
+    level, horizon = risk_level(probability_column(FORECAST_HORIZON)), F.lit(f"{FORECAST_HORIZON} hours")
+    table = record_table(store)
+    table.replace(with_fallback(series, scores).withColumns({"risk_level": level, "prediction_horizon": horizon}))
     return table.read()
 
 
@@ -62,7 +86,7 @@ def explain_newest(master: DataFrame, model: TreeModel) -> DataFrame:
     ``baseline_log_odds`` add up to the log-odds of ``prob``. ``influence_rank`` is 1 for the feature
     that moves it most, and ``direction`` says whether it ``raises`` or ``lowers`` it or is ``neutral``.
     """
-    newest = latest_features(master)
+    newest = latest_features(master, model.features)
     explained = newest.select(
         "series_id",
         F.col("datetime").alias("as_of"),
@@ -82,3 +106,19 @@ def explain_newest(master: DataFrame, model: TreeModel) -> DataFrame:
         F.lit(explain.baseline(model)).alias("baseline_log_odds"),
         F.inline(F.arrays_zip("feature", "feature_value", "contribution")),
     ).withColumns({"influence_rank": F.row_number().over(by_influence), "direction": direction})
+
+
+def _scored(newest: DataFrame, model: TreeModel) -> DataFrame:
+    return model.score(newest).selectExpr("series_id", "datetime AS as_of", "prob")
+
+
+def _live_scores(store: Store, read_master: Callable[[], DataFrame]) -> DataFrame:
+    """The series that can be read, with ``as_of`` and ``prob`` if they can be scored. Scoring itself runs later."""
+    newest = local_frame(store.spark, [], "series_id bigint")
+    try:
+        master = read_master()
+        newest = materialize(latest_features(master, feature_names(master)), "newest")
+        return _scored(newest, load_model(store))
+    except (*JOB_ERRORS, ValueError) as error:
+        log.error("No live forecast is possible, so defaults are published: %s", error)
+        return newest.selectExpr("series_id", "timestamp(NULL) AS as_of", "double(NULL) AS prob")

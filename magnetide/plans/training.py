@@ -14,8 +14,9 @@ from magnetide.models.registry import save_model
 from magnetide.plans import metrics
 from magnetide.plans.datasets import Timeline, dataset_summary
 from magnetide.plans.master import master_table
-from magnetide.session import local_frame
+from magnetide.session import local_frame, materialize
 from magnetide.sources import schemas
+from magnetide.sources.master_csv import feature_names, read_master_csv
 from magnetide.sources.store import Store, StoredTable
 
 log = logging.getLogger(__name__)
@@ -41,10 +42,14 @@ def split_spec(
 
 
 def train_classifier(
-    store: Store, split: DataFrame, settings: BoostingSettings = DEFAULT_SETTINGS, label: str = LABEL
+    store: Store,
+    split: DataFrame,
+    settings: BoostingSettings = DEFAULT_SETTINGS,
+    label: str = LABEL,
+    features: Sequence[str] = FEATURES,
 ) -> TreeModel:
     """Fit the classifier, keep it as of its best round on the test rows, and replace the saved one."""
-    (model,) = fit_boosted_trees(split, [split_spec(settings, label=label)], row_key=SERIES_HOUR)
+    (model,) = fit_boosted_trees(split, [split_spec(settings, features=features, label=label)], row_key=SERIES_HOUR)
     log.info("Kept %d of %d boosting rounds.", model.best_round, len(model.losses))
     save_model(model, store)
     return model
@@ -80,6 +85,20 @@ def train_and_evaluate(store: Store, settings: BoostingSettings = DEFAULT_SETTIN
     return evaluate(store, split, train_classifier(store, split, settings, label), label)
 
 
+def train_from_csv(store: Store, path: str, settings: BoostingSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Like ``train_and_evaluate``, from a master CSV alone and with all the features that it holds.
+
+    Returns every row, scored, with its ``split`` and the model's ``feature_count``.
+    """
+    # The text is parsed once, since splitting, training and scoring each read the table.
+    master = materialize(read_master_csv(store.spark, path, required=(LABEL,)), "master")
+    split, features = Timeline(master).split(), feature_names(master)
+    model = train_classifier(store, split, settings, features=features)
+    evaluate(store, split, model)
+    described = "split", f"{LABEL} AS label", f"{len(features)} AS feature_count"
+    return metrics.classify(model.score(split).selectExpr(*SERIES_HOUR, *described, "prob"))
+
+
 def loss_curve(spark: SparkSession, model: TreeModel) -> DataFrame:
     """The weighted mean log losses after each round that was run, and which round was kept."""
     rounds = (

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from magnetide.plans import publishing, verification
+from magnetide.plans import hindsight, publishing, recalibration, verification
 from magnetide.queries.inputs import Inputs
+from magnetide.sources.store import Store
 
 
 def forecast_risk_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,3 +47,15 @@ def storm_warning_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     issued = publishing.usable_forecasts(inputs.table("forecast_log"))
     return verification.warning_lead(issued, inputs.feed_readings(["kp"]))
+
+
+def recalibrate_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from verified forecasts what their probabilities meant, and publish the latest fifth as corrected."""
+    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    return recalibration.recalibrate_forecasts(store, inputs.current_forecasts(), inputs.feed_readings(["kp"]))
+
+
+def forecast_inputs_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which reading and flares had arrived when each forecast was issued, and what came only afterwards."""
+    tables = map(Inputs(spark, data_dir).table, ("forecast_log", "wind_feed", "solar_events"))
+    return hindsight.forecast_inputs_as_known(*tables)

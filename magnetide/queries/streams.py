@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from magnetide.queries.inputs import Inputs
 from magnetide.sources.store import Store
-from magnetide.streaming import catalogs, forecasts, live, wind
+from magnetide.streaming import catalogs, forecasts, live, master, wind
 
 
 def stream_wind_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +54,9 @@ def stream_live_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     store = inputs.store_with_model()
     return live.live_forecast(inputs.stream("wind_feed"), inputs.cmes(), inputs.flares(), store).catch_up()
+
+
+def stream_master_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the master table equal to a full rebuild while archive lines, CME lines and flare files keep landing."""
+    streams = map(Inputs(spark, data_dir).stream, ("wind_lines", "cme_lines", "flare_files"))
+    return master.master_stream(*streams, Store.scratch(spark)).catch_up()

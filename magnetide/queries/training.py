@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from magnetide.domain import FEATURES
 from magnetide.models.linear import logistic_coefficients
 from magnetide.models.registry import load_model
-from magnetide.plans import datasets, experiments, serving, training
+from magnetide.plans import datasets, experiments, promotion, refresh, serving, training
 from magnetide.plans.chain import ForecastChain
 from magnetide.plans.master import master_table
 from magnetide.queries.inputs import Inputs
@@ -87,3 +87,13 @@ def source_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every series a model of its own, and score its latest fifth with it."""
     return experiments.train_per_series(Inputs(spark, data_dir).store_with_master())
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain once the feed is merged, and replace the model in service only if the new one is better on new hours."""
+    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    cmes, flares = store.keep("cmes", inputs.cmes()), store.keep("flares", inputs.flares())
+    refresh.start_master(store, inputs.archive_readings(), cmes, flares)
+    training.train_classifier(store, training.stored_timeline(store).split())
+    refresh.refresh_master(store, inputs.feed_readings(), cmes, flares)
+    return promotion.retrain_and_promote(store)

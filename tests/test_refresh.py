@@ -1,7 +1,9 @@
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
+from magnetide.cli import main
 from magnetide.domain import READINGS
 from magnetide.plans import refresh
 from magnetide.plans.master import build_master, master_table
@@ -43,6 +45,19 @@ def test_a_refresh_equals_a_full_rebuild(spark, sample_dir):
     assert_same_table(refresh_master_table(spark, sample_dir), full_rebuild(sample_dir))
 
 
+def test_a_refresh_follows_sources_that_were_landed_since_the_last(spark, awkward_dir, store, tmp_path):
+    for name in ("wind_lines", "cme_lines", "flare_files", "wind_feed"):
+        pq.write_table(pq.read_table(f"{awkward_dir}/{name}.parquet")[::2], tmp_path / f"{name}.parquet")
+    for folder in (str(tmp_path), awkward_dir):
+        assert main(["ingest", "--input", folder, "--store", store.root]) == 0
+        assert main(["refresh", "--input", folder, "--store", store.root]) == 0
+    assert_same_table(master_table(store).read(), full_rebuild(awkward_dir))
+
+    version = master_table(store).version()
+    assert main(["refresh", "--input", awkward_dir, "--store", store.root]) == 0
+    assert master_table(store).version() == version
+
+
 def test_a_stopped_refresh_can_be_run_again_and_a_further_one_writes_nothing(spark, awkward_dir, store, monkeypatch):
     inputs = Inputs(spark, awkward_dir)
     catalogs = store.keep("cmes", inputs.cmes()), store.keep("flares", inputs.flares())

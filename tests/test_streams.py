@@ -76,6 +76,7 @@ def deliver_in_parts(awkward_dir, inbox, monkeypatch) -> Callable:
         ("flare-rolling", ["solar_events"], "stream_flare_rolling", 1),
         ("outcomes", ["forecast_log", "wind_feed"], "stream_forecast_outcomes", 2),
         ("grid-alerts", ["forecast_log"], "stream_grid_alerts", 1),
+        ("master", ["wind_lines", "cme_lines", "flare_files"], "build_master_table", 2),
     ],
 )
 def test_order_batches_and_restarts_do_not_matter(

@@ -2,7 +2,6 @@
 
 import json
 from pathlib import Path
-from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -11,14 +10,15 @@ from pyspark.sql import functions as F
 
 from magnetide.domain import FEATURES, TARGETS
 from magnetide.models import per_series
-from magnetide.models.ensemble import BoostingSettings
+from magnetide.models.ensemble import BoostingSettings, TreeModel
 from magnetide.models.linear import logistic_coefficients
 from magnetide.models.registry import load_model
 from magnetide.plans import datasets, experiments, serving, training
 from magnetide.plans.master import master_table
 from magnetide.queries.inputs import Inputs
+from magnetide.session import JOB_ERRORS
 from magnetide.sources import schemas
-from magnetide.sources.store import Store
+from magnetide.sources.store import Store, StoredTable
 from tests.support import at, expected, frame, rows_of, without_zones
 
 KEY = ["datetime", "series_id"]
@@ -114,6 +114,24 @@ def test_without_a_model_every_forecast_is_mocked_and_the_error_is_logged(spark,
     assert "No finished table" in caplog.text
 
 
+def test_a_failure_to_write_or_to_score_keeps_the_earlier_forecasts(spark, trained, monkeypatch):
+    monitors, replace, errors = frame(spark, "series_id bigint", [(1,)]), StoredTable.replace, [OSError("disk full")]
+    earlier = rows_of(serving.publish_latest_forecast(trained, monitors))
+
+    def fail_once(table, rows):
+        if errors:
+            raise errors.pop()
+        replace(table, rows)
+
+    monkeypatch.setattr(StoredTable, "replace", fail_once)
+    with pytest.raises(OSError, match="disk full"):
+        serving.publish_latest_forecast(trained, monitors)
+    monkeypatch.setattr(TreeModel, "probability", lambda *_: F.expr("double(raise_error('worker lost'))"))
+    with pytest.raises(JOB_ERRORS, match="worker lost"):
+        serving.publish_latest_forecast(trained, monitors)
+    assert rows_of(serving.forecast_table(trained).read()) == earlier and earlier[0][-1] == "live"
+
+
 def test_explanations_add_up_to_each_forecast(trained, all_scores):
     explained = to_pandas(serving.explain_newest(master_table(trained).read(), load_model(trained)))
     for series_id, prob in all_scores.groupby("series_id").prob.last().items():
@@ -195,17 +213,13 @@ def test_each_series_is_split_and_trained_on_its_own(built, store, master):
     assert to_pandas(experiments.train_per_series(store)).prob.tolist() == wanted
 
 
-def test_a_hot_series_is_spread_over_tasks_and_still_gets_the_same_model(built, store, monkeypatch):
+def test_a_long_series_gets_in_its_task_the_model_that_the_cluster_fits(built, store):
     end_to_end = F.expr("timestamp_seconds(3600 * row_number() OVER (ORDER BY series_id, datetime))")
     rows = master_table(built).read().withColumn("datetime", end_to_end)
-    master_table(store).replace(rows.withColumn("series_id", F.least("series_id", F.lit(2))))
-    in_one_task = to_pandas(experiments.train_per_series(store, SHORT))
-
-    spread_fit = Mock(wraps=per_series.fit_boosted_trees)
-    monkeypatch.setattr(per_series, "fit_boosted_trees", spread_fit)
-    monkeypatch.setattr(per_series, "HOT_ROWS", 5000)
-    pd.testing.assert_frame_equal(to_pandas(experiments.train_per_series(store, SHORT)), in_one_task, check_exact=True)
-    assert spread_fit.call_count == 1
+    master_table(store).replace(rows.withColumn("series_id", F.lit(1)))
+    settings = BoostingSettings(max_rounds=32, split_rows=3000)
+    in_one_task = to_pandas(experiments.train_per_series(store, settings))
+    assert to_pandas(training.train_and_evaluate(store, settings)).prob.tolist() == in_one_task.prob.tolist()
 
 
 def test_the_logistic_baseline_reaches_the_minimum(built):
