@@ -20,6 +20,7 @@ from magnetide.llm.arrays import flatten, owners, ranges, starts_of
 from magnetide.llm.frames import Columns, every_part, fingerprint, map_batches, map_group_pairs, map_groups, parts_for
 from magnetide.llm.perfect_hash import PerfectHash
 from magnetide.llm.words import text_bytes, text_portions
+from magnetide.operators.rows import computed_once
 from magnetide.session import arrow_schema, materialize
 
 KEYS_PER_SHARD = 1 << 18
@@ -76,7 +77,7 @@ def remove_repeated_lines(
     columns = {name.lower(): F.col("row")[name].alias(name) for name in docs.columns}
     columns[text.lower()] = F.col("cleaned.text").cast("string").alias(text)
     columns.update({name: F.col("cleaned")[name].alias(name) for name in ("n_lines", "n_dropped")})
-    return cleaned.select(*columns.values())
+    return computed_once(cleaned, "cleaned").select(*columns.values())
 
 
 def build_line_index(

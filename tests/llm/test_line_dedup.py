@@ -1,27 +1,15 @@
 import random
-from collections import Counter
 
 import pytest
 
 from magnetide.llm import line_dedup
 from magnetide.llm.line_dedup import build_line_index, remove_repeated_lines
-from tests.llm.corpora import ODD_TEXTS, documents, lowered
+from tests.llm.corpora import ODD_TEXTS, documents, plainly_cleaned
 from tests.support import frame, rows_of
 
 BOTH_WAYS = pytest.mark.parametrize("broadcast_bytes", [1 << 20, -1], ids=["broadcast", "routed"])
 
 
-def key_of(line: str) -> str:
-    return lowered(line).strip(" \t\n\x0b\x0c\r")
-
-
-def plainly_cleaned(texts: list[str | None], min_documents: int) -> list[tuple]:
-    lines = [(text or "").split("\n") for text in texts]
-    counts = Counter(key for of_text in lines for key in set(map(key_of, of_text)) if key)
-    kept = [[line for line in of_text if counts[key_of(line)] < min_documents] for of_text in lines]
-    return [(n, "\n".join(kept[n]), len(lines[n]), len(lines[n]) - len(kept[n])) for n in range(len(texts))]
-
-
 @BOTH_WAYS
 @pytest.mark.parametrize("min_documents", [1, 4])
 def test_matches_plain_counting(spark, monkeypatch, broadcast_bytes, min_documents):
@@ -51,4 +39,5 @@ def test_the_index_is_compact_and_spares_the_documents_a_shuffle(spark):
     index = build_line_index(docs, keys_per_shard=2500)
     assert (index.keys, index.shard_count) == (10_000, 4)
     assert sum(len(s.bits) + len(s.fingerprints) + len(s.counts) for s in index.shards.collect()) < 12.5 * index.keys
-    assert "Exchange" not in remove_repeated_lines(docs)._jdf.queryExecution().executedPlan().toString()
+    plan = remove_repeated_lines(docs).where("text != ''")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1

@@ -10,7 +10,7 @@ import pytest
 import corpus_pipeline
 from magnetide.llm import expected, queries
 from magnetide.session import materialize
-from tests.llm.corpora import ODD_TEXTS
+from tests.llm.corpora import ODD_TEXTS, plainly_cleaned
 from tests.support import assert_same_table, rows_of, run_sql, write_table
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -81,7 +81,9 @@ def test_each_stage_takes_effect(spark, sample_dir):
     assert all(output.dtypes == outputs[0].dtypes for output in outputs[:-1])
     raw, harmless, trimmed, distinct, mixed, pieces = (output.collect() for output in outputs)
     assert set(harmless) < set(raw) and len(harmless) > 0.8 * len(raw)
-    assert len(trimmed) == len(harmless) and all(row.n_chars == len(row.text) for row in trimmed)
+    cleaned = zip(harmless, plainly_cleaned([row.text for row in harmless], 10), strict=True)
+    wanted = {(row.doc_id, text, len(text)) for row, (_, text, _, _) in cleaned if text.strip()}
+    assert {(row.doc_id, row.text, row.n_chars) for row in trimmed} == wanted
     assert sum(row.n_chars for row in trimmed) < sum(row.n_chars for row in harmless)
     assert set(distinct) < set(trimmed) and len({row.text for row in distinct if row.text}) > 0.8 * len(trimmed)
     assert set(mixed) < set(distinct) and len(mixed) == pytest.approx(1.5 * len(distinct), rel=0.1)
