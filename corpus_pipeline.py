@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 the last return rows with the columns of ``documents``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from magnetide.llm.mixing import mix_sources
 from magnetide.llm.near_dedup import drop_near_duplicates
 from magnetide.llm.queries import BOILERPLATE_DOCUMENTS, MIX, pack_documents, read_corpus_table
 from magnetide.llm.toxicity import drop_toxic, fit_toxicity
-from magnetide.session import materialize
+from magnetide.llm.words import WORD_PATTERN
+from magnetide.session import get_session, materialize
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,9 +25,13 @@ def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove boilerplate lines and count ``n_chars`` anew. A document that is null or loses all stays, empty."""
+    """Remove boilerplate lines and count ``n_chars`` anew.
+
+    A document goes if that leaves it without a word. One that never had any stays, and a null text becomes empty.
+    """
     rows = docs.select("doc_id", "text", F.struct(*map(quoted, docs.columns)).alias("row"))
     cleaned = remove_repeated_lines(rows, min_documents=BOILERPLATE_DOCUMENTS)
+    cleaned = cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(WORD_PATTERN))
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return cleaned.select(*(changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns))
 
@@ -59,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("input", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(get_session(), arguments.input).write.parquet(arguments.output)
