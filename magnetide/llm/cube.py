@@ -17,13 +17,14 @@ def select(sizes: np.ndarray, probabilities: np.ndarray, seeds: np.ndarray, tole
     A unit that outweighs many others can be left to the landing, which then misses the total size by more than
     ``tolerance``. In that case the largest unit is rounded first, the others make up for it, and they fly again.
     """
-    wanted, outcomes = sizes @ probabilities, []
+    wanted_size, wanted_number, outcomes = sizes @ probabilities, probabilities.sum(), []
     for _ in range(_ATTEMPTS):
         outcomes.append(landing(sizes, flight(sizes, probabilities, seeds)))
-        if abs(sizes @ outcomes[-1] - wanted) <= tolerance or len(_undecided(probabilities)) <= CONSTRAINTS:
+        if abs(sizes @ outcomes[-1] - wanted_size) <= tolerance or len(_undecided(probabilities)) <= CONSTRAINTS:
             break
         probabilities = _with_largest_rounded(sizes, probabilities)
-    return min(outcomes, key=lambda outcome: abs(sizes @ outcome - wanted))
+    balanced = [outcome for outcome in outcomes[1:] if abs(outcome.sum() - wanted_number) < CONSTRAINTS]
+    return min([outcomes[0], *balanced], key=lambda outcome: abs(sizes @ outcome - wanted_size))
 
 
 def flight(sizes: np.ndarray, probabilities: np.ndarray, seeds: np.ndarray, leave: int = CONSTRAINTS) -> np.ndarray:
@@ -68,13 +69,14 @@ def _undecided(probabilities: np.ndarray) -> np.ndarray:
 
 
 def _with_largest_rounded(sizes: np.ndarray, probabilities: np.ndarray) -> np.ndarray:
-    largest, *others = _undecided(probabilities)
-    moved = probabilities.copy()
+    """The others restore both totals by the least change, as far as the cube lets them."""
+    constraints, moved = np.array([sizes / max(sizes.max(), 1), np.ones(len(sizes))]), probabilities.copy()
+    largest = _undecided(moved)[0]
     moved[largest] = moved[largest].round()
-    owed = (probabilities[largest] - moved[largest]) * sizes[largest]
-    room = (owed > 0) - probabilities[others]
-    if available := room @ sizes[others]:
-        moved[others] = np.clip(probabilities[others] + room * owed / available, 0, 1)
+    for _ in range(_ATTEMPTS):
+        movable = constraints * moved * (1 - moved)
+        multipliers = np.linalg.lstsq(movable @ constraints.T, constraints @ (probabilities - moved))[0]
+        moved = np.clip(moved + multipliers @ movable, 0, 1)
     return moved
 
 
