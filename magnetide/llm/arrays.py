@@ -1,6 +1,6 @@
 """NumPy helpers for ragged data, shared by the code that runs inside tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +78,12 @@ def flatten(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(zero_copy_only=False), lists.value_lengths().to_numpy().astype(np.int64)
 
 
+def concatenated(parts: Sequence[Sequence]) -> list:
+    """Join parts that each hold the same NumPy or Arrow columns, column by column."""
+    columns = zip(*parts, strict=True)
+    return [(pa.concat_arrays if isinstance(column[0], pa.Array) else np.concatenate)(column) for column in columns]
+
+
 def as_lists(values: np.ndarray, lengths: np.ndarray | list[int]) -> pa.ListArray:
     """The inverse of ``flatten``."""
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)

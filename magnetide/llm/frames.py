@@ -1,6 +1,7 @@
 """DataFrame helpers shared by the corpus operators."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,7 @@ from magnetide.session import arrow_schema
 BROADCAST_IDS = 1_000_000
 
 Columns = Sequence[object]
+T = TypeVar("T")
 
 
 def map_batches(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str) -> DataFrame:
@@ -47,6 +49,18 @@ def map_group_pairs(
     return left.cogroup(right).applyInArrow(run, schema)
 
 
+def gathered(items: Iterable[T], size: Callable[[T], float], enough: float) -> Iterator[list[T]]:
+    """Gather a stream into lists, each of which is closed once its items' sizes add up to ``enough``."""
+    some, total = [], 0
+    for item in items:
+        some.append(item)
+        if (total := total + size(item)) >= enough:
+            yield some
+            some, total = [], 0
+    if some:
+        yield some
+
+
 def broadcast_if_few(ids: DataFrame) -> DataFrame:
     """Ask for a stored table of ids to be broadcast, but only if it has at most ``BROADCAST_IDS`` rows."""
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids

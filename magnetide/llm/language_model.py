@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from magnetide.llm.arrays import as_one_list, portions, ranges, scramble, starts_of
-from magnetide.llm.frames import Columns, map_batches, map_group_pairs
+from magnetide.llm.arrays import as_one_list, concatenated, portions, ranges, scramble, starts_of
+from magnetide.llm.frames import Columns, gathered, map_batches, map_group_pairs
 from magnetide.llm.hmm import HiddenMarkovModel
 from magnetide.llm.words import split_words, text_bytes, text_portions
 from magnetide.session import materialize
@@ -151,13 +151,20 @@ class _Symbols(NamedTuple):
         return np.where(own >= 0, own, len(self.words) + block.endings).astype(np.int32)
 
 
-def _encode(batches: Iterator[pa.RecordBatch], settings: ModelSettings) -> Iterator[Columns]:
-    parts = []
+def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """For portions of the rows: ids, training flags and lengths, then each token's hash and last bytes."""
+    for batch in batches:
+        for rows, texts in text_portions(batch["text"]):
+            words = split_words(texts)
+            text_ends = np.cumsum(words.counts)
+            tokens = np.insert(words.hashes(), text_ends, _END), np.insert(words.tails(_ENDING_BYTES), text_ends, 0)
+            yield batch["id"][rows], batch["training"][rows].to_numpy(zero_copy_only=False), words.counts + 1, *tokens
+
 
-    def block() -> Columns:
-        ids, *arrays = zip(*parts, strict=True)
-        parts.clear()
-        training, lengths, hashes, tails = map(np.concatenate, arrays)
+def _encode(batches: Iterator[pa.RecordBatch], settings: ModelSettings) -> Iterator[Columns]:
+    """One row of ``_BLOCK`` for every few million tokens."""
+    for parts in gathered(_tokenize(batches), lambda part: len(part[-1]), settings.block_tokens):
+        ids, training, lengths, hashes, tails = concatenated(parts)
         tokens, words = pd.factorize(hashes)
         word_tails = np.empty(len(words), np.uint64)
         word_tails[tokens] = tails
@@ -165,24 +172,9 @@ def _encode(batches: Iterator[pa.RecordBatch], settings: ModelSettings) -> Itera
         counts = np.bincount(tokens[np.repeat(training, lengths)], minlength=len(words))
         # Frequent words come early and get small numbers, so the planes of high bytes shrink to little.
         planes = tokens.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
-        documents = map(as_one_list, (pa.concat_arrays(ids), training, lengths))
+        documents = map(as_one_list, (ids, training, lengths))
         vocabulary = map(as_one_list, (words.view(np.int64), endings, counts))
-        return *documents, [pa.compress(planes, codec="zstd", asbytes=True)], *vocabulary
-
-    for batch in batches:
-        for rows, texts in text_portions(batch["text"]):
-            words = split_words(texts)
-            text_ends = np.cumsum(words.counts)
-            kept = np.minimum(words.lengths, _ENDING_BYTES)
-            windows = np.ndarray(len(words.data) - 3, "<u4", words.data, strides=(1,))
-            tails = windows[words.starts + words.lengths - kept] & ((1 << 8 * kept) - 1).astype(np.uint32)
-            training = batch["training"][rows].to_numpy(zero_copy_only=False)
-            tokens = np.insert(words.hashes(), text_ends, _END), np.insert(tails, text_ends, 0)
-            parts.append((batch["id"][rows], training, words.counts + 1, *tokens))
-            if sum(len(part[-1]) for part in parts) >= settings.block_tokens:
-                yield block()
-    if parts:
-        yield block()
+        yield *documents, [pa.compress(planes, codec="zstd", asbytes=True)], *vocabulary
 
 
 def _expected_counts(blocks: DataFrame, symbols: _Symbols, model: HiddenMarkovModel, stretch: int) -> HiddenMarkovModel:

@@ -17,8 +17,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from magnetide.llm.arrays import ranges, starts_of
-from magnetide.llm.frames import Columns, map_batches
+from magnetide.llm.arrays import concatenated, starts_of
+from magnetide.llm.frames import Columns, gathered, map_batches
 from magnetide.llm.tokenizing import TextEncoder
 from magnetide.llm.words import text_bytes, text_portions
 
@@ -81,6 +81,7 @@ def pack_examples(
     lies in exactly one piece. A piece has the row's id, ``start`` (the example's ids before it), ``length``,
     ``loss_tokens`` (which are its last), ``doc_tokens``, ``sequence_id``, ``offset`` (gapless from 0) and ``ids``
     (little-endian unsigned 32-bit integers). Sequence ids are unique, but not consecutive.
+    Which pieces meet follows the order of the rows in their partitions, so pack a stored table.
 
     A null or empty text is the end id alone. Repeated rows are packed each time, ids may be null, and other columns
     are ignored. Of equally good pieces the earlier is placed first.
@@ -97,7 +98,8 @@ def pack_examples(
         if "encoder" not in shared.value:
             shared.value["encoder"] = TextEncoder(shared.value["definition"])
         first_sequence = TaskContext.get().partitionId() << 32
-        for pool in _pools(batches, shared.value["encoder"], end_id):
+        for parts in gathered(_tokenize(batches, shared.value["encoder"], end_id), _Examples.share_of_pool, 1):
+            pool = _Examples(*concatenated(parts))
             placed = list(fill_sequences(pool.lengths, pool.prompt_lengths, limits, max_padding))
             sequence, offset, example, start, length, unscored = np.array([(s, o, *p) for s, o, p in placed]).T
             begins = starts_of(pool.lengths)[example] + start
@@ -167,21 +169,17 @@ def fill_sequences(
             return
 
 
-class _Pool(NamedTuple):
+class _Examples(NamedTuple):
     row_ids: pa.Array
     tokens: np.ndarray
     lengths: np.ndarray
     prompt_lengths: np.ndarray
 
+    def share_of_pool(self) -> float:
+        return max(len(self.tokens) / POOL_TOKENS, len(self.lengths) / POOL_EXAMPLES)
 
-def _pools(batches: Iterator[pa.RecordBatch], encoder: TextEncoder, end_id: int) -> Iterator[_Pool]:
-    parts = []
-
-    def merged() -> _Pool:
-        row_ids, *arrays = zip(*parts, strict=True)
-        parts.clear()
-        return _Pool(pa.concat_arrays(row_ids), *map(np.concatenate, arrays))
 
+def _tokenize(batches: Iterator[pa.RecordBatch], encoder: TextEncoder, end_id: int) -> Iterator[_Examples]:
     for batch in batches:
         for rows, texts in text_portions(batch["text"]):
             tokens, lengths = encoder.encode(texts)
@@ -189,11 +187,5 @@ def _pools(batches: Iterator[pa.RecordBatch], encoder: TextEncoder, end_id: int)
             prompt_lengths = np.zeros_like(lengths)
             if "prompt" in batch.column_names:
                 prompts, prompt_lengths = encoder.encode(batch["prompt"][rows].to_pylist())
-                starts = np.column_stack([starts_of(prompt_lengths), len(prompts) + starts_of(lengths)])
-                order = ranges(starts.ravel(), np.column_stack([prompt_lengths, lengths]).ravel())
-                tokens = np.concatenate([prompts, tokens])[order]
-            parts.append(_Pool(batch["id"][rows], tokens, prompt_lengths + lengths, prompt_lengths))
-            if sum(len(p.tokens) for p in parts) >= POOL_TOKENS or sum(len(p.lengths) for p in parts) >= POOL_EXAMPLES:
-                yield merged()
-    if parts:
-        yield merged()
+                tokens = np.insert(tokens, np.repeat(starts_of(lengths), prompt_lengths), prompts)
+            yield _Examples(batch["id"][rows], tokens, prompt_lengths + lengths, prompt_lengths)

@@ -18,6 +18,8 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 # The arrays made from so much text stay in the processor's cache.
 PORTION_BYTES = 1 << 20
+# Each text counts as so much longer, which also bounds the rows of a portion.
+_BYTES_PER_ROW = 256
 
 _SPACE = ord(" ")
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -40,7 +42,7 @@ def text_bytes(text: ColumnOrName) -> Column:
 
 def text_portions(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[slice, list[bytes]]]:
     """The rows and the whole texts of consecutive portions of a column."""
-    for rows in portions(pc.binary_length(texts).to_numpy() + 1, PORTION_BYTES):
+    for rows in portions(pc.binary_length(texts).to_numpy() + _BYTES_PER_ROW, PORTION_BYTES):
         yield rows, texts[rows].to_pylist()
 
 
@@ -60,23 +62,30 @@ class Words(NamedTuple):
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word. Short words are hashed together, eight bytes at a time."""
-        windows = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
-        heads = windows[self.starts] & _LOW_BYTES[np.minimum(self.lengths, 8)]
-        hashes = scramble(heads + self.lengths.astype(np.uint64) * GOLDEN)
+        hashes = scramble(self._read(self.starts, self.lengths) + self.lengths.astype(np.uint64) * GOLDEN)
         longer = np.flatnonzero(self.lengths > 8)
         for done in range(8, _LONGEST_SHORT_WORD, 8):
             left = self.lengths[longer] - done
-            more = windows[self.starts[longer] + done] & _LOW_BYTES[np.minimum(left, 8)]
-            hashes[longer] = scramble(hashes[longer] ^ more)
+            hashes[longer] = scramble(hashes[longer] ^ self._read(self.starts[longer] + done, left))
             longer = longer[left > 8]
         hashes[longer] = np.fromiter(map(xxhash.xxh3_64_intdigest, self.spelled(longer)), np.uint64, len(longer))
         return hashes
 
+    def tails(self, length: int) -> np.ndarray:
+        """Each word's last bytes, at most four, as a number."""
+        kept = np.minimum(self.lengths, length)
+        return self._read(self.starts + self.lengths - kept, kept).astype(np.uint32)
+
     def spelled(self, chosen: np.ndarray) -> list[bytes]:
         """The bytes of the chosen words."""
         spans = zip(self.starts[chosen].tolist(), self.lengths[chosen].tolist(), strict=True)
         return [self.data[start : start + length] for start, length in spans]
 
+    def _read(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The first eight bytes, at most, of each span as a number."""
+        windows = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
+        return windows[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+
 
 def split_words(texts: list[bytes], table: bytes = LOWER_CASE) -> Words:
     """Translate the texts' bytes by ``table`` and split them at spaces."""
