@@ -12,6 +12,7 @@ from magnetide.session import arrow_schema
 
 # So many ids make a broadcast table of about 50 MB.
 BROADCAST_IDS = 1_000_000
+_HASH_RANGE = 1 << 40
 
 Columns = Sequence[object]
 T = TypeVar("T")
@@ -66,6 +67,13 @@ def broadcast_if_few(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
 
+def sample_by_hash(df: DataFrame, key: str, size: int, rows: int) -> DataFrame:
+    """At most ``size`` of a table's ``rows``: those with the least hash of their unique ``key``."""
+    draw = F.pmod(F.xxhash64(key), F.lit(_HASH_RANGE))
+    # Thinning first keeps what the tasks send to the final sort close to the size of the sample.
+    return df.where(draw < (1.1 * size + 100) / max(rows, 1) * _HASH_RANGE).orderBy(draw, key).limit(size)
+
+
 def fingerprint(*columns: ColumnOrName) -> Column:
     """A 128-bit hash of the columns, which also tells which of them are null."""
     parts = [part for column in map(as_column, columns) for part in (column.isNull(), column)]

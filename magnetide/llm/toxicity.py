@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from magnetide.functions.columns import ColumnOrName
 from magnetide.llm.arrays import owners, ranges, starts_of
-from magnetide.llm.frames import Columns, map_batches
+from magnetide.llm.frames import Columns, map_batches, sample_by_hash
 from magnetide.llm.words import Words, byte_table, split_words, text_bytes, text_portions
+from magnetide.operators.rows import union_all
 from magnetide.session import materialize
 
 # Both the context of a text's first token and the token after its last.
@@ -88,13 +89,18 @@ def fit_toxicity(
     """
     marks = labels.select(F.col(id_column).alias("id"), F.col(label).try_cast("int").alias("toxic"))
     marks = marks.where("id IS NOT NULL AND toxic IN (0, 1)").groupBy("id").agg(F.max("toxic").alias("toxic"))
-    marks = materialize(marks, "labels")
-    labelled, toxic = marks.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
+    texts = docs.select(F.col(id_column).alias("id"), text_bytes(text).alias("text"))
+    marks = materialize(marks.join(texts.select("id"), "id", "left_semi"), "labels")
+    ordinary, toxic = class_sizes = marks.selectExpr("count_if(toxic = 0)", "count_if(toxic = 1)").first()
     # Without any label, a text is ordinary.
-    prior_log_odds = math.log((toxic + 0.5) / (labelled - toxic + 1))
+    prior_log_odds = math.log((toxic + 0.5) / (ordinary + 1))
 
-    texts = docs.select(F.col(id_column).alias("id"), text_bytes(text).alias("text"))
-    pairs = materialize(_count_pairs(_sample(texts, marks, settings), settings.piece_bytes), "bigrams")
+    chosen = union_all(
+        sample_by_hash(marks.where(F.col("toxic") == value), "id", settings.sample_documents, rows)
+        for value, rows in enumerate(class_sizes)
+    )
+    sample = _within_bytes(texts.join(F.broadcast(chosen), "id"), settings.sample_bytes)
+    pairs = materialize(_count_pairs(sample, settings.piece_bytes), "bigrams")
     return ToxicityModel(*_estimate(pairs, settings), prior_log_odds, settings.piece_bytes)
 
 
@@ -162,22 +168,14 @@ def _tokens(texts: list[bytes], piece_bytes: int) -> tuple[np.ndarray, np.ndarra
     return np.insert(hashes, text_ends, _BOUNDARY).view(np.int64), counts + 1
 
 
-def _sample(texts: DataFrame, marks: DataFrame, settings: ToxicitySettings) -> DataFrame:
-    """The distinct labelled texts that both bounds leave."""
-    known = marks.join(texts.select("id"), "id", "left_semi")
-    ordinary, toxic = (
-        known.where(F.col("toxic") == value).orderBy(F.xxhash64("id"), "id").limit(settings.sample_documents)
-        for value in (0, 1)
-    )
-    drawn = texts.join(F.broadcast(ordinary.union(toxic)), "id").withColumn("draw", F.xxhash64("toxic", "text"))
-    drawn = drawn.groupBy("id").agg(F.min_by(F.struct("toxic", "draw", "text"), "draw").alias("one")).select("one.*")
-    drawn = materialize(drawn.withColumn("size", F.length("text")), "labelled-texts")
-
-    sizes = drawn.select("toxic", "draw", "size").toPandas().drop_duplicates().sort_values("draw")
-    sizes = sizes[sizes["size"] <= settings.sample_bytes]
-    within = sizes[sizes["size"].astype("int64").groupby(sizes["toxic"]).cumsum() <= settings.sample_bytes]
-    taken = texts.sparkSession.createDataFrame(pa.table({"draw": pa.array(within["draw"], pa.int64())}))
-    return drawn.join(F.broadcast(taken), "draw").dropDuplicates(["draw"])
+def _within_bytes(labelled: DataFrame, limit: int) -> DataFrame:
+    """Of a bounded number of ids, as many distinct texts of each class, in order of their hash, as fit the limit."""
+    candidate = F.struct("toxic", F.xxhash64("toxic", "text").alias("draw"), F.length("text").alias("size"), "text")
+    drawn = labelled.groupBy("id").agg(F.min(candidate).alias("one")).select("one.*")
+    drawn = materialize(drawn.where(F.col("size") <= limit).dropDuplicates(["draw"]), "labelled-texts")
+    sizes = drawn.select("toxic", "draw", F.col("size").cast("long")).toPandas().sort_values("draw")
+    last = sizes[sizes.groupby("toxic")["size"].cumsum() <= limit].groupby("toxic")["draw"].max()
+    return drawn.where(F.col("draw") <= F.lit([int(last.get(value, 0)) for value in (0, 1)])[F.col("toxic")])
 
 
 def _count_pairs(sample: DataFrame, piece_bytes: int) -> DataFrame:
