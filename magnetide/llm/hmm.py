@@ -1,6 +1,7 @@
 """A hidden Markov model's recursions, run over many sequences side by side."""
 
-from itertools import pairwise
+from collections.abc import Iterator
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -65,7 +66,7 @@ class HiddenMarkovModel(NamedTuple):
         """How often each start, transition and emission is expected to occur, by the forward-backward recursion."""
         start, transition, emission = (part.astype(np.float32) for part in self)
         _, observed, steps = _by_time(symbols, lengths)
-        likelihoods = emission.take(observed, axis=0)
+        likelihoods, steps = emission.take(observed, axis=0), list(steps)
         posterior, ones = np.empty_like(likelihoods), np.ones_like(start)
         predicted = np.tile(start, (len(lengths), 1))
         for step in steps:
@@ -86,7 +87,7 @@ class HiddenMarkovModel(NamedTuple):
         return HiddenMarkovModel(posterior[steps[0]].sum(axis=0, dtype=float), transitions * transition, emissions)
 
 
-def _by_time(symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[slice]]:
+def _by_time(symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, Iterator[slice]]:
     """Reorder tokens by position, longest sequence first, so that each time step is one slice.
 
     Returns each token's sequence and symbol, and the slices. The sequences of a step are the first of the step before.
@@ -94,4 +95,4 @@ def _by_time(symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.n
     running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
     sequence = np.argsort(-lengths, kind="stable")[ranges(0, running)]
     observed = symbols[starts_of(lengths)[sequence] + owners(running)].astype(np.intp, copy=False)
-    return sequence, observed, [slice(*ends) for ends in pairwise([0, *np.cumsum(running).tolist()])]
+    return sequence, observed, starmap(slice, pairwise(map(int, np.append(0, np.cumsum(running)))))
