@@ -15,7 +15,7 @@ from magnetide.llm.markup import text_lines
 from magnetide.llm.words import each_text, text_bytes
 
 # A line counts so many times more for each sign in the markup that it belongs to the article.
-_EMPHASIS = 4
+_EMPHASIS = 8
 
 
 def extract_main_text(pages: DataFrame, *, html: str = "html", window: int = 3, surge: float = 1 / 3) -> DataFrame:

@@ -48,6 +48,13 @@ def test_the_shortest_article_and_all_sections_of_a_long_one_stay():
     assert main_text(sections) == f"{ARTICLE}\nEnd\nBye"
 
 
+def test_unmarked_comments_do_not_outweigh_a_short_article_nor_a_headline_its_body():
+    comments = f"<div><b>Ann</b><p>{CHATTER * 2}</p></div>" * 5
+    assert main_text(f"<div><h1>Storm report</h1><p>{SECOND}</p></div>{comments}") == f"Storm report\n{SECOND}"
+    page = f"<div><h1>Storm report</h1><p>{SECOND}</p></div><div>{f'<p>{FIRST}</p>' * 3}</div>"
+    assert main_text(page).split("\n") == ["Storm report", SECOND, FIRST, FIRST, FIRST]
+
+
 def test_text_is_kept_from_a_surge_to_its_dive():
     lengths = [9, 9, 0, 0, 0, 5, 200, 0, 0, 180, 4, 0, 0, 0, 30, 0, 0, 0, 150]
     kept = [length for lines in dense_stretches(lengths, 3, 1 / 3) for length in lengths[lines] if length]
