@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from magnetide.functions.columns import ColumnOrName, as_column
@@ -13,11 +13,22 @@ from magnetide.session import arrow_schema
 # So many ids make a broadcast table of about 50 MB.
 BROADCAST_IDS = 1_000_000
 _HASH_RANGE = 1 << 40
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 Columns = Sequence[object]
 T = TypeVar("T")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Lower the size of the session's Arrow batches, unless it has been chosen.
+
+    With long texts every batch reaches Spark's default of 64 MB, and both the executor and each of its Python
+    workers then keep several times that much outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def map_batches(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns. It is never given an empty batch."""
     fields = arrow_schema(schema)

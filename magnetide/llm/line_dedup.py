@@ -7,7 +7,7 @@ hash, about 12.4 bytes for a line of any length, and documents probe those array
 import math
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import compress
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -154,17 +154,16 @@ def _probe_in_place(index: LineIndex, min_documents: int) -> Column:
     shard_count, cleaned_type = index.shard_count, pa.struct(arrow_schema(_CLEANED))
 
     @F.arrow_udf(_CLEANED)
-    def drop_repeated_lines(column: pa.Array) -> pa.Array:
-        opened, cleaned = {number: _Shard(row) for number, row in shards.value.items()}, []
-        for _, texts in text_portions(column):
+    def drop_repeated_lines(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        opened = {number: _Shard(row) for number, row in shards.value.items()}
+        for _, texts in chain.from_iterable(map(text_portions, columns)):
             lines = _Lines(texts)
             numbers, high, low = lines.keys()
             counts, shard_of = np.zeros(len(numbers), np.uint32), high % shard_count
             for number, shard in opened.items():
                 here = shard_of == number
                 counts[here] = shard.documents_with(high[here], low[here])
-            cleaned.extend(lines.without(numbers[counts >= min_documents]))
-        return pa.array(cleaned, cleaned_type)
+            yield pa.array(lines.without(numbers[counts >= min_documents]), cleaned_type)
 
     return drop_repeated_lines("text")
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from magnetide.llm.embedding_dedup import embedding_duplicate_groups
+from magnetide.llm.frames import use_small_batches
 from magnetide.llm.language_model import score_documents
 from magnetide.llm.line_dedup import remove_repeated_lines
 from magnetide.llm.main_text import extract_main_text
@@ -31,7 +32,8 @@ END_OF_DOCUMENT = 1
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one of the corpus tables."""
+    """Read one of the corpus tables, and ready the session for its long rows."""
+    use_small_batches(spark)
     return spark.read.parquet(table_path(folder, name))
 
 
