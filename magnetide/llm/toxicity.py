@@ -1,6 +1,9 @@
 """Tell toxic texts from ordinary ones with one Kneser-Ney bigram model for each class.
 
 Tokens are words cut into short pieces, so that inflections share a stem and a bigram is a word or a pair of words.
+Both orders use continuation counts, the number of distinct tokens before an expression, which boilerplate and
+crowds of near copies hardly raise.
+
 Two models counted apart would disagree by chance on every rare expression, and that noise would drown the few words
 that matter. So the classes share their counts. A bigram's count is split between them as its last token's backoff
 count is, and a token's as all tokens' are, unless the labels give strong evidence of another split.
@@ -19,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from magnetide.functions.columns import ColumnOrName
-from magnetide.llm.arrays import owners, ranges, starts_of
+from magnetide.llm.arrays import ranges, starts_of
 from magnetide.llm.frames import Columns, map_batches, sample_by_hash
 from magnetide.llm.words import Words, byte_table, split_words, text_bytes, text_portions
 from magnetide.operators.rows import union_all
@@ -43,7 +46,7 @@ class ToxicitySettings:
             They are whole documents, chosen by a hash. The model has no more entries than they have tokens.
         piece_bytes: The length of the pieces into which words are cut.
         discount: What each count gives up to the lower order.
-        min_documents: A bigram found in fewer documents gives up its whole count.
+        min_count: A bigram with a lower count gives up all of it.
         odds_ratio, evidence: An expression gets a split of its own if a G statistic of ``evidence`` shows that its
             odds differ from the shared ones by more than this ratio. Topics and languages give smaller ratios.
     """
@@ -52,7 +55,7 @@ class ToxicitySettings:
     sample_bytes: int = 16 << 20
     piece_bytes: int = 5
     discount: float = 0.75
-    min_documents: int = 2
+    min_count: int = 2
     odds_ratio: float = 3.0
     evidence: float = 10.0
 
@@ -179,21 +182,19 @@ def _within_bytes(labelled: DataFrame, limit: int) -> DataFrame:
 
 
 def _count_pairs(sample: DataFrame, piece_bytes: int) -> DataFrame:
-    """For each bigram its ``count``, the ``documents`` that hold it, and how many of those are ``toxic``."""
+    """For each bigram the ``count`` of distinct tokens before it, and how much of that is from ``toxic`` texts."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             for rows, texts in text_portions(batch["text"]):
                 tokens, counts = _tokens(texts, piece_bytes)
-                found = pa.table({"previous": np.roll(tokens, 1), "token": tokens, "row": owners(counts)})
-                found = found.group_by(found.column_names, use_threads=False).aggregate([([], "count_all")])
-                previous, token, row, times = (found[n].to_numpy() for n in ("previous", "token", "row", "count_all"))
-                yield previous, token, times, batch["toxic"][rows].take(row)
-
-    in_documents = map_batches(sample, count, "previous bigint, token bigint, count bigint, toxic int")
-    return in_documents.groupBy("previous", "token").agg(
-        F.sum("count").alias("count"), F.count("*").alias("documents"), F.sum("toxic").alias("toxic")
-    )
+                previous = np.roll(tokens, 1)
+                before = np.where(previous == _BOUNDARY, _BOUNDARY, np.roll(tokens, 2))
+                yield before, previous, tokens, np.repeat(batch["toxic"][rows].to_numpy(), counts)
+
+    found = map_batches(sample, trigrams, "before bigint, previous bigint, token bigint, toxic int")
+    distinct = found.groupBy("before", "previous", "token").agg(F.avg("toxic").alias("toxic"))
+    return distinct.groupBy("previous", "token").agg(F.count("*").alias("count"), F.sum("toxic").alias("toxic"))
 
 
 def _toxic_share(trials: Column, expected: Column, settings: ToxicitySettings) -> Column:
@@ -211,8 +212,7 @@ def _toxic_share(trials: Column, expected: Column, settings: ToxicitySettings) -
 
 def _estimate(pairs: DataFrame, settings: ToxicitySettings) -> tuple[np.ndarray, ...]:
     """The tables of ``ToxicityModel``. A class's counts are scaled as if it made up the whole sample."""
-    # A token's backoff count is the number of distinct tokens before it, which copies of a text do not raise.
-    tokens = pairs.groupBy("token").agg(F.count("*").alias("count"), F.expr("sum(toxic / documents) AS toxic"))
+    tokens = pairs.groupBy("token").agg(F.count("*").alias("count"), F.expr("sum(toxic / count) AS toxic"))
     tokens = materialize(tokens, "continuations")
     overall = tokens.agg((F.zeroifnull(F.sum("toxic")) + 0.5) / (F.zeroifnull(F.sum("count")) + 1)).first()[0]
     tokens = tokens.withColumn("share", _toxic_share(F.col("count"), F.lit(overall), settings))
@@ -224,8 +224,8 @@ def _estimate(pairs: DataFrame, settings: ToxicitySettings) -> tuple[np.ndarray,
     telling = F.broadcast(tokens.where(F.col("share") != overall).select("token", F.col("share").alias("inherited")))
     inherited = F.coalesce("inherited", F.lit(overall))
     pairs = pairs.join(telling, "token", "left")
-    pairs = pairs.withColumn("share", _toxic_share(F.col("documents"), inherited, settings))
-    is_listed = F.col("documents") >= settings.min_documents
+    pairs = pairs.withColumn("share", _toxic_share(F.col("count"), inherited, settings))
+    is_listed = F.col("count") >= settings.min_count
     kept = {
         name: F.when(is_listed, F.greatest(count - settings.discount, F.lit(0.0))).otherwise(0.0)
         for name, count in by_class.items()

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from magnetide.llm.toxicity import ToxicitySettings, drop_toxic, fit_toxicity, with_toxicity
-from tests.llm.corpora import ODD_TEXTS, documents, prose
+from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
 from tests.support import frame, rows_of
 
 LABELS = "doc_id bigint, toxic int"
@@ -32,6 +32,16 @@ def test_held_out_texts_are_classified(corpus, model):
     assert np.mean([predicted == (n % 5 == 0) for n, predicted in found]) >= 0.99
 
 
+@pytest.mark.parametrize("label", [0, 1])
+def test_a_crowd_of_near_copies_in_one_class_does_not_sway_other_texts(spark, corpus, label):
+    rng, (docs, labels) = random.Random(20), corpus
+    copied = prose(rng, 150)
+    crowd = frame(spark, "doc_id bigint, text string", [(n, edited(rng, copied, 1)) for n in range(2000, 2500)])
+    swayed = fit_toxicity(docs.union(crowd), labels.union(crowd.selectExpr("doc_id", str(label))))
+    found = rows_of(with_toxicity(docs.where("doc_id >= 1000"), swayed), "doc_id", "predicted")
+    assert np.mean([predicted == (n % 5 == 0) for n, predicted in found]) >= 0.99
+
+
 def test_both_models_are_distributions_in_every_context(model):
     slots = len(model.tokens) + 1
     for column in (0, 1):
@@ -55,7 +65,7 @@ def test_the_filter_keeps_repeated_rows_and_clashing_columns(spark, model):
 
 
 def test_the_sample_bounds_the_model(corpus):
-    small = fit_toxicity(*corpus, ToxicitySettings(sample_bytes=2000, min_documents=1))
+    small = fit_toxicity(*corpus, ToxicitySettings(sample_bytes=2000, min_count=1))
     assert 0 < len(small.pairs) <= 2000
 
 
