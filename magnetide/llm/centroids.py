@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from magnetide.llm.arrays import changes
+from magnetide.llm.arrays import changes, places_in_runs
 
 _NEAREST_EDGES = 16
 _ENTRY_POINTS = 32
@@ -12,6 +12,7 @@ _REFINEMENTS = 6
 
 # No step holds a matrix of more values than this.
 _WORKING_VALUES = 1 << 22
+_PAIRS_AT_ONCE = 1 << 11
 
 
 def balanced_centroids(points: np.ndarray, count: int) -> np.ndarray:
@@ -47,46 +48,48 @@ class CentroidGraph(NamedTuple):
         chunks = (_squared_distances(centroids[at : at + step], centroids) for at in range(0, count, step))
         nearest = np.concatenate([np.argpartition(distances, degree - 1)[:, :degree] for distances in chunks])
         skips = (np.arange(count)[:, None] + 2 ** np.arange(count.bit_length())) % count
-        edges = np.sort(np.hstack([nearest, skips]))
-        # A repeated edge becomes a loop, which a search never follows.
-        repeated = ~changes(edges.ravel()).reshape(edges.shape)
-        repeated[:, 0] = False
-        return cls(centroids, np.where(repeated, np.arange(count)[:, None], edges).astype(np.int32))
+        return cls(centroids, np.hstack([nearest, skips]).astype(np.int32))
 
     def nearest(self, points: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each point the ``width`` nearest centroids that a best-first search finds, and their squared distances.
+        """For each point the ``width`` nearest centroids that a beam search finds, and their squared distances.
 
         Both come nearest first. With fewer centroids, all of them are returned.
         """
-        per_point = max(len(self.centroids) // 4, max(self.edges.shape[1], _ENTRY_POINTS, width) * points.shape[1])
-        step, width = max(1, _WORKING_VALUES // per_point), min(width, len(self.centroids))
+        width = min(width, len(self.centroids))
+        step = max(1, _WORKING_VALUES // max(len(self.centroids) // 4, 4 * width * self.edges.shape[1]))
         found = [self._search(points[at : at + step], width) for at in range(0, len(points), step)]
         return tuple(map(np.concatenate, zip(*found, strict=True)))
 
     def _search(self, points: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Follow the edges of all centroids that have just entered a point's best, until none does."""
         count = len(self.centroids)
         entries = np.linspace(0, count, min(count, max(width, _ENTRY_POINTS)), endpoint=False).astype(int)
-        seen = np.zeros((len(points), count), bool)
-        seen[:, entries] = True
-        to_entries = np.square(points[:, None] - self.centroids[entries]).sum(axis=2)
-        order = np.argsort(to_entries, kind="stable")[:, :width]
-        best, distances = entries[order], np.take_along_axis(to_entries, order, 1)
-        waiting = np.ones(best.shape, bool)
-
-        while len(active := np.flatnonzero(waiting.any(axis=1))):
-            place = waiting[active].argmax(axis=1)
-            waiting[active, place] = False
-            around = self.edges[best[active, place]]
-            fresh = ~seen[active[:, None], around]
-            seen[active[:, None], around] = True
-            offsets = points[active[np.nonzero(fresh)[0]]] - self.centroids[around[fresh]]
-            to_around = np.full(around.shape, np.inf, distances.dtype)
-            to_around[fresh] = np.einsum("ij,ij->i", offsets, offsets)
-            order = np.argsort(np.hstack([distances[active], to_around]), kind="stable")[:, :width]
-            for kept, new in ((best, around), (distances, to_around), (waiting, fresh)):
-                kept[active] = np.take_along_axis(np.hstack([kept[active], new]), order, 1)
+        # A visit is numbered ``point * count + centroid``.
+        visits, seen = (np.arange(len(points))[:, None] * count + entries).ravel(), np.zeros(len(points) * count, bool)
+        best, distances = np.empty((len(points), 0), int), np.empty((len(points), 0), np.float32)
+        while len(visits):
+            seen[visits] = True
+            point, centroid = np.divmod(visits, count)
+            kept, place = best.shape[1], best.shape[1] + places_in_runs(point)
+            room = (0, 0), (0, place.max() + 1 - kept)
+            best, distances = np.pad(best, room), np.pad(distances, room, constant_values=np.inf)
+            best[point, place], distances[point, place] = centroid, self._distances(points, point, centroid)
+            order = np.argsort(distances, kind="stable")[:, :width]
+            best, distances = (np.take_along_axis(table, order, 1) for table in (best, distances))
+            entered = np.nonzero(order >= kept)
+            around = (entered[0][:, None] * count + self.edges[best[entered]]).ravel()
+            visits = np.sort(around[~seen[around]])
+            visits = visits[changes(visits)]
         return best, distances
 
+    def _distances(self, points: np.ndarray, point: np.ndarray, centroid: np.ndarray) -> np.ndarray:
+        distances = np.empty(len(point), np.float32)
+        for at in range(0, len(point), _PAIRS_AT_ONCE):
+            some = slice(at, at + _PAIRS_AT_ONCE)
+            offsets = points.take(point[some], axis=0) - self.centroids.take(centroid[some], axis=0)
+            distances[some] = np.einsum("ij,ij->i", offsets, offsets)
+        return distances
+
 
 def _equal_parts(points: np.ndarray, rows: np.ndarray, count: int) -> list[np.ndarray]:
     if min(count, len(rows)) <= 1:

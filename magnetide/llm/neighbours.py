@@ -20,6 +20,7 @@ from magnetide.llm.arrays import as_lists, changes, flatten, places_in_runs
 from magnetide.llm.centroids import CentroidGraph, balanced_centroids
 from magnetide.llm.frames import Columns, every_part, map_batches, map_group_pairs, part_of, parts_for
 from magnetide.llm.vectors import VectorTable, as_matrix, unit_rows
+from magnetide.operators.rows import spread
 from magnetide.session import local_frame, materialize
 
 NEIGHBOURS = "query_id bigint, rank int, id bigint, score double"
@@ -56,10 +57,8 @@ class _Router(NamedTuple):
     scale: float
 
     def lists_of_vectors(self, matrix: np.ndarray, settings: IndexSettings) -> pa.ListArray:
-        """Nearest first. A list is passed over if its centroid is closer to a chosen one than to the vector."""
-        inside = matrix / self.scale
-        lifted = np.column_stack([inside, np.sqrt(np.maximum(1 - np.square(inside).sum(axis=1), 0))])
-        lists, distances = self.graph.nearest(lifted.astype(np.float32), _SEARCH_WIDTH)
+        """Nearest first. A list is passed over if, seen from the vector, its centroid lies behind a chosen one."""
+        lists, distances = self.graph.nearest(_vector_points(matrix, self.scale), _SEARCH_WIDTH)
         wanted, chosen = distances <= settings.closure * distances[:, :1], np.zeros(lists.shape, bool)
         for _ in range(settings.replicas):
             rows = np.flatnonzero(wanted.any(axis=1))
@@ -104,10 +103,10 @@ class VectorIndex:
         length = F.aggregate("vector", F.lit(0.0), lambda so_far, value: F.hypot(so_far, value))
         scale = table.usable().agg(F.max(length)).first()[0]
         sample_size = max(1, settings.sample_bytes // (4 * table.dimension))
-        inside = (as_matrix(table.sample(sample_size).toArrow()["vector"]) / scale).astype(np.float32)
-        lifted = np.column_stack([inside, np.sqrt(np.maximum(1 - np.square(inside).sum(axis=1), 0))])
-        count = min(math.ceil(table.count / settings.list_size), settings.max_lists, math.ceil(len(lifted) / 8))
-        graph = CentroidGraph.build(balanced_centroids(lifted, count))
+        batches = table.sample(sample_size).toArrow().to_batches()
+        points = np.concatenate([_vector_points(as_matrix(batch["vector"]), scale) for batch in batches if len(batch)])
+        count = min(math.ceil(table.count / settings.list_size), settings.max_lists, math.ceil(len(points) / 8))
+        graph = CentroidGraph.build(balanced_centroids(points, count))
         router = table.rows.sparkSession.sparkContext.broadcast((tuple(graph), scale))
 
         @F.arrow_udf("array<int>")
@@ -146,7 +145,8 @@ class VectorIndex:
         def lists_of_queries(vectors: pa.Array) -> pa.Array:
             return _opened(router).lists_of_queries(as_matrix(vectors), ratio, own_sizes, k + 1)
 
-        routed = materialize(queries.select("id", "vector", lists_of_queries("vector").alias("lists")), "routes")
+        routed = spread(queries.select("id", "vector"), "id").withColumn("lists", lists_of_queries("vector"))
+        routed = materialize(routed, "routes")
         probes = routed.select("id", "vector", F.explode("lists").alias("list"))
         parties = probes.groupBy("list").agg(parts_for(F.count("*"), page_size).alias("parties"))
         tiles = parties.join(sizes.select("list", parts_for(F.col("held"), page_size).alias("pages")), "list")
@@ -208,6 +208,11 @@ def _opened(router: Broadcast) -> _Router:
     return _Router(CentroidGraph(*graph), scale)
 
 
+def _vector_points(matrix: np.ndarray, scale: float) -> np.ndarray:
+    inside = matrix / scale
+    return np.column_stack([inside, np.sqrt(np.maximum(1 - np.square(inside).sum(axis=1), 0))]).astype(np.float32)
+
+
 def _query_points(matrix: np.ndarray) -> np.ndarray:
     return np.column_stack([unit_rows(matrix), np.zeros(len(matrix))]).astype(np.float32)
 
