@@ -100,13 +100,15 @@ def pack_examples(
         first_sequence = TaskContext.get().partitionId() << 32
         for parts in gathered(_tokenize(batches, shared.value["encoder"], end_id), _Examples.share_of_pool, 1):
             pool = _Examples(*concatenated(parts))
-            placed = list(fill_sequences(pool.lengths, pool.prompt_lengths, limits, max_padding))
-            sequence, offset, example, start, length, unscored = np.array([(s, o, *p) for s, o, p in placed]).T
-            begins = starts_of(pool.lengths)[example] + start
-            ids = [pool.tokens[begin:end].tobytes() for begin, end in zip(begins, begins + length, strict=True)]
+            placed = fill_sequences(pool.lengths, pool.prompt_lengths, limits, max_padding)
+            in_text_order = sorted((*piece, sequence, offset) for sequence, offset, piece in placed)
+            example, start, length, unscored, sequence, offset = np.array(in_text_order).T
+            # In this order the pieces lie end to end in the pool's tokens, which need not be copied.
+            byte_ends = np.append(0, 4 * np.cumsum(length)).astype(np.int32)
+            ids = pa.Array.from_buffers(pa.binary(), len(length), [None, *map(pa.py_buffer, (byte_ends, pool.tokens))])
             sizes = length, length - unscored, pool.lengths[example]
             yield pool.row_ids.take(example), start, *sizes, first_sequence + sequence, offset, ids
-            first_sequence += sequence[-1] + 1
+            first_sequence += sequence.max() + 1
 
     examples = docs.select(
         F.col(id_column).cast("long").alias("id"),

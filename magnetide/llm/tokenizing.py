@@ -6,12 +6,12 @@ from pathlib import Path
 import numpy as np
 from tokenizers import Tokenizer
 
-from magnetide.llm.arrays import ranges, starts_of
+from magnetide.llm.arrays import ranges
 from magnetide.llm.words import byte_table, split_words
 
-# The cache takes at most 64 MB for its slots and 64 MB for the ids.
-_SLOT_BITS = 22
-_CACHED_IDS = 1 << 24
+# A full cache takes about 100 MB. It is then emptied, and soon holds the frequent words again.
+_CACHED_WORDS = 1 << 22
+_CACHED_IDS_PER_WORD = 4
 
 _WORDS_PER_CALL = 512
 _AS_WRITTEN = byte_table(lower=False)
@@ -30,15 +30,14 @@ class TextEncoder:
     a 64-bit hash in a cache of fixed size, which is many times faster than tokenizing running text.
     """
 
-    def __init__(self, definition: str, *, slot_bits: int = _SLOT_BITS, cached_ids: int = _CACHED_IDS):
+    def __init__(self, definition: str, *, cached_words: int = _CACHED_WORDS):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         by_words = self._encode_words(_SPACING_PROBE.encode().split())[0].tolist()
         self._drops_spaces = by_words == self._encode_whole([_SPACING_PROBE.encode()])[0].tolist()
-        self._shift = np.uint64(64 - slot_bits)
-        self._slots = np.zeros(1 << slot_bits, [("hash", "u8"), ("start", "i4"), ("length", "i4")])
-        self._ids, self._used = np.empty(cached_ids, "<u4"), 0
+        self._id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
+        self._cache = _WordCache(cached_words, self._id_type)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts end to end, and how many each has."""
@@ -46,27 +45,16 @@ class TextEncoder:
             return self._encode_whole(texts)
         words = split_words(texts, _AS_WRITTEN)
         hashes = words.hashes()
-        slots = (hashes >> self._shift).view(np.int64)
-        entries = self._slots.take(slots)
-        missed = np.flatnonzero(entries["hash"] != hashes)
+        entries = self._cache.find(hashes)
+        missed = np.flatnonzero(entries == 0)
         new_hashes, first, which = np.unique(hashes[missed], return_index=True, return_inverse=True)
         new_ids, new_lengths = self._encode_words(words.spelled(missed[first]))
-        if self._used + len(new_ids) > len(self._ids):
-            self._empty_cache(at_least=len(new_ids))
+        if not self._cache.has_room(len(new_hashes), len(new_ids)):
+            self._cache = _WordCache(max(self._cache.capacity, len(new_hashes), len(new_ids)), self._id_type)
             return self.encode(texts)
-
-        new = np.rec.fromarrays([new_hashes, self._used + starts_of(new_lengths), new_lengths], self._slots.dtype)
-        self._ids[self._used : self._used + len(new_ids)] = new_ids
-        self._used += len(new_ids)
-        self._slots[slots[missed[first]]] = new
-        entries[missed] = new[which]
-        ids_before = np.append(0, np.cumsum(entries["length"]))
-        counts = np.diff(ids_before[np.cumsum(words.counts)], prepend=0)
-        return self._ids[ranges(entries["start"], entries["length"])], counts
-
-    def _empty_cache(self, at_least: int) -> None:
-        self._slots = np.zeros_like(self._slots)
-        self._ids, self._used = np.empty(max(at_least, len(self._ids)), "<u4"), 0
+        entries[missed] = self._cache.add(new_hashes, new_ids, new_lengths)[which]
+        ids, lengths = self._cache.ids_of(entries)
+        return ids, np.diff(np.append(0, np.cumsum(lengths))[np.cumsum(words.counts)], prepend=0)
 
     def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         ids, lengths = [], []
@@ -81,3 +69,36 @@ class TextEncoder:
         decoded = (text.decode(errors="replace") for text in texts)
         ids = [np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4") for text in decoded]
         return np.concatenate(ids), np.array([len(one) for one in ids])
+
+
+class _WordCache:
+    """The ids of words, as entries numbered from 1. A hash's slot leads to the latest entry that fell on it."""
+
+    def __init__(self, capacity: int, id_type: np.dtype):
+        self.capacity, self._entries = capacity, 0
+        self._slots = np.zeros(capacity, np.int32)
+        self._hashes, self._ends = np.zeros(capacity + 1, np.uint64), np.zeros(capacity + 1, np.int32)
+        self._ids = np.empty(_CACHED_IDS_PER_WORD * capacity, id_type)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """Each word's entry, or 0."""
+        entries = self._slots[hashes % np.uint64(self.capacity)]
+        return entries * (self._hashes[entries] == hashes)
+
+    def has_room(self, words: int, ids: int) -> bool:
+        return self._entries + words <= self.capacity and self._ends[self._entries] + ids <= len(self._ids)
+
+    def add(self, hashes: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Store distinct words, and return their entries."""
+        entries, used = self._entries + 1 + np.arange(len(hashes)), self._ends[self._entries]
+        self._slots[hashes % np.uint64(self.capacity)] = entries
+        self._hashes[entries], self._ends[entries] = hashes, used + np.cumsum(lengths)
+        self._ids[used : used + len(ids)] = ids
+        self._entries += len(hashes)
+        return entries
+
+    def ids_of(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The entries' ids end to end, and how many each has."""
+        starts = self._ends[entries - 1]
+        lengths = self._ends[entries] - starts
+        return self._ids[ranges(starts, lengths)].astype("<u4"), lengths
