@@ -45,7 +45,7 @@ class HiddenMarkovModel(NamedTuple):
         start, transition = self.start + _PSEUDO_COUNT, self.transition + _PSEUDO_COUNT
         # A symbol's pseudo-count is shared as the states share the tokens, so that it does not swamp a small state.
         shares = (self.emission.sum(axis=0) + 1) / (self.emission.sum() + len(start))
-        emission = self.emission + _PSEUDO_COUNT * len(start) * shares
+        emission = np.add(self.emission, _PSEUDO_COUNT * len(start) * shares, order="C")
         return HiddenMarkovModel(
             start / start.sum(), transition / transition.sum(axis=1, keepdims=True), emission / emission.sum(axis=0)
         )
@@ -64,27 +64,32 @@ class HiddenMarkovModel(NamedTuple):
 
     def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> "HiddenMarkovModel":
         """How often each start, transition and emission is expected to occur, by the forward-backward recursion."""
-        start, transition, emission = (part.astype(np.float32) for part in self)
+        start, transition, emission = (np.ascontiguousarray(part, np.float32) for part in self)
         _, observed, steps = _by_time(symbols, lengths)
-        likelihoods, steps = emission.take(observed, axis=0), list(steps)
-        posterior, ones = np.empty_like(likelihoods), np.ones_like(start)
+        posterior, history = np.empty((len(observed), len(start)), np.float32), []
+        # Multiplying by this gives a row's sum in each of its columns, which is faster than broadcasting it.
+        summing = np.ones_like(transition)
         predicted = np.tile(start, (len(lengths), 1))
         for step in steps:
-            seen = likelihoods[step]
+            seen = emission.take(observed[step], axis=0)
             predicted = predicted[: len(seen)]
-            seen /= ((seen * predicted) @ ones)[:, None]
-            predicted = np.multiply(seen, predicted, out=posterior[step]) @ transition
+            seen /= (seen * predicted) @ summing
+            forward = np.multiply(seen, predicted, out=posterior[step])
+            predicted = forward @ transition
+            history.append((seen, forward))
 
-        transitions = np.zeros_like(self.transition)
+        transitions, reverse = np.zeros_like(self.transition), transition.T.copy()
         backward = np.ones((len(lengths), len(start)), np.float32)
-        for later, earlier in pairwise(reversed(steps)):
-            going_on = later.stop - later.start
-            weighted = likelihoods[later] * backward[:going_on]
-            forward = posterior[earlier][:going_on]
-            transitions += forward.T @ weighted
-            forward *= np.matmul(weighted, transition.T, out=backward[:going_on])
-        emissions = np.column_stack([np.bincount(observed, state, len(emission)) for state in posterior.T])
-        return HiddenMarkovModel(posterior[steps[0]].sum(axis=0, dtype=float), transitions * transition, emissions)
+        for (seen, _), (_, forward) in pairwise(reversed(history)):
+            going_on = len(seen)
+            seen *= backward[:going_on]
+            transitions += forward[:going_on].T @ seen
+            forward[:going_on] *= np.matmul(seen, reverse, out=backward[:going_on])
+        emissions = np.zeros(emission.shape[::-1], np.float32)
+        for counts, chances in zip(emissions, posterior.T, strict=True):
+            np.add.at(counts, observed, chances)
+        starts = posterior[: len(lengths)].sum(axis=0, dtype=float)
+        return HiddenMarkovModel(starts, transitions * transition, emissions.T)
 
 
 def _by_time(symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, Iterator[slice]]:

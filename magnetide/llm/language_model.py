@@ -27,6 +27,7 @@ from magnetide.session import materialize
 _END = 0
 _ENDING_BYTES = 3
 _TOKENS_AT_ONCE = 1 << 17
+_BLOCKS_PER_TASK = 32
 
 _BLOCK = (
     "ids array<bigint>, training array<boolean>, lengths array<bigint>, tokens binary, "
@@ -87,19 +88,23 @@ def score_documents(
     )
     blocks = map_batches(rows, lambda batches: _encode(batches, settings), _BLOCK)
     blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "token-blocks")
-    used = blocks.select("block", F.inline(F.arrays_zip("words", "endings", "counts")).alias("word", "ending", "count"))
+    entries = F.posexplode(F.arrays_zip("words", "endings", "counts")).alias("place", "entry")
+    used = blocks.select("block", entries).select("block", "place", "entry.*")
+    used = used.toDF("block", "place", "word", "ending", "count")
     vocabulary = used.where("count > 0").groupBy("word", "ending").agg(F.sum("count").alias("count"))
     vocabulary = materialize(vocabulary, "vocabulary")
 
     symbols = _Symbols.of(vocabulary, settings)
     model = HiddenMarkovModel.initial(symbols.counts, settings.states, settings.seed)
+    # A task's counts are as large as the model, however many blocks it has read.
+    tasks = max(2 * docs.sparkSession.sparkContext.defaultParallelism, blocks.count() // _BLOCKS_PER_TASK)
     for _ in range(settings.passes):
-        model = _expected_counts(blocks, symbols, model, settings.stretch).normalized()
+        model = _expected_counts(blocks.coalesce(tasks), symbols, model, settings.stretch).normalized()
 
     # Frequent words are known in every task, so none is a hot key here. The end keeps every block's group filled.
     frequent = F.broadcast(docs.sparkSession.createDataFrame(pa.table({"word": symbols.words[symbols.words != _END]})))
-    rare = used.select("block", "word").join(frequent, "word", "left_anti")
-    counts = rare.join(vocabulary, "word", "left").select("block", "word", F.zeroifnull("count").alias("count"))
+    rare = used.select("block", "place", "word").join(frequent, "word", "left_anti")
+    counts = rare.join(vocabulary, "word", "left").select("block", "place", F.zeroifnull("count").alias("count"))
 
     def score(block: pa.Table, counted: pa.Table) -> Columns:
         return _score(_Block.of(block, 0), counted, symbols, model, settings.smoothing)
@@ -137,7 +142,7 @@ class _Symbols(NamedTuple):
 
     @classmethod
     def of(cls, vocabulary: DataFrame, settings: ModelSettings) -> "_Symbols":
-        top = vocabulary.orderBy(F.desc("count"), "word").limit(settings.frequent_words).toArrow()
+        top = _most_frequent(vocabulary, settings.frequent_words)
         words, endings, counts = (top[name].to_numpy() for name in ("word", "ending", "count"))
         shared = np.zeros((2, settings.endings), np.int64)
         for ending, tokens, kinds in vocabulary.groupBy("ending").agg(F.sum("count"), F.count("*")).collect():
@@ -151,6 +156,16 @@ class _Symbols(NamedTuple):
         return np.where(own >= 0, own, len(self.words) + block.endings).astype(np.int32)
 
 
+def _most_frequent(vocabulary: DataFrame, wanted: int) -> pa.Table:
+    """The top of the vocabulary. A histogram of the counts rules out most words before any is sorted."""
+    levels = vocabulary.groupBy(F.floor(8 * F.log2("count"))).agg(F.min("count"), F.count("*")).collect()
+    least, reached = 0, 0
+    for _, least, words in sorted(levels, reverse=True):
+        if (reached := reached + words) >= wanted:
+            break
+    return vocabulary.where(F.col("count") >= least).orderBy(F.desc("count"), "word").limit(wanted).toArrow()
+
+
 def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """For portions of the rows: ids, training flags and lengths, then each token's hash and last bytes."""
     for batch in batches:
@@ -205,7 +220,7 @@ def _expected_counts(blocks: DataFrame, symbols: _Symbols, model: HiddenMarkovMo
 def _score(block: _Block, counted: pa.Table, symbols: _Symbols, model: HiddenMarkovModel, smoothing: float) -> Columns:
     symbol = symbols.of_words(block)
     counts = symbols.counts[symbol]
-    counts[pd.Index(block.words).get_indexer(counted["word"].to_numpy())] = counted["count"].to_numpy()
+    counts[counted["place"].to_numpy()] = counted["count"].to_numpy()
     train_tokens, distinct = symbols.counts.sum(), symbols.kinds.sum()
     overall = (counts + smoothing) / (train_tokens + smoothing * (distinct + 1))
     within = (counts + smoothing) / (symbols.counts[symbol] + smoothing * (symbols.kinds[symbol] + 1))
