@@ -1,19 +1,29 @@
 """Connected components by large-star and small-star steps (Kiveris et al., 2014)."""
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from magnetide.llm.arrays import merge_labels
+from magnetide.llm.frames import Columns, gathered, map_batches
 from magnetide.session import materialize
 
+LINKS_PER_TASK = 1 << 18
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, its least reachable node, for each node that can reach a lesser one.
 
-    ``links`` has two columns of ids. The number of steps grows with the logarithm of the longest path. No step
-    gathers a node's neighbours: they are only aggregated, and joined with a stored table, where Spark can
-    split a hot key.
+    ``links`` is a stored table with two columns of ids. Each task first reduces its own links to stars. The number
+    of steps after that grows with the logarithm of the longest path. No step gathers a node's neighbours: they are
+    only aggregated, and joined with a stored table, where Spark can split a hot key.
     """
-    edges = _downward(links)
+    in_tasks = links.coalesce(max(1, math.ceil(links.count() / LINKS_PER_TASK)))
+    edges = _downward(materialize(_local_stars(in_tasks, LINKS_PER_TASK), "edges"))
     while True:
         nodes = materialize(_degrees(edges), "nodes")
         chained, forked = nodes.agg(F.bool_or("is_parent"), F.bool_or(F.col("parents") > 1)).first()
@@ -28,6 +38,15 @@ def with_components(df: DataFrame, column: str, components: DataFrame) -> DataFr
     return joined.withColumn(column, F.coalesce("_component", column)).select(*df.columns)
 
 
+def _local_stars(links: DataFrame, at_once: int) -> DataFrame:
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for some in gathered(batches, len, at_once):
+            nodes, ends = np.unique(pa.Table.from_batches(some).columns, return_inverse=True)
+            yield nodes, nodes[merge_labels(np.arange(len(nodes)), *ends.reshape(2, -1))]
+
+    return map_batches(links, contract, "node bigint, parent bigint")
+
+
 def _downward(links: DataFrame) -> DataFrame:
     """Each link once, from the greater ``node`` to the lesser ``parent``."""
     ends = links.toDF("a", "b").where("a != b")

@@ -19,9 +19,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from magnetide.llm.arrays import as_lists, as_one_list, changes, merge_labels
+from magnetide.llm.arrays import as_lists, as_one_list, changes, flatten, merge_labels
 from magnetide.llm.components import connected_components, with_components
-from magnetide.llm.frames import Columns, fingerprint, map_batches
+from magnetide.llm.frames import Columns, fingerprint, map_batches, map_groups
 from magnetide.llm.vectors import VectorTable, as_matrix, rescaled, unit_rows
 from magnetide.session import materialize
 
@@ -60,25 +60,25 @@ def embedding_duplicate_groups(
     if not -1 < threshold <= 1:
         raise ValueError("The threshold must be above -1 and at most 1.")
     table = VectorTable.of(embeddings, id_column, vector, label)
-    usable = table.usable().dropna(subset="label") if label else table.usable().withColumn("label", F.lit(""))
-    usable = usable.withColumn("key", fingerprint("label", "vector"))
-    distinct = usable.groupBy("key", "label").agg(
+    rows = table.rows if label else table.rows.withColumn("label", F.lit(""))
+    compared = table.is_usable() & F.col("label").isNotNull()
+    rows = rows.withColumn("key", F.when(compared, fingerprint("label", "vector")).otherwise(fingerprint("id")))
+    distinct = rows.where(compared).groupBy("key", "label").agg(
         F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
     )
     distinct = materialize(distinct, "distinct-vectors")
 
     grid = _Grid(_principal_axes(table, grid_axes, axis_sample), math.sqrt(2 - 2 * threshold) + _SLACK)
     blocks = materialize(_blocks(distinct, grid, block_size), "vector-blocks")
-    found = materialize(_join_blocks(blocks, grid, threshold), "vector-links")
+    found = materialize(_join_blocks(blocks, grid, threshold, block_size), "vector-links")
     components = connected_components(found.select("id", "linked_to"))
 
     originals = distinct.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left").select(
         "key", (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"), F.col("id").alias("component_id")
     )
     originals = materialize(with_components(originals, "component_id", components), "vector-groups")
-    rows = table.rows.select("id").join(usable.select("id", "key").join(originals, "key"), "id", "left")
     component = F.coalesce("component_id", "id")
-    return rows.select(
+    return rows.join(originals, "key", "left").select(
         F.col("id").alias(id_column),
         F.zeroifnull("n_links").alias("n_links"),
         component.alias("component_id"),
@@ -121,59 +121,60 @@ def _blocks(distinct: DataFrame, grid: _Grid, block_size: int) -> DataFrame:
                     points = grid.project(as_matrix(block["vector"]))
                     box = points.min(axis=0), points.max(axis=0)
                     lists = *box, block["id"], block["copies"], block["vector"].flatten()
-                    yield block["label"][:1], [part], [number], *map(as_one_list, lists)
+                    yield block["label"][:1], [part], [number], [len(block)], *map(as_one_list, lists)
                     number += 1
 
     ordered = distinct.withColumn("cell", grid_cell("vector")).orderBy("label", "cell", "id")
     schema = (
-        "label string, part bigint, number bigint, low array<double>, high array<double>, "
+        "label string, part bigint, number bigint, size int, low array<double>, high array<double>, "
         f"ids array<bigint>, copies array<bigint>, vectors {dict(distinct.dtypes)['vector']}"
     )
     return map_batches(ordered.select("label", "id", "copies", "vector"), cut, schema)
 
 
-def _close_blocks(boxes: DataFrame, last_position: int, epsilon: float) -> DataFrame:
-    """The positions ``a <= b`` of the blocks that may hold a link, found by splitting pairs of intervals."""
+def _close_blocks(boxes: DataFrame, last_position: int, grid: _Grid) -> DataFrame:
+    """The ``label`` and positions ``a <= b`` of the blocks that may hold a link, found by splitting pairs of intervals."""
     span = 1
     while span <= last_position:
         span *= _BRANCHES
     pairs = boxes.select("label", F.lit(0).cast("long").alias("a"), F.lit(0).cast("long").alias("b")).distinct()
-    edges = boxes.select("label", "position", "high", F.posexplode("low").alias("axis", "edge"))
+    low, high = F.col("low"), F.col("high")
+    axes = range(max(1, grid.axes.shape[1]))
+    box = F.array(*(F.struct(F.min(low[axis]).alias("low"), F.max(high[axis]).alias("high")) for axis in axes))
+    gaps = F.zip_with("box_a", "box_b", lambda a, b: F.greatest(a.low - b.high, b.low - a.high, F.lit(0.0)))
+    close = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap) <= grid.epsilon**2
     while span > 1:
         span //= _BRANCHES
-        extents = edges.groupBy("label", F.expr(f"position DIV {span}").alias("interval"), "axis").agg(
-            F.min("edge").alias("low"), F.max(F.get("high", "axis")).alias("high")
-        )
-        box = F.sort_array(F.collect_list(F.struct("axis", "low", "high")))
-        intervals = extents.groupBy("label", "interval").agg(box, F.expr(f"interval DIV {_BRANCHES}"))
+        intervals = boxes.groupBy("label", F.expr(f"position DIV {span}").alias("number"))
+        intervals = intervals.agg(box, F.expr(f"number DIV {_BRANCHES}"))
         for side in "ab":
             pairs = pairs.join(intervals.toDF("label", f"inner_{side}", f"box_{side}", side), ["label", side])
-        gaps = F.zip_with("box_a", "box_b", lambda a, b: F.greatest(a.low - b.high, b.low - a.high, F.lit(0.0)))
-        close = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap) <= epsilon**2
         pairs = pairs.where(F.expr("inner_a <= inner_b") & close).selectExpr("label", "inner_a AS a", "inner_b AS b")
-    return pairs.select("a", "b")
+    return pairs
 
 
-def _join_blocks(blocks: DataFrame, grid: _Grid, threshold: float) -> DataFrame:
+def _join_blocks(blocks: DataFrame, grid: _Grid, threshold: float, block_size: int) -> DataFrame:
     """For each pair of close blocks and each vector with links in it: how many, and the least id that they reach."""
-    parts, stride = blocks.agg(F.zeroifnull(F.max("part")) + 1, F.zeroifnull(F.max("number")) + 1).first()
-    blocks = blocks.withColumn("position", F.col("part") * stride + F.col("number"))
-    pairs = _close_blocks(blocks.select("label", "position", "low", "high"), parts * stride - 1, grid.epsilon)
-    for side in "ab":
-        contents = F.struct("ids", "copies", "vectors").alias(f"block_{side}")
-        pairs = pairs.join(blocks.select(F.col("position").alias(side), contents), side)
-
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for a, b, first, second in zip(*batch.columns, strict=True):
-                sides = [first] if a == b else [first, second]
-                ids, copies, values = (np.concatenate([side[n].values for side in sides]) for n in range(3))
-                matrix = values.astype(np.float64).reshape(len(ids), -1)
-                intervals = range(len(first["ids"])), range(len(ids) - len(second["ids"]), len(ids))
-                links, labels = _count_links(matrix, copies, *intervals, grid, threshold)
-                yield ids[links > 0], links[links > 0], _least_ids(ids, labels)[links > 0]
-
-    return map_batches(pairs.select("a", "b", "block_a", "block_b"), join, "id bigint, links bigint, linked_to bigint")
+    extents = blocks.select(F.max("part") + 1, F.max("number") + 1, F.max("size")).first()
+    parts, stride, largest = (extent or 1 for extent in extents)
+    # Small partitions or batches leave small blocks. Neighbours among those share a position and count as one.
+    together = block_size // largest
+    blocks = blocks.withColumn("order", F.col("part") * stride + F.col("number"))
+    blocks = blocks.withColumn("position", F.expr(f"order DIV {together}"))
+    pairs = _close_blocks(blocks.select("label", "position", "low", "high"), (parts * stride - 1) // together, grid)
+    needed = pairs.withColumn("position", F.explode(F.array_distinct(F.array("a", "b"))))
+    contents = blocks.select("label", "position", "order", "ids", "copies", "vectors")
+
+    def join(pair: pa.Table) -> Columns:
+        pair = pair.sort_by("order")
+        (ids, sizes), (copies, _), (values, _) = (flatten(pair[name]) for name in ("ids", "copies", "vectors"))
+        in_a, in_b = (sizes[pair["position"].to_numpy() == pair[side].to_numpy()].sum() for side in "ab")
+        matrix = values.astype(np.float64).reshape(len(ids), -1)
+        links, labels = _count_links(matrix, copies, range(in_a), range(len(ids) - in_b, len(ids)), grid, threshold)
+        return ids[links > 0], links[links > 0], _least_ids(ids, labels)[links > 0]
+
+    sides = needed.join(contents, ["label", "position"])
+    return map_groups(sides, ["label", "a", "b"], join, "id bigint, links bigint, linked_to bigint")
 
 
 def _count_links(

@@ -4,14 +4,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from magnetide.llm.arrays import flatten
+from magnetide.llm.frames import sample_by_hash
 from magnetide.session import materialize
 
-_HASH_RANGE = 1 << 40
-
 
 class VectorTable(NamedTuple):
     """Stored ``rows`` of ``id``, ``label`` and ``vector``, of which ``count`` have a vector of this ``dimension``."""
@@ -34,20 +33,24 @@ class VectorTable(NamedTuple):
             F.when(finite & F.exists(values, lambda value: value != 0), values).alias("vector"),
         )
         rows = df.select(F.col(id_column).cast("long").alias("id"), row.alias("row")).dropna(subset="id")
-        rows = materialize(rows.groupBy("id").agg(F.min("row").alias("row")).select("id", "row.*"), "vectors")
+        # Looking for repeats shuffles only the ids, and usually spares the vectors a shuffle.
+        if not rows.groupBy("id").count().where("count > 1").isEmpty():
+            rows = rows.groupBy("id").agg(F.min("row").alias("row"))
+        rows = materialize(rows.select("id", "row.*"), "vectors")
         lengths = rows.dropna(subset="vector").groupBy(F.size("vector").alias("dimension")).count()
         return cls(rows, *(lengths.orderBy(F.desc("count"), "dimension").first() or (0, 0)))
 
+    def is_usable(self) -> Column:
+        """Whether a row's vector can be compared."""
+        return F.col("vector").isNotNull() & (F.size("vector") == self.dimension)
+
     def usable(self) -> DataFrame:
         """The rows whose vectors can be compared."""
-        return self.rows.where(F.col("vector").isNotNull() & (F.size("vector") == self.dimension))
+        return self.rows.where(self.is_usable())
 
     def sample(self, size: int) -> DataFrame:
         """At most ``size`` usable rows, chosen by a hash of their ids."""
-        draw = F.pmod(F.xxhash64("id"), F.lit(_HASH_RANGE))
-        # Thinning first keeps what the tasks send to the final sort close to the size of the sample.
-        thinned = self.usable().where(draw < (1.1 * size + 100) / max(self.count, 1) * _HASH_RANGE)
-        return thinned.orderBy(draw, "id").limit(size)
+        return sample_by_hash(self.usable(), "id", size, self.count)
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

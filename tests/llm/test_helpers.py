@@ -7,8 +7,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from magnetide.llm import components
 from magnetide.llm.arrays import merge_labels, portions
-from magnetide.llm.components import connected_components
 from magnetide.llm.perfect_hash import PerfectHash
 from magnetide.llm.words import split_words
 from tests.llm.corpora import least_reachable, words_of
@@ -46,11 +46,13 @@ def test_the_perfect_hash_is_minimal_and_small(count):
     assert sum(perfect.level_bits) <= 3.5 * count + 256
 
 
-def test_components_of_a_path_a_hub_and_scattered_links(spark):
+@pytest.mark.parametrize("links_per_task", [50, 1000])
+def test_components_of_a_path_a_hub_and_scattered_links(spark, monkeypatch, links_per_task):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task)
     rng = random.Random(1)
     path = rng.sample(range(-40, 40), 80)
     links = [*zip(path, path[1:]), *((999, leaf) for leaf in range(100, 300)), (7000, 7000), (400, 401), (401, 400)]
     links += [(rng.randrange(500, 700), rng.randrange(500, 700)) for _ in range(120)]
     wanted = least_reachable({node for link in links for node in link}, links)
-    found = rows_of(connected_components(frame(spark, "a bigint, b bigint", links)))
+    found = rows_of(components.connected_components(frame(spark, "a bigint, b bigint", links).repartition(8, "a")))
     assert found == sorted((node, least) for node, least in wanted.items() if node != least)
