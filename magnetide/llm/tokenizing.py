@@ -1,6 +1,7 @@
 """Token ids of many texts at once, with each distinct word tokenized only once per worker."""
 
 import os
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
@@ -13,9 +14,10 @@ from magnetide.llm.words import byte_table, split_words
 _CACHED_WORDS = 1 << 22
 _CACHED_IDS_PER_WORD = 4
 
-_WORDS_PER_CALL = 512
+_WORDS_PER_CALL = 64
 _AS_WRITTEN = byte_table(lower=False)
 _SPACING_PROBE = " Two words,  it's\t1 2\n\nof the\rand\x0bso\x0con. "
+_LETTERS_PROBE = b"thequickbrownfoxjumpsoverthelazydog" * 2
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -34,8 +36,12 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        by_words = self._encode_words(_SPACING_PROBE.encode().split())[0].tolist()
+        by_words = self._encode_any_words(_SPACING_PROBE.encode().split())[0].tolist()
         self._drops_spaces = by_words == self._encode_whole([_SPACING_PROBE.encode()])[0].tolist()
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._passes_letters = not any(token.content.isalpha() for token in added) and (
+            self._encode_letters([_LETTERS_PROBE])[0].tolist() == self._encode_whole([_LETTERS_PROBE])[0].tolist()
+        )
         self._id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
         self._cache = _WordCache(cached_words, self._id_type)
 
@@ -57,6 +63,20 @@ class TextEncoder:
         return ids, np.diff(np.append(0, np.cumsum(lengths))[np.cumsum(words.counts)], prepend=0)
 
     def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Words of a-z alone skip normalizing and splitting, which cost most, if those leave such words as they are."""
+        simple = np.array([word.isalpha() and word.islower() for word in words], bool) & self._passes_letters
+        lengths = np.empty(len(words), int)
+        simple_ids, lengths[simple] = self._encode_letters(list(compress(words, simple)))
+        other_ids, lengths[~simple] = self._encode_any_words(list(compress(words, ~simple)))
+        ids, of_simple = np.empty(lengths.sum(), "<u4"), np.repeat(simple, lengths)
+        ids[of_simple], ids[~of_simple] = simple_ids, other_ids
+        return ids, lengths
+
+    def _encode_letters(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        tokens = list(map(self._tokenizer.model.tokenize, map(bytes.decode, words)))
+        return np.array([token.id for of_word in tokens for token in of_word], "<u4"), np.array(list(map(len, tokens)))
+
+    def _encode_any_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         ids, lengths = [], []
         for start in range(0, len(words), _WORDS_PER_CALL):
             some = [word.decode(errors="replace") for word in words[start : start + _WORDS_PER_CALL]]
