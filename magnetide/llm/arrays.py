@@ -46,6 +46,12 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return changed
 
 
+def distinct_rows(*columns: np.ndarray) -> np.ndarray:
+    """The index of one of each set of equal rows."""
+    order = np.lexsort(columns)
+    return order[changes(*(column[order] for column in columns))]
+
+
 def places_in_runs(keys: np.ndarray) -> np.ndarray:
     """Number the elements of each run of equal keys from 0."""
     return ranges(0, np.diff(np.flatnonzero(changes(keys)), append=len(keys)))

@@ -5,7 +5,7 @@ hash, about 12.4 bytes for a line of any length, and documents probe those array
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from itertools import chain, compress
 
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from magnetide.functions.columns import quoted
-from magnetide.llm.arrays import flatten, owners, ranges, starts_of
+from magnetide.llm.arrays import distinct_rows, flatten, owners, ranges, starts_of
 from magnetide.llm.frames import Columns, every_part, fingerprint, map_batches, map_group_pairs, map_groups, parts_for
 from magnetide.llm.perfect_hash import PerfectHash
 from magnetide.llm.words import text_bytes, text_portions
@@ -134,9 +134,8 @@ def _distinct_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for _, texts in text_portions(batch["text"]):
             lines = _Lines(texts)
             numbers, high, low = lines.keys()
-            found = pa.table({"row": owners(lines.counts)[numbers], "high": high, "low": low})
-            distinct = found.group_by(found.column_names, use_threads=False).aggregate([])
-            yield distinct["high"].to_numpy(), distinct["low"].to_numpy()
+            distinct = distinct_rows(owners(lines.counts)[numbers], high, low)
+            yield high[distinct], low[distinct]
 
 
 def _build_shard(keys: pa.Table) -> Columns:
