@@ -1,6 +1,7 @@
 """Token ids of many texts at once, with each distinct word tokenized only once per worker."""
 
 import os
+from collections.abc import Callable
 from itertools import compress
 from pathlib import Path
 
@@ -16,8 +17,8 @@ _CACHED_IDS_PER_WORD = 4
 
 _WORDS_PER_CALL = 64
 _AS_WRITTEN = byte_table(lower=False)
-_SPACING_PROBE = " Two words,  it's\t1 2\n\nof the\rand\x0bso\x0con. "
-_LETTERS_PROBE = b"thequickbrownfoxjumpsoverthelazydog" * 2
+_SPACING_PROBE = b" Two words,  it's\t1 2\n\nof the\rand\x0bso\x0con. "
+_PLAIN_PROBE = b"thequickbrownfoxjumpsoverthelazydog Upper, CASE. miXed... x.,"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -36,12 +37,9 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        by_words = self._encode_any_words(_SPACING_PROBE.encode().split())[0].tolist()
-        self._drops_spaces = by_words == self._encode_whole([_SPACING_PROBE.encode()])[0].tolist()
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        self._passes_letters = not any(token.content.isalpha() for token in added) and (
-            self._encode_letters([_LETTERS_PROBE])[0].tolist() == self._encode_whole([_LETTERS_PROBE])[0].tolist()
-        )
+        self._drops_spaces = self._agrees(self._encode_any_words, _SPACING_PROBE)
+        added = (token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._splits_plainly = self._agrees(self._encode_plain_words, _PLAIN_PROBE) and not any(map(_is_plain, added))
         self._id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
         self._cache = _WordCache(cached_words, self._id_type)
 
@@ -62,19 +60,27 @@ class TextEncoder:
         ids, lengths = self._cache.ids_of(entries)
         return ids, np.diff(np.append(0, np.cumsum(lengths))[np.cumsum(words.counts)], prepend=0)
 
+    def _agrees(self, encode_words: Callable, probe: bytes) -> bool:
+        return np.array_equal(encode_words(probe.split())[0], self._encode_whole([probe])[0])
+
     def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Words of a-z alone skip normalizing and splitting, which cost most, if those leave such words as they are."""
-        simple = np.array([word.isalpha() and word.islower() for word in words], bool) & self._passes_letters
+        plain = np.fromiter(map(_is_plain, words), bool, len(words)) & self._splits_plainly
         lengths = np.empty(len(words), int)
-        simple_ids, lengths[simple] = self._encode_letters(list(compress(words, simple)))
-        other_ids, lengths[~simple] = self._encode_any_words(list(compress(words, ~simple)))
-        ids, of_simple = np.empty(lengths.sum(), "<u4"), np.repeat(simple, lengths)
-        ids[of_simple], ids[~of_simple] = simple_ids, other_ids
+        plain_ids, lengths[plain] = self._encode_plain_words(list(compress(words, plain.tolist())))
+        other_ids, lengths[~plain] = self._encode_any_words(list(compress(words, (~plain).tolist())))
+        ids, of_plain = np.empty(lengths.sum(), "<u4"), np.repeat(plain, lengths)
+        ids[of_plain], ids[~of_plain] = plain_ids, other_ids
         return ids, lengths
 
-    def _encode_letters(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        tokens = list(map(self._tokenizer.model.tokenize, map(bytes.decode, words)))
-        return np.array([token.id for of_word in tokens for token in of_word], "<u4"), np.array(list(map(len, tokens)))
+    def _encode_plain_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Lower the letters and split off the marks here, since the tokenizer's own steps for that cost the most."""
+        tokenize, ids, lengths = self._tokenizer.model.tokenize, [], []
+        for word in b" ".join(words).lower().decode().split():
+            letters = word.rstrip(".,")
+            tokens = tokenize(word) if letters == word else tokenize(letters) + tokenize(word[len(letters) :])
+            ids += [token.id for token in tokens]
+            lengths.append(len(tokens))
+        return np.array(ids, "<u4"), np.array(lengths, int)
 
     def _encode_any_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         ids, lengths = [], []
@@ -91,6 +97,11 @@ class TextEncoder:
         return np.concatenate(ids), np.array([len(one) for one in ids])
 
 
+def _is_plain(word: bytes) -> bool:
+    """Whether a word is ASCII letters, perhaps followed by full stops and commas."""
+    return word.rstrip(b".,").isalpha()
+
+
 class _WordCache:
     """The ids of words, as entries numbered from 1. A hash's slot leads to the latest entry that fell on it."""
 

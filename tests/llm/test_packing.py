@@ -37,7 +37,7 @@ def unpacked(pieces: list, limits: Limits) -> tuple[dict, float]:
 def test_a_tiny_cache_gives_the_ids_of_whole_texts(name):
     rng, plain = random.Random(6), plain_encoder(name)
     encoder = TextEncoder(tokenizer_file(name).read_text(encoding="utf-8"), cached_words=16)
-    parts = [*" \n\t ́\x1c'sΣİ.1", "<|endoftext|>", "word", "It's", "  "]
+    parts = [*" \n\t ́\x1c'sΣİ.,1", "<|endoftext|>", "word", "It's", "  "]
     for _ in range(40):
         texts = [prose(rng, 30), "".join(rng.choices(parts, k=40)), rng.choice(ODD_TEXTS) or ""]
         ids, counts = encoder.encode([text.encode() for text in texts])
