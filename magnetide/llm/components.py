@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from magnetide.llm.arrays import merge_labels
-from magnetide.llm.frames import Columns, gathered, map_batches
+from magnetide.llm.frames import Columns, gathered, look_up, map_batches
 from magnetide.session import materialize
 
 LINKS_PER_TASK = 1 << 18
@@ -20,7 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` is a stored table with two columns of ids. Each task first reduces its own links to stars. The number
     of steps after that grows with the logarithm of the longest path. No step gathers a node's neighbours: they are
-    only aggregated, and joined with a stored table, where Spark can split a hot key.
+    only aggregated, and joined by ``look_up``, which splits a hot key.
     """
     in_tasks = links.coalesce(max(1, math.ceil(links.count() / LINKS_PER_TASK)))
     edges = _downward(materialize(_local_stars(in_tasks, LINKS_PER_TASK), "edges"))
@@ -33,8 +33,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def with_components(df: DataFrame, column: str, components: DataFrame) -> DataFrame:
-    """Replace each node in ``column`` by its component."""
-    joined = df.join(components.toDF(column, "_component"), column, "left")
+    """Replace each node in ``column`` by its component, from a stored table of the two."""
+    joined = look_up(df, components.toDF(column, "_component"), column, how="left")
     return joined.withColumn(column, F.coalesce("_component", column)).select(*df.columns)
 
 
@@ -68,12 +68,12 @@ def _contract(edges: DataFrame, nodes: DataFrame, *, chained: bool, forked: bool
     """Let edges skip to their parent's least parent, then gather each node's parents under the least of them."""
     least = nodes.select("node", "least")
     if chained:
-        skipping = edges.join(least.toDF("parent", "least"), "parent", "left")
+        skipping = look_up(edges, least.toDF("parent", "least"), "parent", how="left")
         edges = _downward(skipping.select("node", F.coalesce("least", "parent")))
     if chained and forked:
         edges = materialize(edges, "edges")
         least = materialize(edges.groupBy("node").agg(F.min("parent").alias("least")), "nodes")
     if forked:
         moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-        edges = _downward(edges.join(least, "node").select(moved, "least"))
+        edges = _downward(look_up(edges, least, "node").select(moved, "least"))
     return edges

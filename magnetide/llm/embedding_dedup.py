@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from magnetide.llm.arrays import as_lists, as_one_list, changes, flatten, merge_labels
 from magnetide.llm.components import connected_components, with_components
-from magnetide.llm.frames import Columns, fingerprint, map_batches, map_groups
+from magnetide.llm.frames import Columns, fingerprint, look_up, map_batches, map_groups
 from magnetide.llm.vectors import VectorTable, as_matrix, rescaled, unit_rows
 from magnetide.session import materialize
 
@@ -78,7 +78,7 @@ def embedding_duplicate_groups(
     )
     originals = materialize(with_components(originals, "component_id", components), "vector-groups")
     component = F.coalesce("component_id", "id")
-    return rows.join(originals, "key", "left").select(
+    return look_up(rows.select("id", "key"), originals, "key", how="left").select(
         F.col("id").alias(id_column),
         F.zeroifnull("n_links").alias("n_links"),
         component.alias("component_id"),

@@ -8,10 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from magnetide.functions.columns import ColumnOrName, as_column
-from magnetide.session import arrow_schema
+from magnetide.session import arrow_schema, materialize
 
 # So many ids make a broadcast table of about 50 MB.
 BROADCAST_IDS = 1_000_000
+# So many narrow rows make one of about 10 MB.
+BROADCAST_ROWS = 100_000
+ROWS_PER_SALT = 1 << 18
+_SAMPLED_PER_SALT = 64
 _HASH_RANGE = 1 << 40
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
@@ -78,6 +82,28 @@ def broadcast_if_few(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
 
+def look_up(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Join distinct rows, of which most may share a key, with a stored table of one narrow row per key.
+
+    A table of at most ``BROADCAST_ROWS`` rows is broadcast. With a larger one, the rows of each frequent key are
+    dealt over as many salts as they need, and its row of the table is repeated for each. The result is the same.
+    """
+    keys = list(keys)
+    if table.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), keys, how)
+    hot, salts = F.broadcast(_hot_keys(rows, keys)), F.coalesce("_salts", F.lit(1))
+    dealt = rows.join(hot, keys, "left").withColumn("_salt", part_of(F.struct(*rows.columns), salts))
+    repeated = table.join(hot, keys, "left").withColumn("_salt", every_part(salts))
+    return dealt.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys that a sample shows to need several ``_salts``. One beyond the limit holds a tiny share of the rows."""
+    sample = rows.select(*keys).sample(_SAMPLED_PER_SALT / ROWS_PER_SALT, seed=0)
+    needs = sample.groupBy(*keys).agg(parts_for(F.count("*"), _SAMPLED_PER_SALT).alias("_salts"))
+    return materialize(needs.where("_salts > 1").orderBy(F.desc("_salts")).limit(BROADCAST_ROWS), "hot-keys")
+
+
 def sample_by_hash(df: DataFrame, key: str, size: int, rows: int) -> DataFrame:
     """At most ``size`` of a table's ``rows``: those with the least hash of their unique ``key``."""
     draw = F.pmod(F.xxhash64(key), F.lit(_HASH_RANGE))

@@ -17,7 +17,16 @@ from pyspark.sql import functions as F
 
 from magnetide.functions.columns import quoted
 from magnetide.llm.arrays import distinct_rows, flatten, owners, ranges, starts_of
-from magnetide.llm.frames import Columns, every_part, fingerprint, map_batches, map_group_pairs, map_groups, parts_for
+from magnetide.llm.frames import (
+    Columns,
+    every_part,
+    fingerprint,
+    look_up,
+    map_batches,
+    map_group_pairs,
+    map_groups,
+    parts_for,
+)
 from magnetide.llm.perfect_hash import PerfectHash
 from magnetide.llm.words import text_bytes, text_portions
 from magnetide.operators.rows import computed_once
@@ -186,7 +195,7 @@ def _probe_at_shards(rows: DataFrame, index: LineIndex, min_documents: int) -> D
     probes = map_batches(rows.select("key", "text"), hashes, f"{line}, high bigint, low bigint")
     probes = materialize(probes.withColumn("shard", F.pmod("high", F.lit(index.shard_count))), "line-probes")
     loads = materialize(probes.groupBy("shard").agg(parts_for(F.count("*"), PROBES_PER_GROUP).alias("parts")), "loads")
-    spread = probes.join(loads, "shard").withColumn("part", F.pmod(F.xxhash64("key", "number"), "parts"))
+    spread = look_up(probes, loads, "shard").withColumn("part", F.pmod(F.xxhash64("key", "number"), "parts"))
     copies = index.shards.join(loads, "shard").withColumn("part", every_part("parts"))
     hits = map_group_pairs(spread, copies, ["shard", "part"], answer, line)
     return hits.groupBy("key").agg(F.collect_set("number").alias("numbers"))

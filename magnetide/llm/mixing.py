@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from magnetide.functions.columns import quoted, ratio
 from magnetide.llm import cube
-from magnetide.llm.frames import Columns, fingerprint, map_groups, part_of, parts_for
+from magnetide.llm.frames import Columns, fingerprint, look_up, map_groups, part_of, parts_for
 from magnetide.llm.words import WORD_PATTERN
 from magnetide.operators.ordering import with_time_index
 from magnetide.operators.rows import union_all
@@ -72,7 +72,9 @@ def plan_mix(
     sources = materialize(source_targets(sizes, weights, budget=budget, max_repeats=max_repeats), "sources")
 
     rate = F.least(ratio(F.col("target"), F.col("source_size")), F.lit(max_repeats))
-    units = _numbered_copies(sizes).join(sources.withColumnRenamed("source", "name"), F.expr("source <=> name"))
+    # Within a struct, the null source equals itself.
+    sides = (side.withColumn("source", F.struct("source")) for side in (_numbered_copies(sizes), sources))
+    units = look_up(*sides, "source")
     flights = parts_for(F.col("documents"), FLIGHT_SIZE)
     units = units.select(
         "source_number",
@@ -85,7 +87,7 @@ def plan_mix(
         (rate - F.floor(rate)).alias("probability"),
     )
     drawn = _draw(units, sources.agg(F.max(flights)).first()[0] or 1, seed)
-    return drawn.join(sources, "source_number").select(
+    return look_up(drawn, sources, "source_number").select(
         F.col("doc_id").alias(id_column),
         "source",
         "size",

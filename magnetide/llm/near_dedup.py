@@ -26,6 +26,7 @@ from magnetide.llm.frames import (
     Columns,
     broadcast_if_few,
     every_part,
+    look_up,
     map_batches,
     map_group_pairs,
     map_groups,
@@ -80,17 +81,20 @@ def near_duplicate_groups(
     texts = docs.select(F.col(id_column).cast("long").alias("id"), text_bytes(text).alias("text")).dropna(subset="id")
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
     sketches = materialize(_sketches(texts, matching), "sketches")
-    originals = sketches.where("n_shingles > 0").groupBy("high", "low").agg(F.min("id").alias("original"))
-    originals = materialize(originals, "originals")
+    equal_sets = sketches.where("n_shingles > 0").groupBy("high", "low")
+    originals = materialize(equal_sets.agg(F.min("id").alias("original"), F.count("*").alias("copies")), "originals")
 
     distinct = sketches.join(originals.select(F.col("original").alias("id")), "id")
     candidates = materialize(_candidates(distinct, matching.threshold), "candidates")
     members = materialize(_in_blocks(candidates, sketches, texts, matching.block_weight), "blocks")
     groups = _link(members, matching)
 
-    rows = sketches.join(originals, ["high", "low"], "left")
-    rows = rows.select("id", "n_shingles", F.coalesce("original", "id").alias("component_id"), "n_rows")
-    return with_components(rows, "component_id", groups).select(
+    # A document that is alone in its group needs no entry.
+    classes = originals.join(groups.toDF("original", "component"), "original", "left")
+    classes = classes.where("copies > 1 OR component != original")
+    classes = materialize(classes.selectExpr("high", "low", "coalesce(component, original) AS component"), "classes")
+    rows = look_up(sketches.select("id", "n_shingles", "n_rows", "high", "low"), classes, "high", "low", how="left")
+    return rows.withColumn("component_id", F.coalesce("component", "id")).select(
         F.col("id").alias(id_column), "n_shingles", "component_id", F.expr("id = component_id AS kept"), "n_rows"
     )
 
@@ -131,7 +135,7 @@ def _candidates(sketches: DataFrame, threshold: int) -> DataFrame:
     """
     postings = sketches.select("id", F.explode("signature").alias("list"))
     lists = postings.groupBy("list").agg(F.count("*").alias("length"), F.min("id").alias("head")).where("length > 1")
-    shared = postings.join(materialize(lists, "lists"), "list")
+    shared = look_up(postings, materialize(lists, "lists"), "list")
     entries = shared.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("length", "list", "head"))).alias("shared"))
     return entries.where(F.size("shared") >= threshold).select(
         "id",
@@ -145,7 +149,7 @@ def _in_blocks(candidates: DataFrame, sketches: DataFrame, texts: DataFrame, blo
     weights = sketches.select("id", "text_hash", (F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight"))
     weighed = candidates.join(weights, "id")
     homes = materialize(weighed.groupBy("home").agg(parts_for(F.sum("weight"), block_weight).alias("parts")), "homes")
-    placed = weighed.join(homes, "home").withColumn("block", F.xxhash64("home", part_of("id", "parts")))
+    placed = look_up(weighed, homes, "home").withColumn("block", F.xxhash64("home", part_of("id", "parts")))
     wanted = texts.join(broadcast_if_few(candidates.select("id")), "id", "left_semi")
     chosen = wanted.groupBy("id").agg(F.min_by("text", "text_hash").alias("text"))
     return placed.join(chosen, "id").select("id", "block", "weight", "postings", "text")
@@ -165,7 +169,7 @@ def _link(members: DataFrame, matching: Matching) -> DataFrame:
         return components[before[before != after]], components[after[before != after]]
 
     alone = members.withColumn("component", F.col("id"))
-    merged = map_groups(alone, ["block"], join, _LINK)
+    merged = materialize(map_groups(alone, ["block"], join, _LINK), "links")
     prefix = F.slice("postings", 1, F.size("postings") - threshold + 1).alias("prefix")
     state = alone.select("id", "block", "weight", prefix, "component")
     for hubs_only in (True, False):
@@ -198,7 +202,7 @@ def _open_lists(state: DataFrame) -> DataFrame:
     lists = cells.groupBy("list").agg(largest, (varies("block") & varies("component")).alias("open")).where("open")
     lists = materialize(lists.selectExpr("list", "largest.component AS leader", "largest.block AS hub"), "hubs")
     return (
-        cells.join(lists, "list")
+        look_up(cells, lists, "list")
         .groupBy("list", "block", "leader", "hub")
         .agg(F.expr("bool_or(component = leader) AS has_leader"), F.expr("bool_or(component != leader) AS has_others"))
     )
