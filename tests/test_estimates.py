@@ -1,8 +1,12 @@
 """Queries whose results are approximate or iterative, held against exact computations."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.sql import functions as F
 
 from magnetide.models.regimes import REGIME_MEASUREMENTS, wind_regimes
 from magnetide.plans.quality import PROFILE_QUANTILES
@@ -75,3 +79,11 @@ def test_there_are_as_many_regimes_as_distinct_points_up_to_four(spark, speeds):
     schema = ", ".join([schemas.SERIES_HOUR, *(f"{name} double" for name in REGIME_MEASUREMENTS)])
     hours = frame(spark, schema, [(1, at(hour), speed, 5, 1e5, 4) for hour, speed in enumerate([*speeds, 0, None])])
     assert [row[2] for row in rows_of(wind_regimes(hours))] == [sorted(set(speeds)).index(speed) for speed in speeds]
+
+
+def test_finding_too_few_regimes_is_an_error(spark, monkeypatch):
+    one_cluster = SimpleNamespace(transform=lambda points: points.withColumn("prediction", F.lit(0)))
+    monkeypatch.setattr(KMeans, "fit", lambda *_: one_cluster)
+    schema = ", ".join([schemas.SERIES_HOUR, *(f"{name} double" for name in REGIME_MEASUREMENTS)])
+    with pytest.raises(RuntimeError, match="only 1 of 4 regimes"):
+        wind_regimes(frame(spark, schema, [(1, at(hour), 300 + hour, 5, 1e5, 4) for hour in range(6)]))
