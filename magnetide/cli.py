@@ -14,7 +14,7 @@ from magnetide.plans import experiments, promotion, quality, recalibration, refr
 from magnetide.plans.chain import ForecastChain
 from magnetide.plans.flare_archive import FlareArchive
 from magnetide.plans.ingest import SOURCES, Landing
-from magnetide.plans.master import master_table, write_master
+from magnetide.plans.master import NewestRows, master_table, write_master
 from magnetide.plans.readings import last_lines
 from magnetide.queries.catalog import all_queries
 from magnetide.queries.inputs import Inputs
@@ -151,7 +151,7 @@ def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
 def _explain(spark: SparkSession, args: argparse.Namespace) -> None:
     """store what pushes each series' newest forecast up or down"""
     store = Store(spark, args.store)
-    store.keep("explanations", serving.explain_newest(master_table(store).read(), load_model(store))).show(args.rows)
+    store.keep("explanations", serving.explain_newest(NewestRows(store).read(), load_model(store))).show(args.rows)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:

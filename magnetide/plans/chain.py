@@ -12,7 +12,7 @@ from magnetide.models.ensemble import DEFAULT_SETTINGS, BoostingSettings
 from magnetide.models.registry import load_model
 from magnetide.operators.rows import fill_constant
 from magnetide.plans.ingest import Landing
-from magnetide.plans.master import master_table, write_master
+from magnetide.plans.master import NewestRows, master_table, write_master
 from magnetide.plans.publishing import with_horizons
 from magnetide.plans.serving import score_newest
 from magnetide.plans.training import evaluate, scored_test_table, stored_timeline, train_classifier
@@ -71,7 +71,7 @@ class ForecastChain:
 
     def publish(self) -> None:
         """Write each series' newest probabilities and risk level."""
-        forecasts = with_horizons(score_newest(master_table(self._store).read(), load_model(self._store)))
+        forecasts = with_horizons(score_newest(NewestRows(self._store).read(), load_model(self._store)))
         self.risk_levels.replace(forecasts.withColumn("risk_level", risk_level("kp_probability_3h")))
 
     def summary(self) -> DataFrame:

@@ -107,9 +107,41 @@ def write_master(sources: TypedSources, store: Store, file_format: str = "parque
         # A sort first samples its input, which would run the windows twice.
         master = materialize(master, "master").orderBy("datetime", "series_id")
     table.replace(master)
+    if file_format == "parquet":
+        NewestRows(store).rebuild()
     return table.read()
 
 
+class NewestRows:
+    """Each series' newest features, stored beside the master table so that a forecast reads no history.
+
+    They are tagged with the master table's version. If it has been written without them, as by a job that
+    stopped in between, they are found from its rows again.
+    """
+
+    def __init__(self, store: Store):
+        self._master = master_table(store)
+        self._table = store.table("newest_features", f"{schemas.SERIES_HOUR}, {schemas.FEATURES}")
+
+    def read(self) -> DataFrame:
+        """What ``latest_features`` gives for the master table as it is now."""
+        if self._table.tag() != str(self._master.version()):
+            return latest_features(self._master.read())
+        return self._table.read().select(*SERIES_HOUR, *FEATURES)
+
+    def rebuild(self) -> None:
+        """Store them anew, after the master table has been replaced."""
+        self._table.replace(latest_features(self._master.read()), str(self._master.version()))
+
+    def upsert_master(self, tails: DataFrame, tag: str) -> None:
+        """Upsert rows that reach the end of their series into the master table, and follow from those alone."""
+        tails, before = materialize(tails, "tails"), self.read()
+        self._master.upsert(tails, tag)
+        moved = latest_features(tails)
+        newest = moved.unionByName(before.join(moved, "series_id", "left_anti"))
+        self._table.replace(newest, str(self._master.version()))
+
+
 def latest_features(master: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Each series' newest row of a stored master table, as the features that the model scores."""
     # Column by column this is a hash aggregation. The maximum of whole rows would sort all of them.

@@ -7,7 +7,7 @@ from magnetide.domain import HORIZONS, LONGEST_WINDOW_HOURS, READINGS, SERIES_HO
 from magnetide.functions.time import shift_hours
 from magnetide.plans.catalogs import hourly_events
 from magnetide.plans.ingest import Landing
-from magnetide.plans.master import build_master, fuse, master_table
+from magnetide.plans.master import NewestRows, build_master, fuse, master_table
 from magnetide.plans.readings import archive_readings
 from magnetide.session import materialize
 from magnetide.sources import schemas
@@ -70,6 +70,7 @@ def start_master(store: Store, archive: DataFrame, cmes: DataFrame, flares: Data
     readings = StoredReadings(store)
     readings.start(archive)
     master_table(store).replace(build_master(readings.read().drop("source"), cmes, flares), _FROM_READINGS + versions)
+    NewestRows(store).rebuild()
 
 
 def refresh_master(store: Store, feed: DataFrame, cmes: DataFrame, flares: DataFrame) -> None:
@@ -78,14 +79,15 @@ def refresh_master(store: Store, feed: DataFrame, cmes: DataFrame, flares: DataF
     Only the tail of each series that the changes can reach is rebuilt and written. The readings are
     committed last, so a run that stops finds the same changes again.
     """
-    readings, master = StoredReadings(store), master_table(store)
-    if not (tag := master.tag() or "").startswith(_FROM_READINGS):
+    readings = StoredReadings(store)
+    if not (tag := master_table(store).tag() or "").startswith(_FROM_READINGS):
         raise ValueError("Only a master table written by start_master can be refreshed.")
     changes = materialize(readings.changes(feed), "changed-readings")
     if changes.isEmpty():
         return
     current = _with_changes(readings.table.read(), changes).select(*_KEY, *READINGS)
-    master.upsert(rebuilt_tails(changes, current, hourly_events(cmes, flares), unchanged=readings.read()), tag)
+    tails = rebuilt_tails(changes, current, hourly_events(cmes, flares), unchanged=readings.read())
+    NewestRows(store).upsert_master(tails, tag)
     readings.table.upsert(changes)
 
 

@@ -11,7 +11,7 @@ from magnetide.functions.risk import probability_column, risk_level
 from magnetide.models import explain
 from magnetide.models.ensemble import TreeModel
 from magnetide.models.registry import load_model
-from magnetide.plans.master import latest_features, master_table
+from magnetide.plans.master import NewestRows, latest_features
 from magnetide.plans.metrics import classify
 from magnetide.plans.publishing import with_fallback
 from magnetide.session import JOB_ERRORS, local_frame, materialize
@@ -50,7 +50,7 @@ def publish_latest_forecast(store: Store, monitors: DataFrame) -> DataFrame:
     error, and leaves the earlier forecasts in place.
     """
     table = forecast_table(store)
-    table.replace(with_fallback(monitors, _live_scores(store, master_table(store).read)))
+    table.replace(with_fallback(monitors, _live_scores(store, NewestRows(store).read)))
     return table.read()
 
 
@@ -66,7 +66,7 @@ def publish_forecast_records(store: Store, monitors: DataFrame | None = None, cs
     """
 
     def master() -> DataFrame:
-        return read_master_csv(store.spark, csv) if csv else master_table(store).read()
+        return read_master_csv(store.spark, csv) if csv else NewestRows(store).read()
 
     scores = _live_scores(store, master)
     series = scores.select("series_id")

@@ -7,7 +7,7 @@ from magnetide.models.linear import logistic_coefficients
 from magnetide.models.registry import load_model
 from magnetide.plans import datasets, experiments, promotion, refresh, serving, training
 from magnetide.plans.chain import ForecastChain
-from magnetide.plans.master import master_table
+from magnetide.plans.master import NewestRows
 from magnetide.queries.inputs import Inputs
 from magnetide.sources.store import Store
 
@@ -33,7 +33,7 @@ def latest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_latest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which features push each series' current storm probability up or down, and by how much."""
     store = Inputs(spark, data_dir).store_with_model()
-    return serving.explain_newest(master_table(store).read(), load_model(store))
+    return serving.explain_newest(NewestRows(store).read(), load_model(store))
 
 
 def score_master_table(spark: SparkSession, data_dir: str) -> DataFrame:
