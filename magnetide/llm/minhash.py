@@ -9,6 +9,8 @@ import numpy as np
 from magnetide.llm.arrays import changes, odd_constants, owners, ranges, scramble, starts_of
 from magnetide.llm.words import split_words
 
+_PARITY_BITS_PER_SHINGLE = 2
+
 
 class Sets(NamedTuple):
     """Sets of 64-bit hashes, laid end to end."""
@@ -61,6 +63,40 @@ def match_threshold(coordinates: int, similarity: float, miss_rate: float) -> in
     return max(1, sum(at_most <= miss_rate for at_most in accumulate(chances)))
 
 
+def parity_maps(sets: Sets) -> Sets:
+    """For each set, the 64-bit words of a bitmap in which every value flips one bit. Their number is a power of two."""
+    widths = 1 << np.ceil(np.log2(np.maximum(sets.sizes * _PARITY_BITS_PER_SHINGLE / 64, 1))).astype(np.int64)
+    bits = 64 * widths
+    places = np.repeat(starts_of(bits), sets.sizes) + (sets.values.view(np.int64) & np.repeat(bits - 1, sets.sizes))
+    odd = np.bincount(places, minlength=bits.sum()) % 2 == 1
+    return Sets(np.packbits(odd, bitorder="little").view(np.int64), widths)
+
+
+def highest_similarities(ours: Sets, our_sizes: np.ndarray, theirs: Sets, their_sizes: np.ndarray) -> np.ndarray:
+    """A bound that the Jaccard similarity of each pair never exceeds, from the sets' ``parity_maps`` and sizes.
+
+    Every bit in which two maps differ takes a value that only one of the sets has (Sandes et al., 2020). The longer
+    map of a pair is folded to the width of the shorter.
+    """
+
+    def folded(maps: Sets, chosen: np.ndarray, width: int) -> np.ndarray:
+        words = maps.values.view(np.uint64)[ranges(starts_of(maps.sizes)[chosen], maps.sizes[chosen])]
+        return np.bitwise_xor.reduceat(words.reshape(-1, width), starts_of(maps.sizes[chosen] // width)).T.copy()
+
+    unshared = np.zeros((len(our_sizes), len(their_sizes)), np.int64)
+    for width in np.union1d(ours.sizes, theirs.sizes):
+        rows, columns = np.flatnonzero(ours.sizes >= width), np.flatnonzero(theirs.sizes >= width)
+        if not len(rows) or not len(columns):
+            break
+        differing = np.zeros((len(rows), len(columns)), np.int32)
+        for our_word, their_word in zip(folded(ours, rows, width), folded(theirs, columns, width), strict=True):
+            differing += np.bitwise_count(our_word[:, None] ^ their_word)
+        unshared[np.ix_(rows, columns)] = differing
+    both = np.add.outer(our_sizes, their_sizes)
+    common = np.minimum((both - unshared) // 2, np.minimum.outer(our_sizes, their_sizes))
+    return common / (both - common)
+
+
 class PostingLists:
     """For each coordinate value, the hosts that have it. The hosts are the first documents of a block."""
 

@@ -7,6 +7,8 @@
    merging, and confirms each match on the full shingle sets.
 4. Where a prefix list still holds several groups, its documents visit the list's other blocks: first only the
    block of its largest group, which unites a huge group at linear cost, and then all that could still hold a link.
+   A small bitmap goes ahead of each visit, and the text follows only where it does not rule out every host. So the
+   many variants of one template, which share lists but are not quite near copies, are not compared in full.
 
 Pairs are never listed. A task returns only the links that joined two groups.
 """
@@ -38,6 +40,8 @@ from magnetide.session import materialize
 
 # Whatever its length, a document weighs as much in a block as so many more shingles.
 _DOCUMENT_WEIGHT = 1024
+# The bitmaps of so many blocks' worth of guests are screened together.
+_BLOCKS_PER_SCREENING = 16
 _LINK = "node bigint, component bigint"
 
 
@@ -177,16 +181,51 @@ def _link(members: DataFrame, matching: Matching) -> DataFrame:
         spots = materialize(_open_lists(state), "open-lists")
         if spots.isEmpty():
             return state.select("id", "component")
-        visits = materialize(_visits(state, spots, hubs_only), "visits")
-        parties = visits.groupBy("block").agg(parts_for(F.sum("weight"), matching.block_weight).alias("parties"))
-        parties, contents = materialize(parties, "parties"), members.select("id", "postings", "text")
-        hosts = state.join(parties, "block").join(contents, "id").withColumn("party", every_part("parties"))
-        guests = visits.join(parties, "block").join(contents, "id").withColumn("party", part_of("id", "parties"))
+        if hubs_only:
+            # Lists only ever close, so these blocks include all that are open later.
+            in_open_blocks = members.join(spots.select("block").distinct(), "block", "left_semi")
+            bitmaps = materialize(_bitmaps(in_open_blocks, matching.width), "bitmaps")
+        planned = materialize(_visits(state, spots, hubs_only), "planned-visits")
+        visits = materialize(_promising(planned, state, bitmaps, matching), "visits")
+        hosts, guests = _in_parties(state, visits, members.select("id", "postings", "text"), matching.block_weight)
         links = materialize(map_group_pairs(hosts, guests, ["block", "party"], join, _LINK), "links")
         merged = connected_components(links)
     return with_components(state.select("id", "component"), "component", merged)
 
 
+def _in_parties(state: DataFrame, visits: DataFrame, contents: DataFrame, weight: int) -> tuple[DataFrame, DataFrame]:
+    """Hosts and guests with their ``contents``. Each ``party`` has all a block's hosts, and guests of this weight."""
+    parties = materialize(visits.groupBy("block").agg(parts_for(F.sum("weight"), weight).alias("parties")), "parties")
+    hosts, guests = (side.join(parties, "block").join(contents, "id") for side in (state.drop("prefix"), visits))
+    return hosts.withColumn("party", every_part("parties")), guests.withColumn("party", part_of("id", "parties"))
+
+
+def _bitmaps(members: DataFrame, width: int) -> DataFrame:
+    """The size and the parity ``bitmap`` of each member's shingle set."""
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for rows, portion in text_portions(batch["text"]):
+                sets = minhash.shingle_sets(portion, width)
+                yield batch["id"][rows], sets.sizes, as_lists(*minhash.parity_maps(sets))
+
+    return map_batches(members.select("id", "text"), draw, "id bigint, n_shingles bigint, bitmap array<bigint>")
+
+
+def _promising(visits: DataFrame, state: DataFrame, bitmaps: DataFrame, matching: Matching) -> DataFrame:
+    """The visits on which the guest may be similar enough to a host of another group. No link is lost."""
+
+    def screen(hosts: pa.Table, guests: pa.Table) -> Columns:
+        ours, theirs = ((minhash.Sets(*flatten(s["bitmap"])), s["n_shingles"].to_numpy()) for s in (hosts, guests))
+        apart = hosts["component"].to_numpy()[:, None] != guests["component"].to_numpy()
+        possible = apart & (minhash.highest_similarities(*ours, *theirs) >= matching.similarity)
+        return guests.select(["id", "component", "weight", "block"]).filter(possible.any(axis=0)).columns
+
+    sides = _in_parties(state, visits, bitmaps, _BLOCKS_PER_SCREENING * matching.block_weight)
+    schema = "id bigint, component bigint, weight bigint, block bigint"
+    return map_group_pairs(*sides, ["block", "party"], screen, schema)
+
+
 def _open_lists(state: DataFrame) -> DataFrame:
     """A row for each block of each prefix list that spans several blocks and groups.
 

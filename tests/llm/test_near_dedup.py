@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from magnetide.llm import minhash
+from magnetide.llm import minhash, near_dedup
 from magnetide.llm.near_dedup import Matching, drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpora import ODD_TEXTS, documents, edited, least_reachable, prose, words_of
 from tests.support import frame, rows_of
@@ -67,3 +67,30 @@ def test_one_row_of_each_group_stays(spark):
     docs = frame(spark, "doc_id bigint, text string, kept int", rows)
     assert rows_of(drop_near_duplicates(docs)) == [rows[0], rows[3], rows[4], rows[6], rows[5]]
     assert drop_near_duplicates(docs.limit(0)).collect() == []
+
+
+def test_variants_that_fall_short_do_not_take_their_texts_to_other_blocks(spark, monkeypatch):
+    rng, stored, materialize = random.Random(12), [], near_dedup.materialize
+
+    def recorded(df, label):
+        stored.append((label, materialize(df, label)))
+        return stored[-1][1]
+
+    monkeypatch.setattr(near_dedup, "materialize", recorded)
+    template = prose(rng, 300)
+    texts = [edited(rng, template, 1 if n < 6 else 8) for n in range(200)]
+    found = near_duplicate_groups(documents(spark, texts), Matching(block_weight=20_000))
+    assert rows_of(found) == plain_groups(texts, 80)
+    assert 0 < sum(table.count() for label, table in stored if label == "visits") < len(texts)
+
+
+def test_bitmaps_never_understate_a_similarity():
+    rng = random.Random(13)
+    words = prose(rng, 1100).split()
+    lengths = (3, 7, 34, 38, 250, 270, 1000, 1100)
+    texts = [edited(rng, " ".join(words[:length]), edits) for length in lengths for edits in range(3)]
+    sets, plain = minhash.shingle_sets([text.encode() for text in texts], 5), list(map(shingles_of, texts))
+    maps = minhash.parity_maps(sets)
+    exact = np.array([[len(a & b) / len(a | b) for b in plain] for a in plain])
+    bounds = minhash.highest_similarities(maps, sets.sizes, maps, sets.sizes)
+    assert (bounds >= exact).all() and (bounds[exact < 0.7] < 0.8).mean() > 0.95
