@@ -21,7 +21,7 @@ SHAPES = [
 
 def plain_report(text: str | None) -> tuple:
     spans = sorted(
-        (match.start(1), rank, f"{kind}:{match.start(1)}:{match.end(1)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, least) in enumerate(SHAPES)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -47,6 +47,13 @@ def test_matches_unanchored_patterns(spark, tmp_path):
     assert rows_of(queries.leaked_secrets(spark, str(tmp_path))) == wanted
 
 
+def test_an_assignment_spans_its_keyword_but_only_its_value_counts_for_the_length(spark):
+    texts = ['é password = "made-up-1"', "password = made-up", "token=" + "0" * 32]
+    found = find_secrets(frame(spark, "doc_id bigint, text string", list(enumerate(texts)))).orderBy("doc_id")
+    wanted = [[("assign", 2, 23)], [], [("assign", 0, 38), ("hex", 6, 38)]]
+    assert [list(map(tuple, row.secrets)) for row in found.collect()] == wanted
+
+
 def test_only_right_checksums_are_reported(spark):
     body = "MadeUpForThisTest" + "x" * 13
     suffix = spelled(zlib.crc32(body.encode()), checksums.BASE62, 6)
@@ -74,5 +81,5 @@ def test_bech32_on_the_examples_of_its_standard(text):
 
 def test_repeated_rows_clashing_columns_and_no_rows(spark):
     docs = frame(spark, "doc_id bigint, text string, secrets int", [(None, "token=made-up-1", 5)] * 2)
-    assert [list(map(tuple, row.secrets)) for row in find_secrets(docs).collect()] == [[("assign", 6, 15)]] * 2
+    assert [list(map(tuple, row.secrets)) for row in find_secrets(docs).collect()] == [[("assign", 0, 15)]] * 2
     assert find_secrets(docs.limit(0)).collect() == []
