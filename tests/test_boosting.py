@@ -1,3 +1,4 @@
+from contextlib import closing
 from dataclasses import replace
 from functools import reduce
 from itertools import permutations
@@ -217,3 +218,23 @@ def test_patience_counts_from_the_earliest_best_round():
     for holdout_loss in (0.6, 0.5, 0.5, 0.7, 0.1):
         ensemble.add_losses(0.0, holdout_loss)
     assert (ensemble.finished, ensemble.best_round, len(ensemble.losses)) == (True, 2, 4)
+
+
+def test_a_pass_holds_only_the_block_at_hand_however_many_its_task_has(spark, monkeypatch):
+    class Counted:
+        alive = 0
+
+        def __init__(self):
+            self.restored = False
+
+        def __setstate__(self, _):
+            self.restored = True
+            type(self).alive += 1
+
+        def __del__(self):
+            type(self).alive -= self.restored
+
+    monkeypatch.setattr(boosting, "advance", lambda block, odds, work: (odds, block.alive))
+    monkeypatch.setattr(boosting, "add_reports", max)
+    with closing(boosting._CachedBlocks(spark.sparkContext.range(40, numSlices=1).map(lambda _: Counted()))) as cached:
+        assert all(0 < cached.run_pass({}) <= 3 for _ in range(2))
