@@ -13,7 +13,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from magnetide.models import boosting, explain
+from magnetide.models import boosting, explain, trees
 from magnetide.models.boosting import ModelSpec, fit_boosted_trees
 from magnetide.models.ensemble import BoostingSettings, GrowingEnsemble
 from magnetide.models.registry import load_model, save_model
@@ -238,3 +238,14 @@ def test_a_pass_holds_only_the_block_at_hand_however_many_its_task_has(spark, mo
     monkeypatch.setattr(boosting, "add_reports", max)
     with closing(boosting._CachedBlocks(spark.sparkContext.range(40, numSlices=1).map(lambda _: Counted()))) as cached:
         assert all(0 < cached.run_pass({}) <= 3 for _ in range(2))
+
+
+@pytest.mark.parametrize("train_rows", [20, 700])
+def test_a_short_series_gets_the_same_trees_without_full_histograms(planted, monkeypatch, train_rows):
+    rows, settings = planted[:900], BoostingSettings(max_rounds=30)
+    one_by_one = fit_arrays(matrix(rows), rows.label.to_numpy(), train_rows, FEATURES, settings)
+    monkeypatch.delattr(trees, "_sums_up_to_each_bin")
+    series = pa.Table.from_pandas(rows.assign(_lot=rows.id))
+    model = boosting.fit_in_task(series, FEATURES, "label", train_rows, settings)
+    np.testing.assert_array_equal(model.split_thresholds, one_by_one.split_thresholds)
+    np.testing.assert_allclose(model.losses, one_by_one.losses, rtol=1e-9)
