@@ -249,3 +249,14 @@ def test_a_short_series_gets_the_same_trees_without_full_histograms(planted, mon
     model = boosting.fit_in_task(series, FEATURES, "label", train_rows, settings)
     np.testing.assert_array_equal(model.split_thresholds, one_by_one.split_thresholds)
     np.testing.assert_allclose(model.losses, one_by_one.losses, rtol=1e-9)
+
+
+def test_the_loss_of_many_rows_takes_few_logarithms_and_survives_huge_odds(monkeypatch):
+    chance, weights, taken, log1p = np.random.default_rng(12), np.array([1.0, 4.0]), [], np.log1p
+    labels, odds = chance.integers(0, 2, 20_003, np.uint8), np.exp(chance.normal(0, 4, 20_003))
+    for scale in (1e200, 1):
+        taken.clear()
+        monkeypatch.setattr(np, "log1p", lambda values: taken.append(len(values)) or log1p(values))
+        loss = Rows(np.empty((0, len(odds))), labels, scale * odds, weights).loss()
+        assert loss == pytest.approx(log1p(scale * odds) @ weights[labels], rel=1e-12)
+    assert sum(taken) < 100
