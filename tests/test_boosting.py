@@ -260,3 +260,11 @@ def test_the_loss_of_many_rows_takes_few_logarithms_and_survives_huge_odds(monke
         loss = Rows(np.empty((0, len(odds))), labels, scale * odds, weights).loss()
         assert loss == pytest.approx(log1p(scale * odds) @ weights[labels], rel=1e-12)
     assert sum(taken) < 100
+
+
+def test_the_results_of_many_tasks_are_merged_in_order_before_they_are_collected(spark, monkeypatch):
+    collected, collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda results: collected.extend(collect(results)) or collected)
+    results = spark.sparkContext.parallelize([[number] for number in range(40)], 20)
+    assert boosting._reduce_in_order(results, lambda left, right: left + right) == list(range(40))
+    assert len(collected) == 2
