@@ -268,3 +268,11 @@ def test_the_results_of_many_tasks_are_merged_in_order_before_they_are_collected
     results = spark.sparkContext.parallelize([[number] for number in range(40)], 20)
     assert boosting._reduce_in_order(results, lambda left, right: left + right) == list(range(40))
     assert len(collected) == 2
+
+
+def test_rows_are_shuffled_as_one_byte_for_each_value(table, monkeypatch):
+    shuffled, repartition = [], type(table).repartitionById
+    monkeypatch.setattr(type(table), "repartitionById", lambda df, *by: shuffled.append(df) or repartition(df, *by))
+    fit(table, spec(replace(SETTINGS, max_rounds=1)))
+    (rows,) = shuffled
+    assert rows.dtypes == [("_lot", "bigint"), ("codes", "binary")] and len(rows.first().codes) == 2 + len(FEATURES)
