@@ -1,15 +1,18 @@
 """Merging the preliminary feed into stored readings, and keeping the master table in step with them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from magnetide.domain import HORIZONS, LONGEST_WINDOW_HOURS, READINGS, SERIES_HOUR
 from magnetide.functions.time import shift_hours
-from magnetide.plans.catalogs import hourly_events
+from magnetide.operators.windows import Held
+from magnetide.plans.catalogs import cmes_by_hour, flares_by_hour, next_arrivals
 from magnetide.plans.ingest import Landing
 from magnetide.plans.master import NewestRows, build_master, fuse, master_table
 from magnetide.plans.readings import archive_readings
-from magnetide.session import materialize
+from magnetide.session import materialize, summary_table
 from magnetide.sources import schemas
 from magnetide.sources.store import Store
 
@@ -49,7 +52,8 @@ class StoredReadings:
 
     def changes(self, feed: DataFrame) -> DataFrame:
         """The rows that merging the feed's hourly readings would add or alter."""
-        return _changes(self.table.read(), feed)
+        starts = summary_table(feed.groupBy("series_id").agg(F.min("datetime").alias("fed_from")), "feed-starts")
+        return _changes(_from_hour(self.table.read(), starts, F.col("fed_from")), feed)
 
 
 def refresh_from_landing(store: Store, feed: DataFrame) -> None:
@@ -85,27 +89,34 @@ def refresh_master(store: Store, feed: DataFrame, cmes: DataFrame, flares: DataF
     changes = materialize(readings.changes(feed), "changed-readings")
     if changes.isEmpty():
         return
-    current = _with_changes(readings.table.read(), changes).select(*_KEY, *READINGS)
-    tails = rebuilt_tails(changes, current, hourly_events(cmes, flares), unchanged=readings.read())
+    stored, changed = (rows.select(*_KEY, *READINGS) for rows in (readings.read(), changes))
+    reach = _reach_of(changed, stored)
+    current = _with_changes(_from_hour(stored, reach, F.col("read_from")), changed)
+    events = [Held(cmes_by_hour(cmes), 1), Held(flares_by_hour(flares), 1), next_arrivals(cmes)]
+    tails = _fused_tails(current, events, reach)
     NewestRows(store).upsert_master(tails, tag)
     readings.table.upsert(changes)
 
 
-def rebuilt_tails(
-    changed: DataFrame, readings: DataFrame, events: DataFrame, unchanged: DataFrame | None = None
-) -> DataFrame:
+def rebuilt_tails(changed: DataFrame, readings: DataFrame, events: DataFrame) -> DataFrame:
     """The master rows that can differ after the ``changed`` hours have got other readings or events.
 
     Args:
         events: Rolled up by hour, so that a series with dense catalogs is no hot key.
-        unchanged: Readings that are cheaper to read, and equal to ``readings`` before each series' first change.
     """
-    reach = materialize(_reach_of(changed, readings if unchanged is None else unchanged), "refresh-reach")
+    reach = _reach_of(changed, readings)
+    return _fused_tails(_from_hour(readings, reach, F.col("read_from")), [Held(events, 1)], reach)
+
+
+def _fused_tails(readings: DataFrame, events: Sequence[Held], reach: DataFrame) -> DataFrame:
+    """The master rows within ``reach``, from readings that have been cut to it."""
+    needed = [Held(_from_hour(table, reach, shift_hours("read_from", 1 - hours)), hours) for table, hours in events]
+    return _from_hour(fuse(readings, needed), reach, F.col("write_from"))
 
-    def from_hour(rows: DataFrame, first: str) -> DataFrame:
-        return rows.join(reach, "series_id").where(f"{first} IS NULL OR datetime >= {first}").select(*rows.columns)
 
-    return from_hour(fuse(from_hour(readings, "read_from"), [from_hour(events, "read_from")]), "write_from")
+def _from_hour(rows: DataFrame, bounds: DataFrame, first: Column) -> DataFrame:
+    """The rows of the series in ``bounds``, from the ``first`` hour on or, if that is null, from their start."""
+    return rows.join(bounds, "series_id").where(first.isNull() | (F.col("datetime") >= first)).select(*rows.columns)
 
 
 def _changes(stored: DataFrame, feed: DataFrame) -> DataFrame:
@@ -141,9 +152,9 @@ def _reach_of(changes: DataFrame, stored: DataFrame) -> DataFrame:
         complete = F.forall("known", F.isnotnull)
         return F.when(complete, shift_hours(F.array_min("known"), -lookback_hours))
 
-    first_changes = changes.groupBy("series_id").agg(F.min("datetime").alias("first_change"))
-    known = first_changes.join(last_known_before(first_changes, "first_change"), "series_id", "left")
-    writes = materialize(known.select("series_id", oldest_known(max(HORIZONS)).alias("write_from")), "refresh-writes")
+    firsts = summary_table(changes.groupBy("series_id").agg(F.min("datetime").alias("first_change")), "first-changes")
+    known = firsts.join(last_known_before(firsts, "first_change"), "series_id", "left")
+    writes = summary_table(known.select("series_id", oldest_known(max(HORIZONS)).alias("write_from")), "refresh-writes")
     contexts = writes.select("series_id", shift_hours("write_from", -LONGEST_WINDOW_HOURS).alias("context"))
     known = writes.join(last_known_before(contexts, "context"), "series_id", "left")
-    return known.select("series_id", "write_from", oldest_known(0).alias("read_from"))
+    return summary_table(known.select("series_id", "write_from", oldest_known(0).alias("read_from")), "refresh-reach")

@@ -113,3 +113,19 @@ def test_a_batch_reads_only_its_span_of_an_upserted_table(spark, store):
     in_span = table.read().where(F.col("datetime").between(*time_span(batch)))
     scans = plan_of(in_span).split("FileScan")[1:]
     assert scans and all("GreaterThanOrEqual(date" in scan for scan in scans)
+
+
+def test_reading_a_refreshed_master_table_shuffles_only_its_changed_tails(spark, store):
+    def hours(series: int, span: range, value: int) -> list[tuple]:
+        return [(series, at(hour), *[value] * (schemas.MASTER.count(",") - 1)) for hour in span]
+
+    table = master_table(store)
+    table.replace(frame(spark, schemas.MASTER, hours(1, range(100), 1) + hours(2, range(100), 1)))
+    table.upsert(frame(spark, schemas.MASTER, hours(1, range(97, 102), 2)).coalesce(1))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        # The series' first change, the stored rows from there on, and the changes.
+        assert shuffles_of(table.read()) == [1, 3, 5]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert dict(table.read().groupBy("kp").count().collect()) == {1: 197, 2: 5}
