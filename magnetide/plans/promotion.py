@@ -12,7 +12,7 @@ from magnetide.plans.datasets import Timeline
 from magnetide.plans.master import master_table
 from magnetide.plans.refresh import StoredReadings
 from magnetide.plans.training import split_spec
-from magnetide.session import local_frame, materialize
+from magnetide.session import local_frame, materialize, summary_table
 from magnetide.sources.store import Store
 
 _DECISION = "available_rows bigint, current_auc double, candidate_auc double, promoted boolean"
@@ -27,7 +27,8 @@ def retrain_and_promote(store: Store) -> DataFrame:
 
     The model is replaced last and in one step, so a stopped run leaves a whole one in service.
     """
-    current, master = load_model(store), master_table(store).read()
+    # Pending upserts are merged once, and not again by each scan that cuts, counts or trains.
+    current, master = load_model(store), materialize(master_table(store).read(), "master")
     added = Timeline(materialize(_beyond_the_archive(master, StoredReadings(store).read()), "added-hours"))
     (start,) = added.cuts(added.train_size(added.size))
     available = Timeline(master.where(F.col("datetime") < shift_hours(start.time, -FORECAST_HORIZON)))
@@ -58,6 +59,6 @@ def retrain_and_promote(store: Store) -> DataFrame:
 
 def _beyond_the_archive(master: DataFrame, readings: DataFrame) -> DataFrame:
     archived = readings.where("source != 'feed'").groupBy("series_id")
-    spans = materialize(archived.agg(F.min("datetime").alias("earliest"), F.max("datetime").alias("latest")), "spans")
+    spans = summary_table(archived.agg(F.min("datetime").alias("earliest"), F.max("datetime").alias("latest")), "spans")
     outside = "(datetime BETWEEN earliest AND latest) IS NOT TRUE"
     return master.join(spans, "series_id", "left").where(outside).select(master.columns)

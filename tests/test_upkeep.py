@@ -5,13 +5,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from magnetide.models.ensemble import BoostingSettings
-from magnetide.plans import recalibration, refresh, training
+from magnetide.models.ensemble import BoostingSettings, TreeModel
+from magnetide.models.registry import save_model
+from magnetide.plans import promotion, recalibration, refresh, training
 from magnetide.plans.master import master_table
 from magnetide.plans.promotion import retrain_and_promote
 from magnetide.queries.forecasts import recalibrate_forecasts
 from magnetide.queries.inputs import Inputs
-from tests.support import expected, frame, rows_of, without_zones
+from magnetide.sources import schemas
+from tests.support import at, expected, frame, rows_of, without_zones
 
 KEY = ["datetime", "series_id"]
 
@@ -38,6 +40,23 @@ def test_only_a_better_candidate_goes_into_service(spark, sample_dir, store):
     assert store.table("models/storm").version() == 2
 
 
+def test_the_scans_of_retraining_do_not_merge_pending_upserts_again(spark, store, monkeypatch):
+    for hours in (range(20), range(15, 30)):
+        rows = [(1, at(hour), *[0] * (schemas.MASTER.count(",") - 1)) for hour in hours]
+        master_table(store).upsert(frame(spark, schemas.MASTER, rows))
+    readings = refresh.StoredReadings(store).table
+    readings.replace(readings.read(missing_ok=True))
+    save_model(TreeModel.of_one_class(["b_mag"], BoostingSettings(), storms=0), store)
+
+    def inspect(rows, *_, **__):
+        assert rows.count() == 21 and "Join" not in rows._jdf.queryExecution().optimizedPlan().toString()
+        raise InterruptedError
+
+    monkeypatch.setattr(promotion, "fit_boosted_trees", inspect)
+    with pytest.raises(InterruptedError):
+        retrain_and_promote(store)
+
+
 def test_recalibration_interpolates_the_isotonic_fit_of_the_history(spark, awkward_dir):
     forecasts = expected("forecast_risk_levels", awkward_dir).to_pandas()
     outcomes = expected("decode_feed", awkward_dir).to_pandas().dropna(subset="kp")
